@@ -1,0 +1,103 @@
+"""Parquet tables partitioned by UTC day, in which a change rewrites only the days it touches."""
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from roomtide.functions.clock import utc_date
+from roomtide.sources import storage
+
+
+def day_of(time: Column | str) -> Column:
+    """The partition that holds an instant, such as ``2024-05-13``."""
+    return utc_date(time).cast("string")
+
+
+def days_in(rows: DataFrame, *times: Column | str) -> set[str]:
+    """The partitions that hold any of the given instants. The calendar bounds their number."""
+    days = rows.select(F.explode(F.array_compact(F.array(*map(day_of, times))))).distinct()
+    return {day for (day,) in days.collect()}
+
+
+@dataclass(frozen=True)
+class DayTable:
+    """A plain Parquet table in folders ``day=YYYY-MM-DD``, with one writer at a time.
+
+    A row's day is that of its ``time_column``, which must not be null.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    time_column: str = "time"
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or only ``days``, without listing the files of any other day."""
+        stored = self._suffixes(self.path, "day=")
+        wanted = stored if days is None else stored.intersection(days)
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(wanted)))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self._write(rows, "static")
+
+    def replace_days(self, rows: DataFrame, days: Collection[str]) -> None:
+        """Make ``rows`` the content of ``days``; one of those days without rows is emptied.
+
+        This suits a table derived from other tables, which a rerun can always compute again.
+        """
+        unwritten = set(days) - self._write(rows, "dynamic")
+        for day in unwritten & self._suffixes(self.path, "day="):
+            self.read(days=()).write.mode("overwrite").parquet(self._folder(day))
+
+    def upsert(
+        self, change_id: str, days: Collection[str], merge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the rows of ``days`` by ``merge(those rows)`` and return the new rows.
+
+        The merged rows are staged in full before any day is replaced, and a stopped change is
+        finished from that copy. So a stop loses nothing, and repeating the latest ``change_id``
+        never merges twice, which keeps sums and counts right.
+        """
+        applied = self._last_applied()
+        for unfinished in self._suffixes(self._staging, "_change-") - {applied}:
+            self._apply_staged(unfinished)
+            applied = unfinished
+        if applied == change_id:
+            return self.read(days)
+        merge(self.read(days)).write.mode("overwrite").parquet(self._staging)
+        storage.write_text(self.spark, f"{self._staging}/_change-{change_id}")
+        return self._apply_staged(change_id)
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_staged"
+
+    def _last_applied(self) -> str | None:
+        record = f"{self.path}/_applied"
+        return storage.read_text(self.spark, record) if storage.exists(self.spark, record) else None
+
+    def _apply_staged(self, change_id: str) -> DataFrame:
+        staged = self.spark.read.schema(self.schema).parquet(f"{self._staging}/part-*")
+        self._write(staged, "dynamic")
+        storage.write_text(self.spark, f"{self.path}/_applied", change_id)
+        return staged
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> set[str]:
+        """Write and return the days written. Rebalancing splits big days and packs small ones."""
+        written = Observation()
+        by_day = rows.withColumn("day", day_of(self.time_column)).hint("rebalance", "day")
+        writer = by_day.observe(written, F.collect_set("day").alias("days")).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy("day").parquet(self.path)
+        return set(written.get["days"])
+
+    def _suffixes(self, folder: str, prefix: str) -> set[str]:
+        names = storage.list_names(self.spark, folder)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+    def _folder(self, day: str) -> str:
+        return f"{self.path}/day={day}"
