@@ -1,0 +1,27 @@
+"""Carrying a group of identical rows as one row and a count, and spreading it out again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roomtide.session import parallelism
+
+COPIES_PER_CHUNK = 10_000
+
+
+def expand_copies(counted: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered by ``copy_no``; large groups use many tasks."""
+    first = F.col("first_copy")
+    chunks = counted.withColumn(
+        "first_copy", F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(copies_per_chunk)))
+    )
+    numbers = F.sequence(first, F.least(first + copies_per_chunk - 1, F.col("copies")))
+    return (
+        chunks.repartition(parallelism(counted.sparkSession), *chunks.columns)
+        .withColumn("copy_no", F.explode(numbers))
+        .drop("copies", "first_copy")
+    )
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add a ``copy_no`` that tells identical rows apart, whatever their order or partitioning."""
+    return expand_copies(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
