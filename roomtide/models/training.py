@@ -1,0 +1,18 @@
+"""Laying rows out for the many passes that an iterative fit makes over them."""
+
+import math
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame
+
+from roomtide.session import cached
+
+MIN_ROWS_PER_TASK = 12_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+
+def spread_for_fit(rows: DataFrame, row_count: int) -> AbstractContextManager[DataFrame]:
+    """Cache ``rows`` in equal partitions: one per core, but neither tiny nor too big for a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    return cached(rows.repartition(max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))))
