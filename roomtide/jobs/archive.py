@@ -19,8 +19,8 @@ from roomtide.schema import (
     WIDE_COLUMNS,
     WIDE_SCHEMA,
 )
-from roomtide.sources.day_table import DayTable, day_of, days_in
 from roomtide.sources.storage import materialize
+from roomtide.sources.upsert_table import UpsertTable, by_period, partitions_in
 
 # Each stored row remembers the last delivery that touched it, and what that delivery did to it.
 _PROVENANCE = "delivery STRING, change STRING"
@@ -38,43 +38,48 @@ def _provenance(touched: Column, delivery: str, change: Column) -> list[Column]:
 
 
 def _change_by(delivery: str, otherwise: str) -> Column:
-    return F.when(F.col("delivery") == delivery, F.col("change")).otherwise(otherwise).alias("change")
+    change = F.when(F.col("delivery") == delivery, F.col("change")).otherwise(otherwise)
+    return change.alias("change")
 
 
 class ReadingArchive:
-    """The cleaned readings, one value per room, sensor and second, stored by day."""
+    """The cleaned readings, one value per room, sensor and second, partitioned by time."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = DayTable(spark, path, f"{READINGS_SCHEMA}, {_PROVENANCE}")
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
+        schema = f"{READINGS_SCHEMA}, {_PROVENANCE}"
+        self.table = UpsertTable(spark, path, schema, by_period("time", period_days))
 
     def store(self, readings: DataFrame) -> None:
         self.table.overwrite(_untouched(distinct_readings(readings)))
 
     def merge(self, lines: DataFrame, delivery: str) -> DataFrame:
-        """Upsert the good lines of the named delivery, rewriting only the days they fall on.
+        """Upsert the good lines of the named delivery, rewriting only the periods they fall in.
 
         Returns the whole archive, with what the delivery did to each row. A merge that was stopped
-        can be run again under the same name.
+        has changed nothing and can be run again.
         """
         key = [*SERIES, "time"]
-        arrived = materialize(delivered_readings(lines).withColumnRenamed("value", "new"), "delivery")
+        delivered = delivered_readings(lines).withColumnRenamed("value", "new")
+        arrived = materialize(delivered, "delivery")
         old, new = F.col("value"), F.col("new")
         change = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
 
         def overlay(stored: DataFrame) -> DataFrame:
-            return stored.join(arrived, key, "full").select(
-                *key, F.coalesce(new, old).alias("value"), *_provenance(new.isNotNull(), delivery, change)
-            )
+            value = F.coalesce(new, old).alias("value")
+            provenance = _provenance(new.isNotNull(), delivery, change)
+            return stored.join(arrived, key, "full").select(*key, value, *provenance)
 
-        self.table.upsert(delivery, days_in(arrived, "time"), overlay)
+        self.table.upsert(delivery, partitions_in(arrived, self.table.partition), overlay)
         return self.table.read().select(*key, "value", _change_by(delivery, "kept"))
 
 
 class AlignedTable:
-    """The moments at which all five sensors have a valid value, stored by day."""
+    """The moments at which all five sensors have a valid value, partitioned by time."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = DayTable(spark, path, f"{WIDE_SCHEMA}, {_PROVENANCE}")
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
+        schema = f"{WIDE_SCHEMA}, {_PROVENANCE}"
+        self.table = UpsertTable(spark, path, schema, by_period("time", period_days))
+        self.period_days = period_days
 
     def store(self, readings: DataFrame) -> None:
         self.table.overwrite(_untouched(wide_moments(readings).dropna()))
@@ -87,21 +92,24 @@ class AlignedTable:
         """
         key = list(MOMENT)
         arrived = materialize(wide_moments(delivered_readings(lines)), "delivery")
-        days = days_in(arrived, "time")
-        archived = wide_moments(readings.where(day_of("time").isin(*days)))
+        days = partitions_in(arrived, by_period("time"))
+        archived = wide_moments(readings.where(by_period("time").isin(*days)))
         touched = arrived.select(*key, F.struct(*MEASUREMENTS).alias("new")).join(
             archived.select(*key, F.struct(*MEASUREMENTS).alias("archived")), key, "left"
         )
         values = [F.coalesce(f"new.{c}", c, f"archived.{c}").alias(c) for c in MEASUREMENTS]
-        differs = any_of(F.col(f"new.{column}") != F.col(column) for column in MEASUREMENTS)
-        change = F.when(F.col("pir_value").isNull(), "new").when(differs, "changed").otherwise("same")
+        change = (
+            F.when(F.col("pir_value").isNull(), "new")
+            .when(any_of(F.col(f"new.{c}") != F.col(c) for c in MEASUREMENTS), "changed")
+            .otherwise("same")
+        )
 
         def overlay(stored: DataFrame) -> DataFrame:
             provenance = _provenance(F.col("new").isNotNull(), delivery, change)
             merged = stored.join(touched, key, "full").select(*values, *key, *provenance)
             return merged.dropna(subset=list(MEASUREMENTS))
 
-        self.table.upsert(delivery, days, overlay)
+        self.table.upsert(delivery, {day // self.period_days for day in days}, overlay)
         return self.table.read().select(*WIDE_COLUMNS, _change_by(delivery, "same"))
 
 

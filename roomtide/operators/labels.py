@@ -1,10 +1,17 @@
-"""Turning wide rows into labelled rows for training."""
+"""Turning motion readings into labels, for wide rows and for messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from roomtide.functions.clock import period_number
 from roomtide.functions.numbers import all_finite
 from roomtide.functions.occupancy import has_room, is_motion_count, occupancy_label
-from roomtide.schema import FEATURES, LABELLED_COLUMNS
+from roomtide.operators.readings import placed_readings
+from roomtide.operators.slices import overlapping_slices
+from roomtide.schema import FEATURES, LABELLED_COLUMNS, MOMENT, SAMPLING_SECONDS
+
+# A motion reading speaks for its room until the next one is due.
+VALID_SECONDS = SAMPLING_SECONDS["pir"]
 
 
 def label_rows(wide: DataFrame) -> DataFrame:
@@ -15,3 +22,39 @@ def label_rows(wide: DataFrame) -> DataFrame:
 def usable_rows(wide: DataFrame) -> DataFrame:
     """The labelled rows that have a room, a real motion count and four finite features."""
     return label_rows(wide.where(has_room() & is_motion_count() & all_finite(FEATURES)))
+
+
+def motion_labels(readings: DataFrame) -> DataFrame:
+    """Room, time and label of each real motion count. Repeats stay, so this works on a stream."""
+    motion = placed_readings(readings, ["pir"]).where(is_motion_count("value"))
+    return motion.select(*MOMENT, occupancy_label("value").alias("label"))
+
+
+def greatest_labels(labels: DataFrame) -> DataFrame:
+    """One label per room and time: occupied if any of its readings says so."""
+    return labels.groupBy(*MOMENT).agg(F.max("label").alias("label"))
+
+
+def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``pir_time`` and ``label`` of the room's latest motion reading that is still valid.
+
+    ``labels`` has one row per room and time. They become disjoint spans that touch at most two
+    ticks of ten seconds, so an equi-join on the tick finds at most one span for each row.
+    """
+    second = F.col("second")
+    following = F.lead(second).over(Window.partitionBy("room", "slice_no").orderBy(second))
+    ticks = F.sequence(F.floor(second / VALID_SECONDS), F.floor(F.col("until") / VALID_SECONDS))
+    spans = (
+        overlapping_slices(labels, look_ahead=VALID_SECONDS)
+        .withColumn("until", F.least(following, second + VALID_SECONDS) - 1)
+        .where("owned")
+        .select(F.col("room").alias("pir_room"), "second", "until", "label")
+        .withColumn("tick", F.explode(ticks))
+    )
+    covers = (
+        (F.col("room") == F.col("pir_room"))
+        & (period_number("time", VALID_SECONDS) == F.col("tick"))
+        & F.unix_seconds("time").between(second, F.col("until"))
+    )
+    pir_time = F.timestamp_seconds(second).alias("pir_time")
+    return rows.join(spans, covers, "left").select(*rows.columns, pir_time, "label")

@@ -2,36 +2,34 @@
 
 Both jobs keep three tables: the reduced input, a summary with one row per series and day, and the
 events. A day's events follow from that day's input and from what the summaries say about the other
-days, so a late row rewrites its own day and the few whose surroundings it changes.
+days, so a late row rewrites its own period and the few whose surroundings it changes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.clock import period_number, seconds_between
+from roomtide.functions.clock import DAY, period_number, seconds_between
 from roomtide.functions.occupancy import has_room, is_active
 from roomtide.operators.messages import parse_messages
 from roomtide.session import cached
-from roomtide.sources.day_table import DayTable, day_of, days_in
-from roomtide.streaming.rollups import fold_into
+from roomtide.sources.upsert_table import UpsertTable, by_period, partitions_in
 from roomtide.streaming.runner import Progress
 
 
-def _earlier(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 class ActivityChanges:
     """The moments at which a model version's verdict on a room flips between active and idle."""
 
     SERIES = ("model_version", "room")
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
         moment = "model_version STRING, room STRING, time TIMESTAMP, active BOOLEAN"
-        self.moments = DayTable(spark, f"{path}/moments", moment)
-        self.days = DayTable(spark, f"{path}/days", f"{moment}, ends_active BOOLEAN, last_flip TIMESTAMP")
-        self.changes = DayTable(spark, f"{path}/changes", f"{moment}, previous_change TIMESTAMP")
+        summary = f"{moment}, ends_active BOOLEAN, last_flip TIMESTAMP"
+        change = f"{moment}, previous_change TIMESTAMP"
+        self.period = by_period("time", period_days)
+        self.moments = UpsertTable(spark, f"{path}/moments", moment, self.period)
+        self.days = UpsertTable(spark, f"{path}/days", summary, self.period)
+        self.changes = UpsertTable(spark, f"{path}/changes", change, self.period)
 
     def start(self, scores: DataFrame, progress: Progress) -> StreamingQuery:
         verdicts = scores.select(*self.SERIES, "time", is_active().alias("active"))
@@ -44,23 +42,23 @@ class ActivityChanges:
         def any_active(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*self.SERIES, "time").agg(F.bool_or("active").alias("active"))
 
-        moments, touched = fold_into(self.moments, verdicts, batch_key, any_active)
-        self.days.replace_days(self._summaries(moments), touched)
+        touched = self.moments.fold(batch_key, verdicts, any_active)
+        self.days.replace(touched, self._summaries(self.moments.read(touched)))
         with cached(self._day_openings(touched)) as openings:
-            stale = days_in(openings.where("stale"), "time")
-            self.changes.replace_days(self._changes(self.moments.read(stale), openings), stale)
+            stale = partitions_in(openings.where("stale"), self.period)
+            self.changes.replace(stale, self._changes(self.moments.read(stale), openings))
 
     def _flips_within_days(self, moments: DataFrame) -> DataFrame:
         """Each day's first moment, whose ``was_active`` is null, and the flips that follow it."""
         in_day = Window.partitionBy(*self.SERIES, "day").orderBy("time")
         return (
-            moments.withColumn("day", day_of("time"))
+            moments.withColumn("day", period_number("time", DAY))
             .withColumn("was_active", F.lag("active").over(in_day))
             .where(~F.col("active").eqNullSafe(F.col("was_active")))
         )
 
     def _summaries(self, moments: DataFrame) -> DataFrame:
-        """Per series and day: its first moment, its final state and its last flip after the first."""
+        """Per series and day: its first moment, its final state and its last flip after that."""
         days = self._flips_within_days(moments).groupBy(*self.SERIES, "day")
         return days.agg(
             F.min("time").alias("time"),
@@ -69,25 +67,27 @@ class ActivityChanges:
             F.max(F.when(F.col("was_active").isNotNull(), F.col("time"))).alias("last_flip"),
         ).drop("day")
 
-    def _day_openings(self, touched: set[str]) -> DataFrame:
-        """What each series' day inherits, and whether the touched days can have altered that.
+    def _day_openings(self, touched: set[int]) -> DataFrame:
+        """What each series' day inherits, and whether the touched periods can have altered that.
 
         A flip inside a day is a change whatever came before, so it shields all later days.
         """
         by_day = Window.partitionBy(*self.SERIES).orderBy("time")
+        earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+        opens_with_change = ~F.col("active").eqNullSafe(F.lag("ends_active").over(by_day))
         last_change = F.coalesce("last_flip", F.when(F.col("opens_with_change"), F.col("time")))
-        last_touched = F.max(F.when(F.col("day").isin(*touched), F.col("day"))).over(by_day)
-        last_shield = day_of(F.max("last_flip").over(_earlier(by_day)))
+        last_touched = F.max(F.when(self.period.isin(*touched), F.col("day"))).over(by_day)
+        last_shield = period_number(F.max("last_flip").over(earlier_days), DAY)
         return (
             self.days.read()
-            .withColumn("day", day_of("time"))
-            .withColumn("opens_with_change", ~F.col("active").eqNullSafe(F.lag("ends_active").over(by_day)))
+            .withColumn("day", period_number("time", DAY))
+            .withColumn("opens_with_change", opens_with_change)
             .select(
                 *self.SERIES,
                 "day",
                 "time",
                 "opens_with_change",
-                F.max(last_change).over(_earlier(by_day)).alias("inherited_change"),
+                F.max(last_change).over(earlier_days).alias("inherited_change"),
                 (last_touched >= F.coalesce(last_shield, last_touched)).alias("stale"),
             )
         )
@@ -107,17 +107,21 @@ class SilenceAlerts:
     """An alert for each silence of a room; ``heard_again`` is null while the alert is open.
 
     Time is the broker's: an alert opens once any message is more than ``limit_seconds`` newer than
-    the room's last. No longer silence fits inside a slot of that length, so ``heard`` keeps only
-    the first and last arrival of each slot. Messages without a room, kept under a null room, just
-    advance the clock.
+    the room's last. No longer silence fits inside a span of that length, so ``heard`` keeps only
+    the first and last arrival of each such span. Messages without a room, kept under a null room,
+    just advance the clock.
     """
 
-    def __init__(self, spark: SparkSession, path: str, limit_seconds: int = 300):
+    def __init__(
+        self, spark: SparkSession, path: str, period_days: int = 1, limit_seconds: int = 300
+    ):
         span = "room STRING, first_heard TIMESTAMP, last_heard TIMESTAMP"
         alert = "room STRING, last_heard TIMESTAMP, heard_again TIMESTAMP"
-        self.heard = DayTable(spark, f"{path}/heard", span, "last_heard")
-        self.days = DayTable(spark, f"{path}/days", span, "last_heard")
-        self.alerts = DayTable(spark, f"{path}/alerts", alert, "last_heard")
+        self.day = period_number("last_heard", DAY)
+        self.period = by_period("last_heard", period_days)
+        self.heard = UpsertTable(spark, f"{path}/heard", span, self.period)
+        self.days = UpsertTable(spark, f"{path}/days", span, self.period)
+        self.alerts = UpsertTable(spark, f"{path}/alerts", alert, self.period)
         self.limit_seconds = limit_seconds
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
@@ -132,19 +136,21 @@ class SilenceAlerts:
         return self.alerts.read()
 
     def _add(self, arrivals: DataFrame, batch_key: str) -> None:
-        day, slot = day_of("last_heard"), period_number("last_heard", self.limit_seconds)
-        slots, touched = fold_into(self.heard, arrivals, batch_key, lambda rows: _spans(rows, day, slot))
-        self.days.replace_days(_spans(slots, day), touched)
+        def short_spans(spans: DataFrame) -> DataFrame:
+            return _join_spans(spans, self.day, period_number("last_heard", self.limit_seconds))
+
+        touched = self.heard.fold(batch_key, arrivals, short_spans)
+        self.days.replace(touched, _join_spans(self.heard.read(touched), self.day))
         with cached(self._day_endings(touched)) as endings:
-            stale = touched | days_in(endings.where("stale"), "last_heard")
-            self.alerts.replace_days(self._alerts(self.heard.read(stale), endings, stale), stale)
+            stale = touched | partitions_in(endings.where("stale"), self.period)
+            self.alerts.replace(stale, self._alerts(stale, endings))
 
     def _too_long(self, until: Column | str) -> Column:
         return seconds_between("last_heard", until) > self.limit_seconds
 
-    def _day_endings(self, touched: set[str]) -> DataFrame:
-        """What follows each room's day, and whether the touched days can have altered that."""
-        days = self.days.read().withColumn("touched", day_of("last_heard").isin(*touched))
+    def _day_endings(self, touched: set[int]) -> DataFrame:
+        """What follows each room's day, and whether the touched periods can have altered that."""
+        days = self.days.read().withColumn("touched", self.period.isin(*touched))
         clock = days.agg(F.max("last_heard")).scalar()
         # The clock had got at least this far before the batch, also if the batch is a repeat.
         earlier_clock = days.where(~F.col("touched")).agg(F.max("last_heard")).scalar()
@@ -163,18 +169,19 @@ class SilenceAlerts:
             )
         )
 
-    def _alerts(self, slots: DataFrame, endings: DataFrame, days: set[str]) -> DataFrame:
-        in_day = Window.partitionBy("room", day_of("last_heard")).orderBy("last_heard")
+    def _alerts(self, periods: set[int], endings: DataFrame) -> DataFrame:
+        in_day = Window.partitionBy("room", self.day).orderBy("last_heard")
         within_days = (
-            slots.where(has_room())
+            self.heard.read(periods)
+            .where(has_room())
             .select("room", "last_heard", F.lead("first_heard").over(in_day).alias("heard_again"))
             .where(self._too_long("heard_again"))
         )
-        after_days = endings.where(F.col("silent") & day_of("last_heard").isin(*days))
+        after_days = endings.where(F.col("silent") & self.period.isin(*periods))
         return within_days.unionByName(after_days.select(*within_days.columns))
 
 
-def _spans(spans: DataFrame, *periods: Column) -> DataFrame:
+def _join_spans(spans: DataFrame, *periods: Column) -> DataFrame:
     """Join each room's spans that lie in the same period."""
     joined = spans.groupBy("room", *periods).agg(
         F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard")

@@ -1,82 +1,54 @@
 """Giving live messages their true label from the live motion feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.clock import period_number, shifted
-from roomtide.functions.occupancy import is_motion_count, occupancy_label
+from roomtide.functions.clock import shifted
+from roomtide.operators.labels import VALID_SECONDS, attach_labels, greatest_labels, motion_labels
 from roomtide.operators.messages import has_moment, parse_messages
-from roomtide.operators.readings import placed_readings
-from roomtide.operators.slices import overlapping_slices
-from roomtide.schema import MESSAGE_KEY, MESSAGE_KEY_FIELDS, MOMENT, SAMPLING_SECONDS
+from roomtide.schema import MESSAGE_KEY, MESSAGE_KEY_FIELDS, MOMENT, MOMENT_FIELDS
 from roomtide.session import cached
-from roomtide.sources.day_table import DayTable, days_in
-from roomtide.streaming.rollups import fold_into
+from roomtide.sources.upsert_table import UpsertTable, by_period, partitions_in
 from roomtide.streaming.runner import Progress
 
-# A motion reading speaks for its room until the next one is due.
-VALID_SECONDS = SAMPLING_SECONDS["pir"]
-
-
-def attach_labels(messages: DataFrame, motion: DataFrame) -> DataFrame:
-    """Add ``pir_time`` and ``label`` of the room's latest motion reading that is still valid.
-
-    ``motion`` has one ``label`` per room and time. Its readings become disjoint spans that touch
-    at most two ticks of ten seconds, so an equi-join on the tick finds at most one per message.
-    """
-    second = F.col("second")
-    following = F.lead(second).over(Window.partitionBy("room", "slice_no").orderBy(second))
-    ticks = F.sequence(F.floor(second / VALID_SECONDS), F.floor(F.col("until") / VALID_SECONDS))
-    spans = (
-        overlapping_slices(motion, look_ahead=VALID_SECONDS)
-        .withColumn("until", F.least(following, second + VALID_SECONDS) - 1)
-        .where("owned")
-        .select(F.col("room").alias("pir_room"), "second", "until", "label", F.explode(ticks).alias("tick"))
-    )
-    covers = (
-        (F.col("room") == F.col("pir_room"))
-        & (period_number("time", VALID_SECONDS) == F.col("tick"))
-        & F.unix_seconds("time").between(second, F.col("until"))
-    )
-    pir_time = F.timestamp_seconds(second).alias("pir_time")
-    return messages.join(spans, covers, "left").select(*messages.columns, pir_time, "label")
-
 
 class LabelledMessages:
     """A table of messages with their labels, corrected when a motion reading comes late.
 
     A stream-stream join could only emit an unmatched message once a watermark had given up on it.
-    Here the message is stored at once, and its day is labelled again whenever motion arrives for it.
+    Here the message is stored at once, and its period is labelled again when motion arrives for it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.motion = DayTable(spark, f"{path}/motion", "room STRING, time TIMESTAMP, label INT")
-        schema = f"{MESSAGE_KEY_FIELDS}, room STRING, time TIMESTAMP, pir_time TIMESTAMP, label INT"
-        self.labelled = DayTable(spark, f"{path}/labelled", schema)
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
+        period = by_period("time", period_days)
+        labelled = f"{MESSAGE_KEY_FIELDS}, {MOMENT_FIELDS}, pir_time TIMESTAMP, label INT"
+        self.motion = UpsertTable(spark, f"{path}/motion", f"{MOMENT_FIELDS}, label INT", period)
+        self.labelled = UpsertTable(spark, f"{path}/labelled", labelled, period)
+        self.period_days = period_days
 
     def start(self, messages: DataFrame, readings: DataFrame, progress: Progress) -> StreamingQuery:
         placed = parse_messages(messages, MOMENT).where(has_moment()).select(*MESSAGE_KEY, *MOMENT)
-        motion = placed_readings(readings, ["pir"]).where(is_motion_count("value"))
-        labels = motion.select(*MOMENT, occupancy_label("value").alias("label"))
-        return progress.for_each_batch(placed.unionByName(labels, allowMissingColumns=True), self._add)
+        both = placed.unionByName(motion_labels(readings), allowMissingColumns=True)
+        return progress.for_each_batch(both, self._add)
 
     def read(self) -> DataFrame:
         return self.labelled.read()
 
     def _add(self, batch: DataFrame, batch_key: str) -> None:
         is_motion_row = F.col("label").isNotNull()
-        last_affected = F.when(is_motion_row, shifted("time", VALID_SECONDS - 1))
-
-        def greatest(labels: DataFrame) -> DataFrame:
-            return labels.groupBy(*MOMENT).agg(F.max("label").alias("label"))
-
-        def relabel(stored: DataFrame) -> DataFrame:
+        last_covered = F.when(is_motion_row, shifted("time", VALID_SECONDS - 1))
+        with cached(batch):
+            motion = batch.where(is_motion_row).drop(*MESSAGE_KEY)
             arrived = batch.where(~is_motion_row).drop("label")
-            messages = arrived.unionByName(stored.select(*arrived.columns))
-            motion_days = days_in(messages, "time", shifted("time", -VALID_SECONDS))
-            return attach_labels(messages, self.motion.read(motion_days))
+            self.motion.fold(batch_key, motion, greatest_labels)
+            touched = partitions_in(
+                batch, self.labelled.partition, by_period(last_covered, self.period_days)
+            )
+            nearby_motion = self.motion.read(touched | {period - 1 for period in touched})
 
-        with cached(batch):
-            fold_into(self.motion, batch.where(is_motion_row).drop(*MESSAGE_KEY), batch_key, greatest)
-            self.labelled.upsert(batch_key, days_in(batch, "time", last_affected), relabel)
+            def relabel(stored: DataFrame) -> DataFrame:
+                messages = arrived.unionByName(stored.select(*arrived.columns))
+                return attach_labels(messages, nearby_motion)
+
+            self.labelled.upsert(batch_key, touched, relabel)

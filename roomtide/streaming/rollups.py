@@ -1,13 +1,11 @@
 """Live tables with one row per key, into which every micro-batch is folded."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.operators.messages import has_moment, is_complete, parse_messages
-from roomtide.operators.readings import wide_moments
+from roomtide.operators.readings import spread_readings
 from roomtide.schema import (
     FEATURE_FIELDS,
     FEATURE_STEMS,
@@ -16,116 +14,114 @@ from roomtide.schema import (
     MESSAGE_KEY,
     MESSAGE_KEY_FIELDS,
     MOMENT,
+    MOMENT_FIELDS,
     WIDE_SCHEMA,
 )
-from roomtide.session import cached
-from roomtide.sources.day_table import DayTable, days_in
-from roomtide.sources.storage import make_folder
+from roomtide.sources.upsert_table import UpsertTable, by_period
 from roomtide.streaming.runner import Progress
 
 # Air with more CO2 than this, in ppm, counts as stale.
 STALE_CO2 = 700
 
 
-def fold_into(
-    table: DayTable, rows: DataFrame, batch_key: str, combine: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, set[str]]:
-    """Merge a micro-batch into ``table``; return the new rows of the days touched, and those days.
-
-    ``combine`` reduces rows of the table's layout to one per key. As long as it is associative and
-    commutative, the table does not depend on how its input was batched or ordered.
-    """
-    with cached(rows):
-        days = days_in(rows, table.time_column)
-        merged = table.upsert(batch_key, days, lambda stored: combine(rows.unionByName(stored)))
-    return merged, days
-
-
 class FirstMessages:
     """The first message that the broker got for each room and time; re-sent copies are dropped."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"room STRING, time TIMESTAMP, msg_time TIMESTAMP, {MESSAGE_KEY_FIELDS}, {FEATURE_FIELDS}"
-        self.table = DayTable(spark, path, schema)
+    _DETAILS = ("msg_time", *MESSAGE_KEY, *FEATURES)
+
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
+        schema = f"{MOMENT_FIELDS}, msg_time TIMESTAMP, {MESSAGE_KEY_FIELDS}, {FEATURE_FIELDS}"
+        self.table = UpsertTable(spark, path, schema, by_period("time", period_days))
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
-        details = ("msg_time", *MESSAGE_KEY, *FEATURES)
+        placed = parse_messages(messages).where(has_moment())
+        return progress.for_each_batch(placed.select(*MOMENT, *self._DETAILS), self._add)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("msg_time")
 
+    def _add(self, messages: DataFrame, batch_key: str) -> None:
         def earliest(copies: DataFrame) -> DataFrame:
-            first = copies.groupBy(*MOMENT).agg(F.min(F.struct(*details)).alias("first"))
+            first = copies.groupBy(*MOMENT).agg(F.min(F.struct(*self._DETAILS)).alias("first"))
             return first.select(*MOMENT, "first.*")
 
-        placed = parse_messages(messages).where(has_moment()).select(*MOMENT, *details)
-        return progress.for_each_batch(placed, lambda rows, key: fold_into(self.table, rows, key, earliest))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("msg_time")
+        self.table.fold(batch_key, messages, earliest)
 
 
 class WindowMeans:
     """Each room's mean measurements in sliding windows of the messages' own time."""
 
-    _TOTALS = ("messages", "stale_messages", *[f"{stem}_sum" for stem in FEATURE_STEMS.values()])
-
-    def __init__(self, spark: SparkSession, path: str, length="10 minutes", slide="5 minutes"):
-        sums = ", ".join(f"{stem}_sum DOUBLE" for stem in FEATURE_STEMS.values())
-        schema = f"room STRING, window_start TIMESTAMP, messages BIGINT, stale_messages BIGINT, {sums}"
-        self.table = DayTable(spark, path, schema, "window_start")
+    _KEY = ("room", "window_start")
+    _SUMS = {f"{stem}_sum": feature for feature, stem in FEATURE_STEMS.items()}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        period_days: int = 1,
+        length: str = "10 minutes",
+        slide: str = "5 minutes",
+    ):
+        counts = "room STRING, window_start TIMESTAMP, messages BIGINT, stale_messages BIGINT"
+        schema = ", ".join([counts, *[f"{name} DOUBLE" for name in self._SUMS]])
+        self.table = UpsertTable(spark, path, schema, by_period("window_start", period_days))
         self.length, self.slide = length, slide
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
-        complete = parse_messages(messages).where(is_complete()).select(*MOMENT, *FEATURES)
-        return progress.for_each_batch(complete, self._add)
+        complete = parse_messages(messages).where(is_complete())
+        return progress.for_each_batch(complete.select(*MOMENT, *FEATURES), self._add)
 
     def read(self) -> DataFrame:
         messages = F.col("messages")
         means = [(F.col(f"{s}_sum") / messages).alias(f"{s}_mean") for s in FEATURE_STEMS.values()]
         stale_air = (2 * F.col("stale_messages") > messages).alias("stale_air")
-        return self.table.read().select("room", "window_start", messages, *means, stale_air)
+        return self.table.read().select(*self._KEY, messages, *means, stale_air)
 
-    def _add(self, batch: DataFrame, batch_key: str) -> None:
+    def _add(self, messages: DataFrame, batch_key: str) -> None:
         def summed(parts: DataFrame) -> DataFrame:
-            return parts.groupBy("room", "window_start").agg(*[F.sum(t).alias(t) for t in self._TOTALS])
+            totals = ("messages", "stale_messages", *self._SUMS)
+            return parts.groupBy(*self._KEY).agg(*[F.sum(name).alias(name) for name in totals])
 
         windows = (
-            batch.withColumn("window_start", F.window("time", self.length, self.slide)["start"])
-            .groupBy("room", "window_start")
+            messages.withColumn("window_start", F.window("time", self.length, self.slide)["start"])
+            .groupBy(*self._KEY)
             .agg(
                 F.count("*").alias("messages"),
                 F.count_if(F.col("co2_value") > STALE_CO2).alias("stale_messages"),
-                *[F.sum(feature).alias(f"{stem}_sum") for feature, stem in FEATURE_STEMS.items()],
+                *[F.sum(feature).alias(name) for name, feature in self._SUMS.items()],
             )
         )
-        fold_into(self.table, windows, batch_key, summed)
+        self.table.fold(batch_key, windows, summed)
 
 
 class LatestRoomState:
     """Each room's most recent measurements, which a late message never sets back.
 
-    There is one row per room, so the state store holds it and counts a repeated batch only once.
+    The state store holds the running totals, so a repeated batch is counted once. After each batch
+    the rooms that it changed are upserted into the table, which is split into ``buckets`` by room.
     """
 
-    SCHEMA = f"room STRING, time TIMESTAMP, {FEATURE_FIELDS}, messages BIGINT"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
+        schema = f"{MOMENT_FIELDS}, {FEATURE_FIELDS}, messages BIGINT"
+        self.table = UpsertTable(spark, path, schema, F.pmod(F.hash("room"), F.lit(buckets)))
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
         latest = F.max(F.struct("time", "msg_time", *MESSAGE_KEY, *FEATURES))
-        rooms = (
-            parse_messages(messages)
-            .where(is_complete())
-            .groupBy("room")
-            .agg(*[latest[name].alias(name) for name in ("time", *FEATURES)], F.count("*").alias("messages"))
-        )
-        return progress.for_each_batch(rooms, self._publish, mode="complete")
+        state = [latest[name].alias(name) for name in ("time", *FEATURES)]
+        complete = parse_messages(messages).where(is_complete())
+        rooms = complete.groupBy("room").agg(*state, F.count("*").alias("messages"))
+        return progress.for_each_batch(rooms, self._add, mode="update")
 
     def read(self) -> DataFrame:
-        make_folder(self.spark, self.path)
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        return self.table.read()
+
+    def _add(self, changed_rooms: DataFrame, batch_key: str) -> None:
+        def furthest_along(states: DataFrame) -> DataFrame:
+            state = F.max(F.struct("messages", "time", *FEATURES)).alias("state")
+            return states.groupBy("room").agg(state).select("room", "state.*")
 
-    def _publish(self, rooms: DataFrame, _batch_key: str) -> None:
-        rooms.write.mode("overwrite").parquet(self.path)
+        # Spark commits the state store only when the whole batch is read, which a repeat skips.
+        self.table.fold(batch_key, changed_rooms, furthest_along)
 
 
 class SensorFusion:
@@ -134,12 +130,13 @@ class SensorFusion:
     ``moments`` keeps the incomplete ones too, so their readings may be batches or restarts apart.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.moments = DayTable(spark, f"{path}/moments", WIDE_SCHEMA)
-        self.completed = DayTable(spark, f"{path}/completed", WIDE_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
+        period = by_period("time", period_days)
+        self.moments = UpsertTable(spark, f"{path}/moments", WIDE_SCHEMA, period)
+        self.completed = UpsertTable(spark, f"{path}/completed", WIDE_SCHEMA, period)
 
     def start(self, readings: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.for_each_batch(readings, self._add)
+        return progress.for_each_batch(spread_readings(readings), self._add)
 
     def read(self) -> DataFrame:
         return self.completed.read()
@@ -148,5 +145,5 @@ class SensorFusion:
         def greatest(parts: DataFrame) -> DataFrame:
             return parts.groupBy(*MOMENT).agg(*[F.max(name).alias(name) for name in MEASUREMENTS])
 
-        moments, days = fold_into(self.moments, wide_moments(readings), batch_key, greatest)
-        self.completed.replace_days(moments.dropna(), days)
+        touched = self.moments.fold(batch_key, readings, greatest)
+        self.completed.replace(touched, self.moments.read(touched).dropna())
