@@ -31,13 +31,24 @@ def distinct_readings(readings: DataFrame, sensors: Sequence[str] | None = None)
     return valid.groupBy(*SERIES, "time").agg(F.max("value").alias("value"))
 
 
-def wide_moments(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """One row per room and time, with a column per sensor that is null where it has no value."""
+def spread_readings(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+    """Each valid reading as a wide row in which only its own sensor's column is filled."""
     values = [
-        F.max(F.when(F.col("sensor") == sensor, F.col("value"))).alias(SENSOR_COLUMNS[sensor])
+        F.when(F.col("sensor") == sensor, F.col("value")).alias(SENSOR_COLUMNS[sensor])
         for sensor in sensors
     ]
-    return valid_readings(readings, sensors).groupBy(*MOMENT).agg(*values)
+    return valid_readings(readings, sensors).select(*MOMENT, *values)
+
+
+def fuse_moments(parts: DataFrame) -> DataFrame:
+    """Reduce partly filled wide rows to one per room and time, with each column's greatest value."""
+    values = [F.max(name).alias(name) for name in parts.columns if name not in MOMENT]
+    return parts.groupBy(*MOMENT).agg(*values)
+
+
+def wide_moments(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+    """One row per room and time, with a column per sensor that is null where it has no value."""
+    return fuse_moments(spread_readings(readings, sensors))
 
 
 def room_minutes(moments: DataFrame, *figures: Column) -> DataFrame:

@@ -36,6 +36,7 @@ TRAIN_SHARE = 0.8
 SEED = 142
 
 FEATURE_FIELDS = ", ".join(f"{feature} DOUBLE" for feature in FEATURES)
+MOMENT_FIELDS = "room STRING, time TIMESTAMP"
 READINGS_SCHEMA = "time TIMESTAMP, value DOUBLE, room STRING, sensor STRING"
 WIDE_SCHEMA = f"pir_value DOUBLE, {FEATURE_FIELDS}, time TIMESTAMP, room STRING"
 LABELLED_SCHEMA = f"{FEATURE_FIELDS}, time TIMESTAMP, room STRING, label INT"

@@ -129,8 +129,9 @@ class UpsertTable:
         """Records alternate between two files, so a half-written one leaves the other in force."""
         commits = [_Commit()]
         for record in (self._record(0), self._record(1)):
-            with suppress(json.JSONDecodeError):
-                commits.append(_Commit(**json.loads(storage.read_text(self.spark, record))))
+            if storage.exists(self.spark, record):
+                with suppress(json.JSONDecodeError):
+                    commits.append(_Commit(**json.loads(storage.read_text(self.spark, record))))
         return max(commits, key=lambda commit: commit.number)
 
     def _record(self, number: int) -> str:
