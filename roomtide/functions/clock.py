@@ -48,5 +48,7 @@ def utc_weekday(time: Column | str) -> Column:
 
 
 def iso_text(time: Column | str) -> Column:
-    """The instant in ISO 8601 and UTC; empty text for null."""
-    return F.to_csv(F.struct(time), ISO_UTC)
+    """The instant in ISO 8601 and UTC, with a fraction of a second only if it has one."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
+    return F.concat(F.replace(wall_clock, F.lit(" "), F.lit("T")), F.lit("Z"))

@@ -46,7 +46,11 @@ def is_above(value: Column | str, limit: float) -> Column:
 def correlation_from_moments(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
     """Pearson's coefficient, null without variance and exactly zero within rounding noise."""
     coefficient = F.try_divide(covariance, F.sqrt(variance_a) * F.sqrt(variance_b))
-    return F.when(F.abs(coefficient) < CORRELATION_NOISE, 0.0).otherwise(coefficient)
+    return (
+        F.when(F.abs(coefficient) < CORRELATION_NOISE, 0.0)
+        .when(F.abs(coefficient) > 1, F.signum(coefficient))
+        .otherwise(coefficient)
+    )
 
 
 def pearson(a: str, b: str) -> Column:
@@ -60,6 +64,10 @@ def pearson(a: str, b: str) -> Column:
     )
 
 
+def clipped(value: Column | str, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def lower_median(value: Column | str) -> Column:
     """Aggregate ceil(n/2)-th smallest of n values. For small groups only, such as one minute."""
     ordered = F.sort_array(F.collect_list(value))

@@ -16,7 +16,7 @@ _EPOCH = r"\A\d{1,10}\z"
 _CLOCK_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _TIME_WITH_ZONE = _CLOCK_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _TIME_WITHOUT_ZONE = _CLOCK_TIME + r"\z"
-_SENSOR_FILE = r"/[^/]++/[^/]+\.csv\z"
+_SENSOR_FILE_SUFFIX = ".csv"
 
 
 def evaluated_once(**columns: Column) -> Column:
@@ -66,7 +66,13 @@ def parse_time(text: Column) -> Column:
 
 def is_sensor_file(path: Column | str) -> Column:
     """Whether the path ends in ``/<room>/<sensor>.csv``."""
-    return as_column(path).rlike(_SENSOR_FILE)
+    path, room_and_file = as_column(path), F.substring_index(path, "/", -2)
+    return (
+        path.endswith(_SENSOR_FILE_SUFFIX)
+        & ~path.endswith(f"/{_SENSOR_FILE_SUFFIX}")
+        & ~room_and_file.startswith("/")
+        & (room_and_file != path)
+    )
 
 
 def room_of_file(path: Column | str) -> Column:
@@ -75,4 +81,4 @@ def room_of_file(path: Column | str) -> Column:
 
 def sensor_of_file(path: Column | str) -> Column:
     name = F.substring_index(path, "/", -1)
-    return F.left(name, F.length(name) - len(".csv"))
+    return F.left(name, F.length(name) - len(_SENSOR_FILE_SUFFIX))

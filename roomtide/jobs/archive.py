@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import utc_date
+from roomtide.functions.clock import DAY, period_number, utc_date
 from roomtide.functions.numbers import any_of
 from roomtide.operators.lines import delivered_readings
 from roomtide.operators.readings import distinct_readings, wide_moments
@@ -19,8 +19,8 @@ from roomtide.schema import (
     WIDE_COLUMNS,
     WIDE_SCHEMA,
 )
-from roomtide.sources.storage import materialize
-from roomtide.sources.upsert_table import UpsertTable, by_period, partitions_in
+from roomtide.sources.storage import check_replaceable, materialize
+from roomtide.sources.upsert_table import UpsertTable, partitions_in, period_seconds
 
 # Each stored row remembers the last delivery that touched it, and what that delivery did to it.
 _PROVENANCE = "delivery STRING, change STRING"
@@ -42,16 +42,27 @@ def _change_by(delivery: str, otherwise: str) -> Column:
     return change.alias("change")
 
 
+def _on_days(days: Collection[int]) -> Column:
+    """Whether ``time`` is on one of the numbered days. Parquet can skip by the enclosing range."""
+    first, last = min(days, default=0), max(days, default=0)
+    enclosing = [F.timestamp_seconds(F.lit(day * DAY)) for day in (first, last + 1)]
+    return F.col("time").between(*enclosing) & period_number("time", DAY).isin(*days)
+
+
 class ReadingArchive:
     """The cleaned readings, one value per room, sensor and second, partitioned by time."""
 
     def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
         schema = f"{READINGS_SCHEMA}, {_PROVENANCE}"
-        self.table = UpsertTable(spark, path, schema, by_period("time", period_days))
+        period = period_number("time", period_seconds(spark, path, period_days))
+        self.table = UpsertTable(spark, path, schema, period)
 
     def store(self, readings: DataFrame) -> None:
         self.table.overwrite(_untouched(distinct_readings(readings)))
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(*READING_COLUMNS)
+
     def merge(self, lines: DataFrame, delivery: str) -> DataFrame:
         """Upsert the good lines of the named delivery, rewriting only the periods they fall in.
 
@@ -63,13 +74,12 @@ class ReadingArchive:
         arrived = materialize(delivered, "delivery")
         old, new = F.col("value"), F.col("new")
         change = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
+        provenance = _provenance(new.isNotNull(), delivery, change)
 
-        def overlay(stored: DataFrame) -> DataFrame:
-            value = F.coalesce(new, old).alias("value")
-            provenance = _provenance(new.isNotNull(), delivery, change)
-            return stored.join(arrived, key, "full").select(*key, value, *provenance)
-
-        self.table.upsert(delivery, partitions_in(arrived, self.table.partition), overlay)
+        periods = partitions_in(arrived, self.table.partition)
+        merged = self.table.read(periods).join(arrived, key, "full")
+        value = F.coalesce(new, old).alias("value")
+        self.table.replace(periods, merged.select(*key, value, *provenance))
         return self.table.read().select(*key, "value", _change_by(delivery, "kept"))
 
 
@@ -78,12 +88,15 @@ class AlignedTable:
 
     def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
         schema = f"{WIDE_SCHEMA}, {_PROVENANCE}"
-        self.table = UpsertTable(spark, path, schema, by_period("time", period_days))
-        self.period_days = period_days
+        self.period_seconds = period_seconds(spark, path, period_days)
+        self.table = UpsertTable(spark, path, schema, period_number("time", self.period_seconds))
 
     def store(self, readings: DataFrame) -> None:
         self.table.overwrite(_untouched(wide_moments(readings).dropna()))
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(*WIDE_COLUMNS)
+
     def refresh(self, readings: DataFrame, lines: DataFrame, delivery: str) -> DataFrame:
         """Upsert the moments that a delivery touches, and return the table with each ``change``.
 
@@ -92,8 +105,8 @@ class AlignedTable:
         """
         key = list(MOMENT)
         arrived = materialize(wide_moments(delivered_readings(lines)), "delivery")
-        days = partitions_in(arrived, by_period("time"))
-        archived = wide_moments(readings.where(by_period("time").isin(*days)))
+        days = partitions_in(arrived, period_number("time", DAY))
+        archived = wide_moments(readings.where(_on_days(days)))
         touched = arrived.select(*key, F.struct(*MEASUREMENTS).alias("new")).join(
             archived.select(*key, F.struct(*MEASUREMENTS).alias("archived")), key, "left"
         )
@@ -103,13 +116,12 @@ class AlignedTable:
             .when(any_of(F.col(f"new.{c}") != F.col(c) for c in MEASUREMENTS), "changed")
             .otherwise("same")
         )
+        provenance = _provenance(F.col("new").isNotNull(), delivery, change)
 
-        def overlay(stored: DataFrame) -> DataFrame:
-            provenance = _provenance(F.col("new").isNotNull(), delivery, change)
-            merged = stored.join(touched, key, "full").select(*values, *key, *provenance)
-            return merged.dropna(subset=list(MEASUREMENTS))
-
-        self.table.upsert(delivery, {day // self.period_days for day in days}, overlay)
+        periods = {day * DAY // self.period_seconds for day in days}
+        merged = self.table.read(periods).join(touched, key, "full")
+        complete = merged.select(*values, *key, *provenance).dropna(subset=list(MEASUREMENTS))
+        self.table.replace(periods, complete)
         return self.table.read().select(*WIDE_COLUMNS, _change_by(delivery, "same"))
 
 
@@ -118,6 +130,7 @@ def compact(readings: DataFrame, path: str, days: Collection[date] | None = None
 
     With ``days``, only those are rewritten and every other day stays as it is.
     """
+    check_replaceable(readings.sparkSession, path)
     folder = ["sensor", "reading_day"]
     in_scope = F.lit(True) if days is None else F.col("reading_day").isin(*days)
     dated = readings.select(*READING_COLUMNS, utc_date("time").alias("reading_day")).where(in_scope)

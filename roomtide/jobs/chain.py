@@ -40,7 +40,8 @@ class Chain:
         return results[-1]
 
     def train(self) -> None:
-        train_from_files(self.spark, self.files, self._path("model"), self._path("training"), self.boosting)
+        model_dir, out_dir = self._path("model"), self._path("training")
+        train_from_files(self.spark, self.files, model_dir, out_dir, self.boosting)
 
     def replay(self) -> None:
         held_out, out_dir = self._path("training/held_out"), self._path("replay")

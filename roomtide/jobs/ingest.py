@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.occupancy import is_binary
-from roomtide.operators.alignment import align_exact, split_by_sensor
+from roomtide.functions.occupancy import is_binary, occupancy_label
+from roomtide.operators.alignment import align_exact, stack_by_sensor
 from roomtide.operators.labels import label_rows
 from roomtide.operators.lines import check_sensor_lines
-from roomtide.operators.profiling import null_profile
-from roomtide.schema import READING_COLUMNS
+from roomtide.operators.profiling import missing_values
+from roomtide.schema import MOMENT, READING_COLUMNS, SENSOR_COLUMNS
 from roomtide.sources.sensor_files import SensorFolder
 from roomtide.sources.storage import save_table, tallied, write_report
 
@@ -26,23 +26,28 @@ def ingest_files(
     return readings
 
 
-def write_sensor_tables(readings: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write one table per sensor, in a folder of its name, and return the five tables."""
-    tables = split_by_sensor(readings)
-    return {sensor: save_table(table, f"{out_dir}/{sensor}") for sensor, table in tables.items()}
+def write_sensor_tables(readings: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Write a folder ``sensor=<name>`` for each of the five sensors, in one pass over ``readings``.
+
+    Returns the five tables, each with the value under its sensor's own column name, room and time.
+    """
+    stored = save_table(stack_by_sensor(readings), path, partition_by="sensor")
+    return {
+        sensor: stored.where(F.col("sensor") == sensor).select(column, *MOMENT)
+        for sensor, column in SENSOR_COLUMNS.items()
+    }
 
 
 def build_labelled(spark: SparkSession, files: SensorFolder, out_dir: str) -> DataFrame:
-    """Write the tables ``readings``, ``aligned`` and ``labelled``, and return the last.
+    """Write the tables ``readings`` and ``labelled``, and return the second.
 
-    ``labelling.json`` reports each aligned column's missing values and the labels other than 0 and 1.
+    ``labelling.json`` counts each aligned column's missing values, and labels other than 0 and 1.
     """
-    readings = ingest_files(spark, files, f"{out_dir}/readings")
-    aligned = save_table(align_exact(readings), f"{out_dir}/aligned")
-    rows, tally = tallied(label_rows(aligned), other_labels=~is_binary())
-    labelled = save_table(rows, f"{out_dir}/labelled")
-    missing = [column.asDict() for column in null_profile(aligned).collect()]
-    write_report(spark, f"{out_dir}/labelling.json", {**tally.get, "missing_values": missing})
+    aligned = align_exact(ingest_files(spark, files, f"{out_dir}/readings"))
+    missing = {f"missing_{column}": is_so for column, is_so in missing_values(aligned).items()}
+    counted, tally = tallied(aligned, other_labels=~is_binary(occupancy_label()), **missing)
+    labelled = save_table(label_rows(counted), f"{out_dir}/labelled")
+    write_report(spark, f"{out_dir}/labelling.json", tally.get)
     return labelled
 
 

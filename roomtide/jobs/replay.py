@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.text import decode_utf8
@@ -33,14 +33,17 @@ def replay_csv(
 ) -> None:
     """Send each row of an exported CSV to ``topic`` as one delimited message.
 
-    Rows that cannot be spelled without quotes go to ``unsent``; ``replay.json`` counts them.
+    Rows that cannot be spelled without quotes go to ``unsent``; ``replay.json`` counts them. As on
+    any topic, replaying again adds the messages again.
     """
     encoded = encode_messages(read_csv(spark, csv_path, schema), excluded, separator)
     sendable = F.col("value").isNotNull()
-    counted, tally = tallied(encoded, sent=sendable, unsent=~sendable)
-    save_table(counted.where(~sendable).drop("value"), f"{out_dir}/unsent")
-    messages = encoded.where(sendable).select(F.lit(topic).alias("topic"), "value")
+    counted, tally = tallied(encoded.select("value"), sent=sendable, unsent=~sendable)
+    messages = counted.where(sendable).withColumn("topic", F.lit(topic))
     topics.publish(messages, f"replay-{uuid.uuid4().hex}")
+    # Such rows are rare, and without any there is no need to parse the CSV a second time.
+    unsent = encoded.where(~sendable) if tally.get["unsent"] else encoded.limit(0)
+    save_table(unsent.drop("value"), f"{out_dir}/unsent")
     write_report(spark, f"{out_dir}/replay.json", tally.get)
 
 
@@ -54,7 +57,7 @@ def reconcile_topics(routed: DataFrame, topics: Topics, table_path: str) -> Data
         "topic", F.lit(True).alias("found"), decode_utf8("value").alias("text")
     )
 
-    def account(topic: str, text: str):
+    def account(topic: str, text: str) -> Column:
         here, was_found = F.col("topic") == topic, F.col("found")
         messages = F.count_if(here & was_found)
         return F.struct(

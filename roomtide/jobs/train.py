@@ -1,5 +1,6 @@
 """Training, saving, replacing and applying the occupancy model."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from roomtide.jobs.ingest import build_labelled
 from roomtide.models.occupancy import Boosting, OccupancyModel
 from roomtide.models.store import ModelStore
 from roomtide.operators.evaluation import area_under_roc, overall_auc
+from roomtide.operators.labels import attach_labels, greatest_labels, motion_labels
+from roomtide.operators.messages import is_complete, parse_messages
 from roomtide.operators.readings import wide_moments
 from roomtide.operators.splits import chronological_sides, random_split, ranks_up_to, side
-from roomtide.schema import FEATURES, MOMENT, TRAIN_SHARE
+from roomtide.schema import FEATURES, MESSAGE_KEY, MOMENT
 from roomtide.session import concurrently
 from roomtide.sources.csv_export import write_csv
 from roomtide.sources.sensor_files import SensorFolder
@@ -34,20 +37,26 @@ def train_from_files(
     ``training.json``. Scores come from the saved model, so they are those that a stream will give.
     """
     labelled = build_labelled(spark, files, out_dir)
-    unusable, tally = tallied(labelled.where(~is_trainable()))
-    save_table(unusable, f"{out_dir}/unusable")
     usable = save_table(random_split(labelled.where(is_trainable())), f"{out_dir}/usable")
-    write_csv(side(usable, "test"), f"{out_dir}/held_out", single_file)
+    unusable = save_table(labelled.where(~is_trainable()), f"{out_dir}/unusable")
+    steps = [
+        unusable.count,
+        partial(write_csv, side(usable, "test"), f"{out_dir}/held_out", single_file),
+        partial(OccupancyModel.fit, side(usable, "train"), boosting),
+    ]
+    unusable_rows, _, model = concurrently(spark, steps)
+    model.save(model_dir)
 
-    OccupancyModel.fit(side(usable, "train"), boosting).save(model_dir)
     scored = save_table(OccupancyModel.load(model_dir).predict(usable), f"{out_dir}/scored")
     test_auc = overall_auc(side(scored, "test"))
-    figures = {"unusable_rows": tally.get["rows"], "test_auc": test_auc}
+    figures = {"unusable_rows": unusable_rows, "test_auc": test_auc}
     write_report(spark, f"{out_dir}/training.json", figures)
     return scored.withColumn("test_auc", F.lit(test_auc).cast("double"))
 
 
-def evaluate_on_latest(usable: DataFrame, out_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
+def evaluate_on_latest(
+    usable: DataFrame, out_dir: str, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Fit on the earliest 80% of the rows; write the scored rest to ``scored`` and return it.
 
     ``holdout.json`` has the test AUC, and ``unseen_rooms`` lists the rooms of the test rows only.
@@ -78,6 +87,15 @@ def backfill_predictions(readings: DataFrame, model: OccupancyModel, table_path:
     return save_table(model.predict(moments.select(*MOMENT, *FEATURES, "pir_value")), table_path)
 
 
+def score_against_motion(
+    messages: DataFrame, readings: DataFrame, model: OccupancyModel, table_path: str
+) -> DataFrame:
+    """Write each complete message's ``probability`` beside the ``label`` from the motion feed."""
+    complete = parse_messages(messages).where(is_complete())
+    scored = model.score(complete).select(*MESSAGE_KEY, *MOMENT, "probability")
+    return save_table(attach_labels(scored, greatest_labels(motion_labels(readings))), table_path)
+
+
 def promote_if_better(
     store: ModelStore, challenger: OccupancyModel, latest: DataFrame, out_dir: str
 ) -> DataFrame:
@@ -97,7 +115,8 @@ def promote_if_better(
     if promoted:
         served = store.load(store.promote(challenger))
     decision = {"old_auc": old_auc, "new_auc": new_auc, "promoted": promoted}
-    write_report(store.spark, f"{out_dir}/promotion.json", {**decision, "served": store.served_version()})
+    decision["served"] = store.served_version()
+    write_report(store.spark, f"{out_dir}/promotion.json", decision)
     return served.score(judged, "served_probability").select(
         *MOMENT,
         "label",
@@ -109,7 +128,7 @@ def promote_if_better(
 
 
 def fit_generations(
-    usable: DataFrame, shares: tuple[float, ...] = (0.6, TRAIN_SHARE), boosting: Boosting = Boosting()
+    usable: DataFrame, shares: Sequence[float], boosting: Boosting = Boosting()
 ) -> tuple[list[OccupancyModel], DataFrame]:
     """A model for each share of the rows, taken from the earliest on, and the rows left unseen."""
     periods = ranks_up_to(usable, shares)

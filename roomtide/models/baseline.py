@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.models.features import standardised
-from roomtide.models.training import spread_for_fit
 from roomtide.schema import FEATURES
+from roomtide.session import spread_evenly
 
 
 def odds_ratios(rows: DataFrame, penalty: float = 0.005) -> dict[str, float]:
@@ -24,7 +24,6 @@ def odds_ratios(rows: DataFrame, penalty: float = 0.005) -> dict[str, float]:
     vectors = rows.select("label", array_to_vector(F.array(*standardised(rows))).alias("features"))
     # Spark ML halves its L2 term.
     regression = LogisticRegression(regParam=2 * penalty, tol=1e-14, maxIter=200)
-    with spread_for_fit(vectors, row_count) as training:
-        model = regression.fit(training)
+    model = regression.fit(spread_evenly(vectors, row_count))
     terms = {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients.toArray()))}
     return {term: math.exp(coefficient) for term, coefficient in terms.items()}

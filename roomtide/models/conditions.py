@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import all_finite
 from roomtide.models.features import standardised
-from roomtide.models.training import spread_for_fit
 from roomtide.schema import FEATURES, SEED
+from roomtide.session import cached, spread_evenly
 
 CLUSTERS = 6
 
@@ -21,7 +21,7 @@ def cluster_conditions(wide: DataFrame, clusters: int = CLUSTERS, seed: int = SE
         return rows.withColumn("cluster_id", F.lit(0))
     points = rows.withColumn("point", F.array(*standardised(rows)))
     means = KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=2e-3)
-    with spread_for_fit(points.select("point"), row_count) as training:
+    with cached(spread_evenly(points.select("point"), row_count)) as training:
         model = means.fit(training.select(array_to_vector("point").alias("features")))
         sizes = model.summary.clusterSizes
         centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size]

@@ -3,10 +3,18 @@
 The fitted stages hold the list of room names, which grows with the estate and not with the data.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    Bucketizer,
+    OneHotEncoder,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +30,38 @@ def fit_room_indexer(rows: DataFrame, order: str = "frequencyDesc") -> StringInd
 
 def fit_label_indexer(labelled: DataFrame) -> StringIndexerModel:
     """Number the labels from 0, most frequent first. Rows without a label are skipped."""
-    return StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip").fit(labelled)
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip")
+    return indexer.fit(labelled)
+
+
+def fit_binner(rows: DataFrame, features: Sequence[str], bins: int) -> Bucketizer:
+    """The stage that adds ``<feature>_bin``: which of up to ``bins`` equally full ranges it is in.
+
+    A value that fills several ranges by itself, such as 0 lux, gets a bin of its own. Rows with a
+    null or NaN feature are skipped.
+    """
+
+    def edges(quantiles: list[float]) -> list[float]:
+        crowded = [value for value, count in Counter(quantiles).items() if count > 1]
+        inner = {*quantiles, *(math.nextafter(value, math.inf) for value in crowded)}
+        return sorted({-math.inf, *(inner or [0.0]), math.inf})
+
+    shares = [step / bins for step in range(1, bins)]
+    return Bucketizer(
+        splitsArray=list(map(edges, rows.approxQuantile(list(features), shares, 0.1 / bins))),
+        inputCols=list(features),
+        outputCols=[f"{feature}_bin" for feature in features],
+        handleInvalid="skip",
+    )
 
 
 def fit_feature_stages(
-    rows: DataFrame, features: Sequence[str] = FEATURES, use_room: bool = True
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    use_room: bool = True,
+    on_missing: str = "skip",
 ) -> PipelineModel:
-    """The stages that add a ``features`` vector, skipping rows with a null or NaN feature.
+    """The stages that add a ``features`` vector; a null or NaN feature means "skip" or "error".
 
     The last room has no slot of its own, so a single room adds nothing to the vector.
     """
@@ -40,7 +73,7 @@ def fit_feature_stages(
             encoder = OneHotEncoder(inputCol="room_index", outputCol="room_vector", dropLast=True)
             stages.append(encoder.fit(indexer.transform(rows)))
             inputs.append("room_vector")
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid=on_missing)
     return PipelineModel([*stages, assembler])
 
 

@@ -2,19 +2,27 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import MINUTE
-from roomtide.functions.numbers import lower_median
+from roomtide.functions.numbers import clipped, lower_median
 from roomtide.functions.occupancy import is_motion
 from roomtide.operators.readings import room_minutes, wide_moments
-from roomtide.operators.slices import overlapping_slices
+from roomtide.operators.slices import in_slice, overlapping_slices
 from roomtide.operators.usage import LIT_LUX
 
 HORIZON_MINUTES = 5
 HISTORY_MINUTES = 3
-PREDICTORS = ("current_co2", "last_rise", "minute_rise", "recent_rise", "motion", "recent_motion", "lit")
+PREDICTORS = (
+    "current_co2",
+    "last_rise",
+    "minute_rise",
+    "recent_rise",
+    "motion",
+    "recent_motion",
+    "lit",
+)
 # Inputs and target are cut off at these quantiles of the training examples, to blunt sensor faults.
 CLIP_SHARES = [0.005, 0.995]
 
@@ -33,9 +41,8 @@ def forecast_examples(readings: DataFrame, horizon_minutes: int = HORIZON_MINUTE
         F.avg((F.col("light_value") >= LIT_LUX).cast("int")).alias("lit"),
     )
 
-    def span(first: int, last: int):
-        in_slice = Window.partitionBy("room", "slice_no").orderBy("second")
-        return in_slice.rangeBetween(first * MINUTE, last * MINUTE)
+    def span(first: int, last: int) -> WindowSpec:
+        return in_slice("room").rangeBetween(first * MINUTE, last * MINUTE)
 
     def level_at(offset: int) -> Column:
         return F.max("level").over(span(offset, offset))
@@ -70,13 +77,11 @@ def fit_forecast(training: DataFrame) -> Column:
     limits = examples.approxQuantile(columns, CLIP_SHARES, 0.001)
     if not all(limits):
         return F.col("current_co2")
-    *inputs, change = [
-        F.least(F.greatest(name, F.lit(low)), F.lit(high)) for name, (low, high) in zip(columns, limits)
-    ]
-    vectors = examples.select(array_to_vector(F.array(*inputs)).alias("features"), change.alias("label"))
+    *inputs, change = [clipped(name, *limit) for name, limit in zip(columns, limits)]
+    vectors = examples.select(array_to_vector(F.array(*inputs)), change).toDF("features", "label")
     model = LinearRegression(solver="normal", regParam=0.1).fit(vectors)
-    slopes = model.coefficients.toArray().tolist()
-    return F.col("current_co2") + model.intercept + sum(x * slope for x, slope in zip(inputs, slopes))
+    terms = [x * slope for x, slope in zip(inputs, model.coefficients.toArray().tolist())]
+    return F.col("current_co2") + model.intercept + sum(terms)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -3,23 +3,29 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import all_finite
 from roomtide.functions.occupancy import prediction_of
-from roomtide.models.features import fit_feature_stages
-from roomtide.models.training import spread_for_fit
+from roomtide.models.features import fit_binner, fit_feature_stages
 from roomtide.schema import FEATURES, SEED
+from roomtide.session import spread_evenly
+from roomtide.sources.storage import check_replaceable, materialize
 
 log = logging.getLogger(__name__)
 
+# Takes rows with a ``features`` vector; gives them back extended, and the outputs to keep.
+Evaluation = Callable[[DataFrame], tuple[DataFrame, list[Column]]]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -33,62 +39,85 @@ class Boosting:
     features: Sequence[str] = FEATURES
     use_room: bool = True
 
+    def classifier(self) -> GBTClassifier:
+        return GBTClassifier(
+            maxIter=self.rounds,
+            maxDepth=self.max_depth,
+            stepSize=self.step_size,
+            maxBins=self.max_bins,
+            lossType="logistic",
+            seed=self.seed,
+        )
+
 
 class OccupancyModel:
     """A fitted Spark ML pipeline that scores tables and streams without losing a row.
 
     On its own, the pipeline fails on a room it has not seen and silently drops a row with a missing
     feature. Here both kinds of row stay, with a null probability. What is saved is the plain
-    pipeline, which ``PipelineModel.load`` can read without this library.
+    pipeline, which ``PipelineModel.load`` can read without this library. A pipeline of indexer,
+    encoder, assembler and boosted trees that was fitted elsewhere can be loaded as well.
     """
 
     def __init__(self, pipeline: PipelineModel):
         self.pipeline = pipeline
-        self._trees = self._stage(GBTClassificationModel)
-        self._assembler = self._stage(VectorAssembler)
-        self._encoding = pipeline.stages[: pipeline.stages.index(self._assembler) + 1]
-        self._indexer = self._encoding[0] if len(self._encoding) > 1 else None
+        stages = pipeline.stages
+        self._trees = _first(stages, GBTClassificationModel)
+        self._encoding = stages[: stages.index(_first(stages, VectorAssembler)) + 1]
 
     @classmethod
-    def fit(cls, rows: DataFrame, boosting: Boosting = Boosting()) -> "OccupancyModel":
-        """Fit on trainable labelled rows. Without any, the model can score nothing."""
-        inputs = rows.select(*boosting.features, "room", "label")
-        row_count = inputs.count()
-        with spread_for_fit(inputs, row_count) as training:
-            encoding = fit_feature_stages(training, boosting.features, boosting.use_room)
-            if not row_count:
-                log.warning("no rows to train on; every probability will be null")
-                return cls(encoding)
-            trees = GBTClassifier(
-                maxIter=boosting.rounds,
-                maxDepth=boosting.max_depth,
-                stepSize=boosting.step_size,
-                maxBins=boosting.max_bins,
-                lossType="logistic",
-                seed=boosting.seed,
-            )
-            return cls(PipelineModel([*encoding.stages, trees.fit(encoding.transform(training))]))
+    def fit(cls, rows: DataFrame, boosting: Boosting = Boosting()) -> Self:
+        """Fit on trainable labelled rows. Without any, the model can score nothing.
+
+        Trees cannot tell apart rows that agree in room, label and the bin of every feature. Such
+        rows are counted once and enter as one row with that weight, which grows the same trees. So
+        boosting makes its hundred passes over a table whose size the bins and the rooms bound.
+        """
+        binner = fit_binner(rows, boosting.features, boosting.max_bins)
+        bins = binner.getOutputCols()
+        encoding = fit_feature_stages(rows, bins, boosting.use_room, on_missing="error")
+        # The cast drops the metadata by which the trees would take bins for unordered categories.
+        binned = binner.transform(rows).withColumns({n: F.col(n).cast("int") for n in bins})
+        cell = [*bins, "label", *(["room"] if boosting.use_room else [])]
+        cells = materialize(binned.groupBy(*cell).count(), "training-cells")
+
+        stages = [binner, *encoding.stages]
+        if cell_count := cells.count():
+            vectors = encoding.transform(cells).select("features", "label", "count")
+            classifier = boosting.classifier().setWeightCol("count")
+            stages.append(classifier.fit(spread_evenly(vectors, cell_count)))
+        else:
+            log.warning("no rows to train on; every probability will be null")
+        return cls(PipelineModel(stages))
 
     @classmethod
-    def load(cls, path: str) -> "OccupancyModel":
+    def load(cls, path: str) -> Self:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
         """Save the pipeline, replacing an earlier one."""
+        check_replaceable(SparkSession.active(), path, content="metadata")
         self.pipeline.write().overwrite().save(path)
 
-    @property
+    @cached_property
     def rooms(self) -> list[str] | None:
         """The rooms seen in training, or None if the model scores any room."""
-        return self._indexer.labels if self._indexer else None
+        indexer = _first(self._encoding, StringIndexerModel)
+        return indexer.labels if indexer else None
+
+    @cached_property
+    def features(self) -> list[str]:
+        """The numeric columns that the model needs."""
+        binner = _first(self._encoding, Bucketizer)
+        return binner.getInputCols() if binner else list(FEATURES)
 
     def score(self, rows: DataFrame, column: str = "probability") -> DataFrame:
         """Add ``column``, the chance of motion, and ``known_room``. No label is needed."""
-        return self._add(
-            rows,
-            [column],
-            lambda vectors: (self._trees.transform(vectors), [vector_to_array(F.col("probability"))[1]]),
-        )
+
+        def probability(vectors: DataFrame) -> tuple[DataFrame, list[Column]]:
+            return self._trees.transform(vectors), [vector_to_array(F.col("probability"))[1]]
+
+        return self._add(rows, [column], probability)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``, which is 1.0 for activity and 0.0 for none."""
@@ -101,51 +130,45 @@ class OccupancyModel:
         """
 
         def probabilities(vectors: DataFrame) -> tuple[DataFrame, list[Column]]:
-            votes = []
-            for number, (tree, weight) in enumerate(zip(self._trees.trees, self._trees.treeWeights)):
+            for number, tree in enumerate(self._trees.trees):
                 vectors = tree.setPredictionCol(f"tree_{number}").transform(vectors)
-                votes.append(F.col(f"tree_{number}") * weight)
-            margins = list(accumulate(votes))
+            weights = enumerate(self._trees.treeWeights)
+            margins = list(accumulate(F.col(f"tree_{n}") * weight for n, weight in weights))
             return vectors, [1 / (1 + F.exp(-2 * margins[count - 1])) for count in tree_counts]
 
         return self._add(rows, [f"probability_{count}" for count in tree_counts], probabilities)
 
-    def importances(self, features: Sequence[str] = FEATURES) -> dict[str, float]:
+    def importances(self) -> dict[str, float]:
         """Each input's share of the trees' gain, with all room slots counted as ``room``."""
         slots = self._trees.featureImportances.toArray().tolist() if self._trees else []
-        shares = dict.fromkeys(features, 0.0) | dict(zip(features, slots))
-        return {**shares, "room": sum(slots[len(features) :], 0.0)}
-
-    def _add(
-        self,
-        rows: DataFrame,
-        names: Sequence[str],
-        evaluate: Callable[[DataFrame], tuple[DataFrame, list[Column]]],
-    ) -> DataFrame:
+        shares = dict.fromkeys(self.features, 0.0) | dict(zip(self.features, slots))
+        return {**shares, "room": sum(slots[len(shares) :], 0.0)}
+
+    def _add(self, rows: DataFrame, names: Sequence[str], evaluate: Evaluation) -> DataFrame:
         """Add what ``evaluate`` makes of the feature vectors, in one pass over ``rows``.
 
         A row that cannot be scored goes through the stages with stand-in inputs and has its outputs
         blanked afterwards, which spares reading the input twice to filter it and put it together.
         """
-        rows = self._mark_known_rooms(rows.drop(*names))
+        known_room = F.lit(True) if self.rooms is None else F.col("room").isin(self.rooms)
+        rows = rows.drop(*names).withColumn("known_room", F.coalesce(known_room, F.lit(False)))
         if not self._trees:
             return rows.withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
-        features = [name for name in self._assembler.getInputCols() if name in rows.columns]
-        scorable = F.col("known_room") & all_finite(features)
-        stand_ins = dict.fromkeys(features, 0.0) | ({"room": self.rooms[0]} if self._indexer else {})
-        inputs = rows.select(
-            F.struct("*").alias("row"),
-            scorable.alias("scorable"),
-            *[F.when(scorable, F.col(n)).otherwise(value).alias(n) for n, value in stand_ins.items()],
+
+        scorable = F.col("scorable")
+        stand_ins = dict.fromkeys(self.features, 0.0)
+        if self.rooms:
+            stand_ins["room"] = self.rooms[0]
+        marked = rows.withColumn("scorable", F.col("known_room") & all_finite(self.features))
+        inputs = marked.select(
+            F.struct(*rows.columns).alias("row"),
+            scorable,
+            *[F.when(scorable, F.col(n)).otherwise(x).alias(n) for n, x in stand_ins.items()],
         )
         scored, outputs = evaluate(PipelineModel(self._encoding).transform(inputs))
-        kept = [F.when(F.col("scorable"), output).alias(n) for n, output in zip(names, outputs)]
+        kept = [F.when(scorable, output).alias(name) for name, output in zip(names, outputs)]
         return scored.select("row.*", *kept)
 
-    def _mark_known_rooms(self, rows: DataFrame) -> DataFrame:
-        if not self._indexer:
-            return rows.withColumn("known_room", F.lit(True))
-        return rows.withColumn("known_room", F.coalesce(F.col("room").isin(self.rooms), F.lit(False)))
 
-    def _stage(self, kind: type):
-        return next((stage for stage in self.pipeline.stages if isinstance(stage, kind)), None)
+def _first(stages: Sequence, kind: type):
+    return next((stage for stage in stages if isinstance(stage, kind)), None)

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.functions.numbers import clipped
 from roomtide.schema import FEATURES
 from roomtide.sources.storage import materialize
 
@@ -45,7 +46,8 @@ def fit_room_models(rows: DataFrame, min_rows_per_label: int = MIN_ROWS_PER_LABE
 def score_by_room(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``room_train_rows`` and ``probability``, which is null for a room without a model."""
     train_rows = F.zeroifnull("room_train_rows").alias("room_train_rows")
-    return _evaluate(rows.join(models, "room", "left")).select(*rows.columns, train_rows, "probability")
+    scored = _evaluate(rows.join(models, "room", "left"))
+    return scored.select(*rows.columns, train_rows, "probability")
 
 
 def _compressed(feature: str) -> Column:
@@ -58,7 +60,7 @@ def _evaluate(rows_with_models: DataFrame) -> DataFrame:
     inputs = {"x0": F.lit(1.0)}
     for at, name in enumerate(FEATURES):
         z = F.try_divide(_compressed(name) - F.col("means")[at], F.col("deviations")[at])
-        inputs[f"x{at + 1}"] = F.least(F.greatest(F.zeroifnull(z), F.lit(-CLIP)), F.lit(CLIP))
+        inputs[f"x{at + 1}"] = clipped(F.zeroifnull(z), -CLIP, CLIP)
     margin = sum(F.col(name) * F.col("weights")[at] for at, name in enumerate(inputs))
     return rows_with_models.withColumns(inputs).withColumn("probability", 1 / (1 + F.exp(-margin)))
 
@@ -80,7 +82,8 @@ def _newton_steps(rows: DataFrame, models: DataFrame) -> DataFrame:
     probability = F.col("probability")
     error, variance = F.col("label") - probability, probability * (1 - probability)
     slope = F.array(*[F.sum(x * error) for x in inputs])
-    curvature = F.array(*[F.sum(x * y * variance) for x, y in combinations_with_replacement(inputs, 2)])
+    products = [x * y for x, y in combinations_with_replacement(inputs, 2)]
+    curvature = F.array(*[F.sum(product * variance) for product in products])
     weights = F.array(*[F.max(F.col("weights")[at]) for at in range(TERMS)])
     return (
         _evaluate(rows.join(models.where(F.col("weights").isNotNull()), "room"))

@@ -26,7 +26,7 @@ class ModelStore:
         latest = max((int(version[1:]) for version in self._versions()), default=0)
         version = f"v{latest + 1:06d}"
         model.save(f"{self.path}/{version}")
-        storage.write_text(self.spark, self._marker(version))
+        storage.write_record(self.spark, self._marker(version), {"version": version})
         return version
 
     def served_version(self) -> str:

@@ -6,18 +6,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import MINUTE, period_start
+from roomtide.functions.clock import MINUTE, period_start, utc_date
 from roomtide.functions.numbers import all_of, is_finite
 from roomtide.functions.occupancy import has_room, is_motion, is_motion_count
 from roomtide.operators.copies import expand_copies
-from roomtide.operators.readings import distinct_readings, placed_readings, wide_moments
-from roomtide.operators.slices import overlapping_slices
+from roomtide.operators.readings import placed_readings, wide_moments
+from roomtide.operators.slices import SLICED_SERIES, in_slice, overlapping_slices, sliced_series
 from roomtide.schema import (
     CLIMATE_SENSORS,
     FEATURE_STEMS,
     FEATURES,
     MEASUREMENTS,
     MOMENT,
+    SAMPLING_SECONDS,
     SENSOR_COLUMNS,
     SENSORS,
     SERIES,
@@ -52,11 +53,10 @@ def split_by_sensor(readings: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def stack_sensor_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """The tables of ``split_by_sensor`` below one another, each row naming its sensor."""
-    named = [table.withColumn("sensor", F.lit(sensor)) for sensor, table in tables.items()]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
-    return stacked.select("sensor", *WIDE_COLUMNS)
+def stack_by_sensor(readings: DataFrame) -> DataFrame:
+    """The tables of ``split_by_sensor`` below one another, from a single scan."""
+    values = [F.when(_is(s), F.col("value")).alias(column) for s, column in SENSOR_COLUMNS.items()]
+    return readings.where(F.col("sensor").isin(*SENSORS)).select("sensor", *values, "time", "room")
 
 
 def align_by_joins(readings: DataFrame) -> DataFrame:
@@ -122,9 +122,7 @@ def _multiply(readings: DataFrame) -> DataFrame:
 
 def align_as_of(readings: DataFrame, tolerance_seconds: int = 10) -> DataFrame:
     """Each motion reading with the other sensors' latest values, if those are recent enough."""
-    recent = (
-        Window.partitionBy("room", "slice_no").orderBy("second").rangeBetween(-tolerance_seconds, 0)
-    )
+    recent = in_slice("room").rangeBetween(-tolerance_seconds, 0)
     return (
         overlapping_slices(wide_moments(readings), look_back=tolerance_seconds)
         .withColumns({feature: F.last(feature, True).over(recent) for feature in FEATURES})
@@ -153,9 +151,9 @@ def resample_forward_fill(
 ) -> DataFrame:
     """Each series on a regular grid. A reading serves until the next one, or until it is stale."""
     second = F.col("second")
-    following = F.lead(second).over(Window.partitionBy(*SERIES, "slice_no").orderBy(second))
+    following = F.lead(second).over(in_slice(*SLICED_SERIES))
     return (
-        overlapping_slices(distinct_readings(readings), look_ahead=stale_seconds)
+        sliced_series(readings, look_ahead=stale_seconds)
         .withColumns(
             {
                 "first_step": F.ceil(second / step_seconds),
@@ -196,6 +194,34 @@ def alignment_loss(readings: DataFrame) -> DataFrame:
     )
 
 
+def clock_offsets(readings: DataFrame) -> DataFrame:
+    """Per room, climate sensor and day, how many seconds it runs ahead of the motion sensor.
+
+    Exact alignment keeps next to nothing of a room's day unless all four offsets are 0. A series'
+    beat is the second of its sampling period that most of its rows fall on, the earliest in a tie,
+    so an offset is known only up to whole periods and is given as the smallest shift.
+    """
+    period = SAMPLING_SECONDS["co2"]
+    beat, rows = F.col("beat"), F.col("rows")
+    room_day = Window.partitionBy("room", "reading_day")
+    ahead = beat - F.max(F.when(_is("pir"), beat)).over(room_day)
+    return (
+        placed_readings(readings, SENSORS)
+        .withColumn("beat", F.pmod(F.unix_seconds("time"), period).cast("int"))
+        .groupBy(*SERIES, utc_date("time").alias("reading_day"), beat)
+        .agg(F.count("*").alias("rows"))
+        .groupBy(*SERIES, "reading_day")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            (F.max(rows) / F.sum(rows)).alias("on_beat_share"),
+            F.max_by(beat, rows * period - beat).alias("beat"),
+        )
+        .withColumn("offset_seconds", F.pmod(ahead + period // 2, period) - period // 2)
+        .where(~_is("pir") & F.col("offset_seconds").isNotNull())
+        .drop("beat")
+    )
+
+
 def stage_row_counts(readings: DataFrame) -> DataFrame:
     """Rows at each stage from the long table to training, in one scan and without aligning."""
     finite = is_finite("value")

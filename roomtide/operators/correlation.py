@@ -1,5 +1,6 @@
 """What moves together: sensors within a room, motion and later CO2, and rooms with each other."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -7,53 +8,92 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import MINUTE
-from roomtide.functions.numbers import all_finite, correlation_from_moments, lower_median, pearson
+from roomtide.functions.numbers import (
+    correlation_from_moments,
+    finite_or_null,
+    lower_median,
+    pearson,
+)
 from roomtide.functions.occupancy import has_room, is_motion
 from roomtide.operators.components import connected_components
 from roomtide.operators.pairs import partial_pair_statistics
 from roomtide.operators.readings import room_minutes, wide_moments
-from roomtide.operators.slices import overlapping_slices
+from roomtide.operators.slices import in_slice, overlapping_slices
 from roomtide.schema import MEASUREMENTS
 from roomtide.sources.storage import materialize
 
 # Temperature changes that all lie this close together count as constant.
 FLAT_RANGE = 1e-6
+# What a correlation needs to know about one part of its rows, besides how many are ``shared``:
+# each side's range and mean, and the sums of products around those means.
+_PART_FIGURES = ("low_a", "high_a", "mean_a", "low_b", "high_b", "mean_b", "aa", "ab", "bb")
 
 
-def sensor_correlations(wide: DataFrame) -> DataFrame:
-    """Per room, the correlation of each two measurements over the rows where both are finite."""
-    pairs = list(combinations(sorted(MEASUREMENTS), 2))
+def _merge_parts(parts: DataFrame, keys: Sequence[str], flat_range: float = 0.0) -> DataFrame:
+    """The ``shared`` rows and ``correlation`` of each group, from ``_PART_FIGURES`` of its parts.
+
+    Sums stay centred throughout, so values that are large beside their spread lose no precision.
+    """
+    group, shared = Window.partitionBy(*keys), F.col("shared")
+
+    def offset(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.try_divide(F.sum(mean * shared).over(group), F.sum(shared).over(group))
+
+    def co_moment(x: str, y: str) -> Column:
+        return F.sum(F.col(x + y) + shared * F.col(f"offset_{x}") * F.col(f"offset_{y}"))
 
-    def both_or_neither(a: str, b: str) -> Column:
-        both = all_finite([a, b])
-        return F.struct(F.when(both, F.col(a)).alias("a"), F.when(both, F.col(b)).alias("b"))
+    def varies(side: str) -> Column:
+        low, high = (F.when(shared > 0, F.col(f"{end}_{side}")) for end in ("low", "high"))
+        return F.max(high) - F.min(low) > flat_range
 
-    values = F.posexplode(F.array(*[both_or_neither(a, b) for a, b in pairs]))
-    names_a, names_b = (F.lit(list(names)) for names in zip(*pairs))
+    correlation = correlation_from_moments(co_moment(*"ab"), co_moment(*"aa"), co_moment(*"bb"))
     return (
-        wide.where(has_room())
-        .select("room", values.alias("pair", "values"))
-        .groupBy("room", "pair")
-        .agg(F.count("values.a").alias("row_count"), pearson("values.a", "values.b").alias("r"))
-        .select(
-            "room",
-            F.get(names_a, "pair").alias("column_a"),
-            F.get(names_b, "pair").alias("column_b"),
-            "row_count",
-            F.col("r").alias("correlation"),
+        parts.withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
+        .groupBy(*keys)
+        .agg(
+            F.sum(shared).alias("shared"),
+            F.when(varies("a") & varies("b"), correlation).alias("correlation"),
         )
     )
 
 
+def sensor_correlations(wide: DataFrame) -> DataFrame:
+    """Per room, the correlation of each two measurements over the rows where both are finite.
+
+    Rows are first reduced by which measurements they lack, so all ten pairs share one aggregation.
+    """
+
+    def part(a: str, b: str) -> Column:
+        shared = F.least(F.count(a), F.count(b))
+        figures = {"shared": shared, "ab": F.covar_pop(a, b) * shared}
+        for side, name in (("a", a), ("b", b)):
+            figures[f"column_{side}"] = F.lit(name)
+            figures[f"low_{side}"], figures[f"high_{side}"] = F.min(name), F.max(name)
+            figures[f"mean_{side}"], figures[side + side] = F.avg(name), F.var_pop(name) * shared
+        return F.struct(*[figure.alias(name) for name, figure in figures.items()])
+
+    pairs = F.array(*[part(a, b) for a, b in combinations(sorted(MEASUREMENTS), 2)])
+    parts = (
+        wide.where(has_room())
+        .select("room", *[finite_or_null(name).alias(name) for name in MEASUREMENTS])
+        .groupBy("room", *[F.isnull(name) for name in MEASUREMENTS])
+        .agg(pairs.alias("pairs"))
+        .select("room", F.inline("pairs"))
+    )
+    merged = _merge_parts(parts, ["room", "column_a", "column_b"])
+    return merged.withColumnRenamed("shared", "row_count")
+
+
 def co2_lag_correlations(readings: DataFrame, max_lag_minutes: int = 15) -> DataFrame:
-    """Per room and lag, the correlation of a minute's motion with the median CO2 that much later."""
+    """Per room and lag, how a minute's motion correlates with the median CO2 that much later."""
     reach = max_lag_minutes * MINUTE
     minutes = room_minutes(
         wide_moments(readings, ["pir", "co2"]),
         F.max(is_motion().cast("double")).alias("motion"),
         lower_median("co2_value").alias("level"),
     )
-    ahead = Window.partitionBy("room", "slice_no").orderBy("second").rangeBetween(0, reach)
+    ahead = in_slice("room").rangeBetween(0, reach)
     level = F.when(F.col("level").isNotNull(), F.struct(F.col("second").alias("then"), "level"))
     lag_minutes = ((F.col("then") - F.col("second")) / MINUTE).cast("int")
     return (
@@ -71,9 +111,7 @@ def temperature_changes(readings: DataFrame) -> DataFrame:
     levels = room_minutes(
         wide_moments(readings, ["temperature"]), lower_median("temp_value").alias("level")
     )
-    minute_before = (
-        Window.partitionBy("room", "slice_no").orderBy("second").rangeBetween(-MINUTE, -MINUTE)
-    )
+    minute_before = in_slice("room").rangeBetween(-MINUTE, -MINUTE)
     changes = (
         overlapping_slices(levels, look_back=MINUTE)
         .withColumn("change", F.col("level") - F.max("level").over(minute_before))
@@ -98,32 +136,12 @@ def correlated_rooms(changes: DataFrame, min_minutes: int = 5, **block_sizes: in
             sums[x + y] = (centred[x] * centred[y]).sum(**over_shared)
         return sums
 
-    pair = Window.partitionBy("member_a", "member_b")
-    shared = F.col("shared")
-
-    def offset(side: str) -> Column:
-        """How far the mean of one block lies from the mean over all blocks."""
-        mean = F.col(f"mean_{side}")
-        return mean - F.sum(mean * shared).over(pair) / F.sum(shared).over(pair)
-
-    def co_moment(x: str, y: str) -> Column:
-        return F.sum(F.col(x + y) + shared * F.col(f"offset_{x}") * F.col(f"offset_{y}"))
-
-    def varies(side: str) -> Column:
-        return F.max(f"high_{side}") - F.min(f"low_{side}") > FLAT_RANGE
-
-    statistics = ["low_a", "high_a", "mean_a", "low_b", "high_b", "mean_b", "aa", "ab", "bb"]
-    correlation = correlation_from_moments(co_moment(*"ab"), co_moment(*"aa"), co_moment(*"bb"))
     blocks = partial_pair_statistics(
-        changes.dropna(), ["second"], "room", centred_sums, statistics, **block_sizes
+        changes.dropna(), ["second"], "room", centred_sums, _PART_FIGURES, **block_sizes
     )
     return (
-        blocks.withColumns({"offset_a": offset("a"), "offset_b": offset("b")})
-        .groupBy(F.col("member_a").alias("room_a"), F.col("member_b").alias("room_b"))
-        .agg(
-            F.sum(shared).alias("shared_minutes"),
-            F.when(varies("a") & varies("b"), correlation).alias("correlation"),
-        )
+        _merge_parts(blocks, ["member_a", "member_b"], FLAT_RANGE)
+        .toDF("room_a", "room_b", "shared_minutes", "correlation")
         .where(F.col("shared_minutes") >= min_minutes)
     )
 

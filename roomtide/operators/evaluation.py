@@ -7,7 +7,7 @@ over evenly filled slices of those, so one huge model version is spread over the
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import utc_month
@@ -92,8 +92,8 @@ def best_threshold(scores: DataFrame, keys: Sequence[str] = (*BY_VERSION, "room"
     return best.select(*keys, "best.*").drop("half_f1").select("*", _f1())
 
 
-def confusion_by_room(scores: DataFrame) -> DataFrame:
-    """The confusion matrix and its ratios per version and room, and per version (null room)."""
+def confusion(groups: GroupedData) -> DataFrame:
+    """The confusion matrix and its ratios for each group of ``evaluable`` rows."""
     active, occupied = is_active(), F.col("label") == 1
     cells = {
         "tp": active & occupied,
@@ -102,20 +102,28 @@ def confusion_by_room(scores: DataFrame) -> DataFrame:
         "tn": ~active & ~occupied,
     }
     tp, fp, fn, tn = map(F.col, cells)
-    return (
-        evaluable(scores)
-        .groupingSets([["model_version", "room"], ["model_version"]], "model_version", "room")
-        .agg(*[F.count_if(cell).alias(name) for name, cell in cells.items()])
-        .select(
-            "*",
-            ((tp + tn) / (tp + fp + fn + tn)).alias("accuracy"),
-            F.try_divide(tp, tp + fp).alias("precision_value"),
-            F.try_divide(tp, tp + fn).alias("recall_value"),
-            _f1(),
-        )
+    return groups.agg(*[F.count_if(cell).alias(name) for name, cell in cells.items()]).select(
+        "*",
+        ((tp + tn) / (tp + fp + fn + tn)).alias("accuracy"),
+        F.try_divide(tp, tp + fp).alias("precision_value"),
+        F.try_divide(tp, tp + fn).alias("recall_value"),
+        _f1(),
     )
 
 
+def confusion_by_room(scores: DataFrame) -> DataFrame:
+    """The ``confusion`` per version and room, and per version over all rooms (null room)."""
+    keys = [*BY_VERSION, "room"]
+    return confusion(evaluable(scores).groupingSets([keys, list(BY_VERSION)], *keys))
+
+
+def monthly_accuracy(scores: DataFrame) -> DataFrame:
+    """The ``confusion`` and the exact area under the ROC curve in each UTC month."""
+    rows = evaluable(scores).withColumn("month_start", utc_month("time"))
+    areas = area_under_roc(rows, ["month_start"]).select("month_start", "auc")
+    return confusion(rows.groupBy("month_start")).join(areas, "month_start")
+
+
 def calibration(scores: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
     """Predicted against observed occupancy in equally wide bands of probability."""
     probability = F.col("probability")
@@ -154,9 +162,12 @@ def compare_versions(scores: DataFrame) -> DataFrame:
         .agg(F.max("probability").alias("probability"), F.max("label").alias("label")),
         "scored-moments",
     )
+    blocks = partial_pair_statistics(
+        moments, ["room", "micros"], "model_version", contrast, [*counts, "gap"]
+    )
     return (
-        partial_pair_statistics(moments, ["room", "micros"], "model_version", contrast, [*counts, "gap"])
-        .groupBy(F.col("member_a").alias("version_a"), F.col("member_b").alias("version_b"))
+        blocks.withColumnsRenamed({"member_a": "version_a", "member_b": "version_b"})
+        .groupBy("version_a", "version_b")
         .agg(
             *[F.sum(count).cast("bigint").alias(count) for count in ("shared", *counts)],
             (F.sum("gap") / F.sum("shared")).alias("mean_gap"),

@@ -1,13 +1,13 @@
 """Turning motion readings into labels, for wide rows and for messages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import period_number
 from roomtide.functions.numbers import all_finite
 from roomtide.functions.occupancy import has_room, is_motion_count, occupancy_label
 from roomtide.operators.readings import placed_readings
-from roomtide.operators.slices import overlapping_slices
+from roomtide.operators.slices import in_slice, overlapping_slices
 from roomtide.schema import FEATURES, LABELLED_COLUMNS, MOMENT, SAMPLING_SECONDS
 
 # A motion reading speaks for its room until the next one is due.
@@ -42,7 +42,7 @@ def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     ticks of ten seconds, so an equi-join on the tick finds at most one span for each row.
     """
     second = F.col("second")
-    following = F.lead(second).over(Window.partitionBy("room", "slice_no").orderBy(second))
+    following = F.lead(second).over(in_slice("room"))
     ticks = F.sequence(F.floor(second / VALID_SECONDS), F.floor(F.col("until") / VALID_SECONDS))
     spans = (
         overlapping_slices(labels, look_ahead=VALID_SECONDS)

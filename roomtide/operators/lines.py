@@ -1,6 +1,6 @@
 """Checking raw lines of sensor files, given as rows of file_path, line_no and line."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions import text
@@ -51,7 +51,7 @@ def audit_files(lines: DataFrame, lines_per_slice: int = LINES_PER_SLICE) -> Dat
     good = F.col("verdict") == "good"
     counts = ("line_count", "blank_lines", "good_lines")
 
-    def previous(column: str, partition: list[str], order: str):
+    def previous(column: str, partition: list[str], order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(order)
         return F.last(column, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

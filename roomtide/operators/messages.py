@@ -73,7 +73,7 @@ def encode_messages(
         raise ValueError(f"{separator!r} cannot separate numbers and times")
     types = dict(rows.drop(*excluded).dtypes)
     fields = [
-        iso_text(name) if kind == "timestamp" else F.coalesce(rows[name].cast("string"), F.lit(""))
+        F.coalesce(iso_text(name) if kind == "timestamp" else rows[name].cast("string"), F.lit(""))
         for name, kind in types.items()
     ]
     needs_quotes = any_of(
@@ -92,7 +92,8 @@ def route_predictions(scored: DataFrame, payload: Sequence[str] = ()) -> DataFra
     those columns and the prediction, which tells a consumer what the prediction is about.
     """
     prediction = F.col("prediction")
-    value = F.to_json(F.struct(*payload, prediction), ISO_UTC) if payload else prediction.cast("string")
+    as_json = F.to_json(F.struct(*payload, prediction), ISO_UTC)
+    value = as_json if payload else prediction.cast("string")
     return scored.withColumn("prediction", prediction_of()).withColumns(
         {"topic": topic_of(), "value": F.when(prediction.isNotNull(), value)}
     )

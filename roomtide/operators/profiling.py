@@ -16,22 +16,29 @@ from roomtide.schema import FEATURE_STEMS, MEASUREMENTS, MOMENT
 
 # A quantile is off by at most one part in this many of its group's values.
 QUANTILE_ACCURACY = 10_000
-# Distinct counts are exact up to 2**15 and have a standard error of 0.55% beyond.
-DISTINCT_SKETCH_BITS = 15
+# Distinct counts are exact up to 2**14 and have a standard error of 0.8% beyond.
+DISTINCT_SKETCH_BITS = 14
+
+
+def missing_values(rows: DataFrame) -> dict[str, Column]:
+    """For each column, the condition that it is null or empty text. NaN is not missing."""
+    return {
+        name: F.isnull(name) | (F.col(name) == "") if kind == "string" else F.isnull(name)
+        for name, kind in rows.dtypes
+    }
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
-    """One row per column that has missing values (null or empty text) or NaN."""
+    """One row per column that has ``missing_values`` or NaN."""
+    missing = missing_values(rows)
 
     def describe(name: str, kind: str) -> Column:
-        column = rows[name]
-        missing = column.isNull() | (column == "") if kind == "string" else column.isNull()
-        not_a_number = F.isnan(column) if kind in ("double", "float") else F.lit(False)
+        not_a_number = F.isnan(name) if kind in ("double", "float") else F.lit(False)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("column_type"),
-            F.count_if(missing).alias("null_count"),
-            F.try_divide(F.count_if(missing), F.count("*")).alias("null_share"),
+            F.count_if(missing[name]).alias("null_count"),
+            F.try_divide(F.count_if(missing[name]), F.count("*")).alias("null_share"),
             F.count_if(not_a_number).alias("nan_count"),
         )
 
@@ -136,7 +143,8 @@ def distinct_moments(readings: DataFrame) -> DataFrame:
         )
     )
     merged = {name: F.theta_union_agg(name, DISTINCT_SKETCH_BITS) for name in counted}
-    return months.groupingSets([["sensor", "month_start"], ["sensor"]], "sensor", "month_start").agg(
+    keys = ["sensor", "month_start"]
+    return months.groupingSets([keys, ["sensor"]], *keys).agg(
         F.sum("row_count").alias("row_count"),
         *[F.theta_sketch_estimate(sketch).alias(f"{n}_estimate") for n, sketch in merged.items()],
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import MINUTE, period_start
 from roomtide.functions.numbers import is_finite
-from roomtide.schema import MOMENT, SENSOR_COLUMNS, SENSORS, SERIES
+from roomtide.schema import CLIMATE_SENSORS, MOMENT, SENSOR_COLUMNS, SENSORS, SERIES
 
 
 def placed_readings(readings: DataFrame, sensors: Sequence[str] | None = None) -> DataFrame:
@@ -27,8 +27,33 @@ def valid_readings(readings: DataFrame, sensors: Sequence[str] | None = None) ->
 
 def distinct_readings(readings: DataFrame, sensors: Sequence[str] | None = None) -> DataFrame:
     """One valid value per room, sensor and time."""
-    valid = valid_readings(readings, sensors)
-    return valid.groupBy(*SERIES, "time").agg(F.max("value").alias("value"))
+    return unbundle(bundle_readings(readings, sensors)).select(*SERIES, "time", "value")
+
+
+def bundle_readings(readings: DataFrame, sensors: Sequence[str] | None = None) -> DataFrame:
+    """The distinct readings in about a quarter of the rows, which makes them cheap to shuffle.
+
+    A moment's climate values ride along in the row whose ``lead`` sensor is motion. Any other
+    sensor leads a row of its own.
+    """
+    sensor, value = F.col("sensor"), F.col("value")
+    rides_along = sensor.isin(*CLIMATE_SENSORS)
+    return (
+        valid_readings(readings, sensors)
+        .groupBy(*MOMENT, F.when(rides_along, "pir").otherwise(sensor).alias("lead"))
+        .agg(
+            F.max(F.when(~rides_along, value)).alias("lead_value"),
+            *[F.max(F.when(sensor == name, value)).alias(name) for name in CLIMATE_SENSORS],
+        )
+    )
+
+
+def unbundle(bundles: DataFrame) -> DataFrame:
+    """One row of ``sensor`` and ``value`` per bundled reading, in the partition where it is."""
+    riders = [part for name in CLIMATE_SENSORS for part in (F.lit(name), name)]
+    readings = F.stack(F.lit(len(SENSORS)), "lead", "lead_value", *riders).alias("sensor", "value")
+    unbundled = bundles.select("*", readings).drop("lead_value", *CLIMATE_SENSORS)
+    return unbundled.where(F.col("value").isNotNull())
 
 
 def spread_readings(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
@@ -41,7 +66,7 @@ def spread_readings(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> Da
 
 
 def fuse_moments(parts: DataFrame) -> DataFrame:
-    """Reduce partly filled wide rows to one per room and time, with each column's greatest value."""
+    """Reduce partly filled wide rows to one per room and time, with the greatest values."""
     values = [F.max(name).alias(name) for name in parts.columns if name not in MOMENT]
     return parts.groupBy(*MOMENT).agg(*values)
 

@@ -1,13 +1,22 @@
 """The health of each series, that is, of one sensor in one room."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import is_finite
 from roomtide.functions.occupancy import sampling_seconds
 from roomtide.operators.readings import distinct_readings, placed_readings, valid_readings
-from roomtide.operators.slices import collapse_runs, consecutive_times, overlapping_slices
+from roomtide.operators.slices import (
+    SLICED_SERIES,
+    collapse_runs,
+    consecutive_times,
+    in_slice,
+    sliced_series,
+)
 from roomtide.schema import CLIMATE_SENSORS, SENSORS, SERIES
+from roomtide.sources.storage import materialize
 
 
 def sampling_gaps(readings: DataFrame, tolerated_periods: int = 3) -> DataFrame:
@@ -46,23 +55,23 @@ def sampling_cadence(readings: DataFrame) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 24, max_step: int = 60) -> DataFrame:
-    """Stretches in which a climate sensor repeated one value, at most ``max_step`` seconds apart."""
-    in_slice = Window.partitionBy(*SERIES, "slice_no").orderBy("second")
+    """Stretches in which a climate sensor repeated a value, at most ``max_step`` seconds apart."""
+    series = in_slice(*SLICED_SERIES)
 
-    def breaks_with(neighbour):
-        near = F.abs(neighbour("second").over(in_slice) - F.col("second")) <= max_step
-        same = neighbour("value").over(in_slice) == F.col("value")
+    def breaks_with(neighbour: Callable[[str], Column]) -> Column:
+        near = F.abs(neighbour("second").over(series) - F.col("second")) <= max_step
+        same = neighbour("value").over(series) == F.col("value")
         return ~F.coalesce(near & same, F.lit(False))
 
     members = (
-        overlapping_slices(distinct_readings(readings, CLIMATE_SENSORS), max_step, max_step)
+        sliced_series(readings, CLIMATE_SENSORS, look_back=max_step, look_ahead=max_step)
         .withColumns({"opens": breaks_with(F.lag), "closes": breaks_with(F.lead)})
         .withColumns({"readings": F.lit(1), "peak": F.col("value")})
         .where("owned")
     )
     if min_readings > 1:
         members = members.where(~(F.col("opens") & F.col("closes")))
-    return collapse_runs(members, SERIES, min_readings).select(
+    return collapse_runs(members, SLICED_SERIES, min_readings).select(
         *SERIES, "run_start", "run_end", F.col("peak").alias("value"), "readings"
     )
 
@@ -75,8 +84,9 @@ def outliers(readings: DataFrame, limit: float = 6.0) -> DataFrame:
         F.when(F.min("value") < F.max("value"), F.stddev_samp("value")).alias("deviation"),
     )
     z_score = F.try_divide(F.col("value") - F.col("mean"), "deviation")
+    # Once stored, the figures are broadcast if they are few; if not, Spark splits a hot series.
     return (
-        distinct.join(spread, list(SERIES))
+        distinct.join(materialize(spread, "series-spread"), list(SERIES))
         .select(*SERIES, "time", "value", z_score.alias("z_score"))
         .where(F.abs("z_score") > limit)
     )
@@ -107,23 +117,3 @@ def series_coverage(readings: DataFrame, rooms: DataFrame) -> DataFrame:
         .fillna(0, ["row_count", "valid_rows"])
         .select(*SERIES, "row_count", "valid_rows", "last_time", status.alias("status"))
     )
-
-
-def rolling_statistics(readings: DataFrame, window_seconds: int = 300) -> DataFrame:
-    """Each reading with count, mean, range and first value of its series' trailing window."""
-    trailing = (
-        Window.partitionBy(*SERIES, "slice_no").orderBy("second").rangeBetween(1 - window_seconds, 0)
-    )
-    statistics = {
-        "window_readings": F.count("value"),
-        "window_mean": F.avg("value"),
-        "window_min": F.min("value"),
-        "window_max": F.max("value"),
-        "window_first": F.first("value"),
-    }
-    return (
-        overlapping_slices(distinct_readings(readings), look_back=window_seconds)
-        .withColumns({name: figure.over(trailing) for name, figure in statistics.items()})
-        .where("owned")
-        .select(*SERIES, "time", "value", *statistics)
-    )

@@ -9,15 +9,18 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOUR, period_number
+from roomtide.operators.readings import bundle_readings, unbundle
 from roomtide.session import parallelism
 
 # Times are whole seconds, so a slice of a series without repeats has at most this many rows.
 SLICE_SECONDS = 6 * HOUR
 SLICES_PER_TASK = 4
+# What tells the series of ``sliced_series`` apart. Naming the lead sensor spares a new shuffle.
+SLICED_SERIES = ("room", "lead", "sensor")
 
 
 def time_slice(time: Column | str = "time") -> Column:
@@ -40,6 +43,19 @@ def overlapping_slices(rows: DataFrame, look_back: int = 0, look_ahead: int = 0)
     )
 
 
+def sliced_series(
+    readings: DataFrame, sensors: Sequence[str] | None = None, **overlap: int
+) -> DataFrame:
+    """``overlapping_slices`` of the distinct readings, kept bundled until after the shuffle."""
+    bundles = overlapping_slices(bundle_readings(readings, sensors), **overlap)
+    return unbundle(bundles.repartition("room", "lead", "slice_no"))
+
+
+def in_slice(*keys: str) -> WindowSpec:
+    """A group's rows within one of ``overlapping_slices``, in the order of time."""
+    return Window.partitionBy("slice_no", *keys).orderBy("second")
+
+
 def quantile_slices(rows: DataFrame, column: str, population: DataFrame | None = None) -> DataFrame:
     """Add a ``slice_no`` that rises with ``column`` and is evenly filled however values crowd.
 
@@ -70,12 +86,12 @@ def running_totals(
         .select(
             *keys,
             "slice_no",
-            *[F.zeroifnull(F.sum(count).over(earlier)).alias(f"running_{count}") for count in counts],
-            *[F.sum(count).over(whole).alias(f"total_{count}") for count in counts],
+            *[F.zeroifnull(F.sum(n).over(earlier)).alias(f"running_{n}") for n in counts],
+            *[F.sum(n).over(whole).alias(f"total_{n}") for n in counts],
         )
     )
-    in_slice = Window.partitionBy(*keys, "slice_no").orderBy(direction(order))
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    ordered = Window.partitionBy(*keys, "slice_no").orderBy(direction(order))
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     return sliced.join(offsets, [*keys, "slice_no"]).withColumns(
         {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in counts}
     )
@@ -129,22 +145,22 @@ def collapse_runs(members: DataFrame, keys: Sequence[str], min_readings: int = 1
     number of slices; only such runs, two pieces per slice at most, meet in a window per group.
     """
 
-    def latest(start: Column, partition: Sequence, order: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(order)
+    def latest(start: Column | str, window: WindowSpec) -> Column:
         return F.last(start, True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     totals = (F.sum("readings").alias("readings"), F.max("peak").alias("peak"))
     opened_at = F.when(F.col("opens"), F.col("time"))
     whole = F.col("run_start").isNotNull() & F.col("closes")
     pieces = (
-        members.withColumn("run_start", latest(opened_at, [*keys, "slice_no"], "time"))
+        members.withColumn("run_start", latest(opened_at, in_slice(*keys)))
         .groupBy(*keys, "slice_no", "run_start")
         .agg(F.max("time").alias("run_end"), F.bool_or("closes").alias("closes"), *totals)
         .where(~whole | (F.col("readings") >= min_readings))
         .withColumn("whole_run", F.when(whole, F.col("run_start")))
     )
+    across_slices = Window.partitionBy(*keys, "whole_run").orderBy("run_end")
     return (
-        pieces.withColumn("run_start", latest(F.col("run_start"), [*keys, "whole_run"], "run_end"))
+        pieces.withColumn("run_start", latest("run_start", across_slices))
         .groupBy(*keys, "whole_run", "run_start")
         .agg(F.max("run_end").alias("run_end"), *totals)
         .where(F.col("readings") >= min_readings)

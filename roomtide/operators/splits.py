@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.occupancy import is_motion
 from roomtide.operators.copies import number_copies
-from roomtide.operators.slices import running_totals, time_slice
-from roomtide.schema import SEED, TRAIN_SHARE
+from roomtide.operators.slices import in_slice, overlapping_slices, running_totals, time_slice
+from roomtide.schema import MOMENT, SEED, TRAIN_SHARE
 
 KEY_BUCKETS = 1000
 
@@ -58,7 +58,8 @@ def stable_key_split(rows: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
 
 def time_ranks(rows: DataFrame, time: str = "time") -> DataFrame:
     """The ``percent_rank`` of each distinct time, as ``time_rank``, without a global sort."""
-    per_time = rows.groupBy(time).agg(F.count("*").alias("rows")).select("*", time_slice(time))
+    timed = rows.where(F.col(time).isNotNull())
+    per_time = timed.groupBy(time).agg(F.count("*").alias("rows")).select("*", time_slice(time))
     earlier = F.col("running_rows") - F.col("rows")
     rank = F.zeroifnull(F.try_divide(earlier, F.col("total_rows") - 1))
     return running_totals(per_time, [], time, ["rows"]).select(time, rank.alias("time_rank"))
@@ -122,6 +123,41 @@ def split_coverage(wide: DataFrame) -> DataFrame:
     )
 
 
+def split_leakage(rows: DataFrame, methods: Sequence[str], near_seconds: int = 60) -> DataFrame:
+    """How many test rows have a training row of their room at the same time, or nearly so.
+
+    ``methods`` are the columns that hold each row's split by one method. A room hardly changes in
+    a minute, so such test rows reward a model for remembering rather than for predicting.
+    """
+    training = F.col("train_rows") > 0
+    # Spark works a sliding frame out anew for each row, but a growing one step by step.
+    up_to_the_far_end = in_slice("method", "room").rangeBetween(
+        Window.unboundedPreceding, near_seconds
+    )
+    last_training = F.max(F.when(training, F.col("second"))).over(up_to_the_far_end)
+    moments = (
+        rows.unpivot(list(MOMENT), list(methods), "method", "split")
+        .groupBy("method", *MOMENT)
+        .agg(*[F.count_if(F.col("split") == s).alias(f"{s}_rows") for s in ("train", "test")])
+    )
+
+    def test_rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("test_rows")).otherwise(0))
+
+    return (
+        overlapping_slices(moments, near_seconds, near_seconds)
+        .withColumn("near_training", last_training >= F.col("second") - near_seconds)
+        .where("owned")
+        .groupBy("method")
+        .agg(
+            F.sum("test_rows").alias("test_rows"),
+            test_rows_where(training).alias("same_second_rows"),
+            test_rows_where(F.col("near_training")).alias("near_rows"),
+        )
+        .withColumn("near_share", F.try_divide("near_rows", "test_rows"))
+    )
+
+
 def approximate_cut(rows: DataFrame, share: float = TRAIN_SHARE, accuracy=10_000) -> DataFrame:
     """A sketched ``cut_time`` near ``share`` of the timed rows, with exact counts on each side."""
     timed = rows.where(F.col("time").isNotNull())

@@ -1,6 +1,6 @@
 """How rooms, floors and buildings are used."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import MINUTE, period_start, utc_date, utc_hour, utc_weekday
@@ -17,19 +17,20 @@ def occupancy_sessions(readings: DataFrame, max_pause: int = 120) -> DataFrame:
     """Visits: chains of motion at most ``max_pause`` seconds apart, with the peak CO2 of each."""
     second, motion = F.col("second"), F.col("motion")
 
-    def nearest_motion(order):
-        window = Window.partitionBy("room", "slice_no").orderBy(order)
+    def nearest_motion(order: Column) -> Column:
+        window = Window.partitionBy("slice_no", "room").orderBy(order)
         others = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(F.when(motion, second), True).over(others)
 
-    def within_pause(earlier: str, later: str):
+    def within_pause(earlier: str, later: str) -> Column:
         return F.coalesce(F.col(later) - F.col(earlier) <= max_pause, F.lit(False))
 
     relevant = readings.where((F.col("sensor") == "co2") | is_motion("value"))
     members = (
         overlapping_slices(wide_moments(relevant, ["pir", "co2"]), max_pause, max_pause)
         .withColumn("motion", F.col("pir_value").isNotNull())
-        .withColumns({"before": nearest_motion(second), "after": nearest_motion(second.desc())})
+        .withColumn("after", nearest_motion(second.desc()))
+        .withColumn("before", nearest_motion(second))
         .where(F.col("owned") & (motion | within_pause("before", "after")))
         .withColumns(
             {
@@ -55,7 +56,8 @@ def weekly_profile(readings: DataFrame) -> DataFrame:
     """Each room's occupancy and mean climate by UTC weekday and hour, over all weeks."""
     return (
         wide_moments(readings)
-        .groupBy("room", utc_weekday("time").alias("day_of_week"), utc_hour("time").alias("hour_of_day"))
+        .withColumns({"day_of_week": utc_weekday("time"), "hour_of_day": utc_hour("time")})
+        .groupBy("room", "day_of_week", "hour_of_day")
         .agg(
             F.count_distinct(utc_date("time")).alias("day_count"),
             F.count("pir_value").alias("pir_readings"),
@@ -75,7 +77,7 @@ def _observed_minutes(readings: DataFrame) -> DataFrame:
 
 
 def floor_utilisation(readings: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The occupied share of the observed minutes of listed rooms, per floor, building and overall."""
+    """The occupied share of listed rooms' observed minutes, per floor, building and overall."""
     scope = (
         F.when(F.grouping("building") == 1, "all")
         .when(F.grouping("floor_no") == 1, "building")
@@ -113,14 +115,25 @@ def peak_concurrency(readings: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def lit_empty_minutes(readings: DataFrame, lit_lux: float = LIT_LUX) -> DataFrame:
-    """Per room and day, the minutes without motion in which the light never fell below ``lit_lux``."""
+    """Per room and day, the minutes without motion that were never darker than ``lit_lux``.
+
+    Of several light values in one second the greatest counts. Keeping a minute's seconds as bits
+    settles that before the shuffle, which then carries minutes and not readings.
+    """
+    sensor = F.col("sensor")
+    second = F.pmod(F.unix_seconds("time"), MINUTE).cast("int")
+    light_bit = F.when(sensor == "light", F.call_function("shiftleft", F.expr("1L"), second))
     empty = ~F.col("occupied")
-    lit_and_empty = empty & (F.col("darkest") >= lit_lux)
+    lit_and_empty = empty & (F.col("bright_seconds") == F.col("light_seconds"))
     return (
-        wide_moments(readings, ["pir", "light"])
+        valid_readings(readings, ["pir", "light"])
         .groupBy("room", period_start("time", MINUTE).alias("minute"))
-        .agg(F.bool_or(is_motion()).alias("occupied"), F.min("light_value").alias("darkest"))
-        .dropna()
+        .agg(
+            F.bool_or(F.when(sensor == "pir", is_motion("value"))).alias("occupied"),
+            F.bit_or(light_bit).alias("light_seconds"),
+            F.bit_or(F.when(F.col("value") >= lit_lux, light_bit)).alias("bright_seconds"),
+        )
+        .dropna(subset=["occupied", "light_seconds"])
         .groupBy("room", utc_date("minute").alias("reading_day"))
         .agg(
             F.count("*").alias("observed_minutes"),

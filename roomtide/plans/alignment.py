@@ -1,17 +1,25 @@
 """Jobs that bring the sensors of the reading archive side by side."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtide.jobs.ingest import write_sensor_tables
 from roomtide.operators import alignment
+from roomtide.schema import WIDE_COLUMNS
+from roomtide.sources.storage import new_folder
 from roomtide.sources.tables import read_table
 
 
-def split_by_sensor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Divide the archive into five per-sensor tables, written if ``out_dir`` is given; stack them."""
+def split_by_sensor(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Divide the archive into five per-sensor tables, and return them below one another."""
+    out_dir = out_dir or new_folder(spark, "by-sensor")
     readings = read_table(spark, data_dir, "sensor_readings")
-    tables = write_sensor_tables(readings, out_dir) if out_dir else alignment.split_by_sensor(readings)
-    return alignment.stack_sensor_tables(tables)
+    tables = write_sensor_tables(readings, f"{out_dir}/readings")
+    named = [table.withColumn("sensor", F.lit(sensor)) for sensor, table in tables.items()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return stacked.select("sensor", *WIDE_COLUMNS)
 
 
 def align_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +47,11 @@ def alignment_loss_by_room(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.alignment_loss(read_table(spark, data_dir, "sensor_readings"))
 
 
+def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many seconds each climate sensor's clock misses the motion sensor's, day by day."""
+    return alignment.clock_offsets(read_table(spark, data_dir, "sensor_readings"))
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each stage keeps, from the long table to the rows fit for training."""
     return alignment.stage_row_counts(read_table(spark, data_dir, "sensor_readings"))

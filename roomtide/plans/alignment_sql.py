@@ -1,6 +1,14 @@
 """The results of the jobs in ``alignment``, stated in DuckDB SQL."""
 
-from roomtide.plans.shared_sql import CLEAN, FINITE_FEATURES, FIVE_SENSORS, MINUTE, five_way_join
+from roomtide.plans.shared_sql import (
+    CLEAN,
+    CLIMATE_SENSORS,
+    FINITE_FEATURES,
+    FIVE_SENSORS,
+    MINUTE,
+    five_way_join,
+    utc,
+)
 
 SPLIT_BY_SENSOR = f"""
 SELECT sensor,
@@ -59,6 +67,19 @@ SELECT room, count(*) AS moments, count(*) FILTER (c * t * l * h > 0) AS complet
        sum(p * c * t * l * h)::BIGINT AS aligned_rows, max(p * c * t * l * h) AS max_fan_out
 FROM moments WHERE p > 0 GROUP BY room"""
 
+SENSOR_CLOCK_OFFSETS = f"""
+WITH beats AS (
+    SELECT room, sensor, {utc("time")}::DATE AS reading_day,
+           (epoch(time)::BIGINT % 5 + 5) % 5 AS beat, count(*) AS n
+    FROM sensor_readings GROUP BY 1, 2, 3, 4),
+usual AS (
+    SELECT room, sensor, reading_day, sum(n)::BIGINT AS row_count, max(n) / sum(n) AS on_beat_share,
+           first(beat ORDER BY n DESC, beat) AS beat
+    FROM beats GROUP BY 1, 2, 3)
+SELECT c.* EXCLUDE (beat), ((c.beat - p.beat + 7) % 5 - 2)::INTEGER AS offset_seconds
+FROM usual c JOIN usual p ON c.room = p.room AND c.reading_day = p.reading_day
+WHERE c.sensor IN {CLIMATE_SENSORS} AND p.sensor = 'pir'"""
+
 STAGE_ROW_COUNTS = f"""
 WITH aligned AS ({ALIGN_SENSORS}),
 usable AS (

@@ -23,7 +23,8 @@ _BOTH_MOVE = "max(a.rise) - min(a.rise) > 1e-6 AND max(b.rise) - min(b.rise) > 1
 _ROOM_PAIRS = f"""{CLEAN}, {_levels("temperature")},
 rises AS (
     SELECT l.room, l.minute_no, l.level - earlier.level AS rise
-    FROM levels l JOIN levels earlier ON l.room = earlier.room AND l.minute_no = earlier.minute_no + 1),
+    FROM levels l
+    JOIN levels earlier ON l.room = earlier.room AND l.minute_no = earlier.minute_no + 1),
 pairs AS (
     SELECT a.room AS room_a, b.room AS room_b, count(*) AS shared_minutes,
            {correlation("a.rise", "b.rise", _BOTH_MOVE)} AS correlation

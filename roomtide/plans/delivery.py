@@ -12,7 +12,12 @@ from roomtide.models.store import ModelStore
 from roomtide.operators.labels import label_rows
 from roomtide.operators.messages import MESSAGE_FIELDS, parse_messages, route_predictions
 from roomtide.operators.splits import chronological_sides
-from roomtide.plans.inputs import addressed_messages, unpack_delivery, usable_snapshots
+from roomtide.plans.inputs import (
+    OLD_MODEL_SHARE,
+    addressed_messages,
+    unpack_delivery,
+    usable_snapshots,
+)
 from roomtide.schema import INPUT_TOPIC, LABELLED_SCHEMA, OUTPUT_TOPICS, WIDE_SCHEMA
 from roomtide.sources.csv_export import read_csv, write_csv
 from roomtide.sources.storage import new_folder
@@ -25,15 +30,15 @@ BROKER_SETTING = "spark.roomtide.broker"
 POLL_INTERVAL = "200 milliseconds"
 
 
-def export_labelled_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_labelled_csv(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Hand the labelled snapshots over as CSV with a header, and read them back without loss."""
     export = f"{out_dir or new_folder(spark, 'export')}/labelled"
     write_csv(label_rows(read_table(spark, data_dir, "room_snapshots")), export)
     return read_csv(spark, export, LABELLED_SCHEMA)
 
 
-def replay_csv_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the snapshots, replay the CSV without motion into the input topic, and read it back."""
+def replay_csv_to_topic(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Export the snapshots, replay the CSV without motion into the input topic; read it back."""
     out_dir = out_dir or new_folder(spark, "replay")
     topics = FolderTopics(f"{out_dir}/topics")
     write_csv(read_table(spark, data_dir, "room_snapshots"), f"{out_dir}/export")
@@ -42,17 +47,18 @@ def replay_csv_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None
     return messages.select("topic", F.col("raw_text").alias("value"), *MESSAGE_FIELDS)
 
 
-def stream_score_and_route(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_and_route(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Score the live messages with a saved model and send each to the topic of its prediction."""
     out_dir = out_dir or new_folder(spark, "scoring")
     model = _saved_model(spark, data_dir, out_dir)
     router = scoring.Router(spark, FolderTopics(f"{out_dir}/topics"), out_dir)
     messages = stream_table(spark, data_dir, "office_messages")
-    scoring.start_scoring(messages, model, router, Progress(f"{out_dir}/checkpoint")).awaitTermination()
-    return router.ledger.read().drop("model_version")
+    progress = Progress(f"{out_dir}/checkpoint")
+    scoring.start_scoring(messages, model, router, progress).awaitTermination()
+    return router.ledger.read().drop("model_version", "raw_text")
 
 
-def broker_topic_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def broker_topic_delivery(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Run the scoring service, feed it the messages through the input topic, and count its output.
 
     The topics are on the Kafka broker named by ``spark.roomtide.broker``, where the service starts
@@ -73,13 +79,13 @@ def broker_topic_delivery(spark: SparkSession, data_dir: str, out_dir: str | Non
     sent = router.ledger.read().groupBy("outcome", "topic").agg(F.count("*").alias("messages"))
     held = topics.read(spark, *OUTPUT_TOPICS).groupBy("topic").agg(F.count("*").alias("in_topic"))
     transport = F.lit("kafka" if broker else "folder").alias("transport")
-    return sent.join(held, "topic", "left").select(transport, "outcome", "topic", "messages", "in_topic")
+    return sent.join(held, "topic", "left").select(transport, *sent.columns, "in_topic")
 
 
-def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Promote a newer model halfway through the running stream; each message names its model."""
     out_dir = out_dir or new_folder(spark, "model-swap")
-    models, _ = fit_generations(usable_snapshots(spark, data_dir), shares=(0.6, 1.0))
+    models, _ = fit_generations(usable_snapshots(spark, data_dir), [OLD_MODEL_SHARE, 1.0])
     halves = chronological_sides(addressed_messages(spark, data_dir), 0.5, "msg_time")
     store, topics = ModelStore(spark, f"{out_dir}/models"), FolderTopics(f"{out_dir}/topics")
     router = scoring.Router(spark, topics, out_dir)
@@ -92,10 +98,10 @@ def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str | None =
         store.promote(models[1])
         topics.publish(halves[1], "later")
         service.processAllAvailable()
-    return router.ledger.read()
+    return router.ledger.read().drop("raw_text")
 
 
-def stream_route_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_route_predictions(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Stream the score log into both output topics as JSON, and read the messages back."""
     out_dir = out_dir or new_folder(spark, "routing")
     topics, progress = FolderTopics(f"{out_dir}/topics"), Progress(f"{out_dir}/checkpoint")
@@ -105,7 +111,7 @@ def stream_route_predictions(spark: SparkSession, data_dir: str, out_dir: str |
     return topics.read(spark, *OUTPUT_TOPICS).select("topic", F.inline(F.array(payload)))
 
 
-def audit_routed_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def audit_routed_topics(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Route the score log, then reconcile both output topics with what was sent."""
     out_dir = out_dir or new_folder(spark, "topic-audit")
     topics = FolderTopics(f"{out_dir}/topics")
@@ -114,10 +120,11 @@ def audit_routed_topics(spark: SparkSession, data_dir: str, out_dir: str | None
     return reconcile_topics(routed, topics, f"{out_dir}/audit")
 
 
-def files_to_topics_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def files_to_topics_end_to_end(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Go from the delivered files through training and replay to routed predictions; count all."""
     out_dir = out_dir or new_folder(spark, "end-to-end")
-    return Chain(spark, unpack_delivery(spark, data_dir), FolderTopics(f"{out_dir}/topics"), out_dir).run()
+    topics = FolderTopics(f"{out_dir}/topics")
+    return Chain(spark, unpack_delivery(spark, data_dir), topics, out_dir).run()
 
 
 def _saved_model(spark: SparkSession, data_dir: str, out_dir: str) -> OccupancyModel:

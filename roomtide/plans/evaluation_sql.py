@@ -11,7 +11,8 @@ def _curve(keys: str) -> str:
            (sum(label) OVER above)::BIGINT AS tp, (sum(1 - label) OVER above)::BIGINT AS fp,
            (sum(label) OVER whole)::BIGINT AS positives, sum(1 - label) OVER whole AS negatives
     FROM scores
-    WINDOW whole AS (PARTITION BY {keys}), above AS (PARTITION BY {keys} ORDER BY probability DESC))"""
+    WINDOW whole AS (PARTITION BY {keys}),
+           above AS (PARTITION BY {keys} ORDER BY probability DESC))"""
 
 
 AREA_UNDER_ROC = f"""
@@ -111,6 +112,7 @@ lagged AS (
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT msg_partition,
        CASE WHEN time IS NULL THEN 'no_time' WHEN behind IS NULL OR behind <= 0 THEN 'in_order'
-            WHEN behind <= 60 THEN 'minute' WHEN behind <= 3600 THEN 'hour' ELSE 'later' END AS band,
+            WHEN behind <= 60 THEN 'minute' WHEN behind <= 3600 THEN 'hour'
+            ELSE 'later' END AS band,
        count(*) AS messages, max((epoch_us(msg_time) - epoch_us(time)) / 1e6) AS max_delay_seconds
 FROM lagged GROUP BY 1, 2"""

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.jobs import archive, ingest
 from roomtide.operators.lines import audit_files
-from roomtide.plans.inputs import unpack_delivery
+from roomtide.plans.inputs import period_days, unpack_delivery
 from roomtide.sources.storage import new_folder
 from roomtide.sources.tables import read_table
 
 
-def ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Load the delivered files into one long table, with room and sensor from each file's path."""
     out_dir = out_dir or new_folder(spark, "ingest")
     return ingest.ingest_files(spark, unpack_delivery(spark, data_dir), f"{out_dir}/readings")
 
 
-def build_labelled_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_labelled_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Turn the delivered files into the training table: four features, time, room and label."""
     out_dir = out_dir or new_folder(spark, "labelled")
     return ingest.build_labelled(spark, unpack_delivery(spark, data_dir), out_dir)
@@ -26,30 +26,32 @@ def audit_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(read_table(spark, data_dir, "sensor_lines"))
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Load the good lines of the delivery and list each bad one with its origin and reason."""
     out_dir = out_dir or new_folder(spark, "checked-lines")
     return ingest.load_checked_lines(read_table(spark, data_dir, "sensor_lines"), out_dir)
 
 
-def merge_file_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_file_delivery(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store the reading archive, upsert the delivery into it and show what became of each value."""
     out_dir = out_dir or new_folder(spark, "merge")
-    stored = archive.ReadingArchive(spark, f"{out_dir}/archive")
+    days = period_days(spark, data_dir, "sensor_readings")
+    stored = archive.ReadingArchive(spark, f"{out_dir}/archive", days)
     stored.store(read_table(spark, data_dir, "sensor_readings"))
     return stored.merge(read_table(spark, data_dir, "sensor_lines"), delivery="sensor_lines")
 
 
-def refresh_aligned_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refresh_aligned_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Store the aligned table and bring the moments that the delivery touches up to date."""
     out_dir = out_dir or new_folder(spark, "refresh")
     readings = read_table(spark, data_dir, "sensor_readings")
-    stored = archive.AlignedTable(spark, f"{out_dir}/aligned")
+    days = period_days(spark, data_dir, "sensor_readings")
+    stored = archive.AlignedTable(spark, f"{out_dir}/aligned", days)
     stored.store(readings)
     return stored.refresh(readings, read_table(spark, data_dir, "sensor_lines"), "sensor_lines")
 
 
-def compact_reading_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_reading_archive(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Rewrite the archive by sensor and day without exact copies, and count each folder's rows."""
     out_dir = out_dir or new_folder(spark, "compact")
     return archive.compact(read_table(spark, data_dir, "sensor_readings"), f"{out_dir}/readings")

@@ -7,7 +7,11 @@ from roomtide.operators.labels import usable_rows
 from roomtide.schema import INPUT_TOPIC
 from roomtide.sources.sensor_files import UnpackedFolder
 from roomtide.sources.storage import new_folder
-from roomtide.sources.tables import read_table
+from roomtide.sources.tables import read_table, table_bytes
+from roomtide.sources.upsert_table import period_days_for
+
+# Where two generations of the model are needed, the older one knows this share of the snapshots.
+OLD_MODEL_SHARE = 0.6
 
 
 def unpack_delivery(spark: SparkSession, data_dir: str) -> UnpackedFolder:
@@ -24,3 +28,8 @@ def usable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def addressed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded messages, ready to be sent to the input topic again."""
     return read_table(spark, data_dir, "office_messages").withColumn("topic", F.lit(INPUT_TOPIC))
+
+
+def period_days(spark: SparkSession, data_dir: str, *sources: str) -> int:
+    """The days per partition that suit a new table kept from the tables ``sources``."""
+    return period_days_for(sum(table_bytes(spark, data_dir, name) for name in sources))

@@ -4,14 +4,13 @@ Each works off the files that have arrived and ends. Run again with the same ``o
 from its checkpoint with the files that have been added since.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators.profiling import loaded_series
-from roomtide.plans.inputs import addressed_messages
+from roomtide.plans.inputs import addressed_messages, period_days
 from roomtide.schema import INPUT_TOPIC, READINGS_SCHEMA
+from roomtide.session import configured, parallelism, tasks_for
 from roomtide.sources.sensor_files import UnpackedFolder
 from roomtide.sources.storage import new_folder, write_report
 from roomtide.sources.tables import read_table, stream_table
@@ -20,22 +19,24 @@ from roomtide.streaming import events, ingest, labelling, recovery, rollups
 from roomtide.streaming.runner import Progress
 
 DRILL_BATCHES = 3
-MESSAGES_PER_FILE = 100_000
+# Left alone, Spark starts one task for each file of a micro-batch, only to learn the file's size.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def stream_ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the delivered files as they land, in two waves with a restart between; sum up each series."""
+def stream_ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Load the delivered files as they land, in two waves with a restart; sum up each series."""
     out_dir = out_dir or new_folder(spark, "file-stream")
     landing, table = UnpackedFolder(f"{out_dir}/landing"), f"{out_dir}/readings"
     lines = read_table(spark, data_dir, "sensor_lines")
     lands_first = F.xxhash64("file_path") < 0
-    for wave in (lands_first, ~lands_first):
-        landing.unpack(lines.where(wave))
-        ingest.start_file_ingest(spark, landing, table, _progress(out_dir)).awaitTermination()
+    with configured(spark, LISTING_TASKS_SETTING, parallelism(spark)):
+        for wave in (lands_first, ~lands_first):
+            landing.unpack(lines.where(wave))
+            ingest.start_file_ingest(spark, landing, table, _progress(out_dir)).awaitTermination()
     return loaded_series(spark.read.schema(f"{READINGS_SCHEMA}, file_path STRING").parquet(table))
 
 
-def stream_parse_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_parse_messages(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Parse every live message into typed columns, surviving the malformed ones."""
     out_dir = out_dir or new_folder(spark, "parsed-messages")
     messages = stream_table(spark, data_dir, "office_messages")
@@ -43,19 +44,20 @@ def stream_parse_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.schema(ingest.PARSED_SCHEMA).parquet(f"{out_dir}/parsed")
 
 
-def stream_quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Pass the valid live messages on and list the others, each with its reason."""
     out_dir = out_dir or new_folder(spark, "message-gate")
     gate = ingest.MessageGate(read_table(spark, data_dir, "rooms"), out_dir)
-    gate.start(stream_table(spark, data_dir, "office_messages"), _progress(out_dir)).awaitTermination()
+    messages = stream_table(spark, data_dir, "office_messages")
+    gate.start(messages, _progress(out_dir)).awaitTermination()
     return gate.quarantine.read()
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the message stream between a write and its commit, restart it, and count what it wrote."""
+    """Stop the message stream between a write and its commit, restart it, and count its rows."""
     out_dir = new_folder(spark, "restart-drill")
     messages = addressed_messages(spark, data_dir)
-    files_per_batch = max(1, math.ceil(messages.count() / DRILL_BATCHES / MESSAGES_PER_FILE))
+    files_per_batch = tasks_for(spark, messages.count() // DRILL_BATCHES)
     topics = FolderTopics(f"{out_dir}/topics", files_per_batch)
     topics.publish(messages.repartition(DRILL_BATCHES * files_per_batch), "gateways")
     journal = recovery.MessageJournal(spark, f"{out_dir}/journal")
@@ -65,37 +67,37 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return journal.partition_totals()
 
 
-def stream_drop_resent_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_drop_resent_messages(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep the first message of each room and time, so that no moment is scored twice."""
     return _keep(rollups.FirstMessages, spark, data_dir, out_dir, "office_messages")
 
 
-def stream_room_window_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_room_window_means(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep ten-minute means of each room, every five minutes, with a flag for stale air."""
     return _keep(rollups.WindowMeans, spark, data_dir, out_dir, "office_messages")
 
 
-def stream_latest_room_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_room_state(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep each room's most recent measurements and its number of messages."""
     return _keep(rollups.LatestRoomState, spark, data_dir, out_dir, "office_messages")
 
 
-def stream_align_sensors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_align_sensors(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Fuse the five sensor feeds into wide rows as soon as a moment's readings have all come."""
     return _keep(rollups.SensorFusion, spark, data_dir, out_dir, "sensor_readings")
 
 
-def stream_activity_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_activity_changes(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep the moments at which a room's predicted state flips between active and idle."""
     return _keep(events.ActivityChanges, spark, data_dir, out_dir, "score_log")
 
 
-def stream_silent_rooms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_silent_rooms(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Open an alert when a room is silent for over five minutes, and close it when it is heard."""
     return _keep(events.SilenceAlerts, spark, data_dir, out_dir, "office_messages")
 
 
-def stream_label_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_label_messages(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Give each live message its true label from the motion feed, for monitoring and retraining."""
     feeds = ("office_messages", "sensor_readings")
     return _keep(labelling.LabelledMessages, spark, data_dir, out_dir, *feeds)
@@ -105,10 +107,10 @@ def _progress(out_dir: str) -> Progress:
     return Progress(f"{out_dir}/checkpoint")
 
 
-def _keep(kind: type, spark: SparkSession, data_dir: str, out_dir: str | None, *feeds: str) -> DataFrame:
+def _keep(kind: type, spark: SparkSession, data_dir: str, out_dir: str, *feeds: str) -> DataFrame:
     """Bring a live table of ``kind`` up to date with the tables ``feeds``, and read it."""
     out_dir = out_dir or new_folder(spark, "live")
-    live = kind(spark, f"{out_dir}/table")
+    live = kind(spark, f"{out_dir}/table", period_days(spark, data_dir, *feeds))
     streams = [stream_table(spark, data_dir, feed) for feed in feeds]
     live.start(*streams, _progress(out_dir)).awaitTermination()
     return live.read()

@@ -40,7 +40,8 @@ FROM messages GROUP BY msg_partition"""
 STREAM_DROP_RESENT_MESSAGES = f"""
 WITH {MESSAGES}
 SELECT room, time, msg_partition, msg_offset, {_FEATURES} FROM messages WHERE {_PLACED}
-QUALIFY row_number() OVER (PARTITION BY room, time ORDER BY msg_time, msg_partition, msg_offset) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY room, time ORDER BY msg_time, msg_partition, msg_offset) = 1"""
 
 STREAM_ROOM_WINDOW_MEANS = f"""
 WITH {MESSAGES}
@@ -65,7 +66,8 @@ WITH moments AS (
     FROM score_log WHERE NOT isnan(probability) GROUP BY 1, 2, 3),
 flips AS (
     FROM moments
-    QUALIFY active IS DISTINCT FROM lag(active) OVER (PARTITION BY model_version, room ORDER BY time))
+    QUALIFY active IS DISTINCT FROM lag(active) OVER (
+        PARTITION BY model_version, room ORDER BY time))
 SELECT *, lag(time) OVER (PARTITION BY model_version, room ORDER BY time) AS previous_change
 FROM flips"""
 

@@ -30,6 +30,19 @@ def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_coverage(splits.chronological_split(snapshots))
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each way of splitting, how many test rows lie within a minute of a training row."""
+    methods = {
+        "random": splits.random_split_in_place,
+        "stable_key": splits.stable_key_split,
+        "chronological": splits.chronological_split,
+    }
+    rows = read_table(spark, data_dir, "room_snapshots")
+    for method, add_split in methods.items():
+        rows = add_split(rows).withColumnRenamed("split", method)
+    return splits.split_leakage(rows, list(methods))
+
+
 def approx_chronological_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that splits the reading archive about 80/20, found without ranking its rows."""
     return splits.approximate_cut(read_table(spark, data_dir, "sensor_readings"))
@@ -50,12 +63,12 @@ def room_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.room_one_hot(read_table(spark, data_dir, "room_snapshots"))
 
 
-def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one feature vector per complete snapshot, count the rest, and list the vectors' entries."""
+def assemble_features(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Write a feature vector per complete snapshot, count the rest, and list the entries."""
     out_dir = out_dir or new_folder(spark, "features")
     snapshots = read_table(spark, data_dir, "room_snapshots")
     assembled, tally = tallied(features.assemble_features(snapshots))
     vectors = save_table(assembled, f"{out_dir}/vectors")
-    kept = tally.get["rows"]
-    write_report(spark, f"{out_dir}/features.json", {"kept": kept, "skipped": snapshots.count() - kept})
+    figures = {"kept": tally.get["rows"], "skipped": snapshots.count() - tally.get["rows"]}
+    write_report(spark, f"{out_dir}/features.json", figures)
     return features.vector_entries(vectors)

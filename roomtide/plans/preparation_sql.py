@@ -18,7 +18,9 @@ SELECT split, count(*) AS row_count,
        min(time) AS first_time, max(time) AS last_time, count(DISTINCT room) AS rooms,
        count(DISTINCT room) FILTER (sides = 1) AS exclusive_rooms,
        count(*) FILTER (sides = 1) AS exclusive_rows
-FROM (SELECT *, count(DISTINCT split) OVER (PARTITION BY room) AS sides FROM ({CHRONOLOGICAL_SPLIT}))
+FROM (
+    SELECT *, count(DISTINCT split) OVER (PARTITION BY room) AS sides
+    FROM ({CHRONOLOGICAL_SPLIT}))
 GROUP BY split"""
 
 ROOM_FREQUENCY_INDEX = """
@@ -36,9 +38,11 @@ FROM (
 _INDEXED = f"""indexed AS (
     SELECT *, nullif(room_index, last_index) AS hot_slot
     FROM room_snapshots
-    JOIN (SELECT *, max(room_index) OVER () AS last_index FROM ({ROOM_FREQUENCY_INDEX})) USING (room))"""
+    JOIN (SELECT *, max(room_index) OVER () AS last_index FROM ({ROOM_FREQUENCY_INDEX}))
+    USING (room))"""
 
-ROOM_ONE_HOT = f"WITH {_INDEXED} SELECT room, time, last_index AS vector_size, hot_slot FROM indexed"
+ROOM_ONE_HOT = f"""
+WITH {_INDEXED} SELECT room, time, last_index AS vector_size, hot_slot FROM indexed"""
 
 ASSEMBLE_FEATURES = f"""
 WITH {_INDEXED},
@@ -46,5 +50,6 @@ entries AS (
     SELECT room, time, last_index + 4 AS vector_size, unnest([0, 1, 2, 3, 4 + hot_slot]) AS slot,
            unnest([co2_value, temp_value, light_value, humidity_value, 1]) AS slot_value
     FROM indexed
-    WHERE NOT (isnan(co2_value) OR isnan(temp_value) OR isnan(light_value) OR isnan(humidity_value)))
+    WHERE NOT (isnan(co2_value) OR isnan(temp_value)
+               OR isnan(light_value) OR isnan(humidity_value)))
 SELECT * FROM entries WHERE slot IS NOT NULL AND slot_value <> 0"""

@@ -8,13 +8,12 @@ SELECT sensor, count(*) AS row_count, count(room) AS rows_with_room, count(DISTI
        count(DISTINCT sensor) AS sensors, min(time) AS first_time, max(time) AS last_time
 FROM sensor_readings GROUP BY ROLLUP (sensor)"""
 
-_CELLS = " UNION ALL ".join(
-    [
-        *[f"SELECT '{m}', 'double', {m} IS NULL, isnan({m}) FROM room_snapshots" for m in MEASUREMENTS],
-        "SELECT 'time', 'timestamp', time IS NULL, false FROM room_snapshots",
-        "SELECT 'room', 'string', room IS NULL OR room = '', false FROM room_snapshots",
-    ]
-)
+_COLUMN_CHECKS = [
+    *[f"'{name}', 'double', {name} IS NULL, isnan({name})" for name in MEASUREMENTS],
+    "'time', 'timestamp', time IS NULL, false",
+    "'room', 'string', room IS NULL OR room = '', false",
+]
+_CELLS = " UNION ALL ".join(f"SELECT {checks} FROM room_snapshots" for checks in _COLUMN_CHECKS)
 
 NULL_PROFILE = f"""
 SELECT column_name, column_type, count(*) FILTER (missing) AS null_count,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.operators import series
+from roomtide.operators import rolling, series
 from roomtide.sources.tables import read_table
 
 
@@ -34,4 +34,4 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_sensor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with statistics of its series over the trailing five minutes."""
-    return series.rolling_statistics(read_table(spark, data_dir, "sensor_readings"))
+    return rolling.rolling_statistics(read_table(spark, data_dir, "sensor_readings"))

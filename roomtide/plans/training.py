@@ -1,17 +1,16 @@
 """Jobs that fit, validate, store and apply models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomtide.functions.clock import utc_hour, utc_weekday
 from roomtide.jobs import train
 from roomtide.models import baseline, conditions, forecast, per_room, validation
 from roomtide.models.occupancy import Boosting, OccupancyModel
 from roomtide.models.store import ModelStore
-from roomtide.operators.evaluation import area_under_roc
+from roomtide.operators.evaluation import area_under_roc, monthly_accuracy
 from roomtide.operators.splits import chronological_sides, chronological_split, side
-from roomtide.plans.inputs import unpack_delivery, usable_snapshots
-from roomtide.schema import FEATURES
+from roomtide.plans.inputs import OLD_MODEL_SHARE, unpack_delivery, usable_snapshots
+from roomtide.schema import FEATURES, TRAIN_SHARE
 from roomtide.sources.storage import materialize, new_folder, save_table, write_report
 from roomtide.sources.tables import literal_rows, read_table
 
@@ -20,13 +19,14 @@ TUNED_TREE_COUNTS = (10, 20)
 CURVE_TREE_COUNTS = (1, 5, 10, 20)
 
 
-def train_occupancy_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_occupancy_model(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """From the delivered files to a saved, evaluated occupancy model and a held-out CSV."""
     out_dir = out_dir or new_folder(spark, "training")
-    return train.train_from_files(spark, unpack_delivery(spark, data_dir), f"{out_dir}/model", out_dir)
+    files = unpack_delivery(spark, data_dir)
+    return train.train_from_files(spark, files, f"{out_dir}/model", out_dir)
 
 
-def batch_score_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def batch_score_saved_model(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Fit a model on the snapshots, save it, and backfill predictions over the reading archive."""
     out_dir = out_dir or new_folder(spark, "backfill")
     usable = usable_snapshots(spark, data_dir)
@@ -35,22 +35,31 @@ def batch_score_saved_model(spark: SparkSession, data_dir: str, out_dir: str | N
     return train.backfill_predictions(readings, model, f"{out_dir}/predictions")
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Serve a model of the earliest 60% of rows; replace it if one of 80% does better on the rest."""
+def live_model_accuracy(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Judge the model's scores of the live messages against the motion feed, month by month."""
+    out_dir = out_dir or new_folder(spark, "live-accuracy")
+    model = OccupancyModel.fit(usable_snapshots(spark, data_dir))
+    feeds = [read_table(spark, data_dir, name) for name in ("office_messages", "sensor_readings")]
+    return monthly_accuracy(train.score_against_motion(*feeds, model, f"{out_dir}/scored"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Serve a model of the earliest 60% of rows; replace it if one of 80% beats it on the rest."""
     out_dir = out_dir or new_folder(spark, "promotion")
-    (old, new), latest = train.fit_generations(usable_snapshots(spark, data_dir))
+    usable = usable_snapshots(spark, data_dir)
+    (old, new), latest = train.fit_generations(usable, [OLD_MODEL_SHARE, TRAIN_SHARE])
     store = ModelStore(spark, f"{out_dir}/models")
     store.promote(old)
     return train.promote_if_better(store, new, latest, out_dir)
 
 
-def train_chronological_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_chronological_holdout(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Train on the earliest 80% and score the rest, which neighbouring seconds cannot flatter."""
     out_dir = out_dir or new_folder(spark, "holdout")
     return train.evaluate_on_latest(usable_snapshots(spark, data_dir), out_dir)
 
 
-def train_with_time_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_with_time_features(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """The chronological hold-out, with hour of day and weekday as further features."""
     out_dir = out_dir or new_folder(spark, "timed-holdout")
     calendar = {"hour_of_day": utc_hour("time"), "day_of_week": utc_weekday("time")}
@@ -58,7 +67,7 @@ def train_with_time_features(spark: SparkSession, data_dir: str, out_dir: str |
     return train.evaluate_on_latest(usable, out_dir, Boosting(features=(*calendar, *FEATURES)))
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Choose depth and number of trees by cross-validation over whole days; refit and save."""
     out_dir = out_dir or new_folder(spark, "tuning")
     rows = validation.day_folds(usable_snapshots(spark, data_dir))
@@ -70,7 +79,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None =
     return summary
 
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosting_learning_curve(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Training and test scores after 1, 5, 10 and 20 trees; the loss after each tree is written."""
     out_dir = out_dir or new_folder(spark, "learning-curve")
     rows = chronological_split(usable_snapshots(spark, data_dir))
@@ -91,8 +100,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, rows, "importance_rank INT, feature STRING, importance DOUBLE")
 
 
-def unseen_room_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every room with a room-free model that never saw it, as a newly fitted room would be."""
+def unseen_room_validation(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Score every room with a room-free model that never saw it, as if it were newly fitted."""
     out_dir = out_dir or new_folder(spark, "unseen-rooms")
     rows = validation.room_folds(usable_snapshots(spark, data_dir))
     scored = validation.out_of_fold_scores(rows, Boosting(use_room=False))
@@ -102,7 +111,7 @@ def unseen_room_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     return scored
 
 
-def train_per_room_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_per_room_models(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Fit and save one small model per room on the earliest 80% of rows, and score the rest."""
     out_dir = out_dir or new_folder(spark, "room-models")
     earlier, later = chronological_sides(usable_snapshots(spark, data_dir))
@@ -116,7 +125,7 @@ def logistic_occupancy_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     return literal_rows(spark, list(ratios.items()), "term STRING, odds_ratio DOUBLE")
 
 
-def cluster_room_conditions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cluster_room_conditions(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Assign each snapshot to one of six typical room states, and write those states' centres."""
     out_dir = out_dir or new_folder(spark, "room-conditions")
     clustered = conditions.cluster_conditions(read_table(spark, data_dir, "room_snapshots"))
@@ -124,7 +133,7 @@ def cluster_room_conditions(spark: SparkSession, data_dir: str, out_dir: str | N
     return clustered
 
 
-def forecast_co2(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_co2(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Forecast CO2 five minutes ahead for the latest 20% of room-minutes, fitted on the others."""
     out_dir = out_dir or new_folder(spark, "forecast")
     readings = read_table(spark, data_dir, "sensor_readings")
@@ -132,5 +141,6 @@ def forecast_co2(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     earlier, later = chronological_sides(examples, time="minute_start")
     predicted = forecast.fit_forecast(earlier).alias("predicted_co2")
     forecasts = later.select("room", "minute_start", "current_co2", "actual_co2", predicted)
-    write_report(spark, f"{out_dir}/errors.json", forecast.forecast_errors(forecasts).first().asDict())
+    errors = forecast.forecast_errors(forecasts).first()
+    write_report(spark, f"{out_dir}/errors.json", errors.asDict())
     return forecasts

@@ -1,5 +1,6 @@
 """The Spark session of the command line, and helpers for working within any session."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,17 +8,24 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# No result depends on these settings; they make output easier to read and jobs quicker.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this type has statistics, so a time filter can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 6
+MIN_ROWS_PER_TASK = 12_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def get_session(app_name: str = "roomtide") -> SparkSession:
-    """A session that shows times in UTC. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    """A session with ``SETTINGS``. Master and resources come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -26,6 +34,18 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks suit that many rows: one per core, but none tiny and none too big."""
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
+
+
+def spread_evenly(rows: DataFrame, row_count: int) -> DataFrame:
+    """Equal partitions for an iterative fit, every pass of which waits for its slowest task."""
+    return rows.repartition(tasks_for(rows.sparkSession, row_count))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within the block. Lost blocks are recomputed from their lineage."""
@@ -36,11 +56,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a session setting another value within the block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
     Fitting a model is a long chain of short jobs that leaves most cores idle between them, so
-    several fits finish in little more than the time of one.
+    other work can fill the gaps.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.clock import ISO_UTC
+from roomtide.sources.storage import check_replaceable
 
 _DIALECT = {
     "header": True,
@@ -23,6 +24,7 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
 
     ``single_file`` sends every row through one task and is meant for small hand-overs only.
     """
+    check_replaceable(rows.sparkSession, path)
     writer = (rows.repartition(1) if single_file else rows).write.mode("overwrite")
     writer = writer.option("maxRecordsPerFile", 0 if single_file else ROWS_PER_FILE)
     writer.options(**_DIALECT, **ISO_UTC).csv(path)

@@ -5,8 +5,10 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote, unquote, urlsplit
+from typing import Self
+from urllib.parse import quote, urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from roomtide.functions.text import (
     sensor_of_file,
 )
 from roomtide.sources.storage import full_uri, make_folder
+from roomtide.sources.tables import Reader, file_stream
 
 # Both fields are declared as text, so that one unreadable field does not take the other with it.
 FILE_SCHEMA = "epoch STRING, reading STRING"
@@ -27,6 +30,10 @@ _CSV_OPTIONS = {
     "sep": ",",
     "quote": "",
     "mode": "PERMISSIVE",
+    # A junk line with more commas than this fails the job.
+    "maxColumns": 100_000,
+    # The parser allocates its buffer anew for each of the many small files.
+    "inputBufferSize": 4096,
     "recursiveFileLookup": True,
     "pathGlobFilter": "*.csv",
 }
@@ -34,7 +41,7 @@ _CSV_OPTIONS = {
 LINES_PER_PIECE = 100_000
 _LONGEST_NAME = 240
 # What unpacking adds to a path besides percent escapes: the folder of a later piece, the break
-# in an overlong name, and the filler before a name that is empty or would be hidden.
+# in an overlong name, and the filler beside a name that is empty or would be hidden.
 _ESCAPE_MARKS = r"\A~\d+/|\+/|~"
 
 
@@ -53,26 +60,32 @@ class SensorFolder:
 
     def stream(self, spark: SparkSession, files_per_batch: int = 100_000) -> DataFrame:
         """The rows of ``read`` as a stream that picks up files as they land."""
-        reader = spark.readStream.schema(FILE_SCHEMA).options(**_CSV_OPTIONS)
-        return self._readings(spark, reader.option("maxFilesPerTrigger", files_per_batch))
-
-    def _readings(self, spark: SparkSession, reader) -> DataFrame:
-        file_path = evaluated_once(file_path=self._file_path(spark))
-        lines = reader.csv(self.path).select("epoch", "reading", file_path)
-        return lines.where(is_sensor_file("file_path")).select(
-            parse_epoch(F.trim("epoch")).alias("time"),
-            parse_number(F.trim("reading")).alias("value"),
-            room_of_file("file_path").alias("room"),
-            sensor_of_file("file_path").alias("sensor"),
-            "file_path",
+        reader = file_stream(spark, FILE_SCHEMA, files_per_batch)
+        return self._readings(spark, reader.options(**_CSV_OPTIONS))
+
+    def _readings(self, spark: SparkSession, reader: Reader) -> DataFrame:
+        folder = urlsplit(full_uri(spark, self.path)).path.rstrip("/")
+        uri = F.col("_metadata.file_path")
+        below_folder = F.substr(uri, F.instr(uri, f"{folder}/") + len(folder))
+        return (
+            reader.csv(self.path)
+            .select("epoch", "reading", below_folder.alias("uri"))
+            .select("epoch", "reading", evaluated_once(file_path=self._file_path(F.col("uri"))))
+            .where(is_sensor_file("file_path"))
+            .select(
+                parse_epoch(F.trim("epoch")).alias("time"),
+                parse_number(F.trim("reading")).alias("value"),
+                room_of_file("file_path").alias("room"),
+                sensor_of_file("file_path").alias("sensor"),
+                "file_path",
+            )
         )
 
-    def _file_path(self, spark: SparkSession) -> Column:
-        """The path of a row's file below this folder, with a leading slash."""
-        folder = unquote(urlsplit(full_uri(spark, self.path)).path).rstrip("/")
-        # Spark reports a URI, in which a plus sign stands for itself and not for a space.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.instr(path, f"{folder}/") + len(folder))
+    def _file_path(self, uri: Column) -> Column:
+        """A file's path below this folder, with a leading slash, from that part of its URI."""
+        # In a URI, unlike in a web form, a plus sign stands for itself.
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
 @dataclass(frozen=True)
@@ -83,7 +96,7 @@ class UnpackedFolder(SensorFolder):
     from Spark or be refused by the file system. Reading restores them.
     """
 
-    def unpack(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> "UnpackedFolder":
+    def unpack(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Self:
         """Write the files that ``lines`` (file_path, line_no, line) describe, from the executors.
 
         A long file is stored as several pieces, so no task ever holds more than one piece of it.
@@ -102,26 +115,29 @@ class UnpackedFolder(SensorFolder):
         pieces.foreachPartition(_piece_writer(full_uri(spark, self.path)))
         return self
 
-    def _file_path(self, spark: SparkSession) -> Column:
-        """The path of a row's file as it was delivered."""
-        stored = F.substr(super()._file_path(spark), F.lit(2))
-        return F.url_decode(F.regexp_replace(stored, _ESCAPE_MARKS, ""))
+    def _file_path(self, uri: Column) -> Column:
+        """A file's path as it was delivered. Most have nothing escaped and skip the decoding."""
+        stored = F.substr(super()._file_path(uri), F.lit(2))
+        restored = F.url_decode(F.regexp_replace(stored, _ESCAPE_MARKS, ""))
+        return F.when(uri.contains("%") | uri.contains("~"), restored).otherwise(stored)
 
 
 def _piece_writer(folder_uri: str):
-    """The task that writes pieces. It is a closure so that executors need not have this package."""
+    """The task that writes pieces: a closure, so that executors need not have this package."""
+    arrow_uri = quote(re.sub(r"^s3[an]:", "s3:", folder_uri), safe="%/:@")
 
     def escape(name: str) -> str:
         name = quote(name, safe=" ").replace("~", "%7E")
-        if name[:1] in ("", "_", ".") or name.endswith("._COPYING_"):
-            name = f"~{name}~"
-        parts = [name[at : at + _LONGEST_NAME] for at in range(0, len(name), _LONGEST_NAME)]
-        return "+/~".join(parts)
+        if name[:1] in ("", "_", "."):
+            name = f"~{name}"
+        if name.endswith("._COPYING_"):
+            name = f"{name}~"
+        # Breaks are counted from the end, which keeps the suffix whole.
+        ends = reversed(range(len(name), 0, -_LONGEST_NAME))
+        return "+/~".join(name[max(0, end - _LONGEST_NAME) : end] for end in ends)
 
     def write(pieces: Iterator[Row]) -> None:
-        from pyarrow.fs import FileSystem
-
-        file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
+        file_system, root = FileSystem.from_uri(arrow_uri)
         for file_path, piece, content in pieces:
             names = [escape(name) for name in file_path.split("/")]
             target = posixpath.join(root, f"~{piece}" if piece else "", *names)

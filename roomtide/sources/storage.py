@@ -7,13 +7,16 @@ import json
 import logging
 import tempfile
 import uuid
+from contextlib import closing, suppress
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger("roomtide")
+log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# What a folder holds once Spark has begun to write a table into it.
+_TABLE_CONTENT = "{_SUCCESS,_temporary,part-*,sensor=*}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,7 +26,7 @@ def _locate(spark: SparkSession, path: str):
 
 def full_uri(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,22 +47,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    return file_system.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def check_replaceable(spark: SparkSession, path: str, content: str = _TABLE_CONTENT) -> None:
+    """Refuse to write over anything but earlier output, known by the ``content`` pattern.
+
+    Spark's overwrite mode would otherwise empty whatever folder a mistyped argument names.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or not len(file_system.listStatus(location)):
+        return
+    is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(content)
+    if not len(file_system.listStatus(location, is_output)):
+        raise FileExistsError(f"{path} holds something other than earlier output")
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Keep a few values as a JSON file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(f"{json.dumps(record, ensure_ascii=False)}\n".encode())
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    """The values of ``write_record``; none if the file is missing or a stop has cut it short."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return stream.readAllBytes().decode()
-    finally:
-        stream.close()
+    if file_system.exists(location):
+        with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+            return json.loads(stream.readAllBytes())
+    return {}
+
+
+def write_report(spark: SparkSession, path: str, figures: dict) -> None:
+    """Log a job's key figures and keep them as a record beside its output."""
+    log.info("%s: %s", path, figures)
+    write_record(spark, path, figures)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,9 +107,10 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet, replacing earlier output, and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
+    check_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -106,14 +132,3 @@ def tallied(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observati
     tally = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     return rows.observe(tally, F.count("*").alias("rows"), *counts), tally
-
-
-def write_report(spark: SparkSession, path: str, figures: dict) -> None:
-    """Log a job's key figures and keep them as a JSON file beside its output."""
-    text = json.dumps(figures, ensure_ascii=False, default=str)
-    log.info("%s: %s", path, text)
-    write_text(spark, path, text + "\n")
-
-
-def read_report(spark: SparkSession, path: str) -> dict:
-    return json.loads(read_text(spark, path))

@@ -1,10 +1,14 @@
 """The six standard Parquet tables of a data folder, read with declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from roomtide import schema
+from roomtide.sources.storage import size_in_bytes
+
+Reader = DataFrameReader | DataStreamReader
 
 TABLE_SCHEMAS = {
     "sensor_lines": schema.LINES_SCHEMA,
@@ -23,18 +27,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return size_in_bytes(spark, f"{data_dir}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table in place as a stream; files added to it later arrive in later batches."""
-    files_per_batch = files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    files_per_batch = FILES_PER_CORE * spark.sparkContext.defaultParallelism
     # A file stream accepts a single file only if the path is a pattern, hence the braces.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, row_schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader for every file that lands. By default Spark skips one dated over a week back."""
+    reader = spark.readStream.schema(row_schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], row_schema: str) -> DataFrame:
-    """A handful of rows as a DataFrame that, unlike ``createDataFrame``, needs no Python worker."""
+    """A handful of rows as a DataFrame. Unlike ``createDataFrame``, it needs no Python worker."""
     structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
     return spark.tvf.inline(structs.cast(ArrayType(StructType.fromDDL(row_schema))))

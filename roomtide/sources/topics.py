@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from roomtide.schema import MESSAGES_SCHEMA
 from roomtide.sources.storage import make_folder
+from roomtide.sources.tables import Reader, file_stream
+
+BROKER_PREFIX = "kafka://"
 
 
 class Topics(Protocol):
@@ -41,20 +44,21 @@ class KafkaTopics:
     starting_offsets: str = "latest"
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def publish(self, messages: DataFrame, batch_key: str) -> None:
         header = F.struct(F.lit("batch").alias("key"), F.lit(batch_key.encode()).alias("value"))
         records = messages.select("topic", "value", F.array(header).alias("headers"))
-        records.write.format("kafka").mode("append").options(**self._connection()).save()
+        records.write.format(self.connector).mode("append").options(**self._connection()).save()
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
-        reader = spark.read.format("kafka").options(
+        reader = spark.read.format(self.connector).options(
             **self._connection(), subscribe=",".join(topics), startingOffsets="earliest"
         )
         return _kafka_messages(reader.load())
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(
+        reader = spark.readStream.format(self.connector).options(
             **self._connection(), subscribe=topic, startingOffsets=self.starting_offsets
         )
         if self.messages_per_batch:
@@ -93,27 +97,29 @@ class FolderTopics:
             "msg_offset": F.monotonically_increasing_id(),
             "msg_time": F.current_timestamp(),
         }
-        records = messages.select(
-            *[name if name in messages.columns else new.alias(name) for name, new in envelope.items()],
-            F.col("value").cast("binary"),
-            "topic",
-            F.lit(batch_key).alias("batch"),
+        missing = {name: value for name, value in envelope.items() if name not in messages.columns}
+        records = messages.withColumns(missing).select(
+            *envelope, F.col("value").cast("binary"), "topic", F.lit(batch_key).alias("batch")
         )
         writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("topic", "batch").parquet(self.root)
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
-        contents = [
-            self._open(spark, spark.read, topic).withColumn("topic", F.lit(topic))
-            for topic in topics
-        ]
+        reader = spark.read.schema(MESSAGES_SCHEMA)
+        contents = [self._open(spark, reader, t).withColumn("topic", F.lit(t)) for t in topics]
         return reduce(DataFrame.unionByName, contents)
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._open(spark, reader, topic)
+        return self._open(spark, file_stream(spark, MESSAGES_SCHEMA, self.files_per_batch), topic)
 
-    def _open(self, spark: SparkSession, reader, topic: str) -> DataFrame:
+    def _open(self, spark: SparkSession, reader: Reader, topic: str) -> DataFrame:
         folder = f"{self.root}/topic={topic}"
         make_folder(spark, folder)
-        return reader.schema(MESSAGES_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+        return reader.option("recursiveFileLookup", True).parquet(folder)
+
+
+def open_topics(location: str, **broker_settings) -> Topics:
+    """The topics at ``kafka://host:port[,host:port...]``, or else in the folder ``location``."""
+    if location.startswith(BROKER_PREFIX):
+        return KafkaTopics(location.removeprefix(BROKER_PREFIX), **broker_settings)
+    return FolderTopics(location)

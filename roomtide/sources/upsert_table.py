@@ -1,30 +1,41 @@
-"""Parquet tables in which a change rewrites only the partitions it touches, all or nothing.
+"""Upserts into partitioned Parquet that rewrite only the partitions they touch, all or nothing.
 
-Every partition has a folder in ``slot=0`` and one in ``slot=1``. A change is written into the idle
-folders and takes effect when a small record names them as current. A job that stops before then
-leaves the table as it was, and a reader is not disturbed by the change that is being written. The
-idle folders hold stale rows, so such a table is read through this module and not as a plain folder.
+Overwriting a partition with rows that were read from it loses them if the job stops halfway. So
+each partition has two folders, under ``slot=0`` and ``slot=1``. Spark's dynamic partition overwrite
+fills the idle ones, and a small record then names them as current. The idle folders hold stale
+rows, which is why such a table is read through ``UpsertTable.read`` and not as a plain folder.
 """
 
-import json
 from collections.abc import Callable, Collection
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import DAY, period_number
+from roomtide.functions.clock import DAY
 from roomtide.session import cached
-from roomtide.sources import storage
+from roomtide.sources.storage import read_record, write_record
 from roomtide.sources.tables import literal_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Input of this size fills a partition per day; less input gets proportionally longer periods.
+BYTES_FOR_DAILY_PERIODS = 64 * 2**30
+LONGEST_PERIOD_DAYS = 128
 
-def by_period(time: Column | str, days: int = 1) -> Column:
-    """A partition for each run of ``days`` UTC days."""
-    return period_number(time, days * DAY)
+
+def period_days_for(input_bytes: int) -> int:
+    """How many days a partition should span so that it does not consist of tiny files."""
+    return max(1, min(LONGEST_PERIOD_DAYS, BYTES_FOR_DAILY_PERIODS // max(1, input_bytes)))
+
+
+def period_seconds(spark: SparkSession, path: str, days_if_new: int) -> int:
+    """The span of a partition of the tables under ``path``, which is fixed when they are made."""
+    record_path = f"{path}/_periods.json"
+    if not (record := read_record(spark, record_path)):
+        record = {"days": days_if_new}
+        write_record(spark, record_path, record)
+    return record["days"] * DAY
 
 
 def partitions_in(rows: DataFrame, *partitions: Column) -> set[int]:
@@ -79,25 +90,27 @@ class UpsertTable:
 
         Repeating the latest ``change_id`` merges nothing, which keeps sums and counts right.
         """
-        if self._latest().change_id != change_id:
-            self._commit(merge(self.read(partitions)), partitions, change_id)
-        return set(self._latest().written)
+        latest = self._latest()
+        if latest.change_id == change_id:
+            return set(latest.written)
+        return self._commit(merge(self.read(partitions)), partitions, change_id)
 
     def fold(self, change_id: str, rows: DataFrame, combine: Transform) -> set[int]:
         """Upsert ``rows`` through ``combine``, which reduces rows of this layout to one per key.
 
         As long as ``combine`` is associative and commutative, the table does not depend on how its
-        input was batched or ordered.
+        input was batched or ordered. All ``rows`` are read even if the change is a repeat, because
+        only then does Spark commit the state of a stream that they come from.
         """
         if not self.partitions():
-            return self.upsert(change_id, (), lambda _: combine(rows))
+            return self._commit(combine(rows), (), change_id)
         with cached(rows):
             touched = partitions_in(rows, self.partition)
             return self.upsert(change_id, touched, lambda old: combine(rows.unionByName(old)))
 
     def _commit(
         self, rows: DataFrame, replaced: Collection[int], change_id: str | None = None
-    ) -> None:
+    ) -> set[int]:
         latest = self._latest()
         first, second = map(set, latest.slots)
         written = self._write(rows, idle_slot=F.col("part").isin(*first).cast("int"))
@@ -108,7 +121,8 @@ class UpsertTable:
             sorted(second.difference(replaced) | (written & first)),
         ]
         commit = _Commit(latest.number + 1, change_id, sorted(written), slots)
-        storage.write_text(self.spark, self._record(commit.number), json.dumps(asdict(commit)))
+        write_record(self.spark, self._record_path(commit.number), asdict(commit))
+        return written
 
     def _write(self, rows: DataFrame, idle_slot: Column) -> set[int]:
         """Rebalancing packs a small partition into one file and spreads a huge one over many."""
@@ -127,12 +141,8 @@ class UpsertTable:
 
     def _latest(self) -> _Commit:
         """Records alternate between two files, so a half-written one leaves the other in force."""
-        commits = [_Commit()]
-        for record in (self._record(0), self._record(1)):
-            if storage.exists(self.spark, record):
-                with suppress(json.JSONDecodeError):
-                    commits.append(_Commit(**json.loads(storage.read_text(self.spark, record))))
+        commits = [_Commit(**read_record(self.spark, self._record_path(n))) for n in (0, 1)]
         return max(commits, key=lambda commit: commit.number)
 
-    def _record(self, number: int) -> str:
+    def _record_path(self, number: int) -> str:
         return f"{self.path}/_commit-{number % 2}.json"

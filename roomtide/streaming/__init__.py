@@ -3,5 +3,5 @@
 Messages can be months late and none may be dropped, so no job has a watermark. State of bounded
 size, such as one row per room, lives in Spark's state store. State that grows with history lives
 in tables partitioned by time, of which a micro-batch reads and rewrites only the periods it
-affects. The length of a period, ``period_days``, must stay the same for the life of a table.
+affects. The length of a period, ``period_days``, is fixed when a table is first made.
 """

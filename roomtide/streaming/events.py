@@ -13,7 +13,7 @@ from roomtide.functions.clock import DAY, period_number, seconds_between
 from roomtide.functions.occupancy import has_room, is_active
 from roomtide.operators.messages import parse_messages
 from roomtide.session import cached
-from roomtide.sources.upsert_table import UpsertTable, by_period, partitions_in
+from roomtide.sources.upsert_table import UpsertTable, partitions_in, period_seconds
 from roomtide.streaming.runner import Progress
 
 
@@ -26,7 +26,7 @@ class ActivityChanges:
         moment = "model_version STRING, room STRING, time TIMESTAMP, active BOOLEAN"
         summary = f"{moment}, ends_active BOOLEAN, last_flip TIMESTAMP"
         change = f"{moment}, previous_change TIMESTAMP"
-        self.period = by_period("time", period_days)
+        self.period = period_number("time", period_seconds(spark, path, period_days))
         self.moments = UpsertTable(spark, f"{path}/moments", moment, self.period)
         self.days = UpsertTable(spark, f"{path}/days", summary, self.period)
         self.changes = UpsertTable(spark, f"{path}/changes", change, self.period)
@@ -118,7 +118,7 @@ class SilenceAlerts:
         span = "room STRING, first_heard TIMESTAMP, last_heard TIMESTAMP"
         alert = "room STRING, last_heard TIMESTAMP, heard_again TIMESTAMP"
         self.day = period_number("last_heard", DAY)
-        self.period = by_period("last_heard", period_days)
+        self.period = period_number("last_heard", period_seconds(spark, path, period_days))
         self.heard = UpsertTable(spark, f"{path}/heard", span, self.period)
         self.days = UpsertTable(spark, f"{path}/days", span, self.period)
         self.alerts = UpsertTable(spark, f"{path}/alerts", alert, self.period)

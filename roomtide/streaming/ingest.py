@@ -45,8 +45,8 @@ class MessageGate:
 
     def _divide(self, validated: DataFrame, batch_key: str) -> None:
         good = F.col("reason").isNull()
-        with cached(validated):
-            counted, tally = tallied(validated, accepted=good, quarantined=~good)
+        with cached(validated.withColumn("raw_text", F.when(~good, F.col("raw_text")))) as batch:
+            counted, tally = tallied(batch, accepted=good, quarantined=~good)
             self.accepted.write(counted.where(good), batch_key)
-            self.quarantine.write(validated.where(~good), batch_key)
+            self.quarantine.write(batch.where(~good), batch_key)
         write_report(validated.sparkSession, f"{self.out_dir}/reports/{batch_key}.json", tally.get)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.clock import shifted
+from roomtide.functions.clock import period_number, shifted
 from roomtide.operators.labels import VALID_SECONDS, attach_labels, greatest_labels, motion_labels
 from roomtide.operators.messages import has_moment, parse_messages
 from roomtide.schema import MESSAGE_KEY, MESSAGE_KEY_FIELDS, MOMENT, MOMENT_FIELDS
 from roomtide.session import cached
-from roomtide.sources.upsert_table import UpsertTable, by_period, partitions_in
+from roomtide.sources.upsert_table import UpsertTable, partitions_in, period_seconds
 from roomtide.streaming.runner import Progress
 
 
@@ -21,11 +21,11 @@ class LabelledMessages:
     """
 
     def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
-        period = by_period("time", period_days)
+        self.period_seconds = period_seconds(spark, path, period_days)
+        period = period_number("time", self.period_seconds)
         labelled = f"{MESSAGE_KEY_FIELDS}, {MOMENT_FIELDS}, pir_time TIMESTAMP, label INT"
         self.motion = UpsertTable(spark, f"{path}/motion", f"{MOMENT_FIELDS}, label INT", period)
         self.labelled = UpsertTable(spark, f"{path}/labelled", labelled, period)
-        self.period_days = period_days
 
     def start(self, messages: DataFrame, readings: DataFrame, progress: Progress) -> StreamingQuery:
         placed = parse_messages(messages, MOMENT).where(has_moment()).select(*MESSAGE_KEY, *MOMENT)
@@ -43,7 +43,7 @@ class LabelledMessages:
             arrived = batch.where(~is_motion_row).drop("label")
             self.motion.fold(batch_key, motion, greatest_labels)
             touched = partitions_in(
-                batch, self.labelled.partition, by_period(last_covered, self.period_days)
+                batch, self.labelled.partition, period_number(last_covered, self.period_seconds)
             )
             nearby_motion = self.motion.read(touched | {period - 1 for period in touched})
 

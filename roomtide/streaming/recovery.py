@@ -35,7 +35,7 @@ class MessageJournal:
         return progress.for_each_batch(marked, write)
 
     def rehearse_restart(self, messages: DataFrame, progress: Progress, stop_after: int) -> dict:
-        """Stop the stream once, restart it to its end, and check that a third start writes nothing."""
+        """Stop the stream once, restart it to its end, and check that a third start is idle."""
         stopped = False
         try:
             self.start(messages, progress, stop_after).awaitTermination()

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomtide.functions.clock import period_number
 from roomtide.operators.messages import has_moment, is_complete, parse_messages
-from roomtide.operators.readings import spread_readings
+from roomtide.operators.readings import fuse_moments, spread_readings
 from roomtide.schema import (
     FEATURE_FIELDS,
     FEATURE_STEMS,
     FEATURES,
-    MEASUREMENTS,
     MESSAGE_KEY,
     MESSAGE_KEY_FIELDS,
     MOMENT,
     MOMENT_FIELDS,
     WIDE_SCHEMA,
 )
-from roomtide.sources.upsert_table import UpsertTable, by_period
+from roomtide.sources.upsert_table import UpsertTable, period_seconds
 from roomtide.streaming.runner import Progress
 
 # Air with more CO2 than this, in ppm, counts as stale.
@@ -31,7 +31,8 @@ class FirstMessages:
 
     def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
         schema = f"{MOMENT_FIELDS}, msg_time TIMESTAMP, {MESSAGE_KEY_FIELDS}, {FEATURE_FIELDS}"
-        self.table = UpsertTable(spark, path, schema, by_period("time", period_days))
+        period = period_number("time", period_seconds(spark, path, period_days))
+        self.table = UpsertTable(spark, path, schema, period)
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
         placed = parse_messages(messages).where(has_moment())
@@ -64,7 +65,8 @@ class WindowMeans:
     ):
         counts = "room STRING, window_start TIMESTAMP, messages BIGINT, stale_messages BIGINT"
         schema = ", ".join([counts, *[f"{name} DOUBLE" for name in self._SUMS]])
-        self.table = UpsertTable(spark, path, schema, by_period("window_start", period_days))
+        period = period_number("window_start", period_seconds(spark, path, period_days))
+        self.table = UpsertTable(spark, path, schema, period)
         self.length, self.slide = length, slide
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
@@ -120,7 +122,6 @@ class LatestRoomState:
             state = F.max(F.struct("messages", "time", *FEATURES)).alias("state")
             return states.groupBy("room").agg(state).select("room", "state.*")
 
-        # Spark commits the state store only when the whole batch is read, which a repeat skips.
         self.table.fold(batch_key, changed_rooms, furthest_along)
 
 
@@ -131,7 +132,7 @@ class SensorFusion:
     """
 
     def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
-        period = by_period("time", period_days)
+        period = period_number("time", period_seconds(spark, path, period_days))
         self.moments = UpsertTable(spark, f"{path}/moments", WIDE_SCHEMA, period)
         self.completed = UpsertTable(spark, f"{path}/completed", WIDE_SCHEMA, period)
 
@@ -142,8 +143,5 @@ class SensorFusion:
         return self.completed.read()
 
     def _add(self, readings: DataFrame, batch_key: str) -> None:
-        def greatest(parts: DataFrame) -> DataFrame:
-            return parts.groupBy(*MOMENT).agg(*[F.max(name).alias(name) for name in MEASUREMENTS])
-
-        touched = self.moments.fold(batch_key, readings, greatest)
+        touched = self.moments.fold(batch_key, readings, fuse_moments)
         self.completed.replace(touched, self.moments.read(touched).dropna())

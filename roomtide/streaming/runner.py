@@ -1,6 +1,5 @@
 """Starting streams so that they can be stopped and restarted at any point."""
 
-import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roomtide.sources.storage import read_text
+from roomtide.sources.storage import read_record
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class Progress:
 
         @cache
         def stream_id() -> str:
-            return json.loads(read_text(stream.sparkSession, f"{self.checkpoint_dir}/metadata"))["id"]
+            return read_record(stream.sparkSession, f"{self.checkpoint_dir}/metadata")["id"]
 
         def handle_batch(rows: DataFrame, number: int) -> None:
             handle(rows, f"{stream_id()}-{number:08d}")

@@ -1,6 +1,5 @@
 """Scoring live messages and routing each to the activity or the no-activity topic."""
 
-import json
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -13,16 +12,15 @@ from roomtide.models.occupancy import OccupancyModel
 from roomtide.models.store import ModelStore
 from roomtide.operators.messages import parse_messages, route_predictions
 from roomtide.schema import FEATURES, MESSAGE_KEY_FIELDS
-from roomtide.session import cached
-from roomtide.sources import storage
 from roomtide.sources.batch_table import BatchTable
+from roomtide.sources.storage import read_record, tallied, write_record, write_report
 from roomtide.sources.topics import Topics
 from roomtide.streaming.ingest import QUARANTINE_SCHEMA
 from roomtide.streaming.runner import Progress
 
 LEDGER_SCHEMA = (
     f"{MESSAGE_KEY_FIELDS}, room STRING, time TIMESTAMP, outcome STRING, probability DOUBLE, "
-    "topic STRING, value STRING, model_version STRING"
+    "topic STRING, value STRING, model_version STRING, raw_text STRING"
 )
 OUTCOMES = ("scored", "skipped", "unknown_room")
 JSON_PAYLOAD = ("model_version", "room", "time")
@@ -69,20 +67,22 @@ class Router:
         self.quarantine = BatchTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
 
     def deliver(self, scored: DataFrame, batch_key: str) -> None:
-        """Write one micro-batch of ``score_messages``."""
+        """Write one micro-batch of ``score_messages``: first the ledger, then the rest from it."""
         having = {outcome: F.col("outcome") == outcome for outcome in OUTCOMES}
-        with cached(route_predictions(scored, self.payload)) as routed:
-            if self.stop_at_unknown_room and (first := routed.where(having["unknown_room"]).head()):
-                raise UnknownRoomError(
-                    f"room {first.room!r} at offset {first.msg_offset} of partition "
-                    f"{first.msg_partition} is unknown to the model"
-                )
-            counted, tally = storage.tallied(routed, **having)
-            self.ledger.write(counted, batch_key)
-            rejected = routed.where(~having["scored"]).withColumnRenamed("outcome", "reason")
-            self.quarantine.write(rejected, batch_key)
-            self.topics.publish(routed.where(having["scored"]).select("topic", "value"), batch_key)
-        storage.write_report(scored.sparkSession, f"{self.out_dir}/reports/{batch_key}.json", tally.get)
+        if self.stop_at_unknown_room and (first := scored.where(having["unknown_room"]).head()):
+            raise UnknownRoomError(
+                f"room {first.room!r} at offset {first.msg_offset} of partition "
+                f"{first.msg_partition} is unknown to the model"
+            )
+        text_if_rejected = F.when(~having["scored"], F.col("raw_text"))
+        routed = route_predictions(scored, self.payload).withColumn("raw_text", text_if_rejected)
+        counted, tally = tallied(routed, **having)
+        ledger = self.ledger.write(counted, batch_key)
+
+        self.topics.publish(ledger.where(having["scored"]).select("topic", "value"), batch_key)
+        rejected = ledger.where(~having["scored"]).withColumnRenamed("outcome", "reason")
+        self.quarantine.write(rejected, batch_key)
+        write_report(scored.sparkSession, f"{self.out_dir}/reports/{batch_key}.json", tally.get)
 
 
 def start_scoring(
@@ -106,11 +106,9 @@ def start_scoring_with_swaps(
     note_path = f"{progress.checkpoint_dir}/model_choice.json"
 
     def version_for(batch_key: str) -> str:
-        note = storage.read_text(spark, note_path) if storage.exists(spark, note_path) else ""
-        if version := json.loads(note or "{}").get(batch_key):
-            return version
-        version = store.served_version()
-        storage.write_text(spark, note_path, json.dumps({batch_key: version}))
+        if not (version := read_record(spark, note_path).get(batch_key)):
+            version = store.served_version()
+            write_record(spark, note_path, {batch_key: version})
         return version
 
     def score_batch(batch: DataFrame, batch_key: str) -> None:
@@ -127,9 +125,9 @@ def start_routing(
 
     def publish(routed: DataFrame, batch_key: str) -> None:
         has_topic = F.col("topic").isNotNull()
-        counted, tally = storage.tallied(routed, routed=has_topic, unrouted=~has_topic)
+        counted, tally = tallied(routed, routed=has_topic, unrouted=~has_topic)
         topics.publish(counted.where(has_topic), batch_key)
-        storage.write_report(routed.sparkSession, f"{reports_dir}/{batch_key}.json", tally.get)
+        write_report(routed.sparkSession, f"{reports_dir}/{batch_key}.json", tally.get)
 
     routed = route_predictions(scores, JSON_PAYLOAD).select("topic", "value")
     return progress.for_each_batch(routed, publish)
