@@ -2,7 +2,11 @@
 
 import math
 import os
+from collections import Counter
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -14,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roomtide.plans import named_jobs
 from roomtide.sources.tables import TABLE_SCHEMAS
 
+JOBS = named_jobs()
 NAN, INF = math.nan, math.inf
 MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -47,11 +53,37 @@ def append_rows(data_dir: Path, name: str, rows: list[tuple]) -> str:
     return str(data_dir)
 
 
-def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order, with aware times, and with the text "NaN" for NaN."""
+def write_tables(data_dir: Path, **tables: list[tuple]) -> str:
+    for name, rows in tables.items():
+        append_rows(data_dir, name, rows)
+    return str(data_dir)
+
+
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash would after a batch was written but not yet recorded."""
+    last = max(int(file.name) for file in (checkpoint / "commits").glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink()
+
+
+def records(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows in order, with times in UTC, and with the text "NaN" so that NaN equals NaN."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = [tuple(_plain(cell) for cell in row.values()) for row in table.to_pylist()]
-    return sorted(rows, key=lambda row: [(str(type(cell)), cell or 0) if cell is None else (str(type(cell)), cell) for cell in row])
+    columns = [map(_plain, column.to_pylist()) for column in table.columns]
+    return list(zip(*columns))
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """The rows without their order."""
+    rows = records(rows) if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(map(_plain, row)) for row in rows)
 
 
 def _plain(cell):
@@ -64,6 +96,12 @@ def to_pandas(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def sql_twin(name: str) -> str | None:
+    """The SQL that states a job's result, from the ``_sql`` module beside the job."""
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
 def duckdb_result(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
@@ -79,7 +117,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Equal columns, types and rows in any order. Doubles may differ by summation order."""
     actual, expected = (_sorted(side) for side in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
         assert got.is_null().equals(wanted.is_null()), f"nulls of {name} differ"
@@ -91,8 +129,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _sorted(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
+    instant = pa.timestamp("us", "UTC")
     columns = {
-        name: column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        name: column.cast(instant) if pa.types.is_timestamp(column.type) else column
         for name, column in zip(table.column_names, table.columns)
     }
     exact_first = sorted(columns, key=lambda name: pa.types.is_floating(columns[name].type))
