@@ -20,6 +20,12 @@ def period_start(time: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
+def second_bit(time: Column | str) -> Column:
+    """The second within its minute as one bit, so that ``bit_or`` gathers a minute's seconds."""
+    second = F.pmod(F.unix_seconds(time), MINUTE).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), second)
+
+
 def shifted(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
 

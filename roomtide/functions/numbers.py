@@ -25,9 +25,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def is_finite(value: Column | str) -> Column:
-    """True unless the value is null, NaN or infinite. Never null, and pushed down to Parquet."""
-    value = as_column(value)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    """True unless the value is null, NaN or infinite. Spark sorts NaN above infinity."""
+    return F.isnotnull(value) & (F.abs(value) < math.inf)
 
 
 def all_finite(columns: Iterable[Column | str]) -> Column:

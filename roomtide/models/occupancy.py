@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import all_finite
 from roomtide.functions.occupancy import prediction_of
+from roomtide.functions.text import evaluated_once
 from roomtide.models.features import fit_binner, fit_feature_stages
 from roomtide.schema import FEATURES, SEED
 from roomtide.session import spread_evenly
@@ -130,11 +130,15 @@ class OccupancyModel:
         """
 
         def probabilities(vectors: DataFrame) -> tuple[DataFrame, list[Column]]:
-            for number, tree in enumerate(self._trees.trees):
-                vectors = tree.setPredictionCol(f"tree_{number}").transform(vectors)
-            weights = enumerate(self._trees.treeWeights)
-            margins = list(accumulate(F.col(f"tree_{n}") * weight for n, weight in weights))
-            return vectors, [1 / (1 + F.exp(-2 * margins[count - 1])) for count in tree_counts]
+            margins = [F.lit(0.0)]
+            for tree, weight in zip(self._trees.trees, self._trees.treeWeights):
+                name, margin = f"margin_{len(margins)}", margins[-1] + F.col("vote") * weight
+                voted = tree.setPredictionCol("vote").transform(vectors)
+                vectors = voted.withColumn(name, margin).drop("vote")
+                margins.append(F.col(name))
+            chances = F.transform(F.array(*margins), lambda margin: 0.5 + 0.5 * F.tanh(margin))
+            by_count = F.col("chances")
+            return vectors.withColumn("chances", chances), [by_count[n] for n in tree_counts]
 
         return self._add(rows, [f"probability_{count}" for count in tree_counts], probabilities)
 
@@ -159,11 +163,11 @@ class OccupancyModel:
         stand_ins = dict.fromkeys(self.features, 0.0)
         if self.rooms:
             stand_ins["room"] = self.rooms[0]
-        marked = rows.withColumn("scorable", F.col("known_room") & all_finite(self.features))
-        inputs = marked.select(
-            F.struct(*rows.columns).alias("row"),
-            scorable,
-            *[F.when(scorable, F.col(n)).otherwise(x).alias(n) for n, x in stand_ins.items()],
+        complete = F.col("known_room") & all_finite(self.features)
+        values = {n: F.when(scorable, F.col(n)).otherwise(x) for n, x in stand_ins.items()}
+        # Copied into the stages' filters, the inputs would make a method too long for the JIT.
+        inputs = rows.withColumn("scorable", complete).select(
+            F.struct(*rows.columns).alias("row"), scorable, evaluated_once(**values)
         )
         scored, outputs = evaluate(PipelineModel(self._encoding).transform(inputs))
         kept = [F.when(scorable, output).alias(name) for name, output in zip(names, outputs)]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import MINUTE, period_start, utc_date
 from roomtide.functions.numbers import all_of, is_finite
 from roomtide.functions.occupancy import has_room, is_motion, is_motion_count
-from roomtide.operators.copies import expand_copies
 from roomtide.operators.readings import placed_readings, wide_moments
 from roomtide.operators.slices import SLICED_SERIES, in_slice, overlapping_slices, sliced_series
 from roomtide.schema import (
@@ -27,8 +26,8 @@ from roomtide.schema import (
 from roomtide.session import parallelism
 from roomtide.sources.storage import materialize
 
-# A moment with more readings of one sensor than this is divided among several tasks.
-READINGS_PER_SHARE = 5_000
+# A moment whose repeats multiply into more rows than this is divided among several tasks.
+ROWS_PER_SHARE = 20_000
 
 
 def _is(sensor: str) -> Column:
@@ -68,7 +67,7 @@ def align_by_joins(readings: DataFrame) -> DataFrame:
     return reduce(lambda wide, table: wide.join(table, list(MOMENT)), tables).select(*WIDE_COLUMNS)
 
 
-def align_exact(readings: DataFrame, readings_per_share: int = READINGS_PER_SHARE) -> DataFrame:
+def align_exact(readings: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
     """One wide row per combination of five readings that share a room and a time.
 
     Repeated readings multiply, and null or NaN values stay, exactly as in an inner join. Nearly
@@ -78,46 +77,59 @@ def align_exact(readings: DataFrame, readings_per_share: int = READINGS_PER_SHAR
     placed = placed_readings(readings, SENSORS).select(*SERIES, "time", "value")
     values = [F.max(F.when(_is(s), F.col("value"))).alias(c) for s, c in SENSOR_COLUMNS.items()]
     busiest = F.greatest(*[F.struct(F.col(s).alias("n"), F.lit(s).alias("name")) for s in SENSORS])
+    fan_out = F.col("fan_out")
     moments = materialize(
         placed.groupBy(*MOMENT)
         .agg(*_counts_per_sensor(), *values)
-        .where(F.least(*SENSORS) > 0)
-        .select(*WIDE_COLUMNS, busiest["n"].alias("most"), busiest["name"].alias("busiest")),
+        .select(*WIDE_COLUMNS, _combinations().alias("fan_out"), busiest.alias("busiest"))
+        .where(fan_out > 0),
         "moments",
     )
-    single = moments.where(F.col("most") == 1).select(*WIDE_COLUMNS)
-    repeated = moments.where(F.col("most") > 1).select(
-        *MOMENT, "busiest", F.ceil(F.col("most") / readings_per_share).alias("shares")
+    single = moments.where(fan_out == 1).select(*WIDE_COLUMNS)
+    repeated = moments.where(fan_out > 1).select(
+        *MOMENT,
+        F.col("busiest.name").alias("busiest"),
+        F.least("busiest.n", F.ceil(fan_out / rows_per_share)).alias("shares"),
     )
-    return single.unionByName(_multiply(placed.join(repeated, list(MOMENT))))
+    return single.unionByName(_multiply(_deal_out(placed.join(repeated, list(MOMENT)))))
 
 
-def _multiply(readings: DataFrame) -> DataFrame:
-    """All combinations of each moment's readings.
+def _deal_out(readings: DataFrame) -> DataFrame:
+    """Give each ``share`` of a moment its ``copies`` of each value.
 
-    The busiest sensor's values are dealt out over the moment's ``shares`` and the other sensors'
-    values go to every share, so each combination arises once and no task gets a whole hot moment.
+    The busiest sensor's readings are dealt out over the shares like cards, while the other sensors'
+    go to every share. So each combination arises once, and no task gets a whole hot moment.
     """
-    shares = F.when(
-        F.col("sensor") == F.col("busiest"), F.array(F.pmod(F.xxhash64("value"), "shares"))
-    ).otherwise(F.sequence(F.lit(0), F.col("shares") - 1))
-    choices = [F.collect_list(F.when(_is(s), F.struct("value", "count"))).alias(s) for s in SENSORS]
-    picks = (
+    count, shares, turn = F.col("count"), F.col("shares"), F.col("turn")
+    dealt = F.col("sensor") == F.col("busiest")
+    turns = F.when(dealt, F.least(count, shares)).otherwise(shares)
+    return (
         readings.groupBy(*readings.columns)
         .count()
-        .withColumn("share", F.explode(shares))
-        .repartition(parallelism(readings.sparkSession), *MOMENT, "share")
-        .groupBy(*MOMENT, "share")
-        .agg(*choices)
-    )
-    for sensor in SENSORS:
-        picks = picks.withColumn(sensor, F.explode(sensor))
-    counted = picks.select(
-        *[F.col(f"{sensor}.value").alias(column) for sensor, column in SENSOR_COLUMNS.items()],
-        *MOMENT,
-        _combinations(tuple(f"{sensor}.count" for sensor in SENSORS)).alias("copies"),
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1)))
+        .select(
+            *SERIES,
+            "time",
+            "value",
+            F.pmod(F.hash("value") + turn, shares).alias("share"),
+            F.when(dealt, F.ceil((count - turn) / shares)).otherwise(count).alias("copies"),
+        )
     )
-    return expand_copies(counted).select(*WIDE_COLUMNS)
+
+
+def _multiply(dealt: DataFrame) -> DataFrame:
+    """All combinations of the readings within each share of a moment."""
+    values = F.array_repeat("value", F.col("copies").cast("int"))
+    choices = [
+        F.flatten(F.collect_list(F.when(_is(sensor), values))).alias(column)
+        for sensor, column in SENSOR_COLUMNS.items()
+    ]
+    # The task count is fixed because Spark would size tasks by their input, not by their output.
+    spread = dealt.repartition(parallelism(dealt.sparkSession), *MOMENT, "share")
+    picks = spread.groupBy(*MOMENT, "share").agg(*choices)
+    for column in MEASUREMENTS:
+        picks = picks.withColumn(column, F.explode(column))
+    return picks.select(*WIDE_COLUMNS)
 
 
 def align_as_of(readings: DataFrame, tolerance_seconds: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Carrying a group of identical rows as one row and a count, and spreading it out again."""
+"""Telling identical rows apart without gathering them in one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,20 +8,17 @@ from roomtide.session import parallelism
 COPIES_PER_CHUNK = 10_000
 
 
-def expand_copies(counted: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered by ``copy_no``; large groups use many tasks."""
-    first = F.col("first_copy")
-    chunks = counted.withColumn(
-        "first_copy", F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(copies_per_chunk)))
-    )
-    numbers = F.sequence(first, F.least(first + copies_per_chunk - 1, F.col("copies")))
+def number_copies(rows: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Add a ``copy_no`` from 1 to identical rows, whatever their order or partitioning.
+
+    Copies travel as one row and a count, and a large group is spread out again by many tasks.
+    """
+    first, copies = F.col("first_copy"), F.col("copies")
     return (
-        chunks.repartition(parallelism(counted.sparkSession), *chunks.columns)
-        .withColumn("copy_no", F.explode(numbers))
-        .drop("copies", "first_copy")
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_chunk))))
+        .repartition(parallelism(rows.sparkSession), *rows.columns, first)
+        .withColumn("last_copy", F.least(first + copies_per_chunk - 1, copies))
+        .select(*rows.columns, F.explode(F.sequence(first, "last_copy")).alias("copy_no"))
     )
-
-
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Add a ``copy_no`` that tells identical rows apart, whatever their order or partitioning."""
-    return expand_copies(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))

@@ -8,6 +8,7 @@ from roomtide.functions.numbers import is_finite
 from roomtide.operators.messages import parse_messages
 from roomtide.operators.slices import preceding_max, quantile_slices, running_totals
 from roomtide.schema import FEATURES
+from roomtide.sources.storage import materialize
 
 DRIFT_BINS = 10
 
@@ -18,9 +19,9 @@ def _finite_values(rows: DataFrame, *kept: str) -> DataFrame:
 
 def _training_cuts(training: DataFrame, bins: int) -> DataFrame:
     """One row per feature: its exact quantiles ``cut_<k>`` and the values ``up_to_<k>`` each."""
-    values = _finite_values(training)
-    counts = values.groupBy("feature", "value").agg(F.count("*").alias("n"))
-    ranked = running_totals(quantile_slices(counts, "value", values), ["feature"], "value", ["n"])
+    counts = _finite_values(training).groupBy("feature", "value").agg(F.count("*").alias("n"))
+    sliced = quantile_slices(materialize(counts, "value-counts"), "value")
+    ranked = running_totals(sliced, ["feature"], "value", ["n"])
     figures = []
     for k in range(1, bins):
         reached = F.col("running_n") * bins >= F.col("total_n") * k

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import HOUR, period_number
+from roomtide.functions.clock import HOUR, MINUTE, period_number, period_start, second_bit
 from roomtide.operators.readings import bundle_readings, unbundle
 from roomtide.session import parallelism
 
@@ -118,20 +118,31 @@ def preceding_max(sliced: DataFrame, keys: Sequence[str], order: str, column: st
 
 
 def consecutive_times(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per step between distinct times of a group: ``from_second`` and ``to_second``."""
-    second = F.unix_seconds("time")
-    slices = rows.groupBy(*keys, time_slice())
+    """One row per step between distinct times of a group: ``from_second`` and ``to_second``.
 
-    # Sets drop repeats before the shuffle, which then carries eight bytes per time.
-    seconds = slices.agg(F.sort_array(F.collect_set(second)).alias("seconds"))
+    A minute's times are shuffled as the bits of one number, which also drops their repeats.
+    """
+    start = F.unix_seconds("minute")
+    seconds = F.filter(F.sequence(start, start + MINUTE - 1), lambda _, n: F.getbit("bits", n) == 1)
+    slices = (
+        rows.groupBy(*keys, period_start("time", MINUTE).alias("minute"))
+        .agg(F.bit_or(second_bit("time")).alias("bits"))
+        .select("*", time_slice("minute"))
+        .repartition(parallelism(rows.sparkSession), *keys, "slice_no")
+        .withColumn("seconds", seconds)
+        .groupBy(*keys, "slice_no")
+    )
+
+    ordered = slices.agg(F.flatten(F.sort_array(F.collect_list("seconds"))).alias("seconds"))
     steps = F.size("seconds") - 1
     pairs = F.arrays_zip(
         F.slice("seconds", 1, steps).alias("from_second"),
         F.slice("seconds", 2, steps).alias("to_second"),
     )
-    within = seconds.select(*keys, F.inline(pairs))
+    within = ordered.select(*keys, F.inline(pairs))
 
-    edges = slices.agg(F.min(second).alias("to_second"), F.max(second).alias("last_second"))
+    first, last = F.min(F.array_min("seconds")), F.max(F.array_max("seconds"))
+    edges = slices.agg(first.alias("to_second"), last.alias("last_second"))
     previous = F.lag("last_second").over(Window.partitionBy(*keys).orderBy("slice_no"))
     between = edges.select(*keys, previous.alias("from_second"), "to_second")
     return within.unionByName(between.where(F.col("from_second").isNotNull()))

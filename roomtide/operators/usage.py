@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import MINUTE, period_start, utc_date, utc_hour, utc_weekday
+from roomtide.functions.clock import (
+    MINUTE,
+    period_start,
+    second_bit,
+    utc_date,
+    utc_hour,
+    utc_weekday,
+)
 from roomtide.functions.occupancy import is_motion
 from roomtide.operators.readings import valid_readings, wide_moments
 from roomtide.operators.slices import collapse_runs, overlapping_slices
@@ -121,8 +128,7 @@ def lit_empty_minutes(readings: DataFrame, lit_lux: float = LIT_LUX) -> DataFram
     settles that before the shuffle, which then carries minutes and not readings.
     """
     sensor = F.col("sensor")
-    second = F.pmod(F.unix_seconds("time"), MINUTE).cast("int")
-    light_bit = F.when(sensor == "light", F.call_function("shiftleft", F.expr("1L"), second))
+    light_bit = F.when(sensor == "light", second_bit("time"))
     empty = ~F.col("occupied")
     lit_and_empty = empty & (F.col("bright_seconds") == F.col("light_seconds"))
     return (

@@ -3,7 +3,7 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import quote, urlsplit
@@ -20,6 +20,7 @@ from roomtide.functions.text import (
     room_of_file,
     sensor_of_file,
 )
+from roomtide.session import parallelism
 from roomtide.sources.storage import full_uri, make_folder
 from roomtide.sources.tables import Reader, file_stream
 
@@ -38,7 +39,10 @@ _CSV_OPTIONS = {
     "pathGlobFilter": "*.csv",
 }
 
-LINES_PER_PIECE = 100_000
+MIN_LINES_PER_PIECE = 5_000
+MAX_LINES_PER_PIECE = 500_000
+# With its default settings Spark packs this many small files into one task, the largest first.
+_FILES_PER_TASK = 32
 _LONGEST_NAME = 240
 # What unpacking adds to a path besides percent escapes: the folder of a later piece, the break
 # in an overlong name, and the filler beside a name that is empty or would be hidden.
@@ -96,12 +100,13 @@ class UnpackedFolder(SensorFolder):
     from Spark or be refused by the file system. Reading restores them.
     """
 
-    def unpack(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Self:
+    def unpack(self, lines: DataFrame, lines_per_piece: int | None = None) -> Self:
         """Write the files that ``lines`` (file_path, line_no, line) describe, from the executors.
 
         A long file is stored as several pieces, so no task ever holds more than one piece of it.
         """
         spark = lines.sparkSession
+        lines_per_piece = lines_per_piece or _piece_length(lines)
         make_folder(spark, self.path)
         # Spark's CSV reader skips a line of tabs as blank; an empty last field preserves it.
         line = F.col("line")
@@ -122,7 +127,13 @@ class UnpackedFolder(SensorFolder):
         return F.when(uri.contains("%") | uri.contains("~"), restored).otherwise(stored)
 
 
-def _piece_writer(folder_uri: str):
+def _piece_length(lines: DataFrame) -> int:
+    """Pieces short enough that reading one huge file keeps all cores busy."""
+    fair_share = lines.count() // (_FILES_PER_TASK * parallelism(lines.sparkSession))
+    return max(MIN_LINES_PER_PIECE, min(MAX_LINES_PER_PIECE, fair_share))
+
+
+def _piece_writer(folder_uri: str) -> Callable[[Iterator[Row]], None]:
     """The task that writes pieces: a closure, so that executors need not have this package."""
     arrow_uri = quote(re.sub(r"^s3[an]:", "s3:", folder_uri), safe="%/:@")
 

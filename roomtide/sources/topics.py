@@ -18,6 +18,8 @@ from roomtide.sources.storage import make_folder
 from roomtide.sources.tables import Reader, file_stream
 
 BROKER_PREFIX = "kafka://"
+# Parsing a message costs far more than reading it, and small row groups let tasks share a file.
+MESSAGES_PER_ROW_GROUP = 100_000
 
 
 class Topics(Protocol):
@@ -53,30 +55,32 @@ class KafkaTopics:
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         reader = spark.read.format(self.connector).options(
-            **self._connection(), subscribe=",".join(topics), startingOffsets="earliest"
+            subscribe=",".join(topics), startingOffsets="earliest"
         )
-        return _kafka_messages(reader.load())
+        return self._messages(spark, reader)
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         reader = spark.readStream.format(self.connector).options(
-            **self._connection(), subscribe=topic, startingOffsets=self.starting_offsets
+            subscribe=topic, startingOffsets=self.starting_offsets
         )
         if self.messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return _kafka_messages(reader.load()).drop("topic")
+        return self._messages(spark, reader).drop("topic")
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
-
-def _kafka_messages(records: DataFrame) -> DataFrame:
-    return records.select(
-        F.col("partition").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("msg_time"),
-        "value",
-        "topic",
-    )
+    def _messages(self, spark: SparkSession, reader: Reader) -> DataFrame:
+        """Offset ranges are split over all cores, however few and uneven the partitions are."""
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        records = reader.options(**self._connection()).load()
+        return records.select(
+            F.col("partition").alias("msg_partition"),
+            F.col("offset").alias("msg_offset"),
+            F.col("timestamp").alias("msg_time"),
+            "value",
+            "topic",
+        )
 
 
 @dataclass(frozen=True)
@@ -102,6 +106,7 @@ class FolderTopics:
             *envelope, F.col("value").cast("binary"), "topic", F.lit(batch_key).alias("batch")
         )
         writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("parquet.block.row.count.limit", MESSAGES_PER_ROW_GROUP)
         writer.partitionBy("topic", "batch").parquet(self.root)
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:

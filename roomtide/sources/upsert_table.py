@@ -22,6 +22,8 @@ Transform = Callable[[DataFrame], DataFrame]
 # Input of this size fills a partition per day; less input gets proportionally longer periods.
 BYTES_FOR_DAILY_PERIODS = 64 * 2**30
 LONGEST_PERIOD_DAYS = 128
+# Up to this many tasks share a partition that is too small for Spark to see it as skewed.
+WRITERS_PER_PARTITION = 8
 
 
 def period_days_for(input_bytes: int) -> int:
@@ -126,10 +128,14 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, idle_slot: Column) -> set[int]:
         """Rebalancing packs a small partition into one file and spreads a huge one over many."""
+        # A sum of doubles can differ in a task that is run again, so it must not choose the writer.
+        exact_columns = [name for name, kind in rows.dtypes if kind != "double"]
         written = Observation()
         (
             rows.withColumn("part", self.partition)
-            .hint("rebalance", "part")
+            .withColumn("writer", F.pmod(F.xxhash64(*exact_columns), WRITERS_PER_PARTITION))
+            .hint("rebalance", "part", "writer")
+            .drop("writer")
             .observe(written, F.collect_set("part").alias("parts"))
             .withColumn("slot", idle_slot)
             .write.mode("overwrite")

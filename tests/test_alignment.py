@@ -2,6 +2,7 @@
 
 from itertools import product
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -31,15 +32,16 @@ def test_exact_alignment_gives_every_combination(spark, moments):
     ]
     expected = [(*pick, at(s), "") for s, moment in enumerate(moments) for pick in product(*moment)]
     readings = frame(spark, rows, READINGS_SCHEMA)
-    assert bag(alignment.align_exact(readings, readings_per_share=2)) == bag(expected)
+    assert bag(alignment.align_exact(readings, rows_per_share=8)) == bag(expected)
     assert bag(alignment.align_by_joins(readings)) == bag(expected)
 
 
-def test_a_hot_moment_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("distinct_values", [1, 7, 2000])
+def test_a_hot_moment_is_spread_over_tasks(spark, distinct_values):
     others = dict.fromkeys(["temperature", "light", "humidity"], [(0, 1.0)])
-    co2 = [(0, float(value)) for value in range(2000)]
+    co2 = [(0, float(value % distinct_values)) for value in range(2000)]
     readings = readings_of(spark, pir=[(0, 0.0), (0, 0.0), (0, 3.0)], co2=co2, **others)
-    aligned = alignment.align_exact(readings, readings_per_share=50)
+    aligned = alignment.align_exact(readings, rows_per_share=150)
     per_task = bag(aligned.select(F.spark_partition_id()))
     assert per_task.total() == 6000
     assert max(per_task.values()) < 2000

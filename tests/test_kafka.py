@@ -88,4 +88,5 @@ def test_a_subscriber_starts_at_the_latest_offset_in_limited_batches(spark, conn
         "subscribe": "a",
         "startingoffsets": "latest",
         "maxoffsetspertrigger": "500",
+        "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
