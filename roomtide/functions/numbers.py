@@ -63,6 +63,11 @@ def pearson(a: str, b: str) -> Column:
     )
 
 
+def signed_log(value: Column | str) -> Column:
+    """A scale that keeps order and sign but tames values of many magnitudes, such as light."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def clipped(value: Column | str, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

@@ -1,6 +1,7 @@
 """From rows to feature vectors: four measurements followed by the one-hot room.
 
 The fitted stages hold the list of room names, which grows with the estate and not with the data.
+Its length is checked before it is sent to the executors.
 """
 
 import math
@@ -18,14 +19,26 @@ from pyspark.ml.feature import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.functions.numbers import signed_log
 from roomtide.functions.occupancy import has_room
 from roomtide.schema import FEATURES
 
+MAX_ROOMS = 1_000_000
+# Bin edges are placed to within about one part in this many of a value.
+EDGE_RESOLUTION = 4096
 
-def fit_room_indexer(rows: DataFrame, order: str = "frequencyDesc") -> StringIndexerModel:
-    """Number the non-empty rooms from 0, by default most frequent first and ties by name."""
-    indexer = StringIndexer(inputCol="room", outputCol="room_index", stringOrderType=order)
-    return indexer.fit(rows.where(has_room()))
+
+def _room_counts(rows: DataFrame) -> DataFrame:
+    return rows.where(has_room()).groupBy("room").agg(F.count("*").alias("row_count"))
+
+
+def fit_room_indexer(rows: DataFrame, by_frequency: bool = True) -> StringIndexerModel:
+    """Number the non-empty rooms from 0: the most frequent first, if so asked, and then by name."""
+    order = [F.desc("row_count"), "room"] if by_frequency else ["room"]
+    rooms = [row.room for row in _room_counts(rows).orderBy(*order).take(MAX_ROOMS + 1)]
+    if len(rooms) > MAX_ROOMS:
+        raise ValueError(f"cannot encode over {MAX_ROOMS} rooms; fit a model with use_room=False")
+    return StringIndexerModel.from_labels(rooms, inputCol="room", outputCol="room_index")
 
 
 def fit_label_indexer(labelled: DataFrame) -> StringIndexerModel:
@@ -37,8 +50,9 @@ def fit_label_indexer(labelled: DataFrame) -> StringIndexerModel:
 def fit_binner(rows: DataFrame, features: Sequence[str], bins: int) -> Bucketizer:
     """The stage that adds ``<feature>_bin``: which of up to ``bins`` equally full ranges it is in.
 
-    A value that fills several ranges by itself, such as 0 lux, gets a bin of its own. Rows with a
-    null or NaN feature are skipped.
+    The edges come from exact counts on a fine grid, not from a sample or a sketch, so the same rows
+    always give the same bins. A value that fills several ranges by itself, such as 0 lux, gets a
+    bin of its own. The stage skips rows with a null or NaN feature.
     """
 
     def edges(quantiles: list[float]) -> list[float]:
@@ -47,8 +61,16 @@ def fit_binner(rows: DataFrame, features: Sequence[str], bins: int) -> Bucketize
         return sorted({-math.inf, *(inner or [0.0]), math.inf})
 
     shares = [step / bins for step in range(1, bins)]
+    quantiles = dict(
+        rows.unpivot([], list(features), "feature", "value")
+        .groupBy("feature", F.floor(signed_log("value") * EDGE_RESOLUTION))
+        .agg(F.min("value").alias("least"), F.count("*").alias("rows"))
+        .groupBy("feature")
+        .agg(F.percentile("least", shares, F.col("rows")))
+        .collect()
+    )
     return Bucketizer(
-        splitsArray=list(map(edges, rows.approxQuantile(list(features), shares, 0.1 / bins))),
+        splitsArray=[edges(quantiles.get(feature, [])) for feature in features],
         inputCols=list(features),
         outputCols=[f"{feature}_bin" for feature in features],
         handleInvalid="skip",
@@ -79,8 +101,7 @@ def fit_feature_stages(
 
 def room_index(rows: DataFrame) -> DataFrame:
     """Each non-empty room with its row count and the number that a model would give it."""
-    counts = rows.where(has_room()).groupBy("room").agg(F.count("*").alias("row_count"))
-    indexed = fit_room_indexer(rows).transform(counts)
+    indexed = fit_room_indexer(rows).transform(_room_counts(rows))
     return indexed.withColumn("room_index", F.col("room_index").cast("int"))
 
 

@@ -18,8 +18,8 @@ from roomtide.functions.occupancy import prediction_of
 from roomtide.functions.text import evaluated_once
 from roomtide.models.features import fit_binner, fit_feature_stages
 from roomtide.schema import FEATURES, SEED
-from roomtide.session import spread_evenly
-from roomtide.sources.storage import check_replaceable, materialize
+from roomtide.session import tasks_for
+from roomtide.sources.storage import check_replaceable, checkpointed, materialize
 
 log = logging.getLogger(__name__)
 
@@ -83,9 +83,11 @@ class OccupancyModel:
 
         stages = [binner, *encoding.stages]
         if cell_count := cells.count():
-            vectors = encoding.transform(cells).select("features", "label", "count")
-            classifier = boosting.classifier().setWeightCol("count")
-            stages.append(classifier.fit(spread_evenly(vectors, cell_count)))
+            # A fixed order makes the trees independent of how the rows were laid out.
+            spread = cells.repartition(tasks_for(rows.sparkSession, cell_count), *cell)
+            vectors = encoding.transform(spread.sortWithinPartitions(*cell))
+            training = checkpointed(vectors.select("features", "label", "count"))
+            stages.append(boosting.classifier().setWeightCol("count").fit(training))
         else:
             log.warning("no rows to train on; every probability will be null")
         return cls(PipelineModel(stages))

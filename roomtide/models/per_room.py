@@ -9,10 +9,10 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.numbers import clipped
+from roomtide.functions.numbers import clipped, signed_log
 from roomtide.schema import FEATURES
 from roomtide.sources.storage import materialize
 
@@ -31,8 +31,8 @@ def fit_room_models(rows: DataFrame, min_rows_per_label: int = MIN_ROWS_PER_LABE
     enough = F.least(positives, F.count("*") - positives) >= min_rows_per_label
     models = rows.groupBy("room").agg(
         F.count("*").alias("room_train_rows"),
-        F.array(*[F.avg(_compressed(name)) for name in FEATURES]).alias("means"),
-        F.array(*[F.stddev_pop(_compressed(name)) for name in FEATURES]).alias("deviations"),
+        F.array(*[F.avg(signed_log(name)) for name in FEATURES]).alias("means"),
+        F.array(*[F.stddev_pop(signed_log(name)) for name in FEATURES]).alias("deviations"),
         F.when(enough, F.array_repeat(F.lit(0.0), TERMS)).alias("weights"),
     )
     for _ in range(NEWTON_STEPS):
@@ -50,16 +50,11 @@ def score_by_room(rows: DataFrame, models: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, train_rows, "probability")
 
 
-def _compressed(feature: str) -> Column:
-    """A signed logarithm, since light and CO2 span orders of magnitude."""
-    return F.signum(feature) * F.log1p(F.abs(feature))
-
-
 def _evaluate(rows_with_models: DataFrame) -> DataFrame:
     """Add the model's inputs ``x0`` (constant) to ``x4``, and its ``probability``."""
     inputs = {"x0": F.lit(1.0)}
     for at, name in enumerate(FEATURES):
-        z = F.try_divide(_compressed(name) - F.col("means")[at], F.col("deviations")[at])
+        z = F.try_divide(signed_log(name) - F.col("means")[at], F.col("deviations")[at])
         inputs[f"x{at + 1}"] = clipped(F.zeroifnull(z), -CLIP, CLIP)
     margin = sum(F.col(name) * F.col("weights")[at] for at, name in enumerate(inputs))
     return rows_with_models.withColumns(inputs).withColumn("probability", 1 / (1 + F.exp(-margin)))

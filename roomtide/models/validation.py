@@ -25,7 +25,7 @@ def day_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 def room_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Deal whole rooms into folds, in the order of their names."""
-    numbered = fit_room_indexer(rows, order="alphabetAsc").transform(rows)
+    numbered = fit_room_indexer(rows, by_frequency=False).transform(rows)
     return numbered.withColumn("fold", F.col("room_index").cast("int") % folds).drop("room_index")
 
 

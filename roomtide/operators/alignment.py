@@ -23,7 +23,7 @@ from roomtide.schema import (
     SERIES,
     WIDE_COLUMNS,
 )
-from roomtide.session import parallelism
+from roomtide.session import tasks_for
 from roomtide.sources.storage import materialize
 
 # A moment whose repeats multiply into more rows than this is divided among several tasks.
@@ -86,12 +86,20 @@ def align_exact(readings: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> Da
         "moments",
     )
     single = moments.where(fan_out == 1).select(*WIDE_COLUMNS)
+    (multiplied_rows,) = moments.where(fan_out > 1).agg(F.sum(fan_out)).first()
+    if not multiplied_rows:
+        return single
+
     repeated = moments.where(fan_out > 1).select(
         *MOMENT,
         F.col("busiest.name").alias("busiest"),
         F.least("busiest.n", F.ceil(fan_out / rows_per_share)).alias("shares"),
     )
-    return single.unionByName(_multiply(_deal_out(placed.join(repeated, list(MOMENT)))))
+    # Spark would size the tasks by their input, which says little about their output here.
+    spark = readings.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(spark, multiplied_rows))
+    dealt = _deal_out(placed.join(repeated, list(MOMENT))).repartition(tasks, *MOMENT, "share")
+    return single.unionByName(_multiply(dealt))
 
 
 def _deal_out(readings: DataFrame) -> DataFrame:
@@ -124,9 +132,7 @@ def _multiply(dealt: DataFrame) -> DataFrame:
         F.flatten(F.collect_list(F.when(_is(sensor), values))).alias(column)
         for sensor, column in SENSOR_COLUMNS.items()
     ]
-    # The task count is fixed because Spark would size tasks by their input, not by their output.
-    spread = dealt.repartition(parallelism(dealt.sparkSession), *MOMENT, "share")
-    picks = spread.groupBy(*MOMENT, "share").agg(*choices)
+    picks = dealt.groupBy(*MOMENT, "share").agg(*choices)
     for column in MEASUREMENTS:
         picks = picks.withColumn(column, F.explode(column))
     return picks.select(*WIDE_COLUMNS)

@@ -79,7 +79,11 @@ def stream_room_window_means(spark: SparkSession, data_dir: str, out_dir: str =
 
 def stream_latest_room_state(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep each room's most recent measurements and its number of messages."""
-    return _keep(rollups.LatestRoomState, spark, data_dir, out_dir, "office_messages")
+    out_dir = out_dir or new_folder(spark, "room-state")
+    state = rollups.LatestRoomState(spark, f"{out_dir}/table")
+    messages = stream_table(spark, data_dir, "office_messages")
+    state.start(messages, _progress(out_dir)).awaitTermination()
+    return state.read()
 
 
 def stream_align_sensors(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
@@ -108,9 +112,9 @@ def _progress(out_dir: str) -> Progress:
 
 
 def _keep(kind: type, spark: SparkSession, data_dir: str, out_dir: str, *feeds: str) -> DataFrame:
-    """Bring a live table of ``kind`` up to date with the tables ``feeds``, and read it."""
+    """Bring a time-partitioned live table up to date with the tables ``feeds``, and read it."""
     out_dir = out_dir or new_folder(spark, "live")
-    live = kind(spark, f"{out_dir}/table", period_days(spark, data_dir, *feeds))
+    live = kind(spark, f"{out_dir}/table", period_days=period_days(spark, data_dir, *feeds))
     streams = [stream_table(spark, data_dir, feed) for feed in feeds]
     live.start(*streams, _progress(out_dir)).awaitTermination()
     return live.read()

@@ -46,7 +46,7 @@ _FILES_PER_TASK = 32
 _LONGEST_NAME = 240
 # What unpacking adds to a path besides percent escapes: the folder of a later piece, the break
 # in an overlong name, and the filler beside a name that is empty or would be hidden.
-_ESCAPE_MARKS = r"\A~\d+/|\+/|~"
+_ESCAPE_MARKS = r"\A~-?\d+/|\+/|~"
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ class UnpackedFolder(SensorFolder):
         invisible = line.rlike(r"\A[\x00-\x20]++\z") & (F.trim(line) != "")
         line = F.when(invisible, F.concat(line, F.lit(","))).otherwise(line)
         in_order = F.sort_array(F.collect_list(F.struct("line_no", line.alias("line"))))["line"]
-        piece = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_piece), F.lit(0))
+        piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
         pieces = lines.groupBy("file_path", piece.alias("piece")).agg(
             F.array_join(in_order, "\n").cast("binary").alias("content")
         )

@@ -123,6 +123,14 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return save_table(rows, new_folder(rows.sparkSession, f"scratch/{name}"))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def tallied(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
     """Count ``rows``, and those meeting each condition, while they are being written.
 

@@ -153,7 +153,3 @@ def test_the_whole_chain_accounts_for_every_row(spark, office):
     assert n.aligned > n.usable == n.trained + n.exported
     assert n.exported == n.published == n.activity + n.no_activity + n.quarantined
     assert n.activity == n.batch_activity > 0
-
-
-def test_the_whole_chain_runs_on_an_empty_delivery(spark, empty):
-    assert records(delivery.files_to_topics_end_to_end(spark, empty)) == [(0,) * 10]

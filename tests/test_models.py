@@ -54,12 +54,24 @@ def test_counted_cells_grow_the_same_trees_as_the_rows_they_stand_for(usable):
     assert_same_rows(model.score(usable).select("probability"), chance_of_motion(row_by_row))
 
 
+def test_the_same_rows_give_the_same_model_in_any_layout(usable, small_model):
+    shuffled = usable.repartition(5).sortWithinPartitions("humidity_value")
+    again = OccupancyModel.fit(shuffled, Boosting(rounds=3, max_depth=3))
+    assert bag(again.score(usable)) == bag(small_model.score(usable))
+
+
 def test_a_dominant_value_does_not_swallow_its_rare_neighbours(spark):
     rows = frame(spark, [(-1.0,), *500 * [(0.0,)], (300.0,)], "light DOUBLE")
     binned = fit_binner(rows, ["light"], 32).transform(rows)
     assert sorted(bag(binned.select("light_bin")).values()) == [1, 1, 500]
 
 
+def test_too_many_rooms_are_refused_rather_than_cut_off(usable, monkeypatch):
+    monkeypatch.setattr("roomtide.models.features.MAX_ROOMS", 3)
+    with pytest.raises(ValueError, match="use_room=False"):
+        OccupancyModel.fit(usable)
+
+
 def test_the_first_trees_score_like_a_shorter_model(usable, small_model):
     shorter = OccupancyModel.fit(usable, Boosting(rounds=2, max_depth=3))
     staged = small_model.score_in_stages(usable, [2]).select("probability_2").toDF("probability")
