@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.text import decode_utf8
 from roomtide.jobs import archive
@@ -19,8 +19,9 @@ from roomtide.models.store import ModelStore
 from roomtide.plans import named_jobs
 from roomtide.schema import INPUT_TOPIC, LABELLED_SCHEMA, OUTPUT_TOPICS, WIDE_SCHEMA
 from roomtide.session import get_session
+from roomtide.sources.csv_export import write_csv
 from roomtide.sources.sensor_files import SensorFolder
-from roomtide.sources.storage import save_table
+from roomtide.sources.storage import full_uri, save_table
 from roomtide.sources.topics import Topics, open_topics
 from roomtide.streaming import scoring
 from roomtide.streaming.ingest import start_file_ingest
@@ -46,7 +47,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a long table by sensor and day, without exact copies."""
-    archive.compact(spark.read.parquet(args.input), args.output, args.days).show()
+    archive.compact(_input_table(spark, args), args.output, args.days).show()
 
 
 def label(spark: SparkSession, args: Namespace) -> None:
@@ -54,6 +55,11 @@ def label(spark: SparkSession, args: Namespace) -> None:
     build_labelled(spark, SensorFolder(args.input), args.output)
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Hand a Parquet table over as CSV with a header."""
+    write_csv(_input_table(spark, args), args.output, args.single_file)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Go from sensor files to a saved, evaluated model and a held-out CSV."""
     files, boosting = SensorFolder(args.input), Boosting(args.trees, args.depth)
@@ -111,6 +117,14 @@ def run(spark: SparkSession, args: Namespace) -> None:
     (save_table(result, args.result) if args.result else result).show(truncate=False)
 
 
+def _input_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Spark empties the output before it reads, so the input must not lie within it."""
+    source, target = (f"{full_uri(spark, path)}/" for path in (args.input, args.output))
+    if source.startswith(target):
+        raise SystemExit("the output would replace the table that is being read")
+    return spark.read.parquet(args.input)
+
+
 def _topics(args: Namespace, **broker_settings) -> Topics:
     options = dict(option.split("=", 1) for option in args.kafka_option)
     return open_topics(args.topics, options=options, **broker_settings)
@@ -132,7 +146,9 @@ def build_parser() -> ArgumentParser:
     pace.add_argument("--every", help='run until stopped, with a batch every, say, "10 seconds"')
     trees.add_argument("--trees", type=int, default=Boosting.rounds, help="number of trees")
     trees.add_argument("--depth", type=int, default=Boosting.max_depth, help="depth of a tree")
-    broker.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
+    broker.add_argument(
+        "--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="for the connector"
+    )
 
     option = command(ingest, input=_FILES, output="the long table").add_argument
     option("--show", action="store_true", help="print the schema and ten rows")
@@ -144,6 +160,9 @@ def build_parser() -> ArgumentParser:
 
     command(label, input=_FILES, output="folder for the tables and the report")
 
+    option = command(export, input="a Parquet table", output="folder for the CSV").add_argument
+    option("--single-file", action="store_true", help="write one file; for small tables only")
+
     paths = {"input": _FILES, "model": "where to save the model", "output": "folder for the rest"}
     option = command(train, trees, **paths).add_argument
     option("--single-file", action="store_true", help="write the held-out rows as one file")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import clipped, signed_log
+from roomtide.operators.skew import join_before_grouping
 from roomtide.schema import FEATURES
 from roomtide.sources.storage import materialize
 
@@ -81,7 +82,7 @@ def _newton_steps(rows: DataFrame, models: DataFrame) -> DataFrame:
     curvature = F.array(*[F.sum(product * variance) for product in products])
     weights = F.array(*[F.max(F.col("weights")[at]) for at in range(TERMS)])
     return (
-        _evaluate(rows.join(models.where(F.col("weights").isNotNull()), "room"))
+        _evaluate(join_before_grouping(rows, models.dropna(subset="weights"), ["room"]))
         .groupBy("room")
         .agg(solve(weights, slope, curvature).alias("step"))
     )

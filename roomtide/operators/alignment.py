@@ -10,6 +10,7 @@ from roomtide.functions.clock import MINUTE, period_start, utc_date
 from roomtide.functions.numbers import all_of, is_finite
 from roomtide.functions.occupancy import has_room, is_motion, is_motion_count
 from roomtide.operators.readings import placed_readings, wide_moments
+from roomtide.operators.skew import join_before_grouping
 from roomtide.operators.slices import SLICED_SERIES, in_slice, overlapping_slices, sliced_series
 from roomtide.schema import (
     CLIMATE_SENSORS,
@@ -98,8 +99,8 @@ def align_exact(readings: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> Da
     # Spark would size the tasks by their input, which says little about their output here.
     spark = readings.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, tasks_for(spark, multiplied_rows))
-    dealt = _deal_out(placed.join(repeated, list(MOMENT))).repartition(tasks, *MOMENT, "share")
-    return single.unionByName(_multiply(dealt))
+    dealt = _deal_out(join_before_grouping(placed, repeated, MOMENT))
+    return single.unionByName(_multiply(dealt.repartition(tasks, *MOMENT, "share")))
 
 
 def _deal_out(readings: DataFrame) -> DataFrame:

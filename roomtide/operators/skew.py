@@ -1,4 +1,6 @@
-"""Telling identical rows apart without gathering them in one task."""
+"""Keeping a hot key, or a row with very many copies, from landing in a single task."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,16 @@ from roomtide.session import parallelism
 COPIES_PER_CHUNK = 10_000
 
 
+def join_before_grouping(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which Spark can split a hot key although the result is grouped by ``keys``.
+
+    Adaptive execution leaves a skewed join alone if the next aggregation could reuse its
+    partitioning. Taking the keys from a copy hides that partitioning.
+    """
+    joined = rows.join(details.withColumn("keys", F.struct(*keys)), list(keys))
+    return joined.drop(*keys).select("keys.*", "*").drop("keys")
+
+
 def number_copies(rows: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Add a ``copy_no`` from 1 to identical rows, whatever their order or partitioning.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.occupancy import is_motion
-from roomtide.operators.copies import number_copies
+from roomtide.operators.skew import number_copies
 from roomtide.operators.slices import in_slice, overlapping_slices, running_totals, time_slice
 from roomtide.schema import MOMENT, SEED, TRAIN_SHARE
 

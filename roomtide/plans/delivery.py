@@ -30,10 +30,12 @@ BROKER_SETTING = "spark.roomtide.broker"
 POLL_INTERVAL = "200 milliseconds"
 
 
-def export_labelled_csv(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+def export_labelled_csv(
+    spark: SparkSession, data_dir: str, out_dir: str = "", single_file: bool = False
+) -> DataFrame:
     """Hand the labelled snapshots over as CSV with a header, and read them back without loss."""
     export = f"{out_dir or new_folder(spark, 'export')}/labelled"
-    write_csv(label_rows(read_table(spark, data_dir, "room_snapshots")), export)
+    write_csv(label_rows(read_table(spark, data_dir, "room_snapshots")), export, single_file)
     return read_csv(spark, export, LABELLED_SCHEMA)
 
 
@@ -47,11 +49,14 @@ def replay_csv_to_topic(spark: SparkSession, data_dir: str, out_dir: str = "") -
     return messages.select("topic", F.col("raw_text").alias("value"), *MESSAGE_FIELDS)
 
 
-def stream_score_and_route(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+def stream_score_and_route(
+    spark: SparkSession, data_dir: str, out_dir: str = "", stop_at_unknown_room: bool = False
+) -> DataFrame:
     """Score the live messages with a saved model and send each to the topic of its prediction."""
     out_dir = out_dir or new_folder(spark, "scoring")
     model = _saved_model(spark, data_dir, out_dir)
-    router = scoring.Router(spark, FolderTopics(f"{out_dir}/topics"), out_dir)
+    topics = FolderTopics(f"{out_dir}/topics")
+    router = scoring.Router(spark, topics, out_dir, stop_at_unknown_room=stop_at_unknown_room)
     messages = stream_table(spark, data_dir, "office_messages")
     progress = Progress(f"{out_dir}/checkpoint")
     scoring.start_scoring(messages, model, router, progress).awaitTermination()

@@ -9,10 +9,12 @@ from roomtide.sources.storage import new_folder
 from roomtide.sources.tables import read_table
 
 
-def ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+def ingest_sensor_files(
+    spark: SparkSession, data_dir: str, out_dir: str = "", show: bool = False
+) -> DataFrame:
     """Load the delivered files into one long table, with room and sensor from each file's path."""
     out_dir = out_dir or new_folder(spark, "ingest")
-    return ingest.ingest_files(spark, unpack_delivery(spark, data_dir), f"{out_dir}/readings")
+    return ingest.ingest_files(spark, unpack_delivery(spark, data_dir), f"{out_dir}/readings", show)
 
 
 def build_labelled_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:

@@ -21,7 +21,7 @@ from roomtide.functions.text import (
     sensor_of_file,
 )
 from roomtide.session import parallelism
-from roomtide.sources.storage import full_uri, make_folder
+from roomtide.sources.storage import full_uri, settled
 from roomtide.sources.tables import Reader, file_stream
 
 # Both fields are declared as text, so that one unreadable field does not take the other with it.
@@ -47,6 +47,9 @@ _LONGEST_NAME = 240
 # What unpacking adds to a path besides percent escapes: the folder of a later piece, the break
 # in an overlong name, and the filler beside a name that is empty or would be hidden.
 _ESCAPE_MARKS = r"\A~-?\d+/|\+/|~"
+# Control characters and the byte order mark. Each makes its field unreadable, and so does its
+# replacement, which a CSV reader cannot mistake for a line break, a quote or a blank.
+_UNSAFE_CHARACTERS = r"[\x00-\x1f\x{feff}]"
 
 
 @dataclass(frozen=True)
@@ -100,18 +103,15 @@ class UnpackedFolder(SensorFolder):
     from Spark or be refused by the file system. Reading restores them.
     """
 
-    def unpack(self, lines: DataFrame, lines_per_piece: int | None = None) -> Self:
+    def unpack(self, lines: DataFrame) -> Self:
         """Write the files that ``lines`` (file_path, line_no, line) describe, from the executors.
 
         A long file is stored as several pieces, so no task ever holds more than one piece of it.
+        Unpacking a file again gives the same pieces, which a stream therefore does not load twice.
         """
         spark = lines.sparkSession
-        lines_per_piece = lines_per_piece or _piece_length(lines)
-        make_folder(spark, self.path)
-        # Spark's CSV reader skips a line of tabs as blank; an empty last field preserves it.
-        line = F.col("line")
-        invisible = line.rlike(r"\A[\x00-\x20]++\z") & (F.trim(line) != "")
-        line = F.when(invisible, F.concat(line, F.lit(","))).otherwise(line)
+        lines_per_piece = settled(spark, f"{self.path}/_pieces.json", lambda: _piece_length(lines))
+        line = F.regexp_replace("line", _UNSAFE_CHARACTERS, "\N{REPLACEMENT CHARACTER}")
         in_order = F.sort_array(F.collect_list(F.struct("line_no", line.alias("line"))))["line"]
         piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
         pieces = lines.groupBy("file_path", piece.alias("piece")).agg(

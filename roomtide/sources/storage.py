@@ -7,6 +7,7 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import closing, suppress
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -81,6 +82,14 @@ def read_record(spark: SparkSession, path: str) -> dict:
     return {}
 
 
+def settled(spark: SparkSession, path: str, choose: Callable[[], int]) -> int:
+    """The number recorded at ``path``. The first caller chooses it, and then it never changes."""
+    if not (record := read_record(spark, path)):
+        record = {"value": choose()}
+        write_record(spark, path, record)
+    return record["value"]
+
+
 def write_report(spark: SparkSession, path: str, figures: dict) -> None:
     """Log a job's key figures and keep them as a record beside its output."""
     log.info("%s: %s", path, figures)

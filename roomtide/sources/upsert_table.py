@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import DAY
 from roomtide.session import cached
-from roomtide.sources.storage import read_record, write_record
+from roomtide.sources.storage import read_record, settled, write_record
 from roomtide.sources.tables import literal_rows
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -33,11 +33,7 @@ def period_days_for(input_bytes: int) -> int:
 
 def period_seconds(spark: SparkSession, path: str, days_if_new: int) -> int:
     """The span of a partition of the tables under ``path``, which is fixed when they are made."""
-    record_path = f"{path}/_periods.json"
-    if not (record := read_record(spark, record_path)):
-        record = {"days": days_if_new}
-        write_record(spark, record_path, record)
-    return record["days"] * DAY
+    return settled(spark, f"{path}/_period_days.json", lambda: days_if_new) * DAY
 
 
 def partitions_in(rows: DataFrame, *partitions: Column) -> set[int]:

@@ -33,6 +33,9 @@ JUNK_LINES = [
     "1709251230,1e2,extra",
     "17092512000,1",
     "-5,1",
+    "1709251235,1\r1709251240,2",
+    "\x001709251245,1",
+    "\N{BYTE ORDER MARK}1709251250,1",
     '"1709251200",1',
     "#" + "x," * 6000,
 ]

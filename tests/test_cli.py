@@ -1,7 +1,9 @@
 """The command line, used as an operator would use it."""
 
 import json
+import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +42,19 @@ def test_loading_at_once_and_watching_give_the_same_table(spark, roomtide, files
     assert {day.name for day in tmp_path.glob("compact/*/*")} == {"reading_day=2024-03-01"}
 
 
+def test_a_table_is_exported_but_never_onto_itself(spark, roomtide, files, tmp_path):
+    roomtide("label", files, tmp_path)
+    table = tmp_path / "labelled"
+    for command in ("export", "compact"):
+        with pytest.raises(SystemExit, match="being read"):
+            roomtide(command, table, f"{table}/")
+    roomtide("export", table, tmp_path / "csv", "--single-file")
+    (file,) = tmp_path.glob("csv/*.csv")
+    header, *lines = file.read_text(encoding="utf-8").splitlines()
+    assert header == "co2_value,temp_value,light_value,humidity_value,time,room,label"
+    assert len(lines) == spark.read.parquet(str(table)).count()
+
+
 def test_train_promote_replay_score_and_peek(spark, roomtide, files, tmp_path):
     model, store, topics, out = (tmp_path / name for name in ("model", "store", "topics", "out"))
     roomtide("train", files, model, out, "--single-file", *SMALL_MODEL)
@@ -60,6 +75,11 @@ def test_the_chain_runs_stage_by_stage(roomtide, files, tmp_path):
     assert "batch_activity" in shown
 
 
+def test_the_catalogue_describes_every_named_job():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(JOBS)
+
+
 def test_named_jobs_are_listed_and_run(spark, roomtide, office, tmp_path):
     assert [line.split()[0] for line in roomtide("jobs").splitlines()] == list(JOBS)
     assert "trainable" in roomtide("run", "class_balance", office, "--result", tmp_path / "result")

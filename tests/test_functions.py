@@ -71,7 +71,7 @@ def test_no_message_is_dropped_or_fails_the_parser(spark):
         (b" 1 ,2,3,4, 2024-03-01 00:00:00 , 0313 ,7,8", (1.0, 2.0, 3.0, 4.0, at(0), "0313")),
         (b"1,,x,NaN,never,", (1.0, None, None, "NaN", None, "")),
         (b"1,2", (1.0, 2.0, None, None, None, None)),
-        (b"\xff,2,3,4,,caf\xe9", (None, 2.0, 3.0, 4.0, None, "caf�")),
+        (b"\xff,2,3,4,,caf\xe9", (None, 2.0, 3.0, 4.0, None, "caf\N{REPLACEMENT CHARACTER}")),
         (b"", (None,) * 6),
         (None, (None,) * 6),
     ]

@@ -47,9 +47,11 @@ def test_unpacked_paths_stay_inside_the_folder_and_come_back_unchanged(spark, tm
     assert all(landing in file.parents for file in tmp_path.rglob("*") if file.is_file())
 
 
-def test_a_long_file_is_unpacked_in_pieces_and_read_as_one(spark, tmp_path):
+def test_a_long_file_is_always_cut_alike_and_read_as_one(spark, tmp_path, monkeypatch):
     lines = [("d/313/co2.csv", n, f"{1709251200 + n},{n}") for n in range(1, 26)]
-    folder = UnpackedFolder(str(tmp_path)).unpack(frame(spark, lines, LINES_SCHEMA), 10)
+    for length in (10, 4):
+        monkeypatch.setattr("roomtide.sources.sensor_files.MIN_LINES_PER_PIECE", length)
+        folder = UnpackedFolder(str(tmp_path)).unpack(frame(spark, lines, LINES_SCHEMA))
     assert len(list(tmp_path.rglob("co2.csv"))) == 3
     expected = [(at(n), n, "313", "co2", "d/313/co2.csv") for n in range(1, 26)]
     assert bag(folder.read(spark)) == bag(expected)

@@ -5,7 +5,6 @@ import math
 import pytest
 
 from roomtide.operators import splits
-from roomtide.operators.copies import number_copies
 from roomtide.plans import preparation
 from roomtide.schema import MOMENT_FIELDS
 from roomtide.session import configured
@@ -28,12 +27,6 @@ def test_a_random_split_keeps_every_row_and_parts_copies(spark, office_rows, tmp
     assert_fair(result.where("room <> 'copied'"))
 
 
-def test_copies_are_numbered_across_chunks(spark):
-    rows = frame(spark, [("a",)] * 7 + [(None,)] * 3, "room STRING")
-    expected = [("a", n) for n in range(1, 8)] + [(None, n) for n in range(1, 4)]
-    assert bag(number_copies(rows, copies_per_chunk=3)) == bag(expected)
-
-
 def test_a_random_split_follows_the_seed_and_not_the_layout(spark, office):
     rows = read_table(spark, office, "room_snapshots")
     drawn = bag(splits.random_split(rows))

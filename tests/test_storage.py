@@ -12,8 +12,9 @@ from roomtide.jobs.archive import AlignedTable, ReadingArchive, compact, read_co
 from roomtide.schema import LINES_SCHEMA, READINGS_SCHEMA, SENSORS
 from roomtide.sources import storage, upsert_table
 from roomtide.sources.csv_export import write_csv
+from roomtide.sources.tables import read_table
 from roomtide.sources.upsert_table import UpsertTable, period_days_for, period_seconds
-from tests.support import at, bag, frame, write_files
+from tests.support import at, bag, frame, records, write_files
 
 COUNTS = "key BIGINT, n BIGINT"
 
@@ -141,3 +142,10 @@ def test_compacting_one_day_leaves_the_others_as_they_are(spark, tmp_path):
     stored = read_compacted(spark, str(tmp_path)).select("time", "value", "sensor")
     assert bag(stored) == bag([(at(-1), 1.0, "007"), (at(0), 2.0, "007")])
     assert february.exists()
+
+
+def test_a_compacted_folder_is_one_file_in_the_order_of_room_and_time(spark, office, tmp_path):
+    compact(read_table(spark, office, "sensor_readings"), str(tmp_path))
+    (file,) = tmp_path.glob("sensor=co2/reading_day=2024-03-01/*.parquet")
+    moments = records(spark.read.parquet(str(file)).select("room", "time").dropna())
+    assert moments == sorted(moments)
