@@ -101,13 +101,13 @@ def promote_if_better(
 ) -> DataFrame:
     """Serve ``challenger`` only if its AUC on the ``latest`` rows beats that of the served model.
 
-    Both are judged on the rows whose room the served model knows. Returns those rows with both
+    Both are compared on the rows whose room the served model knows. Returns those rows with both
     probabilities and that of the model served afterwards. ``promotion.json`` records the decision.
     """
     served = store.load()
-    judged = served.score(latest, "old_probability").where("known_room")
-    judged = save_table(challenger.score(judged, "new_probability"), f"{out_dir}/comparison")
-    scores = judged.unpivot("label", ["old_probability", "new_probability"], "model", "probability")
+    tested = served.score(latest, "old_probability").where("known_room")
+    tested = save_table(challenger.score(tested, "new_probability"), f"{out_dir}/comparison")
+    scores = tested.unpivot("label", ["old_probability", "new_probability"], "model", "probability")
     areas = {row["model"]: row["auc"] for row in area_under_roc(scores, ["model"]).collect()}
     old_auc, new_auc = areas.get("old_probability"), areas.get("new_probability")
 
@@ -117,7 +117,7 @@ def promote_if_better(
     decision = {"old_auc": old_auc, "new_auc": new_auc, "promoted": promoted}
     decision["served"] = store.served_version()
     write_report(store.spark, f"{out_dir}/promotion.json", decision)
-    return served.score(judged, "served_probability").select(
+    return served.score(tested, "served_probability").select(
         *MOMENT,
         "label",
         "old_probability",

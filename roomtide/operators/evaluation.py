@@ -1,4 +1,4 @@
-"""Judging scored rows, which have a ``probability`` and a ``label``.
+"""Evaluating scored rows, which have a ``probability`` and a ``label``.
 
 Exact curves never sort the rows. They count rows per distinct probability and take running totals
 over evenly filled slices of those, so one huge model version is spread over the whole cluster.

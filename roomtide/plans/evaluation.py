@@ -1,4 +1,4 @@
-"""Jobs that judge past models from the score log and watch the live messages."""
+"""Jobs that evaluate past models from the score log and watch the live messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 

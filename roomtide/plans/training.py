@@ -36,7 +36,7 @@ def batch_score_saved_model(spark: SparkSession, data_dir: str, out_dir: str = "
 
 
 def live_model_accuracy(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
-    """Judge the model's scores of the live messages against the motion feed, month by month."""
+    """Check the model's scores of the live messages against the motion feed, month by month."""
     out_dir = out_dir or new_folder(spark, "live-accuracy")
     model = OccupancyModel.fit(usable_snapshots(spark, data_dir))
     feeds = [read_table(spark, data_dir, name) for name in ("office_messages", "sensor_readings")]

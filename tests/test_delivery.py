@@ -96,8 +96,8 @@ def test_every_message_is_routed_or_quarantined(spark, office, tmp_path):
     assert topic_contents(spark, tmp_path) == bag(expected)
     assert rejected[["probability", "topic", "value"]].isna().all(axis=None)
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(rejected)
-    judged = scored.join(labelled.label).dropna()
-    assert rank_auc(judged.label, judged.probability) > 0.9
+    tested = scored.join(labelled.label).dropna()
+    assert rank_auc(tested.label, tested.probability) > 0.9
 
 
 def test_on_request_an_unknown_room_stops_the_stream(spark, office, small_model, tmp_path):

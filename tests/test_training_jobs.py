@@ -92,9 +92,9 @@ def test_backfill_scores_every_moment_with_four_features(run, usable, office_row
 
 def test_the_better_model_is_served(spark, run, usable, tmp_path):
     result = run(training.retrain_and_promote)
-    judged = (usable.time_rank > 0.8) & usable.room.isin(usable.room[usable.time_rank <= 0.6])
+    tested = (usable.time_rank > 0.8) & usable.room.isin(usable.room[usable.time_rank <= 0.6])
     key = ["room", "time", "label"]
-    assert rows_of(result, key) == rows_of(usable[judged], key)
+    assert rows_of(result, key) == rows_of(usable[tested], key)
 
     old, new = area(result, "old_probability"), area(result, "new_probability")
     assert min(old, new) > GOOD_AUC and (result.promoted == (new > old)).all()
@@ -173,8 +173,8 @@ def test_live_accuracy_is_measured_against_the_motion_feed(spark, office, run, t
     result = run(training.live_model_accuracy).set_index("month_start")
     scored = to_pandas(spark.read.parquet(f"{tmp_path}/scored"))
     truth = duckdb_result(office, sql_twin("stream_label_messages")).to_pandas()
-    judged = truth.merge(scored[["msg_partition", "msg_offset", "probability"]]).dropna()
-    months = judged.groupby(judged.time.map(lambda time: time.date().replace(day=1)))
+    tested = truth.merge(scored[["msg_partition", "msg_offset", "probability"]]).dropna()
+    months = tested.groupby(tested.time.map(lambda time: time.date().replace(day=1)))
     assert len(result) == len(months)
     for month, rows in months:
         assert result.auc[month] == pytest.approx(area(rows)) and area(rows) > GOOD_AUC
