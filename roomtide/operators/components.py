@@ -8,7 +8,8 @@ longest chain, and no pass adds edges or gathers the neighbours of a node in one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.sources.storage import materialize
+from roomtide.operators.skew import aggregate_for_join
+from roomtide.sources.storage import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns and one row per edge.
     """
     a, b = edges.columns
-    stars = edges.where(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
-    )
-    while True:
-        stars = materialize(_link_smaller(_link_larger(stars)), "stars")
-        if _only_stars(stars):
-            return stars
+    rounds = Scratch(edges.sparkSession, "stars")
+    downwards = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    stars = rounds.add(downwards.where(F.col("node") != F.col("root")))
+    while not _only_stars(stars):
+        stars = rounds.replace(_link_smaller(_link_larger(stars)))
+    return stars
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -35,14 +35,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _link_larger(edges: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to the least node around it."""
     arcs = _both_ways(edges)
-    least = arcs.groupBy("centre").agg(F.least("centre", F.min("neighbour")).alias("root"))
-    larger = arcs.where(F.col("neighbour") > F.col("centre"))
-    return larger.join(least, "centre").select(F.col("neighbour").alias("node"), "root").distinct()
+    least = aggregate_for_join(arcs, ["centre"], F.min("neighbour").alias("least"))
+    larger = arcs.where(F.col("neighbour") > F.col("centre")).join(least, "centre")
+    root = F.least("centre", "least").alias("root")
+    return larger.select(F.col("neighbour").alias("node"), root).distinct()
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of those neighbours."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = aggregate_for_join(edges, ["node"], F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     attached = edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
     return attached.distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.session import parallelism
@@ -20,6 +20,16 @@ def join_before_grouping(rows: DataFrame, details: DataFrame, keys: Sequence[str
     return joined.drop(*keys).select("keys.*", "*").drop("keys")
 
 
+def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per ``keys``, in a form that lets Spark split a hot key when it is joined back.
+
+    Adaptive execution leaves a skewed join alone if one side is partitioned by its keys already.
+    Grouping by a struct of the keys hides that partitioning.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("keys")).agg(*aggregates)
+    return grouped.select("keys.*", "*").drop("keys")
+
+
 def number_copies(rows: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Add a ``copy_no`` from 1 to identical rows, whatever their order or partitioning.
 

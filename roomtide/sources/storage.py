@@ -8,7 +8,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable
-from contextlib import closing, suppress
+from contextlib import AbstractContextManager, closing, suppress
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +66,15 @@ def check_replaceable(spark: SparkSession, path: str, content: str = _TABLE_CONT
         raise FileExistsError(f"{path} holds something other than earlier output")
 
 
-def write_record(spark: SparkSession, path: str, record: dict) -> None:
-    """Keep a few values as a JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(f"{json.dumps(record, ensure_ascii=False)}\n".encode())
+        stream.write(content)
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Keep a few values as a JSON file."""
+    write_bytes(spark, path, f"{json.dumps(record, ensure_ascii=False)}\n".encode())
 
 
 def read_record(spark: SparkSession, path: str) -> dict:
@@ -132,6 +136,39 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return save_table(rows, new_folder(rows.sparkSession, f"scratch/{name}"))
 
 
+class Scratch(AbstractContextManager):
+    """Materialized tables that are needed only for a while.
+
+    Each gets a new folder of its own. Those folders, and nothing else, are removed when a ``with``
+    block ends or when ``replace`` writes their successor.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name = spark, name
+        self._own_folders: list[str] = []
+
+    def folder(self) -> str:
+        self._own_folders.append(new_folder(self._spark, f"scratch/{self._name}"))
+        return self._own_folders[-1]
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        return save_table(rows, self.folder())
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write the next round of a loop, and then remove the earlier ones."""
+        table = self.add(rows)
+        self._remove_all_but(1)
+        return table
+
+    def __exit__(self, *_) -> None:
+        self._remove_all_but(0)
+
+    def _remove_all_but(self, latest: int) -> None:
+        while len(self._own_folders) > latest:
+            file_system, location = _locate(self._spark, self._own_folders.pop(0))
+            file_system.delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
