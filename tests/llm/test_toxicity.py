@@ -37,7 +37,7 @@ def test_every_category_is_predicted_on_new_texts(spark, chain):
     found = chain.predict(texts(spark, [(no, example(no)[0]) for no in range(1000, 1300)]))
     for row in found.collect():
         assert tuple(round(row[f"p_{name}"]) for name in CATEGORIES) == example(row.doc_id)[1]
-    assert [len(weights) - len(chain.cues) for weights in chain.weights] == [1, 2, 3]
+    assert [len(weights) - 2 * len(chain.cues) for weights in chain.weights] == [1, 2, 3]
     assert (chain.weights[2][-2:] > 0).all()
 
 
