@@ -69,6 +69,9 @@ def pack(*arrays: np.ndarray) -> bytes:
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    values = np.stack(planes, axis=1).view("<i8").ravel()
-    count = values[0]
-    return np.split(values[count + 1 :], np.cumsum(values[1:count]))
+
+    def values(start: int, stop: int) -> np.ndarray:
+        return np.stack(planes[:, start:stop], axis=1).view("<i8").ravel()
+
+    header_end = 1 + values(0, 1)[0]
+    return [values(*span) for span in pairwise(header_end + offsets_of(values(1, header_end)))]

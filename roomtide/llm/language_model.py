@@ -35,7 +35,6 @@ from roomtide.llm.restaurants import (
 from roomtide.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks, workspace
 from roomtide.llm.word_grid import BOUNDARY, WordGrid, deliver, gathered, parcel_texts
 from roomtide.llm.words import split_words, text_of
-from roomtide.operators.skew import aggregate_for_join
 from roomtide.sources.storage import Scratch, materialize
 
 # At most this many words get short codes, which bounds what is sent to every task.
@@ -92,23 +91,15 @@ class PitmanYorModel:
         """
         texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
         texts = texts.withColumn("key", F.xxhash64("id", "text"))
-        tokens = parcel_texts(texts.select("key", "text"), partial(send_tokens, self.grid))
-
-        lanes, tile = self._lanes(texts), ["row", "column"]
-        lane_count = F.coalesce("lanes", F.lit(1))
-        model = self.grid.to_tiles(self.parcels).join(lanes, tile, "left")
-        model = model.withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
-        tokens = tokens.withColumn("lane", F.spark_partition_id()).join(lanes, tile, "left")
-        tokens = tokens.withColumn("lane", F.col("lane") % lane_count)
-        both = model.unionByName(tokens).select(*tile, "lane", "kind", "payload")
-        arrived = gathered(both, *tile, "lane")
-
         sums = ("n_tokens", "n_known", "base_score", "score")
         schema = "key long, ends long, n_tokens long, n_known long, base_score double, score double"
-        parts = map_batches(arrived, partial(score_tiles, self.totals, smoothing), schema)
-        # Equal rows share a key, and each of them brings one end.
-        means = [(F.sum(name) / F.sum("ends")).alias(name) for name in sums]
-        scored = texts.select("id", "key").join(aggregate_for_join(parts, ["key"], *means), "key")
+        with workspace(docs.sparkSession, "lanes") as scratch:
+            tiles = self._tokens_with_model(texts, scratch.add(self._lanes(texts)))
+            parts = map_batches(tiles, partial(score_tiles, self.totals, smoothing), schema)
+            # Equal rows share a key, and each of them brings one end.
+            means = [(F.sum(name) / F.sum("ends")).alias(name) for name in sums]
+            by_key = materialize(parts.groupBy("key").agg(*means), "scores")
+        scored = texts.select("id", "key").join(by_key, "key")
         return scored.select(
             F.col("id").alias(id_column),
             F.col("n_tokens").cast("long"),
@@ -118,13 +109,27 @@ class PitmanYorModel:
             F.pow(10.0, -F.col("score") * LOG_UNIT / F.col("n_tokens")).alias("perplexity"),
         )
 
+    def _tokens_with_model(self, texts: DataFrame, lanes: DataFrame) -> DataFrame:
+        """Each tile's tokens, dealt out over its lanes, after a copy of its part of the model."""
+        tile, lane_count = ["row", "column"], F.coalesce("lanes", F.lit(1))
+        model = self.grid.to_tiles(self.parcels).join(lanes, tile, "left")
+        model = model.withColumn("lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
+        tokens = (
+            parcel_texts(texts.select("key", "text"), partial(send_tokens, self.grid))
+            .withColumn("lane", F.spark_partition_id())
+            .join(lanes, tile, "left")
+            .withColumn("lane", F.col("lane") % lane_count)
+        )
+        both = model.unionByName(tokens).select(*tile, "lane", "kind", "payload")
+        return gathered(both, *tile, "lane")
+
     def _lanes(self, texts: DataFrame) -> DataFrame:
         """How many tasks each busy tile needs, going by its share of the training tokens."""
         size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
         tasks_per_token = size / SCORED_BYTES_PER_TASK / max(self.totals.tokens, 1)
         tiles = _only(self.parcels, Kind.SINGLE_PAIRS, Kind.REPEATED_PAIRS).groupBy("row", "column")
         lanes = tiles.agg(F.ceil(F.sum("customers") * tasks_per_token).alias("lanes"))
-        return materialize(lanes.where(F.col("lanes") > 1), "lanes")
+        return lanes.where(F.col("lanes") > 1)
 
 
 def _only(parcels: DataFrame, *kinds: Kind) -> DataFrame:
@@ -139,7 +144,7 @@ def _count_words(chunk: pa.RecordBatch) -> Columns:
 
 def _survey_words(texts: DataFrame, scratch: Scratch) -> tuple[np.ndarray, int, int]:
     """The hashes of the frequent words by rank, the number of tokens and of distinct ones."""
-    counts = map_chunks(texts, _count_words, "word long, tokens long", 4 * CHUNK_BYTES)
+    counts = map_chunks(texts, _count_words, "word long, tokens long", 2 * CHUNK_BYTES)
     counts = scratch.add(counts.groupBy("word").agg(F.sum("tokens").alias("tokens")))
     magnitude = F.floor(F.log2("tokens"))
     histogram = counts.groupBy(magnitude).agg(F.count("*"), F.sum("tokens")).collect()

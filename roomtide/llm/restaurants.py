@@ -186,21 +186,25 @@ class _TileModel:
         prior, seatings = totals.sampling.contexts, len(totals.parent)
 
         def arrays(kind: Kind, count: int) -> list[np.ndarray]:
-            stored = unpack(payloads[kind]) if kind in payloads else [np.empty(0, int)] * count
-            return [np.append(values, 0) for values in stored]
+            stored = unpack(payloads.pop(kind)) if kind in payloads else [np.empty(0, int)] * count
+            return [np.append(stored.pop(0), 0) for _ in range(count)]
 
-        codes, customers, *tables = arrays(Kind.CONTEXTS, 2 + seatings)
+        self._load_words(totals, *arrays(Kind.DISHES, 2 + 2 * seatings))
+        self._load_contexts(prior, *arrays(Kind.CONTEXTS, 2 + seatings))
+        singles = self._pair_numbers(*self._places(*arrays(Kind.SINGLE_PAIRS, 2)))[:-1]
+        self._load_pairs(prior, singles, *arrays(Kind.REPEATED_PAIRS, 3 + seatings))
+
+    def _load_words(self, totals: Totals, codes, counts, *seated: np.ndarray) -> None:
+        self._words, self._word_counts = pd.Index(codes[:-1]), counts
+        self._parent_chances = np.empty((len(codes), len(totals.parent)))
+        for seating, (customers, tables) in enumerate(zip(seated[::2], seated[1::2])):
+            self._parent_chances[:, seating] = totals.parent_chances(customers, tables, seating)
+
+    def _load_contexts(self, prior: Prior, codes, customers, *tables: np.ndarray) -> None:
         self._contexts, self._all_weight = pd.Index(codes[:-1]), prior.strength + customers
         self._new_table_weights = prior.new_table_weight(np.column_stack(tables))
 
-        codes, self._word_counts, *seated = arrays(Kind.DISHES, 2 + 2 * seatings)
-        self._words = pd.Index(codes[:-1])
-        self._parent_chances = np.column_stack(
-            [totals.parent_chances(*seated[2 * no : 2 * no + 2], no) for no in range(seatings)]
-        )
-
-        singles = self._pair_numbers(*self._places(*arrays(Kind.SINGLE_PAIRS, 2)))[:-1]
-        contexts, words, customers, *tables = arrays(Kind.REPEATED_PAIRS, 3 + seatings)
+    def _load_pairs(self, prior: Prior, singles, contexts, words, customers, *tables) -> None:
         repeated = self._pair_numbers(*self._places(contexts, words))[:-1]
         self._pairs = pd.Index(np.concatenate([singles, repeated]))
         self._seated_weights = np.concatenate(

@@ -29,6 +29,7 @@ Columns = dict[str, object]
 
 CHUNK_BYTES = 4 << 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
 
@@ -49,8 +50,15 @@ def _ship_package(spark: SparkSession) -> None:
 
 @contextmanager
 def workspace(spark: SparkSession, name: str) -> Iterator[Scratch]:
-    """Scratch tables for a job of several steps. A step's shuffle files go as soon as it ends."""
-    with configured(spark, _FREE_SHUFFLES, "true"), Scratch(spark, name) as scratch:
+    """Scratch tables for a job of several steps.
+
+    A step's shuffle files go as soon as it ends, and Python gets its rows in modest batches.
+    """
+    with (
+        configured(spark, _FREE_SHUFFLES, "true"),
+        configured(spark, _BATCH_BYTES, 2 * CHUNK_BYTES),
+        Scratch(spark, name) as scratch,
+    ):
         yield scratch
 
 
@@ -72,7 +80,9 @@ def _row_bytes(values: pa.Array) -> np.ndarray:
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Batches:
     """Cut batches into chunks of about ``limit`` bytes. No row is cut, and no chunk is empty."""
     for batch in batches:
-        for span in spans(sum(map(_row_bytes, batch.columns)), limit):
+        sizes = sum(map(_row_bytes, batch.columns))
+        pieces = max(1, round(sizes.sum() / limit))
+        for span in spans(sizes, sizes.sum() // pieces + 1):
             yield batch[span]
 
 
@@ -102,6 +112,8 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        # A reused worker would otherwise hold on to the buffers of earlier, different tasks.
+        pa.default_memory_pool().release_unused()
         return (pa.RecordBatch.from_pydict(columns, fields) for columns in work(batches))
 
     return rows.mapInArrow(run, schema)
