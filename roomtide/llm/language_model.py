@@ -21,19 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.restaurants import (
-    LOG_UNIT,
     Kind,
     Sampling,
     Totals,
+    add_up_texts,
     count_pairs,
     reseat,
-    score_tiles,
+    score_tile,
     seat_first,
     send_tokens,
     update_stripes,
 )
-from roomtide.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks, workspace
-from roomtide.llm.word_grid import BOUNDARY, WordGrid, deliver, gathered, parcel_texts
+from roomtide.llm.tasks import CHUNK_BYTES, Columns, map_chunks, workspace
+from roomtide.llm.word_grid import BOUNDARY, WordGrid, parcel_texts
 from roomtide.llm.words import split_words, text_of
 from roomtide.sources.storage import Scratch, materialize
 
@@ -65,14 +65,14 @@ class PitmanYorModel:
             grid = WordGrid(math.isqrt(tokens // sampling.tokens_per_tile) + 1, frequent)
             totals = Totals(sampling, tokens, vocabulary)
 
-            tiles = deliver(parcel_texts(texts, partial(count_pairs, grid)), seat_first)
-            seated = scratch.add(deliver(tiles, partial(update_stripes, totals)))
+            tiles = grid.deliver(parcel_texts(texts, partial(count_pairs, grid)), seat_first)
+            seated = scratch.add(grid.deliver(tiles, partial(update_stripes, totals)))
             state, totals = seated, _after_sweep(totals, seated)
             for _ in range(sampling.burn_in + sampling.seatings):
                 busy = _only(state, Kind.BUSY_CONTEXTS, Kind.BUSY_DISHES, Kind.REPEATED_PAIRS)
-                tiles = deliver(grid.to_tiles(busy), partial(reseat, totals))
+                tiles = grid.deliver(grid.to_tiles(busy), partial(reseat, totals))
                 changed = tiles.union(_only(state, Kind.CONTEXTS, Kind.DISHES))
-                state = sweeps.replace(deliver(changed, partial(update_stripes, totals)))
+                state = sweeps.replace(grid.deliver(changed, partial(update_stripes, totals)))
                 totals = _after_sweep(totals, state)
 
             sampled = _only(state, Kind.CONTEXTS, Kind.DISHES, Kind.REPEATED_PAIRS)
@@ -91,22 +91,18 @@ class PitmanYorModel:
         """
         texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
         texts = texts.withColumn("key", F.xxhash64("id", "text"))
-        sums = ("n_tokens", "n_known", "base_score", "score")
-        schema = "key long, ends long, n_tokens long, n_known long, base_score double, score double"
+        schema = "key long, n_tokens long, n_known long, base_score double, score double"
         with workspace(docs.sparkSession, "lanes") as scratch:
             tiles = self._tokens_with_model(texts, scratch.add(self._lanes(texts)))
-            parts = map_batches(tiles, partial(score_tiles, self.totals, smoothing), schema)
-            # Equal rows share a key, and each of them brings one end.
-            means = [(F.sum(name) / F.sum("ends")).alias(name) for name in sums]
-            by_key = materialize(parts.groupBy("key").agg(*means), "scores")
-        scored = texts.select("id", "key").join(by_key, "key")
-        return scored.select(
-            F.col("id").alias(id_column),
-            F.col("n_tokens").cast("long"),
-            F.col("n_known").cast("long"),
-            (F.col("base_score") * LOG_UNIT).alias("base_score"),
-            (F.col("score") * LOG_UNIT).alias("score"),
-            F.pow(10.0, -F.col("score") * LOG_UNIT / F.col("n_tokens")).alias("perplexity"),
+            score = partial(score_tile, self.grid, self.totals, smoothing)
+            sums = self.grid.deliver(tiles, score, F.col("lane"))
+            by_key = materialize(self.grid.finish(sums, add_up_texts, schema), "scores")
+        return (
+            texts.select("id", "key")
+            .join(by_key, "key")
+            .drop("key")
+            .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+            .withColumnRenamed("id", id_column)
         )
 
     def _tokens_with_model(self, texts: DataFrame, lanes: DataFrame) -> DataFrame:
@@ -120,8 +116,7 @@ class PitmanYorModel:
             .join(lanes, tile, "left")
             .withColumn("lane", F.col("lane") % lane_count)
         )
-        both = model.unionByName(tokens).select(*tile, "lane", "kind", "payload")
-        return gathered(both, *tile, "lane")
+        return model.unionByName(tokens)
 
     def _lanes(self, texts: DataFrame) -> DataFrame:
         """How many tasks each busy tile needs, going by its share of the training tokens."""

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -11,13 +11,15 @@ import pyarrow as pa
 
 from roomtide.llm.arrays import offsets_of, pack, run_offsets, sum_by, unpack
 from roomtide.llm.seating import Prior
-from roomtide.llm.tasks import Batches, Columns, each_row
+from roomtide.llm.tasks import Columns
 from roomtide.llm.word_grid import WHOLE, Parcel, WordGrid, summed
 
 Parcels = Iterator[Parcel]
 
 # Log probabilities are added up as whole multiples of this, so their order does not matter.
 LOG_UNIT = 2.0**-34
+# A tile sends its sums on whenever it has this many.
+SUMS_AT_ONCE = 500_000
 
 
 class Kind(IntEnum):
@@ -40,6 +42,8 @@ class Kind(IntEnum):
     COUNTS = 7
     # From texts that are scored to a tile: context, word; then per text: key, tokens, ends.
     TOKENS = 8
+    # From a tile to where a text is added up: key, ends, tokens, known, base score, score.
+    SUMS = 9
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,7 @@ def count_pairs(grid: WordGrid, chunk: pa.RecordBatch) -> Parcels:
 
 def seat_first(row: int, column: int, counts: Parcels) -> Parcels:
     """Start a tile with all customers of a dish at one table."""
-    contexts, words, customers = summed(counts, key_count=2)
+    contexts, words, customers = summed(map(Parcel.open, counts), key_count=2)
     tables, single = np.ones_like(customers), customers == 1
     singles = pack(contexts[single], words[single])
     yield Parcel(row, column, Kind.SINGLE_PAIRS, singles, single.sum())
@@ -126,7 +130,8 @@ def update_stripes(totals: Totals, row: int, column: int, parcels: Parcels) -> P
         return
     first = next(parcels)
     is_new = first.kind == Kind.CHANGES
-    changed, tokens, new_tables, repeats = summed(chain([first] * is_new, parcels), key_count=1)
+    changes = map(Parcel.open, chain([first] if is_new else [], parcels))
+    changed, tokens, new_tables, repeats = summed(changes, key_count=1)
     words, tokens, *history = (changed, tokens) if is_new else first.open()
 
     # The tables of the context restaurants are the customers of the parent.
@@ -157,26 +162,59 @@ def send_tokens(grid: WordGrid, chunk: pa.RecordBatch) -> Parcels:
         yield Parcel(row, column, Kind.TOKENS, tokens)
 
 
-def score_tiles(totals: Totals, smoothing: float, batches: Batches) -> Iterator[Columns]:
-    """Per text and tile, sums over the tokens there. A tile's model arrives before its tokens."""
-    smoothed_total = totals.tokens + smoothing * (totals.vocabulary + 1)
-    for _, arrived in groupby(each_row(batches), key=lambda row: row[:3]):
-        held, model = {}, None
-        for *_, kind, payload in arrived:
-            if kind != Kind.TOKENS:
-                held[kind] = payload
-                continue
-            model = model or _TileModel(totals, held)
-            contexts, words, keys, lengths, ends = unpack(payload)
-            counts, chances = model.predict(contexts, words)
-            per_token = {
-                "n_known": np.sign(counts),
-                "base_score": np.rint(np.log10((counts + smoothing) / smoothed_total) / LOG_UNIT),
-                "score": np.rint(np.log10(chances) / LOG_UNIT),
-            }
-            starts = offsets_of(lengths)[:-1]
-            sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-            yield {"key": keys, "ends": ends, "n_tokens": lengths, **sums}
+def score_tile(
+    grid: WordGrid, totals: Totals, smoothing: float, row: int, column: int, parcels: Parcels
+) -> Parcels:
+    """Sums over each text's tokens in a tile. The tile's model arrives before its tokens."""
+    held, model, sums, waiting = {}, None, [], 0
+    for parcel in parcels:
+        if parcel.kind != Kind.TOKENS:
+            held[parcel.kind] = parcel.payload
+            continue
+        model = model or _TileModel(totals, held)
+        sums.append(_sum_per_text(model, totals, smoothing, *parcel.open()))
+        waiting += len(sums[-1][0])
+        if waiting >= SUMS_AT_ONCE:
+            yield from _send_sums(grid, sums)
+            sums, waiting = [], 0
+    if sums:
+        yield from _send_sums(grid, sums)
+
+
+def _sum_per_text(
+    model: "_TileModel", totals: Totals, smoothing: float, contexts, words, keys, lengths, ends
+) -> list[np.ndarray]:
+    counts, chances = model.predict(contexts, words)
+    base_chances = (counts + smoothing) / (totals.tokens + smoothing * (totals.vocabulary + 1))
+    logs = [np.rint(np.log10(values) / LOG_UNIT) for values in (base_chances, chances)]
+    starts = offsets_of(lengths)[:-1]
+    sums = [np.add.reduceat(values, starts) for values in (np.sign(counts), *logs)]
+    return [keys, ends, lengths, *sums]
+
+
+def _send_sums(grid: WordGrid, sums: list[list[np.ndarray]]) -> Parcels:
+    """Address sums by the key of their text. The two scores travel as the bits of doubles."""
+    columns = [values.view(np.int64) for values in summed(sums, key_count=1)]
+    keys = columns[0]
+    for row, column, at in grid.tiles(keys, keys >> 32):
+        yield Parcel(row, column, Kind.SUMS, pack(*(values[at] for values in columns)))
+
+
+def add_up_texts(row: int, column: int, parcels: Parcels) -> Iterator[Columns]:
+    """Equal rows share a key. Each of them brings one end, which tells how many there are."""
+
+    def opened(parcel: Parcel) -> list[np.ndarray]:
+        *counts, base_score, score = parcel.open()
+        return [*counts, base_score.view(np.float64), score.view(np.float64)]
+
+    keys, copies, tokens, known, base_score, score = summed(map(opened, parcels), key_count=1)
+    yield {
+        "key": keys,
+        "n_tokens": tokens // copies,
+        "n_known": known // copies,
+        "base_score": base_score / copies * LOG_UNIT,
+        "score": score / copies * LOG_UNIT,
+    }
 
 
 class _TileModel:

@@ -8,18 +8,26 @@ go to the same place, compressed to a few bytes each.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.arrays import groups, sum_by, unpack
-from roomtide.llm.tasks import CHUNK_BYTES, Rows, chunks, in_batches, map_batches, map_rows
+from roomtide.llm.tasks import (
+    CHUNK_BYTES,
+    Rows,
+    chunks,
+    each_row,
+    in_batches,
+    map_batches,
+    map_rows,
+)
 from roomtide.llm.words import split_words
 from roomtide.session import parallelism
 
@@ -30,6 +38,8 @@ BOUNDARY = 0
 # Parcels are summed whenever this many entries are waiting.
 ENTRIES_AT_ONCE = 2_000_000
 
+# A prime, so that the lanes of one place go to different tasks.
+_LANE_STRIDE = 7919
 _SCHEMA = "row int, column int, kind int, payload binary, customers long, tables long"
 
 
@@ -47,6 +57,9 @@ class Parcel(NamedTuple):
         return unpack(self.payload)
 
 
+Handler = Callable[[int, int, Iterator[Parcel]], Iterable]
+
+
 @dataclass(frozen=True)
 class WordGrid:
     """A word's code is its rank among the ``frequent`` hashes, or else its hash made negative.
@@ -80,6 +93,28 @@ class WordGrid:
             parcels = parcels.withColumn(axis, F.explode(places))
         return parcels
 
+    def deliver(self, parcels: DataFrame, handle: Handler, lane: Column | None = None) -> DataFrame:
+        """The parcels that ``handle`` makes of those of each place, which come ordered by kind.
+
+        With ``lane``, the parcels of a place are handled in as many tasks as they have lanes.
+        """
+        return map_rows(self._gathered(parcels, lane), partial(_by_place, handle), _SCHEMA)
+
+    def finish(self, parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
+        """Like ``deliver``, but ``handle`` yields the columns of ordinary rows."""
+        gathered = self._gathered(parcels, None)
+        return map_batches(gathered, lambda batches: _by_place(handle, each_row(batches)), schema)
+
+    def _gathered(self, parcels: DataFrame, lane: Column | None) -> DataFrame:
+        """Places are few and alike, so they are dealt out in turn. Hashes would pile some up."""
+        tasks, places = parallelism(parcels.sparkSession), (self.side + 1) ** 2
+        if lane is None:
+            tasks, lane = min(tasks, places), F.lit(0)
+        place = (F.col("row") + 1) * (self.side + 1) + F.col("column") + 1
+        task = F.pmod(place + F.col("lane").cast("long") * _LANE_STRIDE, F.lit(tasks)).cast("int")
+        dealt = parcels.select(lane.alias("lane"), *Parcel._fields).repartitionById(tasks, task)
+        return dealt.sortWithinPartitions("row", "column", "lane", "kind")
+
     @cached_property
     def _ranks(self) -> pd.Index:
         return pd.Index(self.frequent)
@@ -95,35 +130,23 @@ def parcel_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Par
     return map_batches(texts, run, _SCHEMA)
 
 
-def deliver(
-    parcels: DataFrame, handle: Callable[[int, int, Iterator[Parcel]], Iterable[Parcel]]
-) -> DataFrame:
-    """Gather the parcels of each place and pass them to ``handle``, in the order of their kind."""
-
-    def run(rows: Rows) -> Rows:
-        for place, arrived in groupby(map(Parcel._make, rows), key=lambda parcel: parcel[:2]):
-            yield from handle(*place, arrived)
-
-    return map_rows(gathered(parcels, "row", "column"), run, _SCHEMA)
-
-
-def gathered(parcels: DataFrame, *place: str) -> DataFrame:
-    by_place = parcels.repartition(parallelism(parcels.sparkSession), *place)
-    return by_place.sortWithinPartitions(*place, "kind")
+def _by_place(handle: Handler, rows: Rows) -> Iterator:
+    for (_, row, column), arrived in groupby(rows, key=lambda values: values[:3]):
+        yield from handle(row, column, (Parcel(*values[1:]) for values in arrived))
 
 
-def summed(parcels: Iterable[Parcel], key_count: int) -> list[np.ndarray]:
-    """The parcels' first arrays as distinct, sorted keys, and the sums of their other arrays."""
+def summed(parts: Iterable[list[np.ndarray]], key_count: int) -> list[np.ndarray]:
+    """The parts' first arrays as distinct, sorted keys, and the sums of their other arrays."""
+    held, waiting = [], 0
 
-    def merge(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
-        columns = [np.concatenate(column) for column in zip(*parts)]
-        parts.clear()
-        return sum_by(columns[:key_count], columns[key_count:]) if columns else []
+    def merge() -> list[np.ndarray]:
+        columns = [np.concatenate(column) for column in zip(*held)]
+        held.clear()
+        return sum_by(columns[:key_count], columns[key_count:])
 
-    parts, waiting = [], 0
-    for parcel in parcels:
+    for part in parts:
         if waiting >= ENTRIES_AT_ONCE:
-            parts, waiting = [merge(parts)], 0
-        parts.append(parcel.open())
-        waiting += len(parts[-1][0])
-    return merge(parts)
+            held, waiting = [merge()], 0
+        held.append(part)
+        waiting += len(part[0])
+    return merge()
