@@ -8,12 +8,12 @@ and the time is linear in the length of the piece.
 """
 
 import math
-from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, lru_cache
 
 import ahocorasick
 
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 80_000
 # Stands for the end-of-word suffix. The printable alphabet of byte-level vocabularies lacks it.
 _WORD_END = "\n"
 _START = -1
@@ -49,7 +49,6 @@ class PrefixEncoder:
             self._suffix_matches.add_word(spelling, (token, len(spelling)))
         self._suffix_matches.make_automaton()
         self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
 
     def encode(self, piece: str) -> tuple[int, ...]:
         """The ids of a non-empty piece, which is spelled in the vocabulary's alphabet."""
@@ -69,6 +68,10 @@ class PrefixEncoder:
             end -= self._lengths[last[end]]
         return tuple(reversed(ids))
 
+    @cached_property
+    def _compatible(self) -> Callable[[int, int], bool]:
+        return lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge across the border of two tokens comes before those that make them.
 

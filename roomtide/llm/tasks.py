@@ -34,6 +34,13 @@ _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, make batches modest: several copies of one are held."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package even if it is not installed on them."""
     if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
@@ -50,15 +57,8 @@ def _ship_package(spark: SparkSession) -> None:
 
 @contextmanager
 def workspace(spark: SparkSession, name: str) -> Iterator[Scratch]:
-    """Scratch tables for a job of several steps.
-
-    A step's shuffle files go as soon as it ends, and Python gets its rows in modest batches.
-    """
-    with (
-        configured(spark, _FREE_SHUFFLES, "true"),
-        configured(spark, _BATCH_BYTES, 2 * CHUNK_BYTES),
-        Scratch(spark, name) as scratch,
-    ):
+    """Scratch tables for a job of several steps. A step's shuffle files go as soon as it ends."""
+    with configured(spark, _FREE_SHUFFLES, "true"), Scratch(spark, name) as scratch:
         yield scratch
 
 
@@ -104,17 +104,22 @@ def in_batches(rows: Rows, names: list[str]) -> Iterator[Columns]:
         yield dict(zip(names, zip(*gathered)))
 
 
+def _as_batches(results: Iterable[Columns], fields: pa.Schema) -> Batches:
+    for columns in results:
+        yield pa.RecordBatch.from_pydict(columns, fields)
+    # The worker lives on, and would otherwise keep this task's buffers from the next ones.
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on the batches of each partition."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        # A reused worker would otherwise hold on to the buffers of earlier, different tasks.
-        pa.default_memory_pool().release_unused()
-        return (pa.RecordBatch.from_pydict(columns, fields) for columns in work(batches))
+        return _as_batches(work(batches), fields)
 
     return rows.mapInArrow(run, schema)
 
@@ -158,21 +163,25 @@ def map_groups(
 
 
 def with_computed(
-    rows: DataFrame, value: Column, compute: Callable[[pa.Array], Columns], schema: str
+    rows: DataFrame,
+    value: Column,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    limit: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from ``value``, replacing any of the same name.
 
     Only ``value`` is handed to Python, and nothing is shuffled.
     """
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
     @F.arrow_udf(result_type)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for span in spans(_row_bytes(values), CHUNK_BYTES):
-                yield pa.RecordBatch.from_pydict(compute(values[span]), fields).to_struct_array()
+        pieces = chunks((pa.record_batch({"value": values}) for values in batches), limit)
+        for result in _as_batches((compute(piece["value"]) for piece in pieces), fields):
+            yield result.to_struct_array()
 
     # Unless it is marked so, Spark repeats the call inside every filter on one of the results.
     call = run.asNondeterministic()(value)

@@ -7,7 +7,8 @@ each distinct segment is encoded only once. Nothing is shuffled.
 
 import json
 import re
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -23,7 +24,9 @@ from roomtide.llm.bpe import PrefixEncoder
 from roomtide.llm.tasks import Columns, with_computed
 from roomtide.llm.words import Words, text_of
 
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 150_000
+# Encoding and decoding need some twenty times the size of their text.
+TEXT_BYTES_AT_ONCE = 2 << 20
 
 _BLANKS = list(b" \t\n\v\f\r")
 # The first bytes of anything that Unicode counts as white space.
@@ -46,15 +49,14 @@ def encode_texts(
     and words of any length are encoded whole, and each row alone. The new columns replace any of
     the same name, and no rows give none. The file is read once, where the job is started.
     """
-    definition = Path(tokenizer_file).read_bytes()
+    codec = Codec(Path(tokenizer_file).read_bytes())
 
     def encode(texts: pa.Array) -> Columns:
-        codec = _codec(definition)
         ids = codec.encode(texts)
         return {"token_ids": ids} | ({"decoded_text": codec.decode(ids)} if with_decoded else {})
 
     schema = "token_ids array<int>" + (", decoded_text string" if with_decoded else "")
-    return with_computed(docs, text_of(text_column), encode, schema)
+    return with_computed(docs, text_of(text_column), encode, schema, TEXT_BYTES_AT_ONCE)
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str | Path, ids_column="token_ids") -> DataFrame:
@@ -63,25 +65,24 @@ def decode_ids(docs: DataFrame, tokenizer_file: str | Path, ids_column="token_id
     A file without a decoder gives the tokens joined by spaces. A null list counts as empty, and
     null or unknown ids are skipped.
     """
-    definition = Path(tokenizer_file).read_bytes()
+    codec = Codec(Path(tokenizer_file).read_bytes())
     ids = F.coalesce(F.col(ids_column).cast("array<long>"), F.array())
 
     def decode(lists: pa.ListArray) -> Columns:
-        return {"decoded_text": _codec(definition).decode(lists)}
+        return {"decoded_text": codec.decode(lists)}
 
     return with_computed(docs, ids, decode, "decoded_text string")
 
 
 class Codec:
-    """One tokenizer file, applied to Arrow arrays."""
+    """One tokenizer file, applied to Arrow arrays. Each task gets a copy with empty caches."""
 
     def __init__(self, definition: bytes):
         settings = json.loads(definition)
         _check_supported(settings)
         model = settings["model"]
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        encoder = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._encode_piece = lru_cache(REMEMBERED_PIECES)(encoder.encode)
+        self._encoder = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
 
         no_tokens = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         rules = Tokenizer.from_str(json.dumps(settings | no_tokens))
@@ -117,6 +118,10 @@ class Codec:
         joined = pc.binary_join(tokens, self._separator).to_pylist()
         return [text.decode(errors="replace") for text in joined]
 
+    @cached_property
+    def _encode_piece(self) -> Callable[[str], tuple[int, ...]]:
+        return lru_cache(REMEMBERED_PIECES)(self._encoder.encode)
+
     def _pieces(self, text: str) -> list[str]:
         return [piece for piece, _ in self._pre_tokenize(self._normalize(text))]
 
@@ -178,12 +183,6 @@ class Codec:
         return tuple(ids)
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: bytes) -> Codec:
-    """A Python worker keeps its codec, and what that remembers, from one task to the next."""
-    return Codec(definition)
-
-
 def _check_supported(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
