@@ -3,8 +3,10 @@
 import posixpath
 import re
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 from urllib.parse import quote, urlsplit
 
@@ -14,30 +16,25 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.text import (
     evaluated_once,
+    field,
+    is_blank,
     is_sensor_file,
     parse_epoch,
     parse_number,
     room_of_file,
     sensor_of_file,
+    split_fields,
 )
 from roomtide.session import parallelism
-from roomtide.sources.storage import full_uri, settled
+from roomtide.sources.storage import files_below, full_uri, settled
 from roomtide.sources.tables import Reader, file_stream
 
-# Both fields are declared as text, so that one unreadable field does not take the other with it.
-FILE_SCHEMA = "epoch STRING, reading STRING"
-_CSV_OPTIONS = {
-    "header": False,
-    "sep": ",",
-    "quote": "",
-    "mode": "PERMISSIVE",
-    # A junk line with more commas than this fails the job.
-    "maxColumns": 100_000,
-    # The parser allocates its buffer anew for each of the many small files.
-    "inputBufferSize": 4096,
-    "recursiveFileLookup": True,
-    "pathGlobFilter": "*.csv",
-}
+# A line is read whole and then split, so that no length, quote or control character can cost a row.
+FILE_SCHEMA = "line STRING"
+_READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+# The names of files and folders that Spark's readers pass over.
+_HIDDEN_NAME = re.compile(r"\A_[^=]*\Z|\A\.|\._COPYING_\Z")
+_NAMED_IN_ERROR = 20
 
 MIN_LINES_PER_PIECE = 5_000
 MAX_LINES_PER_PIECE = 500_000
@@ -47,41 +44,63 @@ _LONGEST_NAME = 240
 # What unpacking adds to a path besides percent escapes: the folder of a later piece, the break
 # in an overlong name, and the filler beside a name that is empty or would be hidden.
 _ESCAPE_MARKS = r"\A~-?\d+/|\+/|~"
-# Control characters and the byte order mark. Each makes its field unreadable, and so does its
-# replacement, which a CSV reader cannot mistake for a line break, a quote or a blank.
-_UNSAFE_CHARACTERS = r"[\x00-\x1f\x{feff}]"
+
+
+class HiddenFilesError(RuntimeError):
+    """A folder holds sensor files that Spark would leave out without a word."""
 
 
 @dataclass(frozen=True)
 class SensorFolder:
     """A folder with sensor files at any depth. Each line is ``epoch_seconds,reading``.
 
-    As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are hidden.
+    Spark cannot read a file if its name, or that of a folder above it, starts with ``_`` or ``.``.
+    Such sensor files are refused by name, unless ``skip_hidden`` says that they are not wanted.
     """
 
     path: str
+    skip_hidden: bool = False
+
+    def refuse_hidden_files(self, spark: SparkSession) -> None:
+        """Reading begins with this. Repeat it now and then while a stream keeps running."""
+        if self.skip_hidden:
+            return
+        hidden = (
+            "/".join(names)
+            for names in files_below(spark, self.path)
+            if len(names) > 1
+            and names[-1][1:].endswith(".csv")
+            and any(map(_HIDDEN_NAME.search, names))
+        )
+        if named := sorted(islice(hidden, _NAMED_IN_ERROR)):
+            raise HiddenFilesError(f"rename or skip these files of {self.path}: {', '.join(named)}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row of time, value, room, sensor and file_path per line that is not blank."""
-        return self._readings(spark, spark.read.schema(FILE_SCHEMA).options(**_CSV_OPTIONS))
+        return self._readings(spark, spark.read.schema(FILE_SCHEMA).options(**_READ_OPTIONS))
 
     def stream(self, spark: SparkSession, files_per_batch: int = 100_000) -> DataFrame:
         """The rows of ``read`` as a stream that picks up files as they land."""
         reader = file_stream(spark, FILE_SCHEMA, files_per_batch)
-        return self._readings(spark, reader.options(**_CSV_OPTIONS))
+        return self._readings(spark, reader.options(**_READ_OPTIONS))
 
     def _readings(self, spark: SparkSession, reader: Reader) -> DataFrame:
+        self.refuse_hidden_files(spark)
         folder = urlsplit(full_uri(spark, self.path)).path.rstrip("/")
-        uri = F.col("_metadata.file_path")
+        uri, line = F.col("_metadata.file_path"), F.col("line")
         below_folder = F.substr(uri, F.instr(uri, f"{folder}/") + len(folder))
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        file_path, fields = self._file_path(F.col("uri")), split_fields("line", 2)
         return (
-            reader.csv(self.path)
-            .select("epoch", "reading", below_folder.alias("uri"))
-            .select("epoch", "reading", evaluated_once(file_path=self._file_path(F.col("uri"))))
+            reader.format("text")
+            .load(self.path)
+            .select(line.alias("line"), below_folder.alias("uri"))
+            .where(~is_blank("line"))
+            .select(evaluated_once(file_path=file_path, fields=fields))
             .where(is_sensor_file("file_path"))
             .select(
-                parse_epoch(F.trim("epoch")).alias("time"),
-                parse_number(F.trim("reading")).alias("value"),
+                parse_epoch(field("fields", 0)).alias("time"),
+                parse_number(field("fields", 1)).alias("value"),
                 room_of_file("file_path").alias("room"),
                 sensor_of_file("file_path").alias("sensor"),
                 "file_path",
@@ -103,6 +122,8 @@ class UnpackedFolder(SensorFolder):
     from Spark or be refused by the file system. Reading restores them.
     """
 
+    skip_hidden: bool = True
+
     def unpack(self, lines: DataFrame) -> Self:
         """Write the files that ``lines`` (file_path, line_no, line) describe, from the executors.
 
@@ -111,7 +132,9 @@ class UnpackedFolder(SensorFolder):
         """
         spark = lines.sparkSession
         lines_per_piece = settled(spark, f"{self.path}/_pieces.json", lambda: _piece_length(lines))
-        line = F.regexp_replace("line", _UNSAFE_CHARACTERS, "\N{REPLACEMENT CHARACTER}")
+        # A line's own last carriage return survives only if its line break has another.
+        line = F.col("line")
+        line = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
         in_order = F.sort_array(F.collect_list(F.struct("line_no", line.alias("line"))))["line"]
         piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
         pieces = lines.groupBy("file_path", piece.alias("piece")).agg(
@@ -157,7 +180,8 @@ def _piece_writer(folder_uri: str) -> Callable[[Iterator[Row]], None]:
             draft = f"{parent}/.{uuid.uuid4().hex}"
             file_system.create_dir(parent)
             with file_system.open_output_stream(draft, compression=None) as file:
-                file.write(content + b"\n")
+                # Readers drop one byte order mark, which must not be that of the first line.
+                file.write(BOM_UTF8 * content.startswith(BOM_UTF8) + content + b"\n")
             file_system.move(draft, target)
 
     return write

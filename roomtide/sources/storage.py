@@ -7,7 +7,7 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, closing, suppress
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,9 +48,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def files_below(spark: SparkSession, folder: str) -> Iterator[tuple[str, ...]]:
+    """The names that lead from ``folder`` to each file below it, hidden ones included."""
+    file_system, location = _locate(spark, folder)
+    pending = [((), location)] if file_system.exists(location) else []
+    while pending:
+        names, location = pending.pop()
+        for entry in file_system.listStatus(location):
+            path = entry.getPath()
+            if entry.isDirectory():
+                pending.append(((*names, path.getName()), path))
+            else:
+                yield *names, path.getName()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this library has written its final, so far unused, place."""
+    file_system, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def check_replaceable(spark: SparkSession, path: str, content: str = _TABLE_CONTENT) -> None:
@@ -169,14 +187,6 @@ class Scratch(AbstractContextManager):
             file_system.delete(location, True)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` in the shared folder, keeping their partitions and order."""
-    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 def tallied(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
     """Count ``rows``, and those meeting each condition, while they are being written.
 

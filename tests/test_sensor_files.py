@@ -1,11 +1,14 @@
 """Reading folders of sensor files. All files, with their corrupt lines, are made up."""
 
 import os
+import re
+
+import pytest
 
 from roomtide.jobs.ingest import ingest_files
 from roomtide.plans import files as file_jobs
 from roomtide.schema import LINES_SCHEMA, SENSORS
-from roomtide.sources.sensor_files import SensorFolder, UnpackedFolder
+from roomtide.sources.sensor_files import HiddenFilesError, SensorFolder, UnpackedFolder
 from roomtide.sources.storage import read_record
 from roomtide.streaming.ingest import start_file_ingest
 from roomtide.streaming.runner import Progress
@@ -30,6 +33,35 @@ def test_a_bad_field_costs_neither_its_neighbour_nor_the_job(spark, tmp_path):
     assert bag(folder.read(spark).select("time", "value")) == bag(expected)
 
 
+def test_very_long_and_odd_lines_give_a_row_from_files_streams_and_tables(spark, tmp_path):
+    lines = [LINE + "," * 200_000, "\t", "\0", f"{LINE}\r{LINE}", '"']
+    expected = bag([(at(0), 1.5), (at(0), None), *[(None, None)] * 3])
+    folder = SensorFolder(write_files(tmp_path / "in", {"313/co2.csv": "\n".join(lines)}))
+    progress = Progress(f"{tmp_path}/state")
+    start_file_ingest(spark, folder, f"{tmp_path}/live", progress).awaitTermination()
+    table = [("d/313/co2.csv", number, line) for number, line in enumerate(lines, start=1)]
+    from_table = file_jobs.ingest_sensor_files(spark, write_tables(tmp_path, sensor_lines=table))
+    for readings in (folder.read(spark), spark.read.parquet(f"{tmp_path}/live"), from_table):
+        assert bag(readings.select("time", "value")) == expected
+
+
+def test_unpacking_keeps_a_leading_mark_and_a_trailing_return_of_a_line(spark, tmp_path):
+    lines = frame(spark, [("d/313/co2.csv", 1, f"\N{BYTE ORDER MARK}{LINE}\r")], LINES_SCHEMA)
+    readings = UnpackedFolder(str(tmp_path)).unpack(lines).read(spark)
+    assert bag(readings.select("time", "value")) == {(None, None): 1}
+
+
+@pytest.mark.parametrize("path", ["_lab/co2.csv", ".5a/co2.csv", "313/_aux.csv"])
+def test_a_sensor_file_that_spark_would_hide_is_refused_by_name(spark, tmp_path, path):
+    harmless = dict.fromkeys(["313/co2.csv", "313/.csv", "_SUCCESS", ".git/config"], LINE)
+    assert SensorFolder(write_files(tmp_path, harmless)).read(spark).count() == 1
+    folder = SensorFolder(write_files(tmp_path, {path: LINE}))
+    for start in (folder.read, folder.stream):
+        with pytest.raises(HiddenFilesError, match=re.escape(path)):
+            start(spark)
+    assert SensorFolder(str(tmp_path), skip_hidden=True).read(spark).count() == 1
+
+
 def test_unpacked_paths_stay_inside_the_folder_and_come_back_unchanged(spark, tmp_path):
     paths = [
         "../../escaped/co2.csv",
