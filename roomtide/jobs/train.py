@@ -70,6 +70,30 @@ def evaluate_on_latest(
     return scored
 
 
+def train_with_label_index(
+    rows: DataFrame, model_dir: str, out_dir: str, boosting: Boosting = Boosting(index_label=True)
+) -> DataFrame:
+    """Fit and save a model that numbers its labels itself, and score all rows without their label.
+
+    ``rows`` may have null labels, which ``training.json`` counts.
+    """
+    OccupancyModel.fit(rows, boosting).save(model_dir)
+    model = OccupancyModel.load(model_dir)
+    predicted = model.predict(rows.withColumnRenamed("label", "truth"))
+    place = F.array_position(F.lit(model.labels).cast("array<int>"), F.col("truth"))
+    scored = predicted.select(
+        *rows.drop("label").columns,
+        F.col("truth").alias("label"),
+        (place - 1).cast("int").alias("label_index"),
+        "probability",
+        F.col("prediction").cast("int").alias("predicted_label"),
+    )
+    counted, tally = tallied(scored, unlabelled=F.isnull("label"))
+    scored = save_table(counted, f"{out_dir}/scored")
+    write_report(rows.sparkSession, f"{out_dir}/training.json", tally.get)
+    return scored
+
+
 def save_verified(model: OccupancyModel, model_dir: str, rows: DataFrame) -> OccupancyModel:
     """Save ``model`` and return it loaded again; fail if that changes the score of any row."""
     model.save(model_dir)

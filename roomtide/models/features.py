@@ -1,50 +1,40 @@
 """From rows to feature vectors: four measurements followed by the one-hot room.
 
-The fitted stages hold the list of room names, which grows with the estate and not with the data.
-Its length is checked before it is sent to the executors.
+Tables are encoded by a join with their numbered rooms, of which there may be any number. Only the
+stages of a model, which are saved with it, hold the names of the rooms that it was fitted on.
 """
 
 import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import (
     Bucketizer,
     OneHotEncoder,
-    StringIndexer,
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import signed_log
 from roomtide.functions.occupancy import has_room
+from roomtide.operators.slices import numbered
 from roomtide.schema import FEATURES
+from roomtide.sources.tables import literal_rows
 
-MAX_ROOMS = 1_000_000
 # Bin edges are placed to within about one part in this many of a value.
 EDGE_RESOLUTION = 4096
 
 
-def _room_counts(rows: DataFrame) -> DataFrame:
-    return rows.where(has_room()).groupBy("room").agg(F.count("*").alias("row_count"))
-
-
-def fit_room_indexer(rows: DataFrame, by_frequency: bool = True) -> StringIndexerModel:
-    """Number the non-empty rooms from 0: the most frequent first, if so asked, and then by name."""
-    order = [F.desc("row_count"), "room"] if by_frequency else ["room"]
-    rooms = [row.room for row in _room_counts(rows).orderBy(*order).take(MAX_ROOMS + 1)]
-    if len(rooms) > MAX_ROOMS:
-        raise ValueError(f"cannot encode over {MAX_ROOMS} rooms; fit a model with use_room=False")
-    return StringIndexerModel.from_labels(rooms, inputCol="room", outputCol="room_index")
-
-
-def fit_label_indexer(labelled: DataFrame) -> StringIndexerModel:
-    """Number the labels from 0, most frequent first. Rows without a label are skipped."""
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip")
-    return indexer.fit(labelled)
+def fit_indexer(counted: DataFrame, column: str, on_invalid: str = "error") -> StringIndexerModel:
+    """The stage that adds ``<column>_index``: from 0 by falling sum of ``count``, then by text."""
+    name = F.col(column).cast("string").alias("name")
+    totals = counted.dropna(subset=column).groupBy(name).agg(F.sum("count").alias("total"))
+    ranked = totals.toArrow().sort_by([("total", "descending"), ("name", "ascending")])
+    names = ranked["name"].to_pylist()
+    return StringIndexerModel.from_labels(names, column, f"{column}_index", on_invalid)
 
 
 def fit_binner(rows: DataFrame, features: Sequence[str], bins: int) -> Bucketizer:
@@ -77,45 +67,46 @@ def fit_binner(rows: DataFrame, features: Sequence[str], bins: int) -> Bucketize
     )
 
 
-def fit_feature_stages(
-    rows: DataFrame,
-    features: Sequence[str] = FEATURES,
-    use_room: bool = True,
-    on_missing: str = "skip",
-) -> PipelineModel:
-    """The stages that add a ``features`` vector; a null or NaN feature means "skip" or "error".
+def vector_stages(
+    features: Sequence[str], room_count: int, on_missing: str = "skip"
+) -> list[Transformer]:
+    """The stages that add ``features``; a null or NaN feature means "skip" or "error".
 
-    The last room has no slot of its own, so a single room adds nothing to the vector.
+    Rows need their ``room_index``. The last room has no slot, so a single room adds nothing.
     """
     stages, inputs = [], list(features)
-    if use_room:
-        indexer = fit_room_indexer(rows)
-        stages.append(indexer)
-        if len(indexer.labels) > 1:
-            encoder = OneHotEncoder(inputCol="room_index", outputCol="room_vector", dropLast=True)
-            stages.append(encoder.fit(indexer.transform(rows)))
-            inputs.append("room_vector")
+    if room_count > 1:
+        last_room = literal_rows(SparkSession.active(), [(room_count - 1,)], "room_index INT")
+        encoder = OneHotEncoder(inputCol="room_index", outputCol="room_vector", dropLast=True)
+        stages.append(encoder.fit(last_room))
+        inputs.append("room_vector")
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid=on_missing)
-    return PipelineModel([*stages, assembler])
+    return [*stages, assembler]
 
 
 def room_index(rows: DataFrame) -> DataFrame:
-    """Each non-empty room with its row count and the number that a model would give it."""
-    indexed = fit_room_indexer(rows).transform(_room_counts(rows))
-    return indexed.withColumn("room_index", F.col("room_index").cast("int"))
+    """Each non-empty room with its row count and its number: the most frequent first, by name."""
+    counts = rows.where(has_room()).groupBy("room").agg(F.count("*").alias("row_count"))
+    return numbered(counts, "room_index", -F.col("row_count"), "room")
 
 
 def label_index(labelled: DataFrame) -> DataFrame:
     """Each label with its row count and frequency index, and whether that index is the label."""
-    counts = labelled.groupBy("label").agg(F.count("*").alias("row_count"))
-    index = F.col("label_index").cast("int")
-    indexed = fit_label_indexer(labelled).transform(counts)
-    return indexed.withColumns({"label_index": index, "keeps_meaning": index == F.col("label")})
+    counts = labelled.dropna(subset="label").groupBy("label").agg(F.count("*").alias("row_count"))
+    indexed = numbered(counts, "label_index", -F.col("row_count"), F.col("label").cast("string"))
+    return indexed.withColumn("keeps_meaning", F.col("label_index") == F.col("label"))
+
+
+def _indexed(rows: DataFrame) -> tuple[DataFrame, list[Transformer]]:
+    """The rows that have a room, with its number, and the ``vector_stages`` for them."""
+    index = room_index(rows).select("room", "room_index")
+    return rows.join(index, "room"), vector_stages(FEATURES, index.count())
 
 
 def room_one_hot(rows: DataFrame) -> DataFrame:
     """Each row's room vector as its size and the position of its 1, null for the last room."""
-    encoded = PipelineModel(fit_feature_stages(rows).stages[:-1]).transform(rows.where(has_room()))
+    indexed, stages = _indexed(rows)
+    encoded = PipelineModel(stages[:-1]).transform(indexed)
     size, slot = F.lit(0), F.lit(None).cast("int")
     if "room_vector" in encoded.columns:
         size, slots, _ = _vector_parts("room_vector")
@@ -125,8 +116,8 @@ def room_one_hot(rows: DataFrame) -> DataFrame:
 
 def assemble_features(rows: DataFrame) -> DataFrame:
     """Room, time and ``features`` of every row that has a room and all four measurements."""
-    assembled = fit_feature_stages(rows).transform(rows.where(has_room()))
-    return assembled.select("room", "time", "features")
+    indexed, stages = _indexed(rows)
+    return PipelineModel(stages).transform(indexed).select("room", "time", "features")
 
 
 def vector_entries(vectors: DataFrame, column: str = "features") -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from roomtide.functions.numbers import all_finite
 from roomtide.functions.occupancy import prediction_of
 from roomtide.functions.text import evaluated_once
-from roomtide.models.features import fit_binner, fit_feature_stages
+from roomtide.models.features import fit_binner, fit_indexer, vector_stages
 from roomtide.schema import FEATURES, SEED
-from roomtide.session import tasks_for
-from roomtide.sources.storage import check_replaceable, checkpointed, materialize
+from roomtide.session import cached, tasks_for
+from roomtide.sources.storage import Scratch, check_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,11 @@ Evaluation = Callable[[DataFrame], tuple[DataFrame, list[Column]]]
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown, under logistic loss, and from which columns."""
+    """How the trees are grown, under logistic loss, and from which columns.
+
+    With ``index_label``, a stage of the model numbers the labels by frequency, and the trees
+    predict that number. Rows without a label then count toward the rooms but grow no tree.
+    """
 
     rounds: int = 20
     max_depth: int = 5
@@ -38,6 +42,7 @@ class Boosting:
     seed: int = SEED
     features: Sequence[str] = FEATURES
     use_room: bool = True
+    index_label: bool = False
 
     def classifier(self) -> GBTClassifier:
         return GBTClassifier(
@@ -64,6 +69,8 @@ class OccupancyModel:
         stages = pipeline.stages
         self._trees = _first(stages, GBTClassificationModel)
         self._encoding = stages[: stages.index(_first(stages, VectorAssembler)) + 1]
+        self._room_indexer = _first(self._encoding, StringIndexerModel)
+        self._label_indexer = _first(stages[len(self._encoding) :], StringIndexerModel)
 
     @classmethod
     def fit(cls, rows: DataFrame, boosting: Boosting = Boosting()) -> Self:
@@ -75,22 +82,17 @@ class OccupancyModel:
         """
         binner = fit_binner(rows, boosting.features, boosting.max_bins)
         bins = binner.getOutputCols()
-        encoding = fit_feature_stages(rows, bins, boosting.use_room, on_missing="error")
         # The cast drops the metadata by which the trees would take bins for unordered categories.
         binned = binner.transform(rows).withColumns({n: F.col(n).cast("int") for n in bins})
         cell = [*bins, "label", *(["room"] if boosting.use_room else [])]
-        cells = materialize(binned.groupBy(*cell).count(), "training-cells")
-
-        stages = [binner, *encoding.stages]
-        if cell_count := cells.count():
-            # A fixed order makes the trees independent of how the rows were laid out.
-            spread = cells.repartition(tasks_for(rows.sparkSession, cell_count), *cell)
-            vectors = encoding.transform(spread.sortWithinPartitions(*cell))
-            training = checkpointed(vectors.select("features", "label", "count"))
-            stages.append(boosting.classifier().setWeightCol("count").fit(training))
-        else:
-            log.warning("no rows to train on; every probability will be null")
-        return cls(PipelineModel(stages))
+        with Scratch(rows.sparkSession, "training-cells") as scratch:
+            cells = scratch.add(binned.groupBy(*cell).count())
+            encoding = [fit_indexer(cells, "room")] if boosting.use_room else []
+            encoding += vector_stages(bins, len(encoding[0].labels) if encoding else 0, "error")
+            if boosting.index_label:
+                encoding.append(fit_indexer(cells, "label", on_invalid="skip"))
+            trees = _grow_trees(cells.dropna(subset="label"), PipelineModel(encoding), boosting)
+        return cls(PipelineModel([binner, *encoding, *trees]))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -104,8 +106,13 @@ class OccupancyModel:
     @cached_property
     def rooms(self) -> list[str] | None:
         """The rooms seen in training, or None if the model scores any room."""
-        indexer = _first(self._encoding, StringIndexerModel)
-        return indexer.labels if indexer else None
+        return self._room_indexer.labels if self._room_indexer else None
+
+    @cached_property
+    def labels(self) -> list[int]:
+        """The labels in the order in which the trees know them."""
+        texts = self._label_indexer.labels if self._label_indexer else ["0", "1"]
+        return [int(float(text)) for text in texts]
 
     @cached_property
     def features(self) -> list[str]:
@@ -115,9 +122,10 @@ class OccupancyModel:
 
     def score(self, rows: DataFrame, column: str = "probability") -> DataFrame:
         """Add ``column``, the chance of motion, and ``known_room``. No label is needed."""
+        motion = self.labels.index(1) if 1 in self.labels else 1
 
         def probability(vectors: DataFrame) -> tuple[DataFrame, list[Column]]:
-            return self._trees.transform(vectors), [vector_to_array(F.col("probability"))[1]]
+            return self._trees.transform(vectors), [vector_to_array(F.col("probability"))[motion]]
 
         return self._add(rows, [column], probability)
 
@@ -150,14 +158,21 @@ class OccupancyModel:
         shares = dict.fromkeys(self.features, 0.0) | dict(zip(self.features, slots))
         return {**shares, "room": sum(slots[len(shares) :], 0.0)}
 
+    def _with_known_room(self, rows: DataFrame) -> DataFrame:
+        """An indexer that keeps unknown and null rooms gives them the number after the last."""
+        if not self.rooms:
+            return rows.withColumn("known_room", F.lit(self.rooms is None))
+        lenient = self._room_indexer.copy().setHandleInvalid("keep").setOutputCol("known_room")
+        numbered = lenient.transform(rows.drop("known_room"))
+        return numbered.withColumn("known_room", F.col("known_room") < len(self.rooms))
+
     def _add(self, rows: DataFrame, names: Sequence[str], evaluate: Evaluation) -> DataFrame:
         """Add what ``evaluate`` makes of the feature vectors, in one pass over ``rows``.
 
         A row that cannot be scored goes through the stages with stand-in inputs and has its outputs
         blanked afterwards, which spares reading the input twice to filter it and put it together.
         """
-        known_room = F.lit(True) if self.rooms is None else F.col("room").isin(self.rooms)
-        rows = rows.drop(*names).withColumn("known_room", F.coalesce(known_room, F.lit(False)))
+        rows = self._with_known_room(rows.drop(*names))
         if not self._trees:
             return rows.withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
 
@@ -176,5 +191,20 @@ class OccupancyModel:
         return scored.select("row.*", *kept)
 
 
+def _grow_trees(cells: DataFrame, encoding: PipelineModel, boosting: Boosting) -> list:
+    """The last stage of a model, or none if there is nothing to learn from."""
+    if not (cell_count := cells.count()):
+        log.warning("no rows to train on; every probability will be null")
+        return []
+    # A fixed order makes the trees independent of how the rows were laid out.
+    cell = cells.drop("count").columns
+    spread = cells.repartition(tasks_for(cells.sparkSession, cell_count), *cell)
+    vectors = encoding.transform(spread.sortWithinPartitions(*cell))
+    target = "label_index" if boosting.index_label else "label"
+    classifier = boosting.classifier().setLabelCol(target).setWeightCol("count")
+    with cached(vectors.select("features", F.col(target).cast("int"), "count")) as training:
+        return [classifier.fit(training)]
+
+
 def _first(stages: Sequence, kind: type):
     return next((stage for stage in stages if isinstance(stage, kind)), None)

@@ -5,20 +5,22 @@ a grouped sum over all rows, and only the five-by-five system of each room is so
 The models are a table with one row per room, which is joined to the rows it scores.
 """
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import clipped, signed_log
 from roomtide.operators.skew import join_before_grouping
 from roomtide.schema import FEATURES
-from roomtide.sources.storage import materialize
+from roomtide.sources.storage import Scratch
 
 MIN_ROWS_PER_LABEL = 5
-NEWTON_STEPS = 6
+# A room's fit has converged once a step moves no weight by more than this.
+TOLERANCE = 1e-4
 # The weight of the squared coefficients beside the summed log loss; it steadies the small rooms.
 RIDGE = 2.0
 # Sensor spikes are cut off this many standard deviations from the room's mean.
@@ -30,18 +32,43 @@ def fit_room_models(rows: DataFrame, min_rows_per_label: int = MIN_ROWS_PER_LABE
     """One row per room with ``room_train_rows`` and its model; ``weights`` is null without one."""
     positives = F.count_if(F.col("label") == 1)
     enough = F.least(positives, F.count("*") - positives) >= min_rows_per_label
+    log_odds = F.log(F.try_divide(positives, F.count("*") - positives))
+    start = F.array(log_odds, *[F.lit(0.0)] * len(FEATURES))
     models = rows.groupBy("room").agg(
         F.count("*").alias("room_train_rows"),
         F.array(*[F.avg(signed_log(name)) for name in FEATURES]).alias("means"),
         F.array(*[F.stddev_pop(signed_log(name)) for name in FEATURES]).alias("deviations"),
-        F.when(enough, F.array_repeat(F.lit(0.0), TERMS)).alias("weights"),
+        F.when(enough, start).alias("weights"),
+        F.when(enough, F.array_repeat(F.lit(math.inf), TERMS)).alias("step"),
+        F.lit(math.inf).alias("least_loss"),
+    )
+    unsettled = F.exists("step", lambda step: F.abs(step) > TOLERANCE)
+    rounds = Scratch(rows.sparkSession, "room-models")
+    models = rounds.add(models)
+    while not models.where(unsettled).isEmpty():
+        proposed = models.join(_newton_steps(rows, models.where(unsettled)), "room", "left")
+        models = rounds.replace(_take_steps(proposed).select(models.columns))
+    return models.drop("step", "least_loss")
+
+
+def _take_steps(proposed: DataFrame) -> DataFrame:
+    """Take each room's Newton step. If the last step has raised its loss, take half of it back."""
+    weights, step, newton_step = map(F.col, ("weights", "step", "newton_step"))
+    half = F.transform(step, lambda change: change / 2)
+
+    def choose(forward: Column, back: Column, settled: Column) -> Column:
+        overshot = F.col("loss") > F.col("least_loss")
+        return F.when(overshot, back).when(~overshot, forward).otherwise(settled)
+
+    ahead = F.zip_with(weights, newton_step, lambda weight, change: weight + change)
+    behind = F.zip_with(weights, half, lambda weight, change: weight - change)
+    return proposed.withColumns(
+        {
+            "weights": choose(ahead, behind, weights),
+            "step": choose(newton_step, half, step),
+            "least_loss": F.least("loss", "least_loss"),
+        }
     )
-    for _ in range(NEWTON_STEPS):
-        models = materialize(models, "room-models")
-        moved = F.zip_with("weights", "step", lambda weight, step: weight + step)
-        stepped = models.join(_newton_steps(rows, models), "room", "left")
-        models = stepped.withColumn("weights", moved).drop("step")
-    return models
 
 
 def score_by_room(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -52,17 +79,18 @@ def score_by_room(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _evaluate(rows_with_models: DataFrame) -> DataFrame:
-    """Add the model's inputs ``x0`` (constant) to ``x4``, and its ``probability``."""
+    """Add the model's inputs ``x0`` (constant) to ``x4``, its ``margin`` and ``probability``."""
     inputs = {"x0": F.lit(1.0)}
     for at, name in enumerate(FEATURES):
         z = F.try_divide(signed_log(name) - F.col("means")[at], F.col("deviations")[at])
         inputs[f"x{at + 1}"] = clipped(F.zeroifnull(z), -CLIP, CLIP)
     margin = sum(F.col(name) * F.col("weights")[at] for at, name in enumerate(inputs))
-    return rows_with_models.withColumns(inputs).withColumn("probability", 1 / (1 + F.exp(-margin)))
+    evaluated = rows_with_models.withColumns(inputs).withColumn("margin", margin)
+    return evaluated.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
 
 
 def _newton_steps(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Each modelled room's ``step`` toward the minimum of its penalised log loss."""
+    """Each model's penalised log ``loss``, and the ``newton_step`` toward its minimum."""
 
     @F.pandas_udf("array<double>")
     def solve(weights: pd.Series, slope: pd.Series, curvature: pd.Series) -> pd.Series:
@@ -81,8 +109,11 @@ def _newton_steps(rows: DataFrame, models: DataFrame) -> DataFrame:
     products = [x * y for x, y in combinations_with_replacement(inputs, 2)]
     curvature = F.array(*[F.sum(product * variance) for product in products])
     weights = F.array(*[F.max(F.col("weights")[at]) for at in range(TERMS)])
+    against = F.col("margin") * (1 - 2 * F.col("label"))
+    log_loss = F.sum(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against))))
+    loss = log_loss + RIDGE / 2 * sum(weights[at] ** 2 for at in range(1, TERMS))
     return (
-        _evaluate(join_before_grouping(rows, models.dropna(subset="weights"), ["room"]))
+        _evaluate(join_before_grouping(rows, models, ["room"]))
         .groupBy("room")
-        .agg(solve(weights, slope, curvature).alias("step"))
+        .agg(loss.alias("loss"), solve(weights, slope, curvature).alias("newton_step"))
     )

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import DAY, period_number
-from roomtide.models.features import fit_room_indexer
 from roomtide.models.occupancy import Boosting, OccupancyModel
 from roomtide.operators.evaluation import area_under_roc
+from roomtide.operators.slices import numbered
 from roomtide.session import concurrently
 
 FOLDS = 3
@@ -25,8 +25,8 @@ def day_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 def room_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Deal whole rooms into folds, in the order of their names."""
-    numbered = fit_room_indexer(rows, by_frequency=False).transform(rows)
-    return numbered.withColumn("fold", F.col("room_index").cast("int") % folds).drop("room_index")
+    rooms = numbered(rows.select("room").distinct(), "room_no", "room")
+    return rows.join(rooms, "room").select(*rows.columns, (F.col("room_no") % folds).alias("fold"))
 
 
 def _fit_without(rows: DataFrame, fold: int, boosting: Boosting) -> OccupancyModel:

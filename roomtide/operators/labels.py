@@ -24,6 +24,12 @@ def usable_rows(wide: DataFrame) -> DataFrame:
     return label_rows(wide.where(has_room() & is_motion_count() & all_finite(FEATURES)))
 
 
+def scorable_rows(wide: DataFrame) -> DataFrame:
+    """The rows that have a room and four finite features. Only real motion counts give a label."""
+    counted = wide.withColumn("pir_value", F.when(is_motion_count(), F.col("pir_value")))
+    return label_rows(counted.where(has_room() & all_finite(FEATURES)))
+
+
 def motion_labels(readings: DataFrame) -> DataFrame:
     """Room, time and label of each real motion count. Repeats stay, so this works on a stream."""
     motion = placed_readings(readings, ["pir"]).where(is_motion_count("value"))

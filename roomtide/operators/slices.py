@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import HOUR, MINUTE, period_number, period_start, second_bit
 from roomtide.operators.readings import bundle_readings, unbundle
 from roomtide.session import parallelism
+from roomtide.sources.storage import Scratch, materialize
 
 # Times are whole seconds, so a slice of a series without repeats has at most this many rows.
 SLICE_SECONDS = 6 * HOUR
@@ -69,6 +70,15 @@ def quantile_slices(rows: DataFrame, column: str, population: DataFrame | None =
     return Bucketizer(splits=splits, inputCol=column, outputCol="slice_no").transform(rows)
 
 
+def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``slice_no`` that rises with ``order``, of any type, and is evenly filled.
+
+    The edges come from a sample, so store the result before reading it more than once.
+    """
+    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
+    return ranged.withColumn("slice_no", F.spark_partition_id())
+
+
 def running_totals(
     sliced: DataFrame, keys: Sequence[str], order: str, counts: Sequence[str], descending=False
 ) -> DataFrame:
@@ -97,6 +107,28 @@ def running_totals(
     )
 
 
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Store ``rows`` with their place in an ``order`` without ties, from 0, as column ``name``."""
+    with Scratch(rows.sparkSession, name) as scratch:
+        counted = rows.withColumns({"turn": F.struct(*order), "rows": F.lit(1)})
+        ranked = running_totals(scratch.add(range_slices(counted, ["turn"])), [], "turn", ["rows"])
+        place = (F.col("running_rows") - 1).cast("int").alias(name)
+        return materialize(ranked.select(*rows.columns, place), name)
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each group's ``median``, the ceil(n/2)-th smallest of its n values, however large it is."""
+    counts = rows.dropna(subset=column).groupBy(F.struct(*keys).alias("group"), column).count()
+    sliced = materialize(range_slices(counts, ["group", column]), "medians")
+    return (
+        running_totals(sliced, ["group"], column, ["count"])
+        .where(2 * F.col("running_count") >= F.col("total_count"))
+        .groupBy("group")
+        .agg(F.min(column).alias("median"))
+        .select("group.*", "median")
+    )
+
+
 def preceding_max(sliced: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
     """Add ``preceding_max``: the greatest ``column`` among the group's earlier rows, or null."""
 

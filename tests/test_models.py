@@ -1,5 +1,7 @@
 """The models themselves, against plain Spark ML, NumPy and held-out rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -7,12 +9,15 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from roomtide.jobs.train import evaluate_on_latest
 from roomtide.models.baseline import odds_ratios
 from roomtide.models.conditions import cluster_conditions
 from roomtide.models.features import fit_binner
 from roomtide.models.occupancy import Boosting, OccupancyModel
 from roomtide.models.per_room import fit_room_models, score_by_room
 from roomtide.models.store import ModelStore
+from roomtide.models.validation import out_of_fold_scores, room_folds
+from roomtide.operators.splits import ranks_up_to
 from roomtide.plans import training
 from roomtide.plans.inputs import usable_snapshots
 from roomtide.schema import FEATURES, LABELLED_SCHEMA, WIDE_SCHEMA
@@ -66,10 +71,44 @@ def test_a_dominant_value_does_not_swallow_its_rare_neighbours(spark):
     assert sorted(bag(binned.select("light_bin")).values()) == [1, 1, 500]
 
 
-def test_too_many_rooms_are_refused_rather_than_cut_off(usable, monkeypatch):
-    monkeypatch.setattr("roomtide.models.features.MAX_ROOMS", 3)
-    with pytest.raises(ValueError, match="use_room=False"):
-        OccupancyModel.fit(usable)
+def test_room_names_stay_out_of_the_plan(usable, small_model, capsys):
+    small_model.score(usable).explain(extended=True)
+    assert "print room" in small_model.rooms[1:] and "print room" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("kept", "labels"), [("true", [1, 0]), ("label = 1", [1])])
+def test_the_probability_is_that_of_motion_whichever_index_it_has(usable, kept, labels):
+    mostly_occupied = usable.withColumn("label", 1 - F.col("label")).where(kept)
+    model = OccupancyModel.fit(mostly_occupied, replace(STUMP, index_label=True))
+    scored = to_pandas(model.predict(mostly_occupied))
+    assert model.labels == labels and (scored.prediction == scored.label).mean() > 0.9
+
+
+def test_held_out_labels_never_affect_a_probability(usable, tmp_path):
+    def flipped(condition):
+        return usable.withColumn("label", F.abs(F.col("label") - condition.cast("int")))
+
+    def on_latest(rows):
+        return bag(evaluate_on_latest(rows, str(tmp_path), STUMP).drop("label"))
+
+    def in_own_room(rows):
+        scored = out_of_fold_scores(room_folds(rows), replace(STUMP, use_room=False))
+        return bag(scored.where("room = '313'").drop("label"))
+
+    (in_training,) = ranks_up_to(usable, [0.8])
+    assert on_latest(flipped(~in_training)) == on_latest(usable) != on_latest(flipped(in_training))
+    assert in_own_room(flipped(F.col("room") == "313")) == in_own_room(usable)
+
+
+def test_hour_and_weekday_reach_the_model(spark, tmp_path):
+    """The measurements never change, so only the calendar can tell when the room is in use."""
+    times = [at(3600 * hour) for hour in range(24 * 35)]
+    rows = [
+        (float(9 <= time.hour < 17 and time.weekday() < 5), 400.0, 21.0, 3.0, 50.0, time, "313")
+        for time in times
+    ]
+    scored = training.train_with_time_features(spark, write_tables(tmp_path, room_snapshots=rows))
+    assert set(bag(scored.select("label", "prediction"))) == {(0, 0.0), (1, 1.0)}
 
 
 def test_the_first_trees_score_like_a_shorter_model(usable, small_model):
@@ -147,6 +186,16 @@ def test_each_room_learns_its_own_rule(spark):
     assert (scored.probability - scored.label).abs().max() < 0.2
 
 
+@pytest.mark.parametrize("light_when_occupied", [0, 300])
+def test_a_room_with_a_rare_label_is_fitted_to_its_base_rate(spark, light_when_occupied):
+    label = (F.col("id") < 10).cast("int")
+    values = {name: 20 + F.sin(F.col("id") * number) for number, name in enumerate(FEATURES, 1)}
+    values["light_value"] += light_when_occupied * label
+    rows = spark.range(200_000).withColumns({**values, "room": F.lit("313"), "label": label})
+    (mean,) = score_by_room(rows, fit_room_models(rows)).agg(F.avg("probability")).first()
+    assert mean == pytest.approx(10 / 200_000, rel=1e-3)
+
+
 def test_clusters_are_tight_and_every_row_lies_with_its_nearest_centre(spark, office, tmp_path):
     rows = to_pandas(training.cluster_room_conditions(spark, office, str(tmp_path)))
     points, cluster = standardised(rows), rows.cluster_id.to_numpy()

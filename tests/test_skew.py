@@ -5,12 +5,14 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.models import per_room
+from roomtide.operators import components
 from roomtide.operators.alignment import align_exact
 from roomtide.operators.labels import attach_labels
 from roomtide.operators.series import outliers
 from roomtide.operators.skew import number_copies
 from roomtide.operators.splits import ranked_split
-from roomtide.schema import SENSORS
+from roomtide.schema import FEATURES, SENSORS
 from roomtide.session import configured
 from tests.support import bag, frame
 
@@ -43,7 +45,46 @@ def labelled(readings):
     return attach_labels(readings, readings.groupBy("room", "time").agg(F.lit(1).alias("label")))
 
 
-@pytest.mark.parametrize("operator", [align_exact, ranked_split, outliers, labelled])
+def with_room_models(readings):
+    """Rows of which most are in one room, and a model for each room."""
+    room = F.concat("sensor", F.unix_seconds("time"))
+    label = (F.col("value") > 0).cast("int")
+    rows = readings.withColumns({"room": room, "label": label, **dict.fromkeys(FEATURES, F.lit(1))})
+    return rows, per_room.fit_room_models(rows)
+
+
+def fitted_by_room(readings):
+    rows, models = with_room_models(readings)
+    return per_room._newton_steps(rows, models.dropna())
+
+
+def scored_by_room(readings):
+    return per_room.score_by_room(*with_room_models(readings))
+
+
+def linked_through_small_hub(readings):
+    edges = readings.select(F.abs(F.xxhash64("value")), F.unix_seconds("time"))
+    return components._link_larger(edges.toDF("node", "root"))
+
+
+def linked_through_large_hub(readings):
+    edges = readings.select(F.unix_seconds("time"), -F.abs(F.xxhash64("value")))
+    return components._link_smaller(edges.toDF("node", "root"))
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        align_exact,
+        ranked_split,
+        outliers,
+        labelled,
+        fitted_by_room,
+        scored_by_room,
+        linked_through_small_hub,
+        linked_through_large_hub,
+    ],
+)
 def test_a_join_that_cannot_be_broadcast_splits_its_hot_key(hot_readings, capsys, operator):
     result = operator(hot_readings)
     result.toArrow()
