@@ -1,11 +1,17 @@
 """UTC calendar parts, computed from epoch seconds so that the session time zone plays no part."""
 
+from collections.abc import Collection
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roomtide.functions.numbers import any_of
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+_DAY_RANGES = 16
 
 # Options that make Spark's CSV and JSON writers spell an instant in ISO 8601 without loss.
 ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -20,6 +26,21 @@ def period_start(time: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
+def on_days(time: str, days: Collection[int]) -> Column:
+    """Whether ``time`` is on one of the numbered days, in a form by which Parquet can skip rows.
+
+    The days are enclosed in a few ranges, parted at the widest gaps between them.
+    """
+    ordered = sorted(days)
+    gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _DAY_RANGES - 1]
+    edges = sorted([*ordered[:1], *ordered[-1:], *(day for gap in gaps for day in gap)])
+    ranges = [
+        F.col(time).between(*[F.timestamp_seconds(F.lit(day * DAY)) for day in (first, last + 1)])
+        for first, last in zip(edges[::2], edges[1::2])
+    ]
+    return any_of(ranges) & period_number(time, DAY).isin(ordered)
+
+
 def second_bit(time: Column | str) -> Column:
     """The second within its minute as one bit, so that ``bit_or`` gathers a minute's seconds."""
     second = F.pmod(F.unix_seconds(time), MINUTE).cast("int")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import DAY, period_number, utc_date
+from roomtide.functions.clock import DAY, on_days, period_number, utc_date
 from roomtide.functions.numbers import any_of
 from roomtide.operators.lines import delivered_readings
 from roomtide.operators.readings import distinct_readings, wide_moments
@@ -42,13 +42,6 @@ def _change_by(delivery: str, otherwise: str) -> Column:
     return change.alias("change")
 
 
-def _on_days(days: Collection[int]) -> Column:
-    """Whether ``time`` is on one of the numbered days. Parquet can skip by the enclosing range."""
-    first, last = min(days, default=0), max(days, default=0)
-    enclosing = [F.timestamp_seconds(F.lit(day * DAY)) for day in (first, last + 1)]
-    return F.col("time").between(*enclosing) & period_number("time", DAY).isin(*days)
-
-
 class ReadingArchive:
     """The cleaned readings, one value per room, sensor and second, partitioned by time."""
 
@@ -106,7 +99,7 @@ class AlignedTable:
         key = list(MOMENT)
         arrived = materialize(wide_moments(delivered_readings(lines)), "delivery")
         days = partitions_in(arrived, period_number("time", DAY))
-        archived = wide_moments(readings.where(_on_days(days)))
+        archived = wide_moments(readings.where(on_days("time", days)))
         touched = arrived.select(*key, F.struct(*MEASUREMENTS).alias("new")).join(
             archived.select(*key, F.struct(*MEASUREMENTS).alias("archived")), key, "left"
         )

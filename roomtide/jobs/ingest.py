@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.occupancy import is_binary, occupancy_label
+from roomtide.operators import profiling
 from roomtide.operators.alignment import align_exact, stack_by_sensor
 from roomtide.operators.labels import label_rows
 from roomtide.operators.lines import check_sensor_lines
-from roomtide.operators.profiling import missing_values
 from roomtide.schema import MOMENT, READING_COLUMNS, SENSOR_COLUMNS
 from roomtide.sources.sensor_files import SensorFolder
 from roomtide.sources.storage import save_table, tallied, write_report
@@ -44,13 +44,27 @@ def build_labelled(spark: SparkSession, files: SensorFolder, out_dir: str) -> Da
     ``labelling.json`` counts each aligned column's missing values, and labels other than 0 and 1.
     """
     aligned = align_exact(ingest_files(spark, files, f"{out_dir}/readings"))
-    missing = {f"missing_{column}": is_so for column, is_so in missing_values(aligned).items()}
+    missing = {f"missing_{name}": test for name, test in profiling.missing_values(aligned).items()}
     counted, tally = tallied(aligned, other_labels=~is_binary(occupancy_label()), **missing)
     labelled = save_table(label_rows(counted), f"{out_dir}/labelled")
     write_report(spark, f"{out_dir}/labelling.json", tally.get)
     return labelled
 
 
+def profile_files(spark: SparkSession, files: SensorFolder, out_dir: str) -> DataFrame:
+    """Explore a delivery, and return its ``profile``: each measurement, overall and by label.
+
+    Also written are ``readings`` and ``aligned``, an ``overview`` of what was read, and
+    ``motion_values``, which says how often each raw motion value occurs among the aligned rows.
+    """
+    readings = ingest_files(spark, files, f"{out_dir}/readings")
+    aligned = save_table(align_exact(readings), f"{out_dir}/aligned")
+    save_table(profiling.readings_overview(readings), f"{out_dir}/overview")
+    save_table(profiling.value_distribution(aligned, "pir_value"), f"{out_dir}/motion_values")
+    labelled = aligned.withColumn("label", occupancy_label())
+    return save_table(profiling.label_profile(labelled), f"{out_dir}/profile")
+
+
 def load_checked_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write good lines to ``readings`` and bad ones to ``quarantine``, and return the bad ones.
 

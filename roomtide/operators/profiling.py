@@ -1,6 +1,6 @@
 """First looks at a table: what is missing, how values spread and how the classes balance.
 
-Every profile reads its input once, however many columns it describes.
+A profile describes all its columns in the same pass over its input.
 """
 
 from collections.abc import Sequence
@@ -48,19 +48,39 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def summary_statistics(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """Count, mean, sample standard deviation and range of each column's finite values."""
+    described = [F.struct(F.lit(name).alias("column_name"), *_spread_of(name)) for name in columns]
+    return _one_row_each(rows, described)
 
-    def describe(name: str) -> Column:
-        return F.struct(
+
+def label_profile(labelled: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:
+    """Missing values and summary statistics of each column, over all rows and for each label."""
+    count, total = F.count("*"), labelled.agg(F.count("*")).scalar()
+    described = [
+        F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.avg(name).alias("mean_value"),
-            F.stddev_samp(name).alias("stddev_value"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
+            count.alias("row_count"),
+            F.try_divide(count, total).alias("share"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            F.count_if(F.isnan(name)).alias("nan_count"),
+            *_spread_of(name),
         )
-
-    finite = rows.select(*[finite_or_null(name).alias(name) for name in columns])
-    return _one_row_each(finite, [describe(name) for name in columns])
+        for name in columns
+    ]
+    by_label = labelled.groupBy("label").agg(F.array(*described).alias("columns"))
+    by_label = by_label.select(F.lit("label").alias("scope"), "label", F.inline("columns"))
+    overall = _one_row_each(labelled, described).withColumn("scope", F.lit("all"))
+    return by_label.unionByName(overall, allowMissingColumns=True)
+
+
+def _spread_of(name: str) -> list[Column]:
+    value = finite_or_null(name)
+    return [
+        F.count(value).alias("value_count"),
+        F.avg(value).alias("mean_value"),
+        F.stddev_samp(value).alias("stddev_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    ]
 
 
 def _one_row_each(rows: DataFrame, aggregates: list[Column]) -> DataFrame:

@@ -1,13 +1,18 @@
 """Jobs on newly delivered sensor files and on the archive they are merged into."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.jobs import archive, ingest
+from roomtide.jobs import archive, ingest, retention
 from roomtide.operators.lines import audit_files
-from roomtide.plans.inputs import period_days, unpack_delivery
+from roomtide.plans.inputs import unpack_delivery
 from roomtide.sources.storage import new_folder
 from roomtide.sources.tables import read_table
 
+# The years before which readings expire, in turn. A repeated expiry changes nothing.
+EXPIRY_YEARS = (2023, 2024, 2024)
+
 
 def ingest_sensor_files(
     spark: SparkSession, data_dir: str, out_dir: str = "", show: bool = False
@@ -23,6 +28,12 @@ def build_labelled_table(spark: SparkSession, data_dir: str, out_dir: str = "")
     return ingest.build_labelled(spark, unpack_delivery(spark, data_dir), out_dir)
 
 
+def profile_sensor_files(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Align the delivered files and describe each measurement, overall and for each label."""
+    out_dir = out_dir or new_folder(spark, "profile")
+    return ingest.profile_files(spark, unpack_delivery(spark, data_dir), out_dir)
+
+
 def audit_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file before it is loaded."""
     return audit_files(read_table(spark, data_dir, "sensor_lines"))
@@ -34,21 +45,23 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str = "")
     return ingest.load_checked_lines(read_table(spark, data_dir, "sensor_lines"), out_dir)
 
 
-def merge_file_delivery(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+def merge_file_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str = "", period_days: int = 1
+) -> DataFrame:
     """Store the reading archive, upsert the delivery into it and show what became of each value."""
     out_dir = out_dir or new_folder(spark, "merge")
-    days = period_days(spark, data_dir, "sensor_readings")
-    stored = archive.ReadingArchive(spark, f"{out_dir}/archive", days)
+    stored = archive.ReadingArchive(spark, f"{out_dir}/archive", period_days)
     stored.store(read_table(spark, data_dir, "sensor_readings"))
     return stored.merge(read_table(spark, data_dir, "sensor_lines"), delivery="sensor_lines")
 
 
-def refresh_aligned_table(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+def refresh_aligned_table(
+    spark: SparkSession, data_dir: str, out_dir: str = "", period_days: int = 1
+) -> DataFrame:
     """Store the aligned table and bring the moments that the delivery touches up to date."""
     out_dir = out_dir or new_folder(spark, "refresh")
     readings = read_table(spark, data_dir, "sensor_readings")
-    days = period_days(spark, data_dir, "sensor_readings")
-    stored = archive.AlignedTable(spark, f"{out_dir}/aligned", days)
+    stored = archive.AlignedTable(spark, f"{out_dir}/aligned", period_days)
     stored.store(readings)
     return stored.refresh(readings, read_table(spark, data_dir, "sensor_lines"), "sensor_lines")
 
@@ -57,3 +70,13 @@ def compact_reading_archive(spark: SparkSession, data_dir: str, out_dir: str = "
     """Rewrite the archive by sensor and day without exact copies, and count each folder's rows."""
     out_dir = out_dir or new_folder(spark, "compact")
     return archive.compact(read_table(spark, data_dir, "sensor_readings"), f"{out_dir}/readings")
+
+
+def expire_old_readings(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Replace the readings before 2024 by hourly summaries, and account for every hour's rows."""
+    out_dir = out_dir or new_folder(spark, "tiers")
+    tiers = retention.TieredArchive(spark, f"{out_dir}/raw", f"{out_dir}/summary")
+    tiers.store(read_table(spark, data_dir, "sensor_readings"))
+    for year in EXPIRY_YEARS:
+        tiers.expire(datetime(year, 1, 1, tzinfo=UTC))
+    return tiers.hours()

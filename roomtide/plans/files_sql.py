@@ -54,3 +54,32 @@ SELECT sensor, {utc("time")}::DATE AS reading_day, sum(copies)::BIGINT AS rows_i
        count(*) AS rows_out, count(DISTINCT room) AS rooms
 FROM (SELECT time, value, room, sensor, count(*) AS copies FROM sensor_readings GROUP BY ALL)
 GROUP BY 1, 2"""
+
+PROFILE_SENSOR_FILES = f"""
+WITH {LINES},
+aligned AS (SELECT *, {LABEL} AS label FROM ({five_way_join("ingested")})),
+names AS (
+    SELECT 'all' AS scope, NULL::INTEGER AS label, unnest(
+        ['pir_value', 'co2_value', 'temp_value', 'light_value', 'humidity_value']) AS column_name),
+cells AS (
+    SELECT label, column_name, raw, 1 AS counted, CASE WHEN isfinite(raw) THEN raw END AS value
+    FROM aligned UNPIVOT INCLUDE NULLS (
+        raw FOR column_name IN (pir_value, co2_value, temp_value, light_value, humidity_value)))
+SELECT scope, label, column_name, count(counted) AS row_count,
+       count(counted) / nullif((SELECT count(*) FROM aligned), 0) AS share,
+       count(counted) - count(raw) AS null_count, count(*) FILTER (isnan(raw)) AS nan_count,
+       count(value) AS value_count, avg(value) AS mean_value, stddev_samp(value) AS stddev_value,
+       min(value) AS min_value, max(value) AS max_value
+FROM (FROM names
+      UNION ALL BY NAME SELECT 'all' AS scope, * EXCLUDE (label) FROM cells
+      UNION ALL BY NAME SELECT 'label' AS scope, * FROM cells)
+GROUP BY scope, label, column_name"""
+
+EXPIRE_OLD_READINGS = """
+SELECT room, sensor, to_timestamp(floor(epoch(time) / 3600) * 3600) AS hour_start,
+       CASE WHEN time < TIMESTAMPTZ '2024-01-01 00:00:00Z' THEN 'summary' ELSE 'raw' END AS tier,
+       count(*) AS readings, count(finite) AS finite_values,
+       count(*) FILTER (finite > 0) AS positive_values, avg(finite) AS mean_value,
+       min(finite) AS min_value, max(finite) AS max_value
+FROM (SELECT *, CASE WHEN isfinite(value) THEN value END AS finite FROM sensor_readings)
+GROUP BY ALL"""

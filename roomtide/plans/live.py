@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.operators.profiling import loaded_series
-from roomtide.plans.inputs import addressed_messages, period_days
+from roomtide.plans.inputs import addressed_messages
 from roomtide.schema import INPUT_TOPIC, READINGS_SCHEMA
 from roomtide.session import configured, parallelism, tasks_for
 from roomtide.sources.sensor_files import UnpackedFolder
-from roomtide.sources.storage import new_folder, write_report
+from roomtide.sources.storage import exists, new_folder, save_table, write_report
 from roomtide.sources.tables import read_table, stream_table
 from roomtide.sources.topics import FolderTopics
-from roomtide.streaming import events, ingest, labelling, recovery, rollups
+from roomtide.streaming import events, ingest, labelling, recovery, repair, rollups
 from roomtide.streaming.runner import Progress
 
 DRILL_BATCHES = 3
@@ -53,6 +53,18 @@ def stream_quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str
     return gate.quarantine.read()
 
 
+def stream_repair_messages(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Complete the messages that lack a measurement with their room's typical value."""
+    out_dir = out_dir or new_folder(spark, "message-repair")
+    typical = f"{out_dir}/typical_values"
+    if not exists(spark, f"{typical}/_SUCCESS"):
+        save_table(repair.typical_values(read_table(spark, data_dir, "room_snapshots")), typical)
+    job = repair.MessageRepair(spark, typical, out_dir)
+    messages = stream_table(spark, data_dir, "office_messages")
+    job.start(messages, _progress(out_dir)).awaitTermination()
+    return job.repaired.read()
+
+
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the message stream between a write and its commit, restart it, and count its rows."""
     out_dir = new_folder(spark, "restart-drill")
@@ -79,11 +91,7 @@ def stream_room_window_means(spark: SparkSession, data_dir: str, out_dir: str =
 
 def stream_latest_room_state(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Keep each room's most recent measurements and its number of messages."""
-    out_dir = out_dir or new_folder(spark, "room-state")
-    state = rollups.LatestRoomState(spark, f"{out_dir}/table")
-    messages = stream_table(spark, data_dir, "office_messages")
-    state.start(messages, _progress(out_dir)).awaitTermination()
-    return state.read()
+    return _keep(rollups.LatestRoomState, spark, data_dir, out_dir, "office_messages")
 
 
 def stream_align_sensors(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
@@ -112,9 +120,9 @@ def _progress(out_dir: str) -> Progress:
 
 
 def _keep(kind: type, spark: SparkSession, data_dir: str, out_dir: str, *feeds: str) -> DataFrame:
-    """Bring a time-partitioned live table up to date with the tables ``feeds``, and read it."""
+    """Bring a live table up to date with the tables ``feeds``, and read it."""
     out_dir = out_dir or new_folder(spark, "live")
-    live = kind(spark, f"{out_dir}/table", period_days=period_days(spark, data_dir, *feeds))
+    live = kind(spark, f"{out_dir}/table")
     streams = [stream_table(spark, data_dir, feed) for feed in feeds]
     live.start(*streams, _progress(out_dir)).awaitTermination()
     return live.read()

@@ -92,3 +92,25 @@ nearest AS (
 SELECT msg_partition, msg_offset, room, time, CASE WHEN recent THEN pir_time END AS pir_time,
        CASE WHEN recent THEN (value > 0)::INTEGER END AS label
 FROM nearest"""
+
+STREAM_REPAIR_MESSAGES = f"""
+WITH {MESSAGES},
+known AS (
+    FROM room_snapshots UNPIVOT (value FOR feature IN ({_FEATURES})) WHERE isfinite(value)),
+by_room AS (SELECT room, feature, quantile_disc(value, 0.5) AS of_room FROM known GROUP BY ALL),
+overall AS (SELECT feature, quantile_disc(value, 0.5) AS of_all FROM known GROUP BY ALL),
+cells AS (
+    SELECT *, CASE WHEN isfinite(raw) THEN raw END AS own
+    FROM messages UNPIVOT INCLUDE NULLS (raw FOR feature IN ({_FEATURES})) WHERE room <> ''),
+filled AS (
+    SELECT *, coalesce(own, of_room, of_all) AS value
+    FROM cells LEFT JOIN by_room USING (room, feature) LEFT JOIN overall USING (feature))
+SELECT msg_partition, msg_offset,
+       max(value) FILTER (feature = 'co2_value') AS co2_value,
+       max(value) FILTER (feature = 'temp_value') AS temp_value,
+       max(value) FILTER (feature = 'light_value') AS light_value,
+       max(value) FILTER (feature = 'humidity_value') AS humidity_value,
+       time, room,
+       (count(coalesce(own, of_room)) - count(own))::INTEGER AS room_fills,
+       (count(value) - count(coalesce(own, of_room)))::INTEGER AS overall_fills
+FROM filled GROUP BY msg_partition, msg_offset, time, room HAVING count(own) > 0"""

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from roomtide import schema
-from roomtide.sources.storage import size_in_bytes
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -27,10 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    return size_in_bytes(spark, f"{data_dir}/{name}.parquet")
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table in place as a stream; files added to it later arrive in later batches."""
     files_per_batch = FILES_PER_CORE * spark.sparkContext.defaultParallelism

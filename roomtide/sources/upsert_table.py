@@ -1,128 +1,66 @@
-"""Upserts into partitioned Parquet that rewrite only the partitions they touch, all or nothing.
+"""A partitioned Parquet table whose partitions are replaced all or nothing.
 
-Overwriting a partition with rows that were read from it loses them if the job stops halfway. So
-each partition has two folders, under ``slot=0`` and ``slot=1``. Spark's dynamic partition overwrite
-fills the idle ones, and a small record then names them as current. The idle folders hold stale
-rows, which is why such a table is read through ``UpsertTable.read`` and not as a plain folder.
+Every change writes its partitions into a new folder, and a small record then names them as current.
+Nothing is ever overwritten, so a job that stops halfway has changed nothing, and a DataFrame stays
+readable whatever is written after it was made.
 """
 
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import DAY
-from roomtide.session import cached
-from roomtide.sources.storage import read_record, settled, write_record
-from roomtide.sources.tables import literal_rows
+from roomtide.sources.storage import settled
+from roomtide.sources.versions import VersionedFolder
 
-Transform = Callable[[DataFrame], DataFrame]
-
-# Input of this size fills a partition per day; less input gets proportionally longer periods.
-BYTES_FOR_DAILY_PERIODS = 64 * 2**30
-LONGEST_PERIOD_DAYS = 128
 # Up to this many tasks share a partition that is too small for Spark to see it as skewed.
 WRITERS_PER_PARTITION = 8
 
 
-def period_days_for(input_bytes: int) -> int:
-    """How many days a partition should span so that it does not consist of tiny files."""
-    return max(1, min(LONGEST_PERIOD_DAYS, BYTES_FOR_DAILY_PERIODS // max(1, input_bytes)))
-
+def period_seconds(spark: SparkSession, path: str, days: int) -> int:
+    """The span of a partition of the table at ``path``, which cannot change once it is made."""
+    made_with = settled(spark, f"{path}/_period_days.json", lambda: days)
+    if made_with != days:
+        raise ValueError(f"{path} has partitions of {made_with} days, not of {days}")
+    return days * DAY
 
-def period_seconds(spark: SparkSession, path: str, days_if_new: int) -> int:
-    """The span of a partition of the tables under ``path``, which is fixed when they are made."""
-    return settled(spark, f"{path}/_period_days.json", lambda: days_if_new) * DAY
 
-
-def partitions_in(rows: DataFrame, *partitions: Column) -> set[int]:
+def partitions_in(rows: DataFrame, partition: Column) -> set[int]:
     """The partitions that ``rows`` fall into. The calendar, not the data, bounds their number."""
-    numbers = rows.select(F.explode(F.array(*partitions))).dropna().distinct()
-    return {number for (number,) in numbers.collect()}
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """The latest change, the partitions it wrote, and the current partitions of either slot."""
-
-    number: int = 0
-    change_id: str | None = None
-    written: list[int] = field(default_factory=list)
-    slots: list[list[int]] = field(default_factory=lambda: [[], []])
+    return {number for (number,) in rows.select(partition).dropna().distinct().collect()}
 
 
 @dataclass(frozen=True, eq=False)
-class UpsertTable:
-    """A table with one writer at a time. ``partition`` gives each row a whole number, not null."""
+class UpsertTable(VersionedFolder):
+    """``partition`` gives each row a whole number, not null."""
 
-    spark: SparkSession
-    path: str
-    schema: str
     partition: Column
 
     def partitions(self) -> set[int]:
-        return set().union(*self._latest().slots)
+        return set(map(_partition_of, self.latest().folders))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The whole table, or only ``partitions``, without listing the files of the others."""
-        folders = [
-            f"{self.path}/slot={slot}/part={number}"
-            for slot, numbers in enumerate(self._latest().slots)
-            for number in numbers
-            if partitions is None or number in partitions
-        ]
-        if not folders:
-            return literal_rows(self.spark, [], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = self.latest().folders
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._rows_in(folders)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._commit(rows, self.partitions())
+        self.replace(self.partitions(), rows)
 
-    def replace(self, partitions: Collection[int], rows: DataFrame) -> None:
+    def replace(self, partitions: Collection[int], rows: DataFrame, note: object = None) -> None:
         """Make ``rows`` the content of ``partitions``; one of them without rows is emptied."""
-        self._commit(rows, partitions)
-
-    def upsert(self, change_id: str, partitions: Collection[int], merge: Transform) -> set[int]:
-        """Replace the rows of ``partitions`` by ``merge(those rows)``; return those written.
-
-        Repeating the latest ``change_id`` merges nothing, which keeps sums and counts right.
-        """
-        latest = self._latest()
-        if latest.change_id == change_id:
-            return set(latest.written)
-        return self._commit(merge(self.read(partitions)), partitions, change_id)
-
-    def fold(self, change_id: str, rows: DataFrame, combine: Transform) -> set[int]:
-        """Upsert ``rows`` through ``combine``, which reduces rows of this layout to one per key.
-
-        As long as ``combine`` is associative and commutative, the table does not depend on how its
-        input was batched or ordered. All ``rows`` are read even if the change is a repeat, because
-        only then does Spark commit the state of a stream that they come from.
-        """
-        if not self.partitions():
-            return self._commit(combine(rows), (), change_id)
-        with cached(rows):
-            touched = partitions_in(rows, self.partition)
-            return self.upsert(change_id, touched, lambda old: combine(rows.unionByName(old)))
-
-    def _commit(
-        self, rows: DataFrame, replaced: Collection[int], change_id: str | None = None
-    ) -> set[int]:
-        latest = self._latest()
-        first, second = map(set, latest.slots)
-        written = self._write(rows, idle_slot=F.col("part").isin(*first).cast("int"))
-        if unread := written.difference(replaced) & (first | second):
+        kept = [name for name in self.latest().folders if _partition_of(name) not in partitions]
+        folder = self._new_name()
+        written = self._write(rows, folder)
+        if unread := written.intersection(map(_partition_of, kept)):
             raise ValueError(f"rows for partitions {sorted(unread)} would displace stored rows")
-        slots = [
-            sorted(first.difference(replaced) | (written - first)),
-            sorted(second.difference(replaced) | (written & first)),
-        ]
-        commit = _Commit(latest.number + 1, change_id, sorted(written), slots)
-        write_record(self.spark, self._record_path(commit.number), asdict(commit))
-        return written
-
-    def _write(self, rows: DataFrame, idle_slot: Column) -> set[int]:
+        self._commit(kept + [f"{folder}/part={number}" for number in sorted(written)], note)
+
+    def _write(self, rows: DataFrame, folder: str) -> set[int]:
         """Rebalancing packs a small partition into one file and spreads a huge one over many."""
         # A sum of doubles can differ in a task that is run again, so it must not choose the writer.
         exact_columns = [name for name, kind in rows.dtypes if kind != "double"]
@@ -133,18 +71,10 @@ class UpsertTable:
             .hint("rebalance", "part", "writer")
             .drop("writer")
             .observe(written, F.collect_set("part").alias("parts"))
-            .withColumn("slot", idle_slot)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("slot", "part")
-            .parquet(self.path)
+            .write.parquet(f"{self.path}/{folder}", partitionBy="part")
         )
         return set(written.get["parts"])
 
-    def _latest(self) -> _Commit:
-        """Records alternate between two files, so a half-written one leaves the other in force."""
-        commits = [_Commit(**read_record(self.spark, self._record_path(n))) for n in (0, 1)]
-        return max(commits, key=lambda commit: commit.number)
 
-    def _record_path(self, number: int) -> str:
-        return f"{self.path}/_commit-{number % 2}.json"
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

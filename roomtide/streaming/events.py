@@ -1,10 +1,13 @@
 """Live tables of events that depend on a row's neighbours in time, however far away those are.
 
-Both jobs keep three tables: the reduced input, a summary with one row per series and day, and the
+Both jobs keep the reduced input, a summary with one row per series and day, and the tables of
 events. A day's events follow from that day's input and from what the summaries say about the other
-days, so a late row rewrites its own period and the few whose surroundings it changes.
+days, so a late row has its own series' day worked out again, and the few whose surroundings it
+changes. Only the events that differ are written.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +16,7 @@ from roomtide.functions.clock import DAY, period_number, seconds_between
 from roomtide.functions.occupancy import has_room, is_active
 from roomtide.operators.messages import parse_messages
 from roomtide.session import cached
-from roomtide.sources.upsert_table import UpsertTable, partitions_in, period_seconds
+from roomtide.sources.live_table import DerivedTable, LiveTable, Scope
 from roomtide.streaming.runner import Progress
 
 
@@ -22,14 +25,13 @@ class ActivityChanges:
 
     SERIES = ("model_version", "room")
 
-    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
+    def __init__(self, spark: SparkSession, path: str):
         moment = "model_version STRING, room STRING, time TIMESTAMP, active BOOLEAN"
         summary = f"{moment}, ends_active BOOLEAN, last_flip TIMESTAMP"
         change = f"{moment}, previous_change TIMESTAMP"
-        self.period = period_number("time", period_seconds(spark, path, period_days))
-        self.moments = UpsertTable(spark, f"{path}/moments", moment, self.period)
-        self.days = UpsertTable(spark, f"{path}/days", summary, self.period)
-        self.changes = UpsertTable(spark, f"{path}/changes", change, self.period)
+        self.moments = LiveTable(spark, f"{path}/moments", moment, self._any_active)
+        self.days = DerivedTable(spark, f"{path}/days", summary)
+        self.changes = DerivedTable(spark, f"{path}/changes", change)
 
     def start(self, scores: DataFrame, progress: Progress) -> StreamingQuery:
         verdicts = scores.select(*self.SERIES, "time", is_active().alias("active"))
@@ -38,15 +40,16 @@ class ActivityChanges:
     def read(self) -> DataFrame:
         return self.changes.read()
 
-    def _add(self, verdicts: DataFrame, batch_key: str) -> None:
-        def any_active(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.SERIES, "time").agg(F.bool_or("active").alias("active"))
+    def _any_active(self, verdicts: DataFrame) -> DataFrame:
+        return verdicts.groupBy(*self.SERIES, "time").agg(F.bool_or("active").alias("active"))
 
-        touched = self.moments.fold(batch_key, verdicts, any_active)
-        self.days.replace(touched, self._summaries(self.moments.read(touched)))
+    def _add(self, verdicts: DataFrame, batch_key: str) -> None:
+        touched = Scope(self.moments.append(batch_key, verdicts), self.SERIES, DAY)
+        summaries = self._summaries(self.moments.read(touched.within))
+        self.days.revise(batch_key, summaries, touched.within)
         with cached(self._day_openings(touched)) as openings:
-            stale = partitions_in(openings.where("stale"), self.period)
-            self.changes.replace(stale, self._changes(self.moments.read(stale), openings))
+            stale = Scope(openings.where("stale"), self.SERIES, DAY).within
+            self.changes.revise(batch_key, self._changes(self.moments.read(stale), openings), stale)
 
     def _flips_within_days(self, moments: DataFrame) -> DataFrame:
         """Each day's first moment, whose ``was_active`` is null, and the flips that follow it."""
@@ -67,8 +70,8 @@ class ActivityChanges:
             F.max(F.when(F.col("was_active").isNotNull(), F.col("time"))).alias("last_flip"),
         ).drop("day")
 
-    def _day_openings(self, touched: set[int]) -> DataFrame:
-        """What each series' day inherits, and whether the touched periods can have altered that.
+    def _day_openings(self, touched: Scope) -> DataFrame:
+        """What each series' day inherits, and whether the touched days can have altered that.
 
         A flip inside a day is a change whatever came before, so it shields all later days.
         """
@@ -76,10 +79,10 @@ class ActivityChanges:
         earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
         opens_with_change = ~F.col("active").eqNullSafe(F.lag("ends_active").over(by_day))
         last_change = F.coalesce("last_flip", F.when(F.col("opens_with_change"), F.col("time")))
-        last_touched = F.max(F.when(self.period.isin(*touched), F.col("day"))).over(by_day)
+        last_touched = F.max(F.when(F.col("touched"), F.col("day"))).over(by_day)
         last_shield = period_number(F.max("last_flip").over(earlier_days), DAY)
         return (
-            self.days.read()
+            touched.marked(self.days.read(touched.same_keys))
             .withColumn("day", period_number("time", DAY))
             .withColumn("opens_with_change", opens_with_change)
             .select(
@@ -108,80 +111,70 @@ class SilenceAlerts:
 
     Time is the broker's: an alert opens once any message is more than ``limit_seconds`` newer than
     the room's last. No longer silence fits inside a span of that length, so ``heard`` keeps only
-    the first and last arrival of each such span. Messages without a room, kept under a null room,
-    just advance the clock.
+    the first and last arrival of each such span. Messages without a room, kept under the empty
+    name, just advance the clock.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, period_days: int = 1, limit_seconds: int = 300
-    ):
-        span = "room STRING, first_heard TIMESTAMP, last_heard TIMESTAMP"
+    def __init__(self, spark: SparkSession, path: str, limit_seconds: int = 300):
+        def spans(name: str, *periods: Column) -> LiveTable:
+            schema = "room STRING, first_heard TIMESTAMP, last_heard TIMESTAMP"
+            join = partial(_join_spans, periods)
+            return LiveTable(spark, f"{path}/{name}", schema, join, "last_heard")
+
         alert = "room STRING, last_heard TIMESTAMP, heard_again TIMESTAMP"
-        self.day = period_number("last_heard", DAY)
-        self.period = period_number("last_heard", period_seconds(spark, path, period_days))
-        self.heard = UpsertTable(spark, f"{path}/heard", span, self.period)
-        self.days = UpsertTable(spark, f"{path}/days", span, self.period)
-        self.alerts = UpsertTable(spark, f"{path}/alerts", alert, self.period)
-        self.limit_seconds = limit_seconds
+        self.limit_seconds, self.day = limit_seconds, period_number("last_heard", DAY)
+        self.heard = spans("heard", self.day, period_number("last_heard", limit_seconds))
+        self.days, self.rooms = spans("days", self.day), spans("rooms")
+        self.closed = DerivedTable(spark, f"{path}/closed", alert, "last_heard")
+        self.open = DerivedTable(spark, f"{path}/open", alert, "last_heard")
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
         arrivals = parse_messages(messages, ["room"]).select(
-            F.when(has_room(), F.col("room")).alias("room"),
+            F.coalesce("room", F.lit("")).alias("room"),
             F.col("msg_time").alias("first_heard"),
             F.col("msg_time").alias("last_heard"),
         )
         return progress.for_each_batch(arrivals, self._add)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.closed.read().unionByName(self.open.read())
 
     def _add(self, arrivals: DataFrame, batch_key: str) -> None:
-        def short_spans(spans: DataFrame) -> DataFrame:
-            return _join_spans(spans, self.day, period_number("last_heard", self.limit_seconds))
-
-        touched = self.heard.fold(batch_key, arrivals, short_spans)
-        self.days.replace(touched, _join_spans(self.heard.read(touched), self.day))
-        with cached(self._day_endings(touched)) as endings:
-            stale = touched | partitions_in(endings.where("stale"), self.period)
-            self.alerts.replace(stale, self._alerts(stale, endings))
+        days = self.days.append(batch_key, self.heard.append(batch_key, arrivals))
+        self.rooms.append(batch_key, days)
+        self.open.revise(batch_key, self._open_alerts())
+        with cached(self._day_endings(Scope(days, ["room"], DAY, "last_heard"))) as endings:
+            stale = Scope(endings, ["room"], DAY, "last_heard").within
+            self.closed.revise(batch_key, self._silences(self.heard.read(stale), endings), stale)
 
     def _too_long(self, until: Column | str) -> Column:
         return seconds_between("last_heard", until) > self.limit_seconds
 
-    def _day_endings(self, touched: set[int]) -> DataFrame:
-        """What follows each room's day, and whether the touched periods can have altered that."""
-        days = self.days.read().withColumn("touched", self.period.isin(*touched))
-        clock = days.agg(F.max("last_heard")).scalar()
-        # The clock had got at least this far before the batch, also if the batch is a repeat.
-        earlier_clock = days.where(~F.col("touched")).agg(F.max("last_heard")).scalar()
+    def _open_alerts(self) -> DataFrame:
+        rooms = self.rooms.read()
+        silent = rooms.where(has_room() & self._too_long(rooms.agg(F.max("last_heard")).scalar()))
+        still_open = F.lit(None).cast("timestamp").alias("heard_again")
+        return silent.select("room", "last_heard", still_open)
+
+    def _day_endings(self, touched: Scope) -> DataFrame:
+        """What follows each touched day of a room, and each day before one."""
         by_day = Window.partitionBy("room").orderBy("last_heard")
-        may_have_opened = ~F.coalesce(self._too_long(earlier_clock), F.lit(False))
         return (
-            days.where(has_room())
+            touched.marked(self.days.read(touched.same_keys).where(has_room()))
             .withColumn("heard_again", F.lead("first_heard").over(by_day))
-            .withColumn("next_touched", F.lead("touched").over(by_day))
-            .select(
-                "room",
-                "last_heard",
-                "heard_again",
-                self._too_long(F.coalesce("heard_again", clock)).alias("silent"),
-                (F.col("touched") | F.coalesce("next_touched", may_have_opened)).alias("stale"),
-            )
+            .withColumn("stale", F.col("touched") | F.lead("touched").over(by_day))
+            .where("stale")
+            .select("room", "last_heard", "heard_again")
         )
 
-    def _alerts(self, periods: set[int], endings: DataFrame) -> DataFrame:
+    def _silences(self, heard: DataFrame, endings: DataFrame) -> DataFrame:
         in_day = Window.partitionBy("room", self.day).orderBy("last_heard")
-        within_days = (
-            self.heard.read(periods)
-            .where(has_room())
-            .select("room", "last_heard", F.lead("first_heard").over(in_day).alias("heard_again"))
-            .where(self._too_long("heard_again"))
-        )
-        after_days = endings.where(F.col("silent") & self.period.isin(*periods))
-        return within_days.unionByName(after_days.select(*within_days.columns))
+        heard_again = F.lead("first_heard").over(in_day).alias("heard_again")
+        within_days = heard.select("room", "last_heard", heard_again)
+        return within_days.unionByName(endings).where(self._too_long("heard_again"))
 
 
-def _join_spans(spans: DataFrame, *periods: Column) -> DataFrame:
+def _join_spans(periods: tuple[Column, ...], spans: DataFrame) -> DataFrame:
     """Join each room's spans that lie in the same period."""
     joined = spans.groupBy("room", *periods).agg(
         F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.clock import period_number, shifted
+from roomtide.functions.clock import shifted
 from roomtide.operators.labels import VALID_SECONDS, attach_labels, greatest_labels, motion_labels
 from roomtide.operators.messages import has_moment, parse_messages
 from roomtide.schema import MESSAGE_KEY, MESSAGE_KEY_FIELDS, MOMENT, MOMENT_FIELDS
 from roomtide.session import cached
-from roomtide.sources.upsert_table import UpsertTable, partitions_in, period_seconds
+from roomtide.sources.live_table import DerivedTable, LiveTable, Scope
 from roomtide.streaming.runner import Progress
 
 
@@ -17,15 +17,14 @@ class LabelledMessages:
     """A table of messages with their labels, corrected when a motion reading comes late.
 
     A stream-stream join could only emit an unmatched message once a watermark had given up on it.
-    Here the message is stored at once, and its period is labelled again when motion arrives for it.
+    Here the message is stored at once, and labelled again when motion arrives for its seconds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
-        self.period_seconds = period_seconds(spark, path, period_days)
-        period = period_number("time", self.period_seconds)
+    def __init__(self, spark: SparkSession, path: str):
+        motion = f"{MOMENT_FIELDS}, label INT"
         labelled = f"{MESSAGE_KEY_FIELDS}, {MOMENT_FIELDS}, pir_time TIMESTAMP, label INT"
-        self.motion = UpsertTable(spark, f"{path}/motion", f"{MOMENT_FIELDS}, label INT", period)
-        self.labelled = UpsertTable(spark, f"{path}/labelled", labelled, period)
+        self.motion = LiveTable(spark, f"{path}/motion", motion, greatest_labels)
+        self.labelled = DerivedTable(spark, f"{path}/labelled", labelled)
 
     def start(self, messages: DataFrame, readings: DataFrame, progress: Progress) -> StreamingQuery:
         placed = parse_messages(messages, MOMENT).where(has_moment()).select(*MESSAGE_KEY, *MOMENT)
@@ -37,18 +36,16 @@ class LabelledMessages:
 
     def _add(self, batch: DataFrame, batch_key: str) -> None:
         is_motion_row = F.col("label").isNotNull()
-        last_covered = F.when(is_motion_row, shifted("time", VALID_SECONDS - 1))
         with cached(batch):
-            motion = batch.where(is_motion_row).drop(*MESSAGE_KEY)
+            motion = self.motion.append(batch_key, batch.where(is_motion_row).drop(*MESSAGE_KEY))
+            affected = _ticks_near(motion, 0, 1).within
             arrived = batch.where(~is_motion_row).drop("label")
-            self.motion.fold(batch_key, motion, greatest_labels)
-            touched = partitions_in(
-                batch, self.labelled.partition, period_number(last_covered, self.period_seconds)
-            )
-            nearby_motion = self.motion.read(touched | {period - 1 for period in touched})
+            messages = arrived.unionByName(self.labelled.read(affected).select(arrived.columns))
+            nearby_motion = self.motion.read(_ticks_near(batch, -1, 0, 1).within)
+            self.labelled.revise(batch_key, attach_labels(messages, nearby_motion), affected)
 
-            def relabel(stored: DataFrame) -> DataFrame:
-                messages = arrived.unionByName(stored.select(*arrived.columns))
-                return attach_labels(messages, nearby_motion)
 
-            self.labelled.upsert(batch_key, touched, relabel)
+def _ticks_near(rows: DataFrame, *steps: int) -> Scope:
+    """Each room's ticks, as long as a reading is valid, that lie these steps from its rows."""
+    times = F.array(*[shifted("time", step * VALID_SECONDS) for step in steps])
+    return Scope(rows.select("room", F.explode(times).alias("time")), ["room"], VALID_SECONDS)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.functions.clock import period_number
 from roomtide.operators.messages import has_moment, is_complete, parse_messages
 from roomtide.operators.readings import fuse_moments, spread_readings
 from roomtide.schema import (
@@ -17,36 +16,34 @@ from roomtide.schema import (
     MOMENT_FIELDS,
     WIDE_SCHEMA,
 )
-from roomtide.sources.upsert_table import UpsertTable, period_seconds
+from roomtide.sources.live_table import LiveTable, Scope
 from roomtide.streaming.runner import Progress
 
 # Air with more CO2 than this, in ppm, counts as stale.
 STALE_CO2 = 700
 
+# What is kept of a message besides its moment, in the order that says which came first.
+_DETAILS = ("msg_time", *MESSAGE_KEY, *FEATURES)
+_MESSAGE_FIELDS = f"{MOMENT_FIELDS}, msg_time TIMESTAMP, {MESSAGE_KEY_FIELDS}, {FEATURE_FIELDS}"
+
 
 class FirstMessages:
     """The first message that the broker got for each room and time; re-sent copies are dropped."""
 
-    _DETAILS = ("msg_time", *MESSAGE_KEY, *FEATURES)
-
-    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
-        schema = f"{MOMENT_FIELDS}, msg_time TIMESTAMP, {MESSAGE_KEY_FIELDS}, {FEATURE_FIELDS}"
-        period = period_number("time", period_seconds(spark, path, period_days))
-        self.table = UpsertTable(spark, path, schema, period)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = LiveTable(spark, path, _MESSAGE_FIELDS, self._earliest)
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
         placed = parse_messages(messages).where(has_moment())
-        return progress.for_each_batch(placed.select(*MOMENT, *self._DETAILS), self._add)
+        return _fold(placed.select(*MOMENT, *_DETAILS), self.table, progress)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("msg_time")
 
-    def _add(self, messages: DataFrame, batch_key: str) -> None:
-        def earliest(copies: DataFrame) -> DataFrame:
-            first = copies.groupBy(*MOMENT).agg(F.min(F.struct(*self._DETAILS)).alias("first"))
-            return first.select(*MOMENT, "first.*")
-
-        self.table.fold(batch_key, messages, earliest)
+    @staticmethod
+    def _earliest(copies: DataFrame) -> DataFrame:
+        first = copies.groupBy(*MOMENT).agg(F.min(F.struct(*_DETAILS)).alias("first"))
+        return first.select(*MOMENT, "first.*")
 
 
 class WindowMeans:
@@ -56,22 +53,23 @@ class WindowMeans:
     _SUMS = {f"{stem}_sum": feature for feature, stem in FEATURE_STEMS.items()}
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        period_days: int = 1,
-        length: str = "10 minutes",
-        slide: str = "5 minutes",
+        self, spark: SparkSession, path: str, length: str = "10 minutes", slide: str = "5 minutes"
     ):
         counts = "room STRING, window_start TIMESTAMP, messages BIGINT, stale_messages BIGINT"
         schema = ", ".join([counts, *[f"{name} DOUBLE" for name in self._SUMS]])
-        period = period_number("window_start", period_seconds(spark, path, period_days))
-        self.table = UpsertTable(spark, path, schema, period)
-        self.length, self.slide = length, slide
+        self.table = LiveTable(spark, path, schema, self._summed, "window_start")
+        self.window = F.window("time", length, slide)
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
         complete = parse_messages(messages).where(is_complete())
-        return progress.for_each_batch(complete.select(*MOMENT, *FEATURES), self._add)
+        shares = complete.select(
+            "room",
+            self.window["start"].alias("window_start"),
+            F.lit(1).alias("messages"),
+            (F.col("co2_value") > STALE_CO2).cast("int").alias("stale_messages"),
+            *[F.col(feature).alias(name) for name, feature in self._SUMS.items()],
+        )
+        return _fold(shares, self.table, progress)
 
     def read(self) -> DataFrame:
         messages = F.col("messages")
@@ -79,50 +77,30 @@ class WindowMeans:
         stale_air = (2 * F.col("stale_messages") > messages).alias("stale_air")
         return self.table.read().select(*self._KEY, messages, *means, stale_air)
 
-    def _add(self, messages: DataFrame, batch_key: str) -> None:
-        def summed(parts: DataFrame) -> DataFrame:
-            totals = ("messages", "stale_messages", *self._SUMS)
-            return parts.groupBy(*self._KEY).agg(*[F.sum(name).alias(name) for name in totals])
-
-        windows = (
-            messages.withColumn("window_start", F.window("time", self.length, self.slide)["start"])
-            .groupBy(*self._KEY)
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(F.col("co2_value") > STALE_CO2).alias("stale_messages"),
-                *[F.sum(feature).alias(name) for name, feature in self._SUMS.items()],
-            )
-        )
-        self.table.fold(batch_key, windows, summed)
+    def _summed(self, parts: DataFrame) -> DataFrame:
+        totals = ("messages", "stale_messages", *self._SUMS)
+        return parts.groupBy(*self._KEY).agg(*[F.sum(name).alias(name) for name in totals])
 
 
 class LatestRoomState:
-    """Each room's most recent measurements, which a late message never sets back.
+    """Each room's most recent measurements, which a late message never sets back."""
 
-    The state store holds the running totals, so a repeated batch is counted once. After each batch
-    the rooms that it changed are upserted into the table, which is split into ``buckets`` by room.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 1):
-        schema = f"{MOMENT_FIELDS}, {FEATURE_FIELDS}, messages BIGINT"
-        self.table = UpsertTable(spark, path, schema, F.pmod(F.hash("room"), F.lit(buckets)))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = LiveTable(spark, path, f"{_MESSAGE_FIELDS}, messages BIGINT", self._latest)
 
     def start(self, messages: DataFrame, progress: Progress) -> StreamingQuery:
-        latest = F.max(F.struct("time", "msg_time", *MESSAGE_KEY, *FEATURES))
-        state = [latest[name].alias(name) for name in ("time", *FEATURES)]
         complete = parse_messages(messages).where(is_complete())
-        rooms = complete.groupBy("room").agg(*state, F.count("*").alias("messages"))
-        return progress.for_each_batch(rooms, self._add, mode="update")
+        states = complete.select(*MOMENT, *_DETAILS, F.lit(1).alias("messages"))
+        return _fold(states, self.table, progress)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _add(self, changed_rooms: DataFrame, batch_key: str) -> None:
-        def furthest_along(states: DataFrame) -> DataFrame:
-            state = F.max(F.struct("messages", "time", *FEATURES)).alias("state")
-            return states.groupBy("room").agg(state).select("room", "state.*")
+        return self.table.read().select(*MOMENT, *FEATURES, "messages")
 
-        self.table.fold(batch_key, changed_rooms, furthest_along)
+    @staticmethod
+    def _latest(states: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("time", *_DETAILS)).alias("latest")
+        rooms = states.groupBy("room").agg(latest, F.sum("messages").alias("messages"))
+        return rooms.select("room", "latest.*", "messages")
 
 
 class SensorFusion:
@@ -131,10 +109,9 @@ class SensorFusion:
     ``moments`` keeps the incomplete ones too, so their readings may be batches or restarts apart.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period_days: int = 1):
-        period = period_number("time", period_seconds(spark, path, period_days))
-        self.moments = UpsertTable(spark, f"{path}/moments", WIDE_SCHEMA, period)
-        self.completed = UpsertTable(spark, f"{path}/completed", WIDE_SCHEMA, period)
+    def __init__(self, spark: SparkSession, path: str):
+        self.moments = LiveTable(spark, f"{path}/moments", WIDE_SCHEMA, fuse_moments)
+        self.completed = LiveTable(spark, f"{path}/completed", WIDE_SCHEMA, fuse_moments)
 
     def start(self, readings: DataFrame, progress: Progress) -> StreamingQuery:
         return progress.for_each_batch(spread_readings(readings), self._add)
@@ -143,5 +120,9 @@ class SensorFusion:
         return self.completed.read()
 
     def _add(self, readings: DataFrame, batch_key: str) -> None:
-        touched = self.moments.fold(batch_key, readings, fuse_moments)
-        self.completed.replace(touched, self.moments.read(touched).dropna())
+        touched = Scope(self.moments.append(batch_key, readings), ["room"], seconds=1)
+        self.completed.append(batch_key, self.moments.read(touched.within).dropna())
+
+
+def _fold(stream: DataFrame, table: LiveTable, progress: Progress) -> StreamingQuery:
+    return progress.for_each_batch(stream, lambda rows, batch_key: table.append(batch_key, rows))

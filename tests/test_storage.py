@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import DAY
 from roomtide.jobs.archive import AlignedTable, ReadingArchive, compact, read_compacted
+from roomtide.jobs.retention import TieredArchive
 from roomtide.schema import LINES_SCHEMA, READINGS_SCHEMA, SENSORS
-from roomtide.sources import storage, upsert_table
+from roomtide.sources import storage, versions
 from roomtide.sources.csv_export import write_csv
 from roomtide.sources.tables import read_table
-from roomtide.sources.upsert_table import UpsertTable, period_days_for, period_seconds
+from roomtide.sources.upsert_table import UpsertTable, period_seconds
 from tests.support import at, bag, frame, records, write_files
 
 COUNTS = "key BIGINT, n BIGINT"
 
 
-def summed(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def delivery(spark, *readings):
     lines = [
         (f"d/313/{sensor}.csv", number, f"{at(second).timestamp():.0f},{value}")
@@ -34,7 +31,7 @@ def delivery(spark, *readings):
 @pytest.fixture
 def counts(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, F.floor(F.col("key") / 10))
-    table.fold("first", frame(spark, [(1, 1), (1, 1), (11, 5)], COUNTS), summed)
+    table.overwrite(frame(spark, [(1, 2), (11, 5)], COUNTS))
     return table
 
 
@@ -58,18 +55,33 @@ def test_a_folder_with_other_content_is_never_written_over(spark, small_model, t
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_periods_shrink_to_days_with_volume_and_are_fixed_once_chosen(spark, tmp_path):
-    assert [period_days_for(size) for size in (0, 2**33, 10**14)] == [128, 8, 1]
+def test_scratch_tables_go_when_they_are_replaced_or_their_block_ends(spark):
+    def is_there(table) -> bool:
+        return storage.exists(spark, table.inputFiles()[0])
+
+    with storage.Scratch(spark, "rounds") as scratch:
+        first = scratch.add(spark.range(3))
+        second = scratch.replace(first.where("id > 0"))
+        assert not is_there(first) and second.count() == 2
+    assert not is_there(second)
+
+
+def test_the_period_is_what_the_caller_says_and_cannot_change(spark, tmp_path):
     assert period_seconds(spark, str(tmp_path), 7) == 7 * DAY
-    assert period_seconds(spark, str(tmp_path), 1) == 7 * DAY
+    with pytest.raises(ValueError, match="7 days"):
+        period_seconds(spark, str(tmp_path), 1)
 
 
-def test_a_change_rewrites_only_its_partitions_and_counts_once(spark, counts):
-    untouched = counts.read([1]).inputFiles()
-    for _ in range(2):
-        assert counts.fold("second", frame(spark, [(1, 1), (-4, 2)], COUNTS), summed) == {-1, 0}
+def test_a_change_rewrites_only_its_partitions_and_spares_earlier_readers(spark, counts):
+    earlier, untouched = counts.read(), counts.read([1]).inputFiles()
+    for _ in range(3):
+        counts.replace([-1, 0], frame(spark, [(1, 3), (-4, 2)], COUNTS))
     assert bag(counts.read()) == bag([(1, 3), (11, 5), (-4, 2)])
     assert counts.read([1]).inputFiles() == untouched
+    assert bag(earlier) == bag([(1, 2), (11, 5)])
+    retired = counts.retired_folders()
+    assert len(retired) == 3
+    assert not any(folder in file for folder in retired for file in counts.read().inputFiles())
 
 
 def test_a_change_that_fails_while_writing_leaves_the_table_as_it_was(counts):
@@ -84,12 +96,12 @@ def test_a_change_that_stops_while_being_recorded_can_be_run_again(spark, counts
         storage.write_record(spark, path, {})
         raise KeyboardInterrupt
 
-    change = frame(spark, [(1, 10)], COUNTS)
+    change = frame(spark, [(1, 12)], COUNTS)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(upsert_table, "write_record", stop_halfway)
-        counts.fold("second", change, summed)
+        patch.setattr(versions, "write_record", stop_halfway)
+        counts.replace([0], change)
     assert bag(counts.read()) == bag([(1, 2), (11, 5)])
-    counts.fold("second", change, summed)
+    counts.replace([0], change)
     assert bag(counts.read()) == bag([(1, 12), (11, 5)])
 
 
@@ -132,6 +144,19 @@ def test_a_moment_can_be_completed_over_several_deliveries(spark, tmp_path):
     assert bag(aligned.read()) == bag([(0.0, 3.0, 1.0, 1.0, 1.0, at(0), "313")])
 
 
+def test_a_stopped_expiry_neither_loses_nor_doubles_a_reading(spark, tmp_path, monkeypatch):
+    tiers = TieredArchive(spark, f"{tmp_path}/raw", f"{tmp_path}/summary")
+    rows = [(time, 2.0, "313", "co2") for time in (at(-1), at(5), at(10), at(20), None)]
+    tiers.store(frame(spark, rows, READINGS_SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tiers, "_remove_before", lambda _: 1 / 0)
+        tiers.expire(at(10))
+    tiers.expire(at(20))
+    assert bag(tiers.raw.read()) == bag(rows[3:])
+    summaries = tiers.summary.read().select("hour_start", "readings", "value_sum")
+    assert bag(summaries) == bag([(at(-3600), 1, 2.0), (at(0), 2, 4.0)])
+
+
 def test_compacting_one_day_leaves_the_others_as_they_are(spark, tmp_path):
     rows = [(at(second), 1.0, "313", "007") for second in (-1, -1, 0)]
     compact(frame(spark, rows, READINGS_SCHEMA), str(tmp_path))

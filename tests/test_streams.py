@@ -7,7 +7,6 @@ import pytest
 from roomtide.functions.clock import DAY
 from roomtide.plans import live
 from roomtide.schema import INPUT_TOPIC, MESSAGES_SCHEMA
-from roomtide.sources import upsert_table
 from roomtide.sources.storage import read_record
 from roomtide.sources.topics import FolderTopics
 from roomtide.streaming.recovery import MessageJournal
@@ -29,12 +28,6 @@ from tests.support import (
 FEEDS = ("office_messages", "sensor_readings", "score_log")
 
 
-@pytest.fixture(autouse=True)
-def daily_partitions(monkeypatch):
-    """Lay these small tables out like large ones, so that changes cross partition borders."""
-    monkeypatch.setattr(upsert_table, "LONGEST_PERIOD_DAYS", 1)
-
-
 def waves(rows: list[tuple], count: int) -> list[list[tuple]]:
     """Stretches of ``rows`` in a random order, with a few stragglers in the last wave."""
     random, length = Random(count), len(rows) // 11 + 1
@@ -51,6 +44,7 @@ def waves(rows: list[tuple], count: int) -> list[list[tuple]]:
     [
         "stream_parse_messages",
         "stream_quarantine_messages",
+        "stream_repair_messages",
         "stream_route_predictions",
         "stream_drop_resent_messages",
         "stream_room_window_means",
@@ -63,7 +57,7 @@ def waves(rows: list[tuple], count: int) -> list[list[tuple]]:
 )
 def test_the_table_is_right_after_every_wave_and_crash(spark, office_rows, tmp_path, name):
     data_dir, out_dir = tmp_path / "data", tmp_path / "out"
-    write_tables(data_dir, rooms=office_rows["rooms"])
+    write_tables(data_dir, **{table: office_rows[table] for table in ("rooms", "room_snapshots")})
     for number, wave in enumerate(zip(*[waves(office_rows[feed], 3) for feed in FEEDS])):
         if number == 2:
             forget_last_commit(out_dir / "checkpoint")
