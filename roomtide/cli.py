@@ -4,15 +4,16 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.functions.text import decode_utf8
 from roomtide.jobs import archive
 from roomtide.jobs.chain import STAGES, Chain
-from roomtide.jobs.ingest import build_labelled, ingest_files
+from roomtide.jobs.ingest import build_labelled, ingest_files, profile_files
 from roomtide.jobs.replay import replay_csv
+from roomtide.jobs.retention import TieredArchive
 from roomtide.jobs.train import train_from_files
 from roomtide.models.occupancy import Boosting, OccupancyModel
 from roomtide.models.store import ModelStore
@@ -25,10 +26,14 @@ from roomtide.sources.storage import full_uri, save_table
 from roomtide.sources.topics import Topics, open_topics
 from roomtide.streaming import scoring
 from roomtide.streaming.ingest import start_file_ingest
-from roomtide.streaming.runner import Progress
+from roomtide.streaming.runner import Progress, running
 
 CSV_LAYOUTS = {"labelled": LABELLED_SCHEMA, "wide": WIDE_SCHEMA}
 
+SERVING_INTERVAL = "1 second"
+# A running file stream looks this often for sensor files that Spark hides from it.
+HIDDEN_CHECK_SECONDS = 600
+
 _FILES = "folder with files <room>/<sensor>.csv, at any depth"
 _TOPICS = "kafka://host:port, or a folder that stands for a broker"
 _CHECKPOINT = "folder in which the stream keeps its progress"
@@ -36,13 +41,15 @@ _CHECKPOINT = "folder in which the stream keeps its progress"
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load sensor files into one long table."""
-    ingest_files(spark, SensorFolder(args.input), args.output, args.show)
+    ingest_files(spark, _files(args), args.output, args.show)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Append sensor files to a long table as they land, each file once."""
     progress = Progress(args.checkpoint, args.every)
-    start_file_ingest(spark, SensorFolder(args.input), args.output, progress).awaitTermination()
+    with running(start_file_ingest(spark, _files(args), args.output, progress)) as stream:
+        while not stream.awaitTermination(HIDDEN_CHECK_SECONDS):
+            _files(args).refuse_hidden_files(spark)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -50,9 +57,24 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     archive.compact(_input_table(spark, args), args.output, args.days).show()
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace old raw readings by hourly summaries, and list the folders no longer needed."""
+    tiers = TieredArchive(spark, args.raw, args.summary)
+    if args.start_from:
+        tiers.store(spark.read.parquet(args.start_from))
+    tiers.expire(args.cutoff if args.cutoff.tzinfo else args.cutoff.replace(tzinfo=UTC))
+    print(*tiers.raw.retired_folders(), *tiers.summary.retired_folders(), sep="\n")
+
+
+def profile(spark: SparkSession, args: Namespace) -> None:
+    """Describe the aligned rows of sensor files: missing values, statistics and classes."""
+    figures = profile_files(spark, _files(args), args.output)
+    figures.orderBy("scope", "label").show(truncate=False)
+
+
 def label(spark: SparkSession, args: Namespace) -> None:
     """Turn sensor files into the labelled training table."""
-    build_labelled(spark, SensorFolder(args.input), args.output)
+    build_labelled(spark, _files(args), args.output)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -62,7 +84,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Go from sensor files to a saved, evaluated model and a held-out CSV."""
-    files, boosting = SensorFolder(args.input), Boosting(args.trees, args.depth)
+    files, boosting = _files(args), Boosting(args.trees, args.depth)
     train_from_files(spark, files, args.model, args.output, boosting, args.single_file)
 
 
@@ -79,11 +101,12 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Score the messages of the input topic and route each by its prediction."""
+    """Score the messages of the input topic and route each by its prediction, until stopped."""
     topics = _topics(args, starting_offsets=args.start_at, messages_per_batch=args.batch_size)
     payload = scoring.JSON_PAYLOAD if args.json else ()
     router = scoring.Router(spark, topics, args.output, payload, args.stop_at_unknown_room)
-    messages, progress = topics.subscribe(spark, args.topic), Progress(args.checkpoint, args.every)
+    messages = topics.subscribe(spark, args.topic)
+    progress = Progress(args.checkpoint, None if args.once else args.every)
     if args.follow_store:
         store = ModelStore(spark, args.model)
         query = scoring.start_scoring_with_swaps(messages, store, router, progress)
@@ -101,7 +124,7 @@ def peek(spark: SparkSession, args: Namespace) -> None:
 
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Train, replay the held-out rows, score them as a stream, and account for every row."""
-    files, boosting = SensorFolder(args.input), Boosting(args.trees, args.depth)
+    files, boosting = _files(args), Boosting(args.trees, args.depth)
     topics = _topics(args, starting_offsets="earliest")
     account = Chain(spark, files, topics, args.output, boosting).run(args.stage)
     if account is not None:
@@ -125,6 +148,10 @@ def _input_table(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.input)
 
 
+def _files(args: Namespace) -> SensorFolder:
+    return SensorFolder(args.input, args.skip_hidden)
+
+
 def _topics(args: Namespace, **broker_settings) -> Topics:
     options = dict(option.split("=", 1) for option in args.kafka_option)
     return open_topics(args.topics, options=options, **broker_settings)
@@ -142,29 +169,39 @@ def build_parser() -> ArgumentParser:
             arguments.add_argument(name, help=meaning)
         return arguments
 
-    pace, trees, broker = (ArgumentParser(add_help=False) for _ in range(3))
-    pace.add_argument("--every", help='run until stopped, with a batch every, say, "10 seconds"')
+    files, trees, broker = (ArgumentParser(add_help=False) for _ in range(3))
+    files.add_argument(
+        "--skip-hidden", action="store_true", help="leave out names that start with _ or a dot"
+    )
     trees.add_argument("--trees", type=int, default=Boosting.rounds, help="number of trees")
     trees.add_argument("--depth", type=int, default=Boosting.max_depth, help="depth of a tree")
     broker.add_argument(
         "--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="for the connector"
     )
 
-    option = command(ingest, input=_FILES, output="the long table").add_argument
+    option = command(ingest, files, input=_FILES, output="the long table").add_argument
     option("--show", action="store_true", help="print the schema and ten rows")
 
-    command(watch, pace, input=_FILES, output="the long table", checkpoint=_CHECKPOINT)
+    paths = {"input": _FILES, "output": "the long table", "checkpoint": _CHECKPOINT}
+    option = command(watch, files, **paths).add_argument
+    option("--every", help='run until stopped, with a batch every, say, "10 seconds"')
 
     option = command(compact, input="a long table", output="the compacted table").add_argument
     option("--days", nargs="+", type=date.fromisoformat, help="rewrite only these UTC days")
 
-    command(label, input=_FILES, output="folder for the tables and the report")
+    option = command(expire, raw="the raw tier", summary="the summary tier").add_argument
+    option("cutoff", type=datetime.fromisoformat, help="earlier readings expire; UTC by default")
+    option("--start-from", help="first start both tiers anew from this long table")
+
+    command(profile, files, input=_FILES, output="folder for the tables")
+
+    command(label, files, input=_FILES, output="folder for the tables and the report")
 
     option = command(export, input="a Parquet table", output="folder for the CSV").add_argument
     option("--single-file", action="store_true", help="write one file; for small tables only")
 
     paths = {"input": _FILES, "model": "where to save the model", "output": "folder for the rest"}
-    option = command(train, trees, **paths).add_argument
+    option = command(train, files, trees, **paths).add_argument
     option("--single-file", action="store_true", help="write the held-out rows as one file")
 
     command(promote, model="a saved model", store="folder of model versions")
@@ -177,7 +214,9 @@ def build_parser() -> ArgumentParser:
     option("--separator", default=",", help="text between two fields")
 
     paths = {"topics": _TOPICS, "model": "a saved model", "output": "folder for the ledger"}
-    option = command(score, pace, broker, **paths, checkpoint=_CHECKPOINT).add_argument
+    option = command(score, broker, **paths, checkpoint=_CHECKPOINT).add_argument
+    option("--every", default=SERVING_INTERVAL, help="how often to look for messages")
+    option("--once", action="store_true", help="score what has arrived, and then end")
     option("--topic", default=INPUT_TOPIC, help="the topic to read")
     option("--start-at", choices=["latest", "earliest"], default="latest", help="on a broker")
     option("--batch-size", type=int, help="most messages to take from a broker per batch")
@@ -189,7 +228,7 @@ def build_parser() -> ArgumentParser:
     option("--names", nargs="+", default=OUTPUT_TOPICS, help="the topics to read")
 
     paths = {"input": _FILES, "topics": _TOPICS, "output": "folder that the stages share"}
-    option = command(chain, trees, broker, **paths).add_argument
+    option = command(chain, files, trees, broker, **paths).add_argument
     option("--stage", choices=STAGES, help="run only this stage")
 
     option = command(run).add_argument

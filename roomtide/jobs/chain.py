@@ -14,7 +14,7 @@ from roomtide.operators.splits import side
 from roomtide.schema import ACTIVITY_TOPIC, INPUT_TOPIC, LABELLED_SCHEMA, NO_ACTIVITY_TOPIC
 from roomtide.sources.csv_export import read_csv
 from roomtide.sources.sensor_files import SensorFolder
-from roomtide.sources.storage import save_table
+from roomtide.sources.storage import read_record, save_table, write_record
 from roomtide.sources.topics import Topics
 from roomtide.streaming.runner import Progress
 from roomtide.streaming.scoring import Router, start_scoring
@@ -24,7 +24,10 @@ STAGES = ("train", "replay", "score", "account")
 
 @dataclass(frozen=True)
 class Chain:
-    """Each stage reads only what earlier ones wrote, so it can also be run on its own."""
+    """Each stage reads only what earlier ones wrote, so it can be run on its own, or again.
+
+    Topics keep their messages, so a chain over other files needs other topics.
+    """
 
     spark: SparkSession
     files: SensorFolder
@@ -44,8 +47,15 @@ class Chain:
         train_from_files(self.spark, self.files, model_dir, out_dir, self.boosting)
 
     def replay(self) -> None:
+        """Send the held-out rows, unless just these rows have been sent already."""
         held_out, out_dir = self._path("training/held_out"), self._path("replay")
-        replay_csv(self.spark, held_out, LABELLED_SCHEMA, self.topics, out_dir, excluded=["label"])
+        rows = read_csv(self.spark, held_out, LABELLED_SCHEMA)
+        content = F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))
+        sent = {"batch_key": "held-out_{}_{}".format(*rows.agg(F.count("*"), content).first())}
+        if read_record(self.spark, f"{out_dir}/sent.json") != sent:
+            options = {"excluded": ["label"], **sent}
+            replay_csv(self.spark, held_out, LABELLED_SCHEMA, self.topics, out_dir, **options)
+            write_record(self.spark, f"{out_dir}/sent.json", sent)
 
     def score(self) -> None:
         messages = self.topics.subscribe(self.spark, INPUT_TOPIC)
@@ -75,9 +85,17 @@ class Chain:
         counts = [F.count_if(F.col("step") == name).alias(name) for name in steps]
         account = save_table(reduce(DataFrame.union, named).agg(*counts), self._path("account"))
         n = account.first()
-        routed = n.activity + n.no_activity + n.quarantined
-        if n.trained + n.exported != n.usable or routed != n.published:
-            raise ReconciliationError(f"rows were lost or doubled: {n}")
+        unsent = read_record(self.spark, self._path("replay/replay.json")).get("unsent", 0)
+        # Messages lose the outer spaces of a room, which can then be scored as another one.
+        scored_alike = not unsent and scored.where(F.trim("room") != F.col("room")).isEmpty()
+        laws = {
+            "split": n.trained + n.exported == n.usable,
+            "replay": n.published == n.exported - unsent,
+            "routing": n.activity + n.no_activity + n.quarantined == n.published,
+            "scoring": n.activity == n.batch_activity or not scored_alike,
+        }
+        if broken := [step for step, holds in laws.items() if not holds]:
+            raise ReconciliationError(f"rows were lost or doubled in {', '.join(broken)}: {n}")
         return account
 
     @property

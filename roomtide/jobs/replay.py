@@ -30,17 +30,18 @@ def replay_csv(
     topic: str = INPUT_TOPIC,
     excluded: Sequence[str] = (),
     separator: str = ",",
+    batch_key: str | None = None,
 ) -> None:
     """Send each row of an exported CSV to ``topic`` as one delimited message.
 
     Rows that cannot be spelled without quotes go to ``unsent``; ``replay.json`` counts them. As on
-    any topic, replaying again adds the messages again.
+    any topic, replaying again adds the messages again, unless it repeats a ``batch_key``.
     """
     encoded = encode_messages(read_csv(spark, csv_path, schema), excluded, separator)
     sendable = F.col("value").isNotNull()
     counted, tally = tallied(encoded.select("value"), sent=sendable, unsent=~sendable)
     messages = counted.where(sendable).withColumn("topic", F.lit(topic))
-    topics.publish(messages, f"replay-{uuid.uuid4().hex}")
+    topics.publish(messages, batch_key or f"replay-{uuid.uuid4().hex}")
     # Such rows are rare, and without any there is no need to parse the CSV a second time.
     unsent = encoded.where(~sendable) if tally.get["unsent"] else encoded.limit(0)
     save_table(unsent.drop("value"), f"{out_dir}/unsent")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.functions.clock import utc_date
+from roomtide.functions.occupancy import is_active
 from roomtide.functions.text import decode_utf8
 from roomtide.jobs.chain import Chain
 from roomtide.jobs.replay import reconcile_topics, replay_csv
@@ -18,16 +20,24 @@ from roomtide.plans.inputs import (
     unpack_delivery,
     usable_snapshots,
 )
-from roomtide.schema import INPUT_TOPIC, LABELLED_SCHEMA, OUTPUT_TOPICS, WIDE_SCHEMA
+from roomtide.schema import (
+    ACTIVITY_TOPIC,
+    INPUT_TOPIC,
+    LABELLED_SCHEMA,
+    MESSAGE_KEY,
+    NO_ACTIVITY_TOPIC,
+    OUTPUT_TOPICS,
+    WIDE_SCHEMA,
+)
 from roomtide.sources.csv_export import read_csv, write_csv
 from roomtide.sources.storage import new_folder
 from roomtide.sources.tables import read_table, stream_table
-from roomtide.sources.topics import FolderTopics, KafkaTopics
+from roomtide.sources.topics import FolderTopics
 from roomtide.streaming import scoring
 from roomtide.streaming.runner import Progress, running
 
-BROKER_SETTING = "spark.roomtide.broker"
 POLL_INTERVAL = "200 milliseconds"
+WAVES = 3
 
 
 def export_labelled_csv(
@@ -60,31 +70,34 @@ def stream_score_and_route(
     messages = stream_table(spark, data_dir, "office_messages")
     progress = Progress(f"{out_dir}/checkpoint")
     scoring.start_scoring(messages, model, router, progress).awaitTermination()
-    return router.ledger.read().drop("model_version", "raw_text")
-
+    return router.ledger.read().drop("msg_time", "model_version", "raw_text")
 
-def broker_topic_delivery(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
-    """Run the scoring service, feed it the messages through the input topic, and count its output.
 
-    The topics are on the Kafka broker named by ``spark.roomtide.broker``, where the service starts
-    at the latest offset. Without that setting folders stand in, and ``transport`` says so.
-    """
+def stream_serve_until_stopped(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Run scoring as a standing service, feed it the messages in waves, and count its answers."""
     out_dir = out_dir or new_folder(spark, "service")
-    broker = spark.conf.get(BROKER_SETTING, None)
-    topics = KafkaTopics(broker) if broker else FolderTopics(f"{out_dir}/topics")
-    model = _saved_model(spark, data_dir, out_dir)
+    model, topics = _saved_model(spark, data_dir, out_dir), FolderTopics(f"{out_dir}/topics")
     router = scoring.Router(spark, topics, out_dir)
     progress = Progress(f"{out_dir}/checkpoint", POLL_INTERVAL)
-    incoming = topics.subscribe(spark, INPUT_TOPIC)
+    messages, incoming = addressed_messages(spark, data_dir), topics.subscribe(spark, INPUT_TOPIC)
+    wave = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(WAVES))
     with running(scoring.start_scoring(incoming, model, router, progress)) as service:
-        # The first poll fixes the starting offsets, so nothing may be sent before it.
-        service.processAllAvailable()
-        topics.publish(addressed_messages(spark, data_dir), "gateways")
         service.processAllAvailable()
-    sent = router.ledger.read().groupBy("outcome", "topic").agg(F.count("*").alias("messages"))
-    held = topics.read(spark, *OUTPUT_TOPICS).groupBy("topic").agg(F.count("*").alias("in_topic"))
-    transport = F.lit("kafka" if broker else "folder").alias("transport")
-    return sent.join(held, "topic", "left").select(transport, *sent.columns, "in_topic")
+        for number in range(WAVES):
+            topics.publish(messages.where(wave == number), f"wave-{number}")
+            service.processAllAvailable()
+
+    day = ("msg_partition", utc_date("msg_time").alias("arrival_day"))
+    counts = [
+        F.count("*").alias("received"),
+        *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in scoring.OUTCOMES],
+        F.count_if(F.col("topic") == ACTIVITY_TOPIC).alias("activity"),
+        F.count_if(F.col("topic") == NO_ACTIVITY_TOPIC).alias("no_activity"),
+    ]
+    served = router.ledger.read().groupBy(*day).agg(*counts)
+    at_once = scoring.score_messages(messages, model).groupBy(*day)
+    at_once = at_once.agg(F.count_if(is_active()).alias("batch_activity"))
+    return served.join(at_once, ["msg_partition", "arrival_day"], "full")
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
@@ -103,7 +116,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str, out_dir: str = "") ->
         store.promote(models[1])
         topics.publish(halves[1], "later")
         service.processAllAvailable()
-    return router.ledger.read().drop("raw_text")
+    return router.ledger.read().drop("msg_time", "raw_text")
 
 
 def stream_route_predictions(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
@@ -133,5 +146,10 @@ def files_to_topics_end_to_end(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _saved_model(spark: SparkSession, data_dir: str, out_dir: str) -> OccupancyModel:
-    OccupancyModel.fit(usable_snapshots(spark, data_dir)).save(f"{out_dir}/model")
-    return OccupancyModel.load(f"{out_dir}/model")
+    """The model that an earlier run has saved, so that a restart keeps it, or else a new one."""
+    store = ModelStore(spark, f"{out_dir}/models")
+    try:
+        version = store.served_version()
+    except FileNotFoundError:
+        version = store.promote(OccupancyModel.fit(usable_snapshots(spark, data_dir)))
+    return store.load(version)

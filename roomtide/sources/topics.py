@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.schema import MESSAGES_SCHEMA
-from roomtide.sources.storage import make_folder
+from roomtide.sources.storage import exists, list_names, make_folder, move, write_record
 from roomtide.sources.tables import Reader, file_stream
 
 BROKER_PREFIX = "kafka://"
@@ -87,8 +87,9 @@ class KafkaTopics:
 class FolderTopics:
     """Topics as Parquet folders ``<root>/topic=<name>/batch=<key>``.
 
-    Publishing a batch key again replaces the first delivery, so a repeated batch leaves no second
-    copy. A new subscriber starts at the first message.
+    A batch is written out of sight, marked as complete and then moved into its topics. Publishing
+    its key again only finishes what a stop has left undone, so readers and subscribers see every
+    batch once. A new subscriber starts at the first message.
     """
 
     root: str
@@ -102,12 +103,19 @@ class FolderTopics:
             "msg_time": F.current_timestamp(),
         }
         missing = {name: value for name, value in envelope.items() if name not in messages.columns}
-        records = messages.withColumns(missing).select(
-            *envelope, F.col("value").cast("binary"), "topic", F.lit(batch_key).alias("batch")
-        )
-        writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        value = F.col("value").cast("binary")
+        writer = messages.withColumns(missing).select(*envelope, value, "topic").write
         writer = writer.option("parquet.block.row.count.limit", MESSAGES_PER_ROW_GROUP)
-        writer.partitionBy("topic", "batch").parquet(self.root)
+        spark, draft = messages.sparkSession, f"{self.root}/_batches/{batch_key}"
+        if exists(spark, f"{draft}/_COMPLETE"):
+            # Whoever counts the messages on their way must still see them pass.
+            writer.save(format="noop", mode="overwrite")
+        else:
+            writer.parquet(draft, mode="overwrite", partitionBy="topic")
+            write_record(spark, f"{draft}/_COMPLETE", {})
+        for name in list_names(spark, draft):
+            if name.startswith("topic="):
+                move(spark, f"{draft}/{name}", f"{self.root}/{name}/batch={batch_key}")
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         reader = spark.read.schema(MESSAGES_SCHEMA)

@@ -20,7 +20,7 @@ from roomtide.streaming.runner import Progress
 
 LEDGER_SCHEMA = (
     f"{MESSAGE_KEY_FIELDS}, room STRING, time TIMESTAMP, outcome STRING, probability DOUBLE, "
-    "topic STRING, value STRING, model_version STRING, raw_text STRING"
+    "topic STRING, value STRING, msg_time TIMESTAMP, model_version STRING, raw_text STRING"
 )
 OUTCOMES = ("scored", "skipped", "unknown_room")
 JSON_PAYLOAD = ("model_version", "room", "time")

@@ -42,6 +42,14 @@ def test_loading_at_once_and_watching_give_the_same_table(spark, roomtide, files
     assert {day.name for day in tmp_path.glob("compact/*/*")} == {"reading_day=2024-03-01"}
 
 
+def test_files_are_profiled_and_their_readings_expire(spark, roomtide, files, tmp_path):
+    assert "stddev_value" in roomtide("profile", files, tmp_path)
+    assert {"overview", "motion_values", "profile"} < {path.name for path in tmp_path.iterdir()}
+    tiers = (tmp_path / "raw", tmp_path / "summary")
+    listed = roomtide("expire", *tiers, "2024-03-01", "--start-from", tmp_path / "readings")
+    assert re.findall(r"/part=(\d+)$", listed, re.MULTILINE) == ["19782"]
+
+
 def test_a_table_is_exported_but_never_onto_itself(spark, roomtide, files, tmp_path):
     roomtide("label", files, tmp_path)
     table = tmp_path / "labelled"
@@ -61,7 +69,7 @@ def test_train_promote_replay_score_and_peek(spark, roomtide, files, tmp_path):
     assert len(list(out.glob("held_out/*.csv"))) == 1
     assert roomtide("promote", model, store) == "v000001\n"
     roomtide("replay", out / "held_out", topics, out)
-    roomtide("score", topics, store, out, tmp_path / "state", "--follow-store", "--json")
+    roomtide("score", topics, store, out, tmp_path / "state", "--follow-store", "--json", "--once")
 
     routed = FolderTopics(str(topics)).read(spark, *OUTPUT_TOPICS)
     assert routed.count() == FolderTopics(str(topics)).read(spark, INPUT_TOPIC).count() > 0

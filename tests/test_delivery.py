@@ -1,19 +1,29 @@
 """From tables through CSV and topics to routed predictions, without losing or doubling a row."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from roomtide.jobs.chain import Chain
 from roomtide.jobs.replay import ReconciliationError, reconcile_topics
 from roomtide.models.occupancy import Boosting, OccupancyModel
 from roomtide.models.store import ModelStore
 from roomtide.operators.messages import MESSAGE_FIELDS, encode_messages
 from roomtide.plans import delivery
-from roomtide.plans.inputs import usable_snapshots
-from roomtide.schema import ACTIVITY_TOPIC, FEATURES, NO_ACTIVITY_TOPIC, OUTPUT_TOPICS, WIDE_SCHEMA
+from roomtide.plans.inputs import unpack_delivery, usable_snapshots
+from roomtide.schema import (
+    ACTIVITY_TOPIC,
+    FEATURES,
+    INPUT_TOPIC,
+    NO_ACTIVITY_TOPIC,
+    OUTPUT_TOPICS,
+    WIDE_SCHEMA,
+)
+from roomtide.sources import topics as topics_module
 from roomtide.sources.csv_export import read_csv, write_csv
 from roomtide.sources.storage import read_record
 from roomtide.sources.tables import stream_table
@@ -138,14 +148,49 @@ def test_a_running_stream_switches_models_between_messages(spark, office, office
     assert list(versions) == sorted(versions) and len(set(versions)) == 2
 
 
-def test_the_service_publishes_all_it_scores_and_then_stops(spark, office, office_rows):
-    result = to_pandas(delivery.broker_topic_delivery(spark, office))
-    assert result.messages.sum() == len(office_rows["office_messages"])
-    scored = result[result.outcome == "scored"]
-    assert set(scored.topic) == set(OUTPUT_TOPICS) and (scored.messages == scored.in_topic).all()
+def test_the_service_answers_every_wave_in_one_run(spark, office, office_rows, tmp_path):
+    n = to_pandas(delivery.stream_serve_until_stopped(spark, office, str(tmp_path)))
+    days = bag((partition, time.date()) for partition, _, time, _ in office_rows["office_messages"])
+    assert dict(zip(zip(n.msg_partition, n.arrival_day), n.received)) == days
+    assert (n.scored + n.skipped + n.unknown_room == n.received).all()
+    assert (n.activity + n.no_activity == n.scored).all() and (n.activity == n.batch_activity).all()
+    assert topic_contents(spark, tmp_path).total() == n.scored.sum()
+    runs = [report.stem.rpartition("-")[0] for report in tmp_path.glob("reports/*.json")]
+    assert len(runs) == delivery.WAVES and len(set(runs)) == 1
     assert not spark.streams.active
 
 
+def test_a_restart_keeps_the_saved_model(spark, small_model, tmp_path):
+    """There are no snapshots here, so fitting again would fail."""
+    ModelStore(spark, f"{tmp_path}/models").promote(small_model)
+    data_dir = append_rows(tmp_path, "office_messages", [(0, 1, at(0), b"900,21,300,50,,313")])
+    assert delivery.stream_score_and_route(spark, data_dir, str(tmp_path)).first().value == "1.0"
+
+
+def test_a_subscriber_sees_a_repeated_or_interrupted_batch_once(spark, tmp_path, monkeypatch):
+    topics, progress = FolderTopics(f"{tmp_path}/topics"), Progress(f"{tmp_path}/state")
+    batch = frame(spark, [("a", "1"), ("a", "2"), ("b", "3")], "topic STRING, value STRING")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(topics_module, "move", lambda *_: 1 / 0)
+        topics.publish(batch, "key")
+    for _ in range(2):
+        topics.publish(batch, "key")
+        progress.append_to(topics.subscribe(spark, "a"), f"{tmp_path}/got").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/got").count() == 2
+    assert topics.read(spark, "a", "b").count() == 3
+
+
+def test_the_chain_can_be_repeated_and_notices_a_doubled_or_lost_replay(spark, office, tmp_path):
+    topics, files = FolderTopics(f"{tmp_path}/topics"), unpack_delivery(spark, office)
+    chain = Chain(spark, files, topics, str(tmp_path), Boosting(rounds=1, max_depth=2))
+    first = chain.run().first()
+    assert chain.run().first() == first and first.published == first.exported > 0
+    topics.publish(topics.read(spark, INPUT_TOPIC).select("topic", "value"), "again")
+    for faulty in (chain, replace(chain, topics=FolderTopics(f"{tmp_path}/empty"))):
+        with pytest.raises(ReconciliationError, match="replay"):
+            faulty.account()
+
+
 def test_the_whole_chain_accounts_for_every_row(spark, office):
     n = delivery.files_to_topics_end_to_end(spark, office).first()
     assert n.readings == duckdb_result(office, sql_twin("ingest_sensor_files")).num_rows

@@ -2,11 +2,14 @@
 
 import json
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import datasource
+from pyspark.sql.streaming import StreamingQuery
 
+from roomtide import cli
 from roomtide.sources.topics import FolderTopics, KafkaTopics, open_topics
 from roomtide.streaming.runner import Progress, running
 from tests.support import at, frame, records
@@ -90,3 +93,21 @@ def test_a_subscriber_starts_at_the_latest_offset_in_limited_batches(spark, conn
         "maxoffsetspertrigger": "500",
         "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
+
+
+def test_scoring_runs_until_it_is_stopped(spark, connector, small_model, tmp_path, monkeypatch):
+    wait, outlasted = StreamingQuery.awaitTermination, []
+
+    def stop_after_idle_spell(query: StreamingQuery) -> None:
+        with running(query):
+            query.processAllAvailable()
+            outlasted.append(not wait(query, 2))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", stop_after_idle_spell)
+    monkeypatch.setattr(cli, "get_session", lambda _: spark)
+    monkeypatch.setattr(cli, "open_topics", partial(open_topics, connector=connector))
+    model, out, state = (f"{tmp_path}/{name}" for name in ("model", "out", "state"))
+    small_model.save(model)
+    cli.main(["score", "kafka://broker:9092", model, out, state])
+    assert outlasted == [True]
+    assert spark.read.parquet(f"{out}/ledger").count() == 1
