@@ -2,6 +2,7 @@
 
 import operator
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from roomtide.functions.clock import MINUTE, period_start, utc_date
 from roomtide.functions.numbers import all_of, is_finite
 from roomtide.functions.occupancy import has_room, is_motion, is_motion_count
 from roomtide.operators.readings import placed_readings, wide_moments
-from roomtide.operators.skew import join_before_grouping
+from roomtide.operators.skew import join_before_grouping, number_copies
 from roomtide.operators.slices import SLICED_SERIES, in_slice, overlapping_slices, sliced_series
 from roomtide.schema import (
     CLIMATE_SENSORS,
@@ -24,11 +25,15 @@ from roomtide.schema import (
     SERIES,
     WIDE_COLUMNS,
 )
-from roomtide.session import tasks_for
+from roomtide.session import parallelism
 from roomtide.sources.storage import materialize
 
 # A moment whose repeats multiply into more rows than this is divided among several tasks.
 ROWS_PER_SHARE = 20_000
+# A moment with about this many readings or more is gathered in parts.
+CROWDED_READINGS = 10_000
+# So small a sample of the readings finds those moments. No result depends on it.
+CROWD_SAMPLE = 0.001
 
 
 def _is(sensor: str) -> Column:
@@ -71,72 +76,78 @@ def align_by_joins(readings: DataFrame) -> DataFrame:
 def align_exact(readings: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
     """One wide row per combination of five readings that share a room and a time.
 
-    Repeated readings multiply, and null or NaN values stay, exactly as in an inner join. Nearly
-    every moment has one reading per sensor and is finished by a single pre-aggregated shuffle.
-    Only the moments with repeats go back to their readings.
+    Repeated readings multiply, and null or NaN values stay, exactly as in an inner join. One
+    shuffle gathers each moment's values. Only complete moments go on, and one whose repeats
+    multiply into many rows is divided among tasks.
     """
     placed = placed_readings(readings, SENSORS).select(*SERIES, "time", "value")
-    values = [F.max(F.when(_is(s), F.col("value"))).alias(c) for s, c in SENSOR_COLUMNS.items()]
-    busiest = F.greatest(*[F.struct(F.col(s).alias("n"), F.lit(s).alias("name")) for s in SENSORS])
-    fan_out = F.col("fan_out")
-    moments = materialize(
-        placed.groupBy(*MOMENT)
-        .agg(*_counts_per_sensor(), *values)
-        .select(*WIDE_COLUMNS, _combinations().alias("fan_out"), busiest.alias("busiest"))
-        .where(fan_out > 0),
-        "moments",
-    )
-    single = moments.where(fan_out == 1).select(*WIDE_COLUMNS)
-    (multiplied_rows,) = moments.where(fan_out > 1).agg(F.sum(fan_out)).first()
-    if not multiplied_rows:
-        return single
-
-    repeated = moments.where(fan_out > 1).select(
-        *MOMENT,
-        F.col("busiest.name").alias("busiest"),
-        F.least("busiest.n", F.ceil(fan_out / rows_per_share)).alias("shares"),
+    # The struct keeps a null value in its list.
+    lists = [F.collect_list(F.when(_is(s), F.struct("value"))).alias(s) for s in SENSORS]
+    sizes = [F.size(sensor).cast("long") for sensor in SENSORS]
+    *strides, fan_out = _strides(sizes)
+    first, step = F.col("first"), F.lit(rows_per_share)
+    picks = [
+        F.get(sensor, _digit(F.col("number"), stride, size).cast("int"))["value"].alias(column)
+        for (sensor, column), stride, size in zip(SENSOR_COLUMNS.items(), strides, sizes)
+    ]
+    return (
+        _in_parts(placed)
+        .groupBy(*MOMENT, "part")
+        .agg(*lists)
+        .where(all_of(size > 0 for size in sizes))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), fan_out - 1, step)))
+        # Spark would size the tasks by their input, which says little about their output here.
+        .repartition(parallelism(readings.sparkSession), *MOMENT, "part", first)
+        .withColumn("number", F.explode(F.sequence(first, F.least(first + step, fan_out) - 1)))
+        .select(*picks, "time", "room")
     )
-    # Spark would size the tasks by their input, which says little about their output here.
-    spark = readings.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(spark, multiplied_rows))
-    dealt = _deal_out(join_before_grouping(placed, repeated, MOMENT))
-    return single.unionByName(_multiply(dealt.repartition(tasks, *MOMENT, "share")))
 
 
-def _deal_out(readings: DataFrame) -> DataFrame:
-    """Give each ``share`` of a moment its ``copies`` of each value.
+def _strides(sizes: list[Column]) -> list[Column]:
+    """The place values of numbers whose digits have these sizes, and then how many there are."""
+    return list(accumulate(sizes, operator.mul, initial=F.lit(1)))
+
+
+def _digit(number: Column, stride: Column, size: Column) -> Column:
+    return F.call_function("div", number, stride) % size
 
-    The busiest sensor's readings are dealt out over the shares like cards, while the other sensors'
-    go to every share. So each combination arises once, and no task gets a whole hot moment.
+
+def _in_parts(placed: DataFrame) -> DataFrame:
+    """Add a ``part`` such that none is crowded and each combination arises in exactly one.
+
+    Each sensor's readings of a crowded moment are dealt onto piles. A part is one choice of a pile
+    per sensor, and gets a copy of those piles. All other moments are their own part 0.
     """
-    count, shares, turn = F.col("count"), F.col("shares"), F.col("turn")
-    dealt = F.col("sensor") == F.col("busiest")
-    turns = F.when(dealt, F.least(count, shares)).otherwise(shares)
-    return (
-        readings.groupBy(*readings.columns)
-        .count()
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1)))
-        .select(
-            *SERIES,
-            "time",
-            "value",
-            F.pmod(F.hash("value") + turn, shares).alias("share"),
-            F.when(dealt, F.ceil((count - turn) / shares)).otherwise(count).alias("copies"),
+    per_pile = CROWDED_READINGS * CROWD_SAMPLE
+    piles = [F.greatest(F.ceil(F.count_if(_is(s)) / per_pile), F.lit(1)) for s in SENSORS]
+    crowded = (
+        placed.sample(CROWD_SAMPLE, seed=0)
+        .groupBy(*MOMENT)
+        .agg(
+            F.count("*").alias("sampled"),
+            F.array(*piles).alias("piles"),
+            F.array(*_strides(piles)).alias("strides"),
         )
+        .where(F.col("sampled") >= per_pile)
     )
-
-
-def _multiply(dealt: DataFrame) -> DataFrame:
-    """All combinations of the readings within each share of a moment."""
-    values = F.array_repeat("value", F.col("copies").cast("int"))
-    choices = [
-        F.flatten(F.collect_list(F.when(_is(sensor), values))).alias(column)
-        for sensor, column in SENSOR_COLUMNS.items()
-    ]
-    picks = dealt.groupBy(*MOMENT, "share").agg(*choices)
-    for column in MEASUREMENTS:
-        picks = picks.withColumn(column, F.explode(column))
-    return picks.select(*WIDE_COLUMNS)
+    if crowded.isEmpty():
+        return placed.withColumn("part", F.lit(0))
+
+    crowded = materialize(crowded, "crowded-moments")
+    own = F.array_position(F.lit(list(SENSORS)), F.col("sensor")).cast("int")
+    pile_count, stride = F.element_at("piles", own), F.element_at("strides", own)
+    pile = F.pmod(F.xxhash64("value", "copy_no"), pile_count)
+    # The piles of the other sensors are numbered as if this one's digit were not there.
+    others = F.col("others")
+    other_choices = F.call_function("div", F.element_at("strides", -1), pile_count)
+    part = (others - others % stride) * pile_count + pile * stride + others % stride
+    dealt = (
+        number_copies(join_before_grouping(placed, crowded, MOMENT))
+        .withColumn("others", F.explode(F.sequence(F.lit(0), other_choices - 1)))
+        .select(*placed.columns, part.alias("part"))
+    )
+    ordinary = placed.join(crowded, list(MOMENT), "left_anti").withColumn("part", F.lit(0))
+    return ordinary.unionByName(dealt)
 
 
 def align_as_of(readings: DataFrame, tolerance_seconds: int = 10) -> DataFrame:

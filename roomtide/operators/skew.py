@@ -33,14 +33,15 @@ def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column
 def number_copies(rows: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Add a ``copy_no`` from 1 to identical rows, whatever their order or partitioning.
 
-    Copies travel as one row and a count, and a large group is spread out again by many tasks.
+    Copies travel as one row and a count. Only a large group is shuffled again, to spread it out.
     """
     first, copies = F.col("first_copy"), F.col("copies")
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    few = counted.where(copies <= copies_per_chunk).withColumn("first_copy", F.lit(1))
+    many = (
+        counted.where(copies > copies_per_chunk)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_chunk))))
         .repartition(parallelism(rows.sparkSession), *rows.columns, first)
-        .withColumn("last_copy", F.least(first + copies_per_chunk - 1, copies))
-        .select(*rows.columns, F.explode(F.sequence(first, "last_copy")).alias("copy_no"))
     )
+    numbers = F.sequence(first, F.least(first + copies_per_chunk - 1, copies))
+    return few.union(many).select(*rows.columns, F.explode(numbers).alias("copy_no"))

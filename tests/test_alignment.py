@@ -47,6 +47,16 @@ def test_a_hot_moment_is_spread_over_tasks(spark, distinct_values):
     assert max(per_task.values()) < 2000
 
 
+def test_a_moment_crowded_in_several_sensors_is_gathered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "CROWDED_READINGS", 6)
+    monkeypatch.setattr(alignment, "CROWD_SAMPLE", 1.0)
+    counts = dict(zip(SENSORS, (8, 1, 15, 2, 13)))
+    series = {s: [(9, 1.0), *((0, n % 5 or None) for n in range(counts[s]))] for s in SENSORS}
+    readings = readings_of(spark, **series)
+    assert len(bag(alignment._in_parts(readings).select("part"))) == 2 * 3 * 3
+    assert bag(alignment.align_exact(readings, 50)) == bag(alignment.align_by_joins(readings))
+
+
 def test_each_sensor_table_has_its_own_value_column(spark, tmp_path):
     readings = readings_of(spark, temperature=[(0, 21.0), (0, None)], CO2=[(0, 1.0)])
     tables = write_sensor_tables(readings, str(tmp_path))
