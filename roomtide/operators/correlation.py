@@ -136,8 +136,9 @@ def correlated_rooms(changes: DataFrame, min_minutes: int = 5, **block_sizes: in
             sums[x + y] = (centred[x] * centred[y]).sum(**over_shared)
         return sums
 
+    minutes = changes.dropna().withColumn("minute", F.floor(F.col("second") / MINUTE))
     blocks = partial_pair_statistics(
-        changes.dropna(), ["second"], "room", centred_sums, _PART_FIGURES, **block_sizes
+        minutes.drop("second"), "minute", "room", centred_sums, _PART_FIGURES, **block_sizes
     )
     return (
         _merge_parts(blocks, ["member_a", "member_b"], FLAT_RANGE)

@@ -6,16 +6,13 @@ over evenly filled slices of those, so one huge model version is spread over the
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import utc_month
 from roomtide.functions.numbers import fraction_order
-from roomtide.functions.occupancy import ACTIVITY_THRESHOLD, is_active
-from roomtide.operators.pairs import partial_pair_statistics
+from roomtide.functions.occupancy import is_active
 from roomtide.operators.slices import quantile_slices, running_totals
-from roomtide.sources.storage import materialize
 
 BY_VERSION = ("model_version",)
 CALIBRATION_BANDS = 10
@@ -142,35 +139,33 @@ def calibration(scores: DataFrame, bands: int = CALIBRATION_BANDS) -> DataFrame:
 
 
 def compare_versions(scores: DataFrame) -> DataFrame:
-    """For each two versions, how they differ on the moments that both scored."""
-
-    def contrast(a: dict, b: dict, shared: np.ndarray) -> dict:
-        says_a, says_b = (side["probability"] > ACTIVITY_THRESHOLD for side in (a, b))
-        a_right, b_right = says_a == a["label"], says_b == b["label"]
-        per_moment = {
-            "disagreements": says_a != says_b,
-            "only_a_right": a_right & ~b_right,
-            "only_b_right": b_right & ~a_right,
-            "gap": np.abs(a["probability"] - b["probability"]),
-        }
-        return {name: cells.sum(axis=0, where=shared) for name, cells in per_moment.items()}
-
-    counts = ("disagreements", "only_a_right", "only_b_right")
-    moments = materialize(
-        evaluable(scores)
-        .groupBy("model_version", "room", F.unix_micros("time").alias("micros"))
-        .agg(F.max("probability").alias("probability"), F.max("label").alias("label")),
-        "scored-moments",
-    )
-    blocks = partial_pair_statistics(
-        moments, ["room", "micros"], "model_version", contrast, [*counts, "gap"]
+    """For each two versions, how they differ on the moments that both scored.
+
+    A moment gathers one verdict per version, so its pairs are made where it lies.
+    """
+    verdict = F.struct(
+        "model_version",
+        "probability",
+        is_active().alias("active"),
+        (is_active() == (F.col("label") == 1)).alias("right"),
     )
+    later = F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))
+    a, b = F.col("a"), F.col("b")
     return (
-        blocks.withColumnsRenamed({"member_a": "version_a", "member_b": "version_b"})
-        .groupBy("version_a", "version_b")
+        evaluable(scores)
+        .groupBy("model_version", "room", "time")
+        .agg(F.max("probability").alias("probability"), F.max("label").alias("label"))
+        .groupBy("room", "time")
+        .agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
+        .select("verdicts", F.posexplode("verdicts").alias("place", "a"))
+        .select(a, F.explode(later).alias("b"))
+        .groupBy(a["model_version"].alias("version_a"), b["model_version"].alias("version_b"))
         .agg(
-            *[F.sum(count).cast("bigint").alias(count) for count in ("shared", *counts)],
-            (F.sum("gap") / F.sum("shared")).alias("mean_gap"),
+            F.count("*").alias("shared"),
+            F.count_if(a["active"] != b["active"]).alias("disagreements"),
+            F.count_if(a["right"] & ~b["right"]).alias("only_a_right"),
+            F.count_if(b["right"] & ~a["right"]).alias("only_b_right"),
+            F.avg(F.abs(a["probability"] - b["probability"])).alias("mean_gap"),
         )
     )
 

@@ -1,11 +1,10 @@
-"""Statistics for every pair of members (rooms, model versions) over the keys that both have.
+"""Statistics for every pair of members, such as rooms, over the ticks of time that both have.
 
-A self-join would produce a row for each pair at each key. Instead the key-by-member matrix is cut
-into blocks of keys and tiles of members, as in a blocked matrix product. A task turns one block of
-two tiles into partial sums with NumPy, so only one row per pair and block is ever produced.
+A self-join would produce a row for each pair at each tick. Instead time is cut into stretches, and
+the members present in a stretch into tiles, as in a blocked matrix product. A task turns one block
+of two tiles into partial sums with NumPy, so a pair has one row for each stretch that it shares.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -13,43 +12,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.session import parallelism
+from roomtide.operators.skew import aggregate_for_join
 
 MEMBERS_PER_TILE = 256
 CELLS_PER_BLOCK = 2_000_000
 
-# Takes the values of one member (keys x 1), those of its partners (keys x partners, NaN where a
-# partner lacks the key) and the mask of shared keys. Gives each statistic for every partner.
+# Takes the values of one member (ticks x 1), those of its partners (ticks x partners, NaN where a
+# partner lacks the tick) and the mask of shared ticks. Gives each statistic for every partner.
 Kernel = Callable[[dict[str, np.ndarray], dict[str, np.ndarray], np.ndarray], dict[str, np.ndarray]]
 
 
 def partial_pair_statistics(
     rows: DataFrame,
-    key: Sequence[str],
+    tick: str,
     member: str,
     kernel: Kernel,
     statistics: Sequence[str],
     members_per_tile: int = MEMBERS_PER_TILE,
     cells_per_block: int = CELLS_PER_BLOCK,
 ) -> DataFrame:
-    """Rows of ``member_a`` < ``member_b``, ``shared`` keys and ``statistics``, one per block.
+    """Rows of ``member_a`` < ``member_b``, ``shared`` ticks and ``statistics``, one per block.
 
-    ``rows`` has one row per ``key`` and ``member``. Its other columns are the numeric values that
-    ``kernel`` works on, and must not be null. It is read twice, first to size blocks and tiles.
+    ``rows`` has one row per whole-numbered ``tick`` and ``member``. Its other columns are the
+    numeric values that ``kernel`` works on, and must not be null.
     """
-    key = list(key)
-    values = [column for column in rows.columns if column not in (*key, member)]
-    key_count, member_count = rows.agg(
-        F.approx_count_distinct(F.xxhash64(*key)), F.approx_count_distinct(member)
-    ).first()
-    tiles = max(1, math.ceil(member_count / members_per_tile))
-    cells = key_count * min(member_count, 2 * members_per_tile)
-    blocks = max(parallelism(rows.sparkSession), math.ceil(cells / cells_per_block))
+    values = rows.drop(tick, member).columns
+    ticks_per_block = max(1, cells_per_block // (2 * members_per_tile))
+    rows = rows.withColumn("block", F.floor(F.col(tick) / ticks_per_block))
+    tile_count = F.ceil(F.count_distinct(member) / members_per_tile).alias("tiles")
 
     def summarise(group: tuple, block: pd.DataFrame) -> pd.DataFrame:
         _, low_tile, high_tile = group
         columns, names = pd.factorize(block[member], sort=True)
-        lines = block.groupby(key, sort=False).ngroup().to_numpy()
+        lines = pd.factorize(block[tick])[0]
         tile_of = np.empty(len(names))
         tile_of[columns] = block["tile"]
         matrices = {name: np.full((lines.max() + 1, len(names)), np.nan) for name in values}
@@ -59,13 +54,13 @@ def partial_pair_statistics(
 
         found = []
         for a in range(len(names)):
-            own_keys = np.flatnonzero(present[:, a])
+            own_ticks = np.flatnonzero(present[:, a])
             # A pair within one tile belongs to the group of that tile with itself.
             belongs_here = (tile_of != tile_of[a]) | (low_tile == high_tile)
-            partners = np.flatnonzero(belongs_here & present[own_keys].any(axis=0))
+            partners = np.flatnonzero(belongs_here & present[own_ticks].any(axis=0))
             partners = partners[partners > a]
-            cut = np.ix_(own_keys, partners)
-            own = {name: matrix[own_keys, a, None] for name, matrix in matrices.items()}
+            cut = np.ix_(own_ticks, partners)
+            own = {name: matrix[own_ticks, a, None] for name, matrix in matrices.items()}
             theirs = {name: matrix[cut] for name, matrix in matrices.items()}
             found.append(
                 {
@@ -79,10 +74,11 @@ def partial_pair_statistics(
 
     fields = ", ".join(f"{name} DOUBLE" for name in statistics)
     return (
-        rows.withColumn("tile", F.pmod(F.xxhash64(member), F.lit(tiles)))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        rows.join(aggregate_for_join(rows, ["block"], tile_count), "block")
+        .withColumn("tile", F.pmod(F.xxhash64(member), "tiles"))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .groupBy(
-            F.pmod(F.xxhash64(*key), F.lit(blocks)).alias("block"),
+            "block",
             F.least("tile", "other_tile").alias("low_tile"),
             F.greatest("tile", "other_tile").alias("high_tile"),
         )

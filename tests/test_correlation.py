@@ -7,6 +7,7 @@ import pytest
 
 from roomtide.operators import correlation
 from roomtide.operators.components import connected_components
+from roomtide.operators.pairs import partial_pair_statistics
 from roomtide.schema import WIDE_SCHEMA
 from roomtide.sources.tables import read_table
 from tests.support import assert_same_rows, at, duckdb_result, frame, records, sql_twin
@@ -18,6 +19,19 @@ def test_tiles_and_blocks_cover_every_pair_of_rooms_once(spark, office):
     assert_same_rows(tiled, duckdb_result(office, sql_twin("correlated_room_pairs")))
 
 
+def test_a_pair_has_one_row_for_each_stretch_of_time_that_it_shares(spark):
+    visits = {"a": range(100), "b": range(5, 15), "c": range(90, 93), "d": range(200, 300)}
+    rows = [(room, tick, 1.0) for room in visits for tick in visits[room]]
+    rows = frame(spark, rows, "room STRING, tick BIGINT, value DOUBLE")
+
+    def count(a, b, shared):
+        return {"n": shared.sum(axis=0)}
+
+    sizes = {"members_per_tile": 2, "cells_per_block": 40}
+    blocks = partial_pair_statistics(rows, "tick", "room", count, ["n"], **sizes)
+    assert sorted(records(blocks.drop("n"))) == [("a", "b", 5), ("a", "b", 5), ("a", "c", 3)]
+
+
 def test_large_values_with_a_small_spread_keep_their_correlation(spark):
     noise = np.random.default_rng(1).normal(size=(2, 200))
     co2, temperature = 1e9 + noise[0], 1e9 + noise[0] + noise[1]

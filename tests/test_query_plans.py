@@ -60,3 +60,10 @@ def test_one_scan_and_few_shuffles(plan_of, job, shuffles):
 def test_filters_and_projections_reach_the_scan(plan_of):
     assert "EqualTo(sensor,pir)" in plan_of(building.floor_utilisation)
     assert "ReadSchema: struct<pir_value:double>" in plan_of(profiling.pir_value_distribution)
+
+
+@pytest.mark.parametrize("job", [alignment.align_sensors, evaluation.compare_model_versions])
+def test_the_input_is_read_once_without_python_or_a_stored_copy(plan_of, job):
+    plan = plan_of(job)
+    assert len(re.findall(r"^\(\d+\) Scan", plan, re.MULTILINE)) == 1
+    assert not re.search("Python|Pandas|scratch", plan)
