@@ -1,13 +1,20 @@
-"""Watching the live messages: how their features drift and how late they come."""
+"""Watching the live messages: how they drift, how late they come and whether they are biased."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOUR, MINUTE, seconds_between, utc_month
 from roomtide.functions.numbers import is_finite
-from roomtide.operators.messages import parse_messages
-from roomtide.operators.slices import preceding_max, quantile_slices, running_totals
-from roomtide.schema import FEATURES
+from roomtide.operators.messages import has_moment, parse_messages
+from roomtide.operators.readings import wide_moments
+from roomtide.operators.slices import (
+    exact_medians,
+    overlapping_slices,
+    preceding_max,
+    quantile_slices,
+    running_totals,
+)
+from roomtide.schema import CLIMATE_SENSORS, FEATURES, MOMENT, SENSOR_COLUMNS, SERIES
 from roomtide.sources.storage import materialize
 
 DRIFT_BINS = 10
@@ -74,3 +81,57 @@ def message_lateness(messages: DataFrame) -> DataFrame:
             F.max(seconds_between("time", "msg_time")).alias("max_delay_seconds"),
         )
     )
+
+
+def gateway_bias(messages: DataFrame, readings: DataFrame, max_age_seconds: int = 10) -> DataFrame:
+    """Per series and month, the median gap and median absolute gap of live values to the archive.
+
+    A live value's partner is the latest archived reading that is at most ``max_age_seconds`` older.
+    """
+    placed = parse_messages(messages).where(has_moment())
+    live = materialize(placed.select(*MOMENT, *FEATURES), "live-values")
+    partners = _latest_archived(live.select(*MOMENT).distinct(), readings, max_age_seconds)
+    compared = [
+        F.struct(
+            F.lit(sensor).alias("sensor"),
+            F.col(feature).alias("value"),
+            (F.col(feature) - F.col(sensor)).alias("gap"),
+        )
+        for sensor, feature in zip(CLIMATE_SENSORS, FEATURES)
+    ]
+    keys = [*SERIES, "month_start"]
+    gaps = materialize(
+        live.join(partners, list(MOMENT))
+        .select("room", utc_month("time").alias("month_start"), F.inline(F.array(*compared)))
+        .where(is_finite("value"))
+        .select(*keys, F.col("gap").alias("bias"), F.abs("gap").alias("typical_error")),
+        "gateway-gaps",
+    )
+    figures = ["bias", "typical_error"]
+    medians = exact_medians(gaps.unpivot(keys, figures, "figure", "gap"), [*keys, "figure"], "gap")
+    return (
+        gaps.groupBy(*keys)
+        .agg(F.count("*").alias("live_values"), F.count("bias").alias("paired"))
+        .join(medians.groupBy(*keys).pivot("figure", figures).max("median"), keys, "left")
+    )
+
+
+def _latest_archived(moments: DataFrame, readings: DataFrame, max_age_seconds: int) -> DataFrame:
+    """For each of the distinct ``moments``, a column per climate sensor with its recent value."""
+    asked = moments.withColumn("asked", F.lit(True))
+    both = wide_moments(readings, CLIMATE_SENSORS).unionByName(asked, allowMissingColumns=True)
+    # At equal times the archived row, whose mark is null, comes first.
+    in_order = Window.partitionBy("room", "slice_no").orderBy("time", "asked")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+    def recent(sensor: str) -> Column:
+        value = F.col(SENSOR_COLUMNS[sensor])
+        read_at = F.last(F.when(value.isNotNull(), F.col("time")), True).over(so_far)
+        is_recent = seconds_between(read_at, "time") <= max_age_seconds
+        return F.when(is_recent, F.last(value, True).over(so_far)).alias(sensor)
+
+    return (
+        overlapping_slices(both, look_back=max_age_seconds)
+        .select(*MOMENT, "asked", "owned", *map(recent, CLIMATE_SENSORS))
+        .where(F.col("asked") & F.col("owned"))
+    )

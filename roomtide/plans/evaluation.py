@@ -50,3 +50,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order messages arrive in each partition."""
     return monitoring.message_lateness(read_table(spark, data_dir, "office_messages"))
+
+
+def gateway_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each gateway's live values lie from the archived readings of the same moments."""
+    feeds = [read_table(spark, data_dir, name) for name in ("office_messages", "sensor_readings")]
+    return monitoring.gateway_bias(*feeds)

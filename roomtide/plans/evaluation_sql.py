@@ -1,6 +1,6 @@
 """The results of the jobs in ``evaluation``, stated in DuckDB SQL."""
 
-from roomtide.plans.shared_sql import MESSAGES, utc
+from roomtide.plans.shared_sql import CLEAN, MESSAGES, utc
 
 _SCORES = "scores AS (FROM score_log WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1)"
 
@@ -116,3 +116,18 @@ SELECT msg_partition,
             ELSE 'later' END AS band,
        count(*) AS messages, max((epoch_us(msg_time) - epoch_us(time)) / 1e6) AS max_delay_seconds
 FROM lagged GROUP BY 1, 2"""
+
+GATEWAY_BIAS = f"""
+WITH {CLEAN}, {MESSAGES},
+live AS (
+    SELECT room, time, unnest(['co2', 'temperature', 'light', 'humidity']) AS sensor,
+           unnest([co2_value, temp_value, light_value, humidity_value]) AS value
+    FROM messages WHERE time IS NOT NULL AND room <> ''),
+gaps AS (
+    SELECT l.room, l.sensor, date_trunc('month', {utc("l.time")})::DATE AS month_start,
+           CASE WHEN epoch_us(l.time) - epoch_us(c.time) <= 10e6 THEN l.value - c.value END AS gap
+    FROM (FROM live WHERE isfinite(value)) l
+    ASOF LEFT JOIN clean c ON l.room = c.room AND l.sensor = c.sensor AND l.time >= c.time)
+SELECT room, sensor, month_start, count(*) AS live_values, count(gap) AS paired,
+       quantile_disc(gap, 0.5) AS bias, quantile_disc(abs(gap), 0.5) AS typical_error
+FROM gaps GROUP BY room, sensor, month_start"""

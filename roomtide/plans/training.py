@@ -1,13 +1,15 @@
 """Jobs that fit, validate, store and apply models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtide.functions.clock import utc_hour, utc_weekday
 from roomtide.jobs import train
-from roomtide.models import baseline, conditions, forecast, per_room, validation
+from roomtide.models import baseline, conditions, forecast, per_room, sensor_kind, validation
 from roomtide.models.occupancy import Boosting, OccupancyModel
 from roomtide.models.store import ModelStore
 from roomtide.operators.evaluation import area_under_roc, monthly_accuracy
+from roomtide.operators.labels import scorable_rows
 from roomtide.operators.splits import chronological_sides, chronological_split, side
 from roomtide.plans.inputs import OLD_MODEL_SHARE, unpack_delivery, usable_snapshots
 from roomtide.schema import FEATURES, TRAIN_SHARE
@@ -26,6 +28,13 @@ def train_occupancy_model(spark: SparkSession, data_dir: str, out_dir: str = "")
     return train.train_from_files(spark, files, f"{out_dir}/model", out_dir)
 
 
+def train_with_label_indexer(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Fit and save the model with the label index inside it, and score rows without a label."""
+    out_dir = out_dir or new_folder(spark, "label-index")
+    rows = scorable_rows(read_table(spark, data_dir, "room_snapshots"))
+    return train.train_with_label_index(rows, f"{out_dir}/model", out_dir)
+
+
 def batch_score_saved_model(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
     """Fit a model on the snapshots, save it, and backfill predictions over the reading archive."""
     out_dir = out_dir or new_folder(spark, "backfill")
@@ -144,3 +153,16 @@ def forecast_co2(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataF
     errors = forecast.forecast_errors(forecasts).first()
     write_report(spark, f"{out_dir}/errors.json", errors.asDict())
     return forecasts
+
+
+def identify_sensor_kind(spark: SparkSession, data_dir: str, out_dir: str = "") -> DataFrame:
+    """Tell each series' kind from an hour of its readings alone, and list the likely misnamed."""
+    out_dir = out_dir or new_folder(spark, "sensor-kinds")
+    examples = sensor_kind.hourly_examples(read_table(spark, data_dir, "sensor_readings"))
+    examples = validation.room_folds(save_table(examples, f"{out_dir}/examples"))
+    predicted = save_table(sensor_kind.predict_out_of_fold(examples), f"{out_dir}/predicted")
+    is_right = F.col("predicted_sensor") == F.col("sensor")
+    save_table(predicted.where(~is_right), f"{out_dir}/misnamed")
+    shares = dict(predicted.groupBy("sensor").agg(F.avg(is_right.cast("int"))).collect())
+    write_report(spark, f"{out_dir}/kinds.json", {"share_right": shares})
+    return predicted

@@ -13,7 +13,7 @@ from roomtide.schema import FEATURES, LABELLED_COLUMNS, LABELLED_SCHEMA, MEASURE
 from roomtide.sources.csv_export import read_csv
 from roomtide.sources.storage import read_record
 from tests.made_up import LATE_ROOM
-from tests.support import bag, duckdb_result, rank_auc, sql_twin, to_pandas
+from tests.support import bag, duckdb_result, rank_auc, sql_twin, to_pandas, write_tables
 
 GOOD_AUC = 0.9
 
@@ -79,6 +79,32 @@ def test_the_latest_rows_are_held_out(spark, run, usable, tmp_path, job):
         assert (result.day_of_week == utc.weekday + 1).all()
 
 
+def test_the_label_index_is_saved_inside_the_model(spark, run, usable, tmp_path):
+    result = run(training.train_with_label_indexer)
+    assert rows_of(result.dropna(subset="label")) == rows_of(usable)
+    assert result.label_index.equals(result.label) and area(result) > GOOD_AUC
+    assert (result.predicted_label == (result.probability > 0.5)).all()
+    report = read_record(spark, f"{tmp_path}/training.json")
+    assert report["unlabelled"] == result.label.isna().sum() > 0
+    *_, label_stage, trees = OccupancyModel.load(f"{tmp_path}/model").pipeline.stages
+    assert label_stage.getOutputCol() == trees.getLabelCol() == "label_index"
+
+
+def test_swapped_sensor_names_are_found_out(spark, office_rows, tmp_path):
+    swap = {"co2": "humidity", "humidity": "co2"}
+    rows = [
+        (time, value, room, swap.get(sensor, sensor) if room == "0313" else sensor)
+        for time, value, room, sensor in office_rows["sensor_readings"]
+    ]
+    data_dir = write_tables(tmp_path, sensor_readings=rows)
+    result = to_pandas(training.identify_sensor_kind(spark, data_dir, f"{tmp_path}/out"))
+    assert (result.fold == result.room.map(sorted(set(result.room)).index) % 3).all()
+    true_kind = result.sensor.mask(result.room == "0313", result.sensor.replace(swap))
+    assert (result.predicted_sensor == true_kind).groupby(true_kind).mean().min() >= 0.8
+    misnamed = to_pandas(spark.read.parquet(f"{tmp_path}/out/misnamed"))
+    assert misnamed.room.mode().tolist() == ["0313"]
+
+
 def test_backfill_scores_every_moment_with_four_features(run, usable, office_rows):
     result = run(training.batch_score_saved_model)
     long = pd.DataFrame(office_rows["sensor_readings"], columns=["time", "value", "room", "sensor"])
