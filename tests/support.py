@@ -27,7 +27,9 @@ MIDNIGHT = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def sample_tables(scale: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
+    return f"{folder}/{scale}"
 
 
 def at(seconds: float) -> datetime:
