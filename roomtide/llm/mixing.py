@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import as_column, is_finite
-from roomtide.llm.rows import in_slices, uniform, unwrapped, wrapped
+from roomtide.llm.rows import uniform, unwrapped, wrapped
 from roomtide.llm.tasks import workspace
-from roomtide.operators.slices import running_totals
+from roomtide.operators.slices import range_slices, running_totals
 from roomtide.sources.storage import materialize
 
 # Characters that are rare in prose and frequent in spam, menus and leftover markup.
@@ -79,7 +79,8 @@ def mix_sources(
     keyed = materialize(keyed, "mix").withColumn("turn", turn)
 
     with workspace(docs.sparkSession, "mix") as scratch:
-        sliced = scratch.add(in_slices(keyed.select("source", "turn", "size"), ["source", "turn"]))
+        sized = keyed.select("source", "turn", "size")
+        sliced = scratch.add(range_slices(sized, ["source", "turn"]))
         targets = scratch.add(_targets(sliced, weights, budget_share, max_epochs))
         plan = materialize(targets.join(_last_turns(sliced, targets), "source", "left"), "mix")
 

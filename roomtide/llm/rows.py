@@ -1,13 +1,10 @@
 """DataFrame helpers that several of the corpus operators share. None of them runs Python."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.session import parallelism
-
 # The filter of ``flag_listed`` has this many 64-bit words, which bounds its broadcast.
 FILTER_WORDS = 1 << 20
 
@@ -33,15 +30,6 @@ def uniform(seed: int, *values: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 12) + 0.5) / 2.0**52
 
 
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a ``slice_no`` that rises with ``order`` and is evenly filled.
-
-    The edges come from a sample, so store the result before reading it more than once.
-    """
-    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
-    return ranged.withColumn("slice_no", F.spark_partition_id())
-
-
 def flag_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
     """Add ``maybe_listed``, which is false only if ``listed`` has no row with that ``key``.
 

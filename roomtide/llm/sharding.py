@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.rows import in_slices, uniform, unwrapped, wrapped
+from roomtide.llm.rows import uniform, unwrapped, wrapped
 from roomtide.llm.tasks import workspace
-from roomtide.operators.slices import SLICES_PER_TASK, running_totals
+from roomtide.operators.slices import SLICES_PER_TASK, range_slices, running_totals
 from roomtide.session import parallelism
 from roomtide.sources.storage import materialize
 
@@ -45,7 +45,7 @@ def assign_shards(
     numbered = materialize(numbered, "shards")
     with workspace(rows.sparkSession, "shards") as scratch:
         shuffled = numbered.select("source", F.struct("draw", "row_no").alias("turn"))
-        sliced = scratch.add(in_slices(shuffled, ["source", "turn"]))
+        sliced = scratch.add(range_slices(shuffled, ["source", "turn"]))
         ranked = scratch.add(_fractional_ranks(sliced, seed))
         places = materialize(_cut(ranked, shard_count), "shards")
     return unwrapped(numbered.join(places, "row_no"), shard=F.col("shard"), slot=F.col("slot"))

@@ -76,5 +76,6 @@ def test_held_out_rows_teach_nothing(spark, tmp_path):
 def test_held_out_accuracy_on_the_sample(spark):
     folder = sample_tables("sf0.01")
     docs = queries.read_corpus_table(spark, folder)
-    rows = queries.identify_languages(spark, folder).where("held_out").join(docs, "doc_id").collect()
+    held_out = queries.identify_languages(spark, folder).where("held_out")
+    rows = held_out.join(docs, "doc_id").collect()
     assert np.mean([row.lang == row.lang_pred for row in rows]) > 0.98

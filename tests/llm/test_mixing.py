@@ -85,7 +85,8 @@ def test_clashing_names_and_a_budget_beyond_all_limits(spark):
 
 def test_clutter_lowers_quality(spark):
     docs = texts(spark, enumerate([None, "", "plain " * 500_000, "buy$$$ now!!!"]))
-    *plain, spam = (row[0] for row in docs.orderBy("doc_id").select(prose_quality("text")).collect())
+    qualities = docs.orderBy("doc_id").select(prose_quality("text")).collect()
+    *plain, spam = (quality for (quality,) in qualities)
     assert plain == [1, 1, 1] and spam < 0.2
 
 

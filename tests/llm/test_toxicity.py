@@ -30,7 +30,8 @@ def chain(spark):
     labels = [(no, *example(no)[1]) for no in range(600)]
     docs += [docs[0], (None, "mudwit"), (700, None), (701, ""), (702, "unlabelled")]
     labels += [(0, 0, 0, 0), (None, 1, 1, 1), (700, 0, None, 0), (701, None, None, None)]
-    return ToxicityChain.fit(cluttered(texts(spark, docs)), frame(spark, labels, LABELS), CATEGORIES)
+    docs, labels = cluttered(texts(spark, docs)), frame(spark, labels, LABELS)
+    return ToxicityChain.fit(docs, labels, CATEGORIES)
 
 
 def test_every_category_is_predicted_on_new_texts(spark, chain):
