@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtide.llm.arrays import offsets_of
@@ -23,9 +23,10 @@ from roomtide.llm.tasks import Columns, map_chunks, with_computed
 from roomtide.llm.words import text_of
 
 UNDETERMINED = "und"
-# A language's sample consists of passages of this size from at most so many of its documents.
+# A language's sample consists of passages of this size. They come from a few documents of each of
+# several random lots, so that no task has to choose among all documents of a common language.
 PASSAGE_BYTES = 256
-SAMPLE_DOCUMENTS = 1000
+LOTS, DOCUMENTS_PER_LOT = 500, 2
 
 _LETTER = regex.compile(r"\p{L}")
 _TEXT_END, _SPACE = 0, 32
@@ -64,13 +65,15 @@ class LanguageIdentifier:
         labelled = docs.select(language.alias("lang"), text_of(text_column).alias("text"))
         labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER.pattern))
         labelled = labelled.withColumn("draw", F.xxhash64("text"))
-        drawn = _first_per_language(labelled.select("lang", "draw"), "draw", SAMPLE_DOCUMENTS)
+        in_lot = Window.partitionBy("lang", F.pmod("draw", F.lit(LOTS))).orderBy("draw")
+        drawn = _first_distinct(labelled.select("lang", "draw"), in_lot, DOCUMENTS_PER_LOT)
         texts = labelled.join(F.broadcast(drawn), ["lang", "draw"]).select("lang", "text")
 
         passages = map_chunks(texts.distinct(), _passages, "lang string, passage binary")
         passage_count = max(1, sample_bytes // (PASSAGE_BYTES + 1))
+        in_language = Window.partitionBy("lang").orderBy(F.xxhash64("passage"))
         samples = (
-            _first_per_language(passages, F.xxhash64("passage"), passage_count)
+            _first_distinct(passages, in_language, passage_count)
             .groupBy("lang")
             .agg(F.sort_array(F.collect_list("passage")).alias("passages"))
             .repartition(docs.sparkSession.sparkContext.defaultParallelism)
@@ -151,8 +154,8 @@ def letters_only(texts: list[str]) -> bytes:
     return points[~repeated].tobytes().decode("utf-32-le").encode()
 
 
-def _first_per_language(rows: DataFrame, order: Column | str, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(order))
+def _first_distinct(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
+    place = F.row_number().over(window)
     return rows.distinct().withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
