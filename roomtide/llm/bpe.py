@@ -1,4 +1,4 @@
-"""Byte-pair encoding of one piece of text, by dynamic programming over its prefixes.
+"""Byte-pair encoding of pieces of text, by dynamic programming over their prefixes.
 
 A sequence of tokens is the encoding of its text exactly if every two neighbours are compatible,
 that is, if those two alone would encode as themselves (Berglund and van der Merwe, "Formalizing
@@ -9,14 +9,47 @@ and the time is linear in the length of the piece.
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
-import ahocorasick
+import numpy as np
+import pandas as pd
 
-REMEMBERED_PAIRS = 80_000
+from roomtide.llm.arrays import offsets_of
+
+# Pieces up to this length advance side by side, one position at a time. Longer ones go alone.
+LOCKSTEP_LENGTH = 256
+_REMEMBERED_PAIRS = 1 << 16
 # Stands for the end-of-word suffix. The printable alphabet of byte-level vocabularies lacks it.
 _WORD_END = "\n"
-_START = -1
+
+
+class SuffixMatcher:
+    """An automaton whose state is the longest suffix of the text so far that begins a token.
+
+    The tokens that end there are ``longest[state]``, and from each to the next, ``shorter[token]``.
+    """
+
+    def __init__(self, spellings: dict[int, str]):
+        tokens = {spelling: token for token, spelling in spellings.items()} | {"": -1}
+        self._prefixes = sorted({text[:end] for text in tokens for end in range(len(text) + 1)})
+        self._states = {prefix: state for state, prefix in enumerate(self._prefixes)}
+        self.longest = np.array([_by_longest_suffix(tokens, text) for text in self._prefixes])
+        by_id = [spellings.get(token, "") for token in range(max(spellings) + 1)]
+        self.shorter = np.array([_by_longest_suffix(tokens, text[1:]) for text in by_id])
+        self.length = np.array([len(text) for text in by_id])
+        # An edge leads to each state but the first. Without one, a state falls back on a suffix.
+        parents = np.array([self._states[text[:-1]] for text in self._prefixes[1:]])
+        self._edges = pd.Index(_paired(parents, [ord(text[-1]) for text in self._prefixes[1:]]))
+        self._fallback = np.array([_by_longest_suffix(self._states, t[1:]) for t in self._prefixes])
+
+    def advance(self, state: int, symbol: int) -> int:
+        return _by_longest_suffix(self._states, self._prefixes[state] + chr(symbol))
+
+    def advance_all(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        reached = self._edges.get_indexer(_paired(states, symbols)) + 1
+        if (stuck := (reached == 0) & (states > 0)).any():
+            reached[stuck] = self.advance_all(self._fallback[states[stuck]], symbols[stuck])
+        return reached
 
 
 class PrefixEncoder:
@@ -42,35 +75,60 @@ class PrefixEncoder:
             self._ranks.setdefault((left, right), rank)
         if not needed_earlier.isdisjoint(spellings):
             raise ValueError("a merge uses a token that only a later merge makes")
+        self._matcher = SuffixMatcher(spellings)
+        self._origin_table = np.array(self._origins)
+        self._merged_pairs = pd.Index(_paired(*np.array([*self._ranks], int).reshape(-1, 2).T))
+        self._rank_table = np.array([*self._ranks.values(), math.inf])
+
+    def encode(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-empty pieces in the vocabulary's alphabet, and the pieces' offsets."""
+        text = self._word_end.join([*pieces, ""])
+        symbols = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        lengths = np.fromiter(map(len, pieces), int) + len(self._word_end)
+        offsets, is_long = offsets_of(lengths), lengths > LOCKSTEP_LENGTH
+        starts, stops = offsets[:-1], offsets[1:]
+
+        # For each position, the last token of the prefix that ends there.
+        last = np.empty(len(symbols), np.int32)
+        self._fill_side_by_side(last, symbols, starts[~is_long], stops[~is_long])
+        for start, stop in zip(starts[is_long], stops[is_long]):
+            last[start:stop] = self._last_tokens(symbols[start:stop].tolist())
 
-        # At each position the automaton reports the tokens that end there, the longest first.
-        self._suffix_matches = ahocorasick.Automaton()
-        for token, spelling in spellings.items():
-            self._suffix_matches.add_word(spelling, (token, len(spelling)))
-        self._suffix_matches.make_automaton()
-        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
-
-    def encode(self, piece: str) -> tuple[int, ...]:
-        """The ids of a non-empty piece, which is spelled in the vocabulary's alphabet."""
-        piece += self._word_end
-        compatible = self._compatible
-        # The last token of the prefix that ends at each position. Position -1 is the empty prefix.
-        last = [None] * len(piece) + [_START]
-        for end, (token, length) in self._suffix_matches.iter(piece):
-            if last[end] is None:
-                before = last[end - length]
-                if before == _START or compatible(before, token):
-                    last[end] = token
-
-        ids, end = [], len(piece) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= self._lengths[last[end]]
-        return tuple(reversed(ids))
-
-    @cached_property
-    def _compatible(self) -> Callable[[int, int], bool]:
-        return lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+        ends_token, at = np.zeros(len(symbols), bool), stops - 1
+        while len(at):
+            ends_token[at] = True
+            at = at - self._matcher.length[last[at]]
+            at, starts = at[at >= starts], starts[at >= starts]
+        return last[ends_token], offsets_of(ends_token)[offsets]
+
+    def _last_tokens(self, symbols: list[int]) -> list[int]:
+        matcher, last, state = self._matcher, [], 0
+        compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        for symbol in symbols:
+            state = matcher.advance(state, symbol)
+            token = matcher.longest.item(state)
+            while (length := matcher.length.item(token)) <= len(last):
+                if compatible(last[-length], token):
+                    break
+                token = matcher.shorter.item(token)
+            last.append(token)
+        return last
+
+    def _fill_side_by_side(self, last: np.ndarray, symbols: np.ndarray, starts, stops) -> None:
+        """The steps of ``_last_tokens`` for many pieces at once."""
+        matcher, at, states, depth = self._matcher, starts, np.zeros_like(starts), 0
+        while len(at):
+            states = _once_per_pair(matcher.advance_all, states, symbols[at])
+            unsure, tokens = at, matcher.longest[states]
+            while len(unsure):
+                last[unsure] = tokens
+                follows_another = matcher.length[tokens] <= depth
+                unsure, tokens = unsure[follows_another], tokens[follows_another]
+                before = last[unsure - matcher.length[tokens]]
+                clashes = ~_once_per_pair(self._all_stay_apart, before, tokens)
+                unsure, tokens = unsure[clashes], matcher.shorter[tokens[clashes]]
+            going_on, depth = at + 1 < stops, depth + 1
+            at, stops, states = at[going_on] + 1, stops[going_on], states[going_on]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge across the border of two tokens comes before those that make them.
@@ -89,3 +147,31 @@ class PrefixEncoder:
             else:
                 return True
         return False
+
+    def _all_stay_apart(self, left: np.ndarray, right: np.ndarray, limit=math.inf) -> np.ndarray:
+        """``_stay_apart`` for many pairs. Each level of the recursion undoes one merge."""
+        apart = self._rank_table[self._merged_pairs.get_indexer(_paired(left, right))] >= limit
+        left_rank, _, left_inner = self._origin_table[left].T
+        right_rank, right_inner, _ = self._origin_table[right].T
+        if (going_on := apart & (np.maximum(left_rank, right_rank) >= 0)).any():
+            undo_left = (left_inner, right, left_rank)
+            undo_right = (left, right_inner, right_rank + 1)
+            undone = np.where(left_rank > right_rank, undo_left, undo_right)
+            apart[going_on] = self._all_stay_apart(*undone[:, going_on])
+        return apart
+
+
+def _by_longest_suffix(table: dict[str, int], text: str) -> int:
+    while text not in table:
+        text = text[1:]
+    return table[text]
+
+
+def _paired(a: np.ndarray, b) -> np.ndarray:
+    return a.astype(np.int64) << 32 | b
+
+
+def _once_per_pair(answer: Callable, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The answers for many pairs, of which only the distinct ones are asked."""
+    pair_no, distinct = pd.factorize(_paired(a, b))
+    return answer(distinct >> 32, distinct & 0xFFFFFFFF)[pair_no]

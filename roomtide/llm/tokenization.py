@@ -7,8 +7,6 @@ each distinct segment is encoded only once. Nothing is shuffled.
 
 import json
 import re
-from collections.abc import Callable
-from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -18,19 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from roomtide.llm.arrays import offsets_of
 from roomtide.llm.bpe import PrefixEncoder
 from roomtide.llm.tasks import Columns, with_computed
 from roomtide.llm.words import Words, text_of
 
-REMEMBERED_PIECES = 150_000
 # Encoding and decoding need some twenty times the size of their text.
 TEXT_BYTES_AT_ONCE = 2 << 20
 
 _BLANKS = list(b" \t\n\v\f\r")
 # The first bytes of anything that Unicode counts as white space.
 _MAYBE_BLANK = [*_BLANKS, *b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"]
+# No piece holds this character, so it tells special tokens from pieces.
+_SPECIAL_MARK = " "
 _PUNCTUATION = b",.;:!?"
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
@@ -101,10 +101,9 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         segments = Words.from_lists(self._segments(texts))
-        ids = list(map(self._encode_segment, segments.vocabulary.to_numpy(zero_copy_only=False)))
-        offsets = offsets_of(np.fromiter(map(len, ids), int))
-        tokens = Words(self._spellings, np.fromiter(chain.from_iterable(ids), np.int32), offsets)
-        tokens = segments.replaced(tokens)
+        parts = map(self._parts, segments.vocabulary.to_numpy(zero_copy_only=False))
+        pieces = Words.from_lists(pa.array(parts, pa.list_(pa.string())))
+        tokens = segments.replaced(pieces.replaced(self._tokens(pieces.vocabulary)))
         return pa.ListArray.from_arrays(tokens.offsets, tokens.codes)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
@@ -118,10 +117,6 @@ class Codec:
         joined = pc.binary_join(tokens, self._separator).to_pylist()
         return [text.decode(errors="replace") for text in joined]
 
-    @cached_property
-    def _encode_piece(self) -> Callable[[str], tuple[int, ...]]:
-        return lru_cache(REMEMBERED_PIECES)(self._encoder.encode)
-
     def _pieces(self, text: str) -> list[str]:
         return [piece for piece, _ in self._pre_tokenize(self._normalize(text))]
 
@@ -171,16 +166,24 @@ class Codec:
         )
         return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), segments)
 
-    def _encode_segment(self, segment: str) -> tuple[int, ...]:
+    def _parts(self, segment: str) -> tuple[str, ...]:
+        """The pieces and the marked special tokens of a segment."""
         if self._is_plain_word(segment):
-            return self._encode_piece(segment.translate(self._plain_spelling))
-        ids = []
-        for part in self._special.split(segment):
-            if part in self._specials:
-                ids.append(self._specials[part])
-            else:
-                ids.extend(chain.from_iterable(map(self._encode_piece, self._pieces(part))))
-        return tuple(ids)
+            return (segment.translate(self._plain_spelling),)
+        parts = []
+        for text in self._special.split(segment):
+            parts += [_SPECIAL_MARK + text] if text in self._specials else self._pieces(text)
+        return tuple(parts)
+
+    def _tokens(self, parts: pa.Array) -> Words:
+        """A special token is encoded as a single letter, whose id is then exchanged for its own."""
+        marked = pa.array([_SPECIAL_MARK + text for text in self._specials], pa.string())
+        special_ids = pa.array(self._specials.values(), pa.int32()).take(pc.index_in(parts, marked))
+        is_special = special_ids.is_valid().to_numpy(zero_copy_only=False)
+        pieces = np.where(is_special, "x", parts.to_numpy(zero_copy_only=False))
+        ids, offsets = self._encoder.encode(pieces)
+        ids[offsets[:-1][is_special]] = special_ids.drop_null()
+        return Words(self._spellings, ids, offsets)
 
 
 def _check_supported(settings: dict) -> None:
@@ -188,6 +191,9 @@ def _check_supported(settings: dict) -> None:
     last_step = splitter.get("pretokenizers", [splitter])[-1]
     if model["type"] != "BPE" or last_step.get("type") != "ByteLevel":
         raise ValueError("only byte-level BPE is supported")
+    endings = ("", model.get("end_of_word_suffix") or "")
+    if any(byte + end not in model["vocab"] for byte in ByteLevel.alphabet() for end in endings):
+        raise ValueError("the vocabulary lacks a token for some bytes")
     options = [
         *((model, name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")),
         (last_step, "add_prefix_space"),
