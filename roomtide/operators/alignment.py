@@ -11,7 +11,7 @@ from roomtide.functions.clock import MINUTE, period_start, utc_date
 from roomtide.functions.numbers import all_of, is_finite
 from roomtide.functions.occupancy import has_room, is_motion, is_motion_count
 from roomtide.operators.readings import placed_readings, wide_moments
-from roomtide.operators.skew import join_before_grouping, number_copies
+from roomtide.operators.skew import join_before_grouping, number_copies, without_keys
 from roomtide.operators.slices import SLICED_SERIES, in_slice, overlapping_slices, sliced_series
 from roomtide.schema import (
     CLIMATE_SENSORS,
@@ -28,12 +28,12 @@ from roomtide.schema import (
 from roomtide.session import parallelism
 from roomtide.sources.storage import materialize
 
-# A moment whose repeats multiply into more rows than this is divided among several tasks.
+# A moment with about this many readings is crowded. A sample finds it; no result depends on that.
+CROWDED_READINGS = 192
+CROWD_SAMPLE = 1 / 32
+# A task gathers about this many readings per sensor of a crowded moment, and emits this many rows.
+READINGS_PER_PILE = 5_000
 ROWS_PER_SHARE = 20_000
-# A moment with about this many readings or more is gathered in parts.
-CROWDED_READINGS = 10_000
-# So small a sample of the readings finds those moments. No result depends on it.
-CROWD_SAMPLE = 0.001
 
 
 def _is(sensor: str) -> Column:
@@ -76,11 +76,24 @@ def align_by_joins(readings: DataFrame) -> DataFrame:
 def align_exact(readings: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
     """One wide row per combination of five readings that share a room and a time.
 
-    Repeated readings multiply, and null or NaN values stay, exactly as in an inner join. One
-    shuffle gathers each moment's values. Only complete moments go on, and one whose repeats
-    multiply into many rows is divided among tasks.
+    Repeated readings multiply, and null or NaN values stay. Ordinary moments, small repeats
+    included, go through ``align_by_joins``. Only the keys of crowded ones are stored, and their
+    combinations are divided among tasks.
     """
     placed = placed_readings(readings, SENSORS).select(*SERIES, "time", "value")
+    sample = placed.sample(CROWD_SAMPLE, seed=0).groupBy(*MOMENT)
+    is_crowded = F.col("count") >= CROWDED_READINGS * CROWD_SAMPLE
+    if sample.count().where(is_crowded).isEmpty():
+        return align_by_joins(readings)
+
+    crowded = sample.agg(F.count("*").alias("count"), *_counts_per_sensor()).where(is_crowded)
+    crowded = materialize(crowded, "crowded-moments")
+    ordinary = align_by_joins(without_keys(placed, crowded, MOMENT))
+    return ordinary.unionByName(_multiply(_in_parts(placed, crowded), rows_per_share))
+
+
+def _multiply(parts: DataFrame, rows_per_share: int) -> DataFrame:
+    """All combinations within each part. They are numbered, and each share takes some numbers."""
     # The struct keeps a null value in its list.
     lists = [F.collect_list(F.when(_is(s), F.struct("value"))).alias(s) for s in SENSORS]
     sizes = [F.size(sensor).cast("long") for sensor in SENSORS]
@@ -91,13 +104,12 @@ def align_exact(readings: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> Da
         for (sensor, column), stride, size in zip(SENSOR_COLUMNS.items(), strides, sizes)
     ]
     return (
-        _in_parts(placed)
-        .groupBy(*MOMENT, "part")
+        parts.groupBy(*MOMENT, "part")
         .agg(*lists)
         .where(all_of(size > 0 for size in sizes))
         .withColumn("first", F.explode(F.sequence(F.lit(0), fan_out - 1, step)))
         # Spark would size the tasks by their input, which says little about their output here.
-        .repartition(parallelism(readings.sparkSession), *MOMENT, "part", first)
+        .repartition(parallelism(parts.sparkSession), *MOMENT, "part", first)
         .withColumn("number", F.explode(F.sequence(first, F.least(first + step, fan_out) - 1)))
         .select(*picks, "time", "room")
     )
@@ -112,28 +124,17 @@ def _digit(number: Column, stride: Column, size: Column) -> Column:
     return F.call_function("div", number, stride) % size
 
 
-def _in_parts(placed: DataFrame) -> DataFrame:
-    """Add a ``part`` such that none is crowded and each combination arises in exactly one.
+def _in_parts(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The readings of crowded moments in small parts, each combination in exactly one of them.
 
-    Each sensor's readings of a crowded moment are dealt onto piles. A part is one choice of a pile
-    per sensor, and gets a copy of those piles. All other moments are their own part 0.
+    Each sensor's readings are dealt onto piles. A ``part`` is one choice of a pile per sensor, and
+    gets a copy of those piles.
     """
-    per_pile = CROWDED_READINGS * CROWD_SAMPLE
-    piles = [F.greatest(F.ceil(F.count_if(_is(s)) / per_pile), F.lit(1)) for s in SENSORS]
-    crowded = (
-        placed.sample(CROWD_SAMPLE, seed=0)
-        .groupBy(*MOMENT)
-        .agg(
-            F.count("*").alias("sampled"),
-            F.array(*piles).alias("piles"),
-            F.array(*_strides(piles)).alias("strides"),
-        )
-        .where(F.col("sampled") >= per_pile)
+    per_pile = READINGS_PER_PILE * CROWD_SAMPLE
+    piles = [F.greatest(F.ceil(F.col(sensor) / per_pile), F.lit(1)) for sensor in SENSORS]
+    crowded = crowded.select(
+        *MOMENT, F.array(*piles).alias("piles"), F.array(*_strides(piles)).alias("strides")
     )
-    if crowded.isEmpty():
-        return placed.withColumn("part", F.lit(0))
-
-    crowded = materialize(crowded, "crowded-moments")
     own = F.array_position(F.lit(list(SENSORS)), F.col("sensor")).cast("int")
     pile_count, stride = F.element_at("piles", own), F.element_at("strides", own)
     pile = F.pmod(F.xxhash64("value", "copy_no"), pile_count)
@@ -141,13 +142,11 @@ def _in_parts(placed: DataFrame) -> DataFrame:
     others = F.col("others")
     other_choices = F.call_function("div", F.element_at("strides", -1), pile_count)
     part = (others - others % stride) * pile_count + pile * stride + others % stride
-    dealt = (
+    return (
         number_copies(join_before_grouping(placed, crowded, MOMENT))
         .withColumn("others", F.explode(F.sequence(F.lit(0), other_choices - 1)))
         .select(*placed.columns, part.alias("part"))
     )
-    ordinary = placed.join(crowded, list(MOMENT), "left_anti").withColumn("part", F.lit(0))
-    return ordinary.unionByName(dealt)
 
 
 def align_as_of(readings: DataFrame, tolerance_seconds: int = 10) -> DataFrame:

@@ -20,6 +20,12 @@ def join_before_grouping(rows: DataFrame, details: DataFrame, keys: Sequence[str
     return joined.drop(*keys).select("keys.*", "*").drop("keys")
 
 
+def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti-join that hides its partitioning in the same way, and for the same reason."""
+    others = rows.withColumn("keys", F.struct(*keys)).join(listed, list(keys), "left_anti")
+    return others.drop(*keys).select("keys.*", "*").drop("keys")
+
+
 def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per ``keys``, in a form that lets Spark split a hot key when it is joined back.
 

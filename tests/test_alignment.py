@@ -49,12 +49,14 @@ def test_a_hot_moment_is_spread_over_tasks(spark, distinct_values):
 
 def test_a_moment_crowded_in_several_sensors_is_gathered_in_parts(spark, monkeypatch):
     monkeypatch.setattr(alignment, "CROWDED_READINGS", 6)
+    monkeypatch.setattr(alignment, "READINGS_PER_PILE", 6)
     monkeypatch.setattr(alignment, "CROWD_SAMPLE", 1.0)
     counts = dict(zip(SENSORS, (8, 1, 15, 2, 13)))
     series = {s: [(9, 1.0), *((0, n % 5 or None) for n in range(counts[s]))] for s in SENSORS}
     readings = readings_of(spark, **series)
-    assert len(bag(alignment._in_parts(readings).select("part"))) == 2 * 3 * 3
-    assert bag(alignment.align_exact(readings, 50)) == bag(alignment.align_by_joins(readings))
+    aligned = alignment.align_exact(readings, rows_per_share=50)
+    assert bag(aligned) == bag(alignment.align_by_joins(readings))
+    assert max(bag(aligned.select(F.spark_partition_id())).values()) < 8 * 15 * 2 * 13 / 3
 
 
 def test_each_sensor_table_has_its_own_value_column(spark, tmp_path):
