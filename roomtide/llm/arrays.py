@@ -4,9 +4,10 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import zstandard
 
+_SMALL = 1 << 30
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
@@ -40,11 +41,8 @@ def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def sum_by(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """The distinct combinations of one or two ``keys``, sorted, and then the sums of ``values``."""
-    numbers = 0
-    for key in keys:
-        codes, distinct = pd.factorize(key, sort=True)
-        numbers = numbers * len(distinct) + codes
+    """The distinct combinations of one or two int64 ``keys``, sorted, then the ``values``' sums."""
+    numbers = keys[0] if len(keys) == 1 else _narrowed(keys[0]) << 32 | _narrowed(keys[1])
     order = np.argsort(numbers)
     starts = run_offsets(numbers[order])[:-1]
     firsts = order[starts]
@@ -52,6 +50,15 @@ def sum_by(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.
     return [key[firsts] for key in keys] + sums
 
 
+def _narrowed(keys: np.ndarray) -> np.ndarray:
+    """Numbers below 2**31 in the same order. Only keys that are not small already need ranking."""
+    wide = np.flatnonzero((keys < 0) | (keys >= _SMALL))
+    distinct, ranks = np.unique(keys[wide], return_inverse=True)
+    numbers = keys + np.count_nonzero(distinct < 0)
+    numbers[wide] = ranks + _SMALL * (keys[wide] > 0)
+    return numbers
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit integers, one to one, with the finalizer of SplitMix64."""
     mixed = values.astype(np.uint64)

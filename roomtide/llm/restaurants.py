@@ -81,10 +81,14 @@ class Totals:
 
 
 def count_pairs(grid: WordGrid, chunk: pa.RecordBatch) -> Parcels:
-    contexts, words, _ = grid.pairs(chunk["text"])
-    contexts, words, counts = sum_by([contexts, words], [np.ones_like(words)])
-    for row, column, at in grid.tiles(contexts, words):
-        yield Parcel(row, column, Kind.COUNTS, pack(contexts[at], words[at], counts[at]))
+    codes, tokens, _ = grid.tokens(chunk["text"])
+    pairs = np.sort(np.roll(tokens, 1).astype(np.int64) << 32 | tokens)
+    runs, stripes = run_offsets(pairs), (codes % grid.side).astype(np.int32)
+    pairs, counts = pairs[runs[:-1]], np.diff(runs)
+    contexts, words = pairs >> 32, pairs & 0xFFFFFFFF
+    for row, column, at in grid.tiles(stripes[contexts], stripes[words]):
+        counted = pack(codes[contexts[at]], codes[words[at]], counts[at])
+        yield Parcel(row, column, Kind.COUNTS, counted)
 
 
 def seat_first(row: int, column: int, counts: Parcels) -> Parcels:
@@ -152,13 +156,15 @@ def update_stripes(totals: Totals, row: int, column: int, parcels: Parcels) -> P
 
 
 def send_tokens(grid: WordGrid, chunk: pa.RecordBatch) -> Parcels:
-    contexts, words, lengths = grid.pairs(chunk["text"])
-    keys, is_end = np.repeat(chunk["key"].to_numpy(), lengths), np.zeros(len(words), bool)
-    is_end[offsets_of(lengths)[1:] - 1] = True
-    for row, column, at in grid.tiles(contexts, words):
-        runs = run_offsets(keys[at])
-        ends = np.add.reduceat(is_end[at], runs[:-1], dtype=int)
-        tokens = pack(contexts[at], words[at], keys[at[runs[:-1]]], np.diff(runs), ends)
+    codes, words, lengths = grid.tokens(chunk["text"])
+    keys, offsets = chunk["key"].to_numpy(), offsets_of(lengths)
+    stripes = (codes % grid.side).astype(np.int32)[words]
+    for row, column, at in grid.tiles(np.roll(stripes, 1), stripes):
+        edges = np.searchsorted(at, offsets)
+        texts = np.flatnonzero(np.diff(edges))
+        has_end = at[edges[texts + 1] - 1] == offsets[texts + 1] - 1
+        per_text = (keys[texts], np.diff(edges)[texts], has_end)
+        tokens = pack(codes[words[at - 1]], codes[words[at]], *per_text)
         yield Parcel(row, column, Kind.TOKENS, tokens)
 
 
@@ -171,7 +177,7 @@ def score_tile(
         if parcel.kind != Kind.TOKENS:
             held[parcel.kind] = parcel.payload
             continue
-        model = model or _TileModel(totals, held)
+        model = model or _TileModel(grid, totals, held)
         sums.append(_sum_per_text(model, totals, smoothing, *parcel.open()))
         waiting += len(sums[-1][0])
         if waiting >= SUMS_AT_ONCE:
@@ -196,7 +202,7 @@ def _send_sums(grid: WordGrid, sums: list[list[np.ndarray]]) -> Parcels:
     """Address sums by the key of their text. The two scores travel as the bits of doubles."""
     columns = [values.view(np.int64) for values in summed(sums, key_count=1)]
     keys = columns[0]
-    for row, column, at in grid.tiles(keys, keys >> 32):
+    for row, column, at in grid.tiles(keys % grid.side, (keys >> 32) % grid.side):
         yield Parcel(row, column, Kind.SUMS, pack(*(values[at] for values in columns)))
 
 
@@ -220,8 +226,8 @@ def add_up_texts(row: int, column: int, parcels: Parcels) -> Iterator[Columns]:
 class _TileModel:
     """Lookup tables of one tile. The last entry of each stands for whatever was never seen."""
 
-    def __init__(self, totals: Totals, payloads: dict[int, bytes]):
-        prior, seatings = totals.sampling.contexts, len(totals.parent)
+    def __init__(self, grid: WordGrid, totals: Totals, payloads: dict[int, bytes]):
+        self._grid, prior, seatings = grid, totals.sampling.contexts, len(totals.parent)
 
         def arrays(kind: Kind, count: int) -> list[np.ndarray]:
             stored = unpack(payloads.pop(kind)) if kind in payloads else [np.empty(0, int)] * count
@@ -233,13 +239,13 @@ class _TileModel:
         self._load_pairs(prior, singles, *arrays(Kind.REPEATED_PAIRS, 3 + seatings))
 
     def _load_words(self, totals: Totals, codes, counts, *seated: np.ndarray) -> None:
-        self._words, self._word_counts = pd.Index(codes[:-1]), counts
+        self._words, self._word_counts = codes[:-1], counts
         self._parent_chances = np.empty((len(codes), len(totals.parent)))
         for seating, (customers, tables) in enumerate(zip(seated[::2], seated[1::2])):
             self._parent_chances[:, seating] = totals.parent_chances(customers, tables, seating)
 
     def _load_contexts(self, prior: Prior, codes, customers, *tables: np.ndarray) -> None:
-        self._contexts, self._all_weight = pd.Index(codes[:-1]), prior.strength + customers
+        self._contexts, self._all_weight = codes[:-1], prior.strength + customers
         self._new_table_weights = prior.new_table_weight(np.column_stack(tables))
 
     def _load_pairs(self, prior: Prior, singles, contexts, words, customers, *tables) -> None:
@@ -262,7 +268,7 @@ class _TileModel:
         return self._word_counts[word], chances
 
     def _places(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._contexts.get_indexer(contexts), self._words.get_indexer(words)
+        return self._grid.places(self._contexts, contexts), self._grid.places(self._words, words)
 
     def _pair_numbers(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         return context * (len(self._words) + 1) + word

@@ -70,18 +70,36 @@ class WordGrid:
     side: int
     frequent: np.ndarray
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token its predecessor and itself, and then the number of tokens per text."""
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted codes that occur, each token's place among them, and the tokens per text.
+
+        Every text ends in the boundary, so rolling the tokens by one gives their predecessors.
+        """
         words = split_words(texts)
         hashes = np.append(words.hashes(), BOUNDARY)
         ranks = self._ranks.get_indexer(hashes)
         codes = np.where(ranks >= 0, ranks, hashes | np.iinfo(np.int64).min)
-        tokens = np.insert(codes[words.codes], words.offsets[1:], codes[-1])
-        return np.roll(tokens, 1), tokens, words.lengths + 1
+        codes, places = np.unique(codes, return_inverse=True)
+        places = places.astype(np.int32)
+        tokens = np.insert(places[words.codes], words.offsets[1:], places[-1])
+        return codes, tokens, words.lengths + 1
 
-    def tiles(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    def places(self, stripe: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Where ``codes`` stand among all sorted codes of their row or column, or else -1.
+
+        A stripe has all its ranks, so only the rare words before them need a search.
+        """
+        rare_in_stripe, rare = np.searchsorted(stripe, 0), np.flatnonzero(codes < 0)
+        places = codes // self.side + rare_in_stripe
+        found = np.searchsorted(stripe, codes[rare])
+        is_there = found < rare_in_stripe
+        is_there[is_there] = stripe[found[is_there]] == codes[rare[is_there]]
+        places[rare] = np.where(is_there, found, -1)
+        return places
+
+    def tiles(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """The row, the column and the positions of the pairs in each tile that has any."""
-        numbers = first % self.side * self.side + second % self.side
+        numbers = rows * self.side + columns
         for number, positions in groups(numbers.astype(np.min_scalar_type(self.side**2))):
             yield *divmod(number, self.side), positions
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roomtide.llm import linking, rows
-from roomtide.llm.arrays import pack, run_offsets, unpack
+from roomtide.llm.arrays import pack, run_offsets, sum_by, unpack
 from roomtide.llm.tasks import map_groups
 from roomtide.llm.words import split_words
 from roomtide.session import configured
@@ -21,6 +22,13 @@ def test_packed_arrays_come_back(lists):
     assert [values.tolist() for values in unpack(packed)] == lists
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([-(2**63), -1, 0, 1, 2**30 - 1, 2**30, 2**62])] * 2)))
+def test_pairs_of_small_and_wide_keys_are_summed_in_order(pairs):
+    first, second = np.array(pairs, np.int64).reshape(-1, 2).T
+    first, second, counts = sum_by([first, second], [np.ones_like(first)])
+    assert list(zip(zip(first, second), counts)) == sorted(Counter(pairs).items())
+
+
 @given(st.lists(st.text("aBÉ \t\n\v\f\r\x1c\xa0\0"), min_size=1))
 def test_words_are_split_at_ascii_white_space(texts):
     found = split_words(pa.array(["skipped", *texts])[1:])
