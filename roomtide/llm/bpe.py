@@ -9,7 +9,7 @@ and the time is linear in the length of the piece.
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,19 +31,26 @@ class SuffixMatcher:
 
     def __init__(self, spellings: dict[int, str]):
         tokens = {spelling: token for token, spelling in spellings.items()} | {"": -1}
-        self._prefixes = sorted({text[:end] for text in tokens for end in range(len(text) + 1)})
-        self._states = {prefix: state for state, prefix in enumerate(self._prefixes)}
-        self.longest = np.array([_by_longest_suffix(tokens, text) for text in self._prefixes])
+        prefixes = sorted({text[:end] for text in tokens for end in range(len(text) + 1)})
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        self.longest = np.array([_by_longest_suffix(tokens, text) for text in prefixes])
         by_id = [spellings.get(token, "") for token in range(max(spellings) + 1)]
         self.shorter = np.array([_by_longest_suffix(tokens, text[1:]) for text in by_id])
         self.length = np.array([len(text) for text in by_id])
         # An edge leads to each state but the first. Without one, a state falls back on a suffix.
-        parents = np.array([self._states[text[:-1]] for text in self._prefixes[1:]])
-        self._edges = pd.Index(_paired(parents, [ord(text[-1]) for text in self._prefixes[1:]]))
-        self._fallback = np.array([_by_longest_suffix(self._states, t[1:]) for t in self._prefixes])
+        parents = np.array([states[text[:-1]] for text in prefixes[1:]])
+        self._edges = pd.Index(_paired(parents, [ord(text[-1]) for text in prefixes[1:]]))
+        self._fallback = np.array([_by_longest_suffix(states, text[1:]) for text in prefixes])
+
+    @cached_property
+    def _targets(self) -> dict[int, int]:
+        """The edges for single lookups. Only very long pieces need this larger form."""
+        return {edge: target for target, edge in enumerate(self._edges.tolist(), 1)}
 
     def advance(self, state: int, symbol: int) -> int:
-        return _by_longest_suffix(self._states, self._prefixes[state] + chr(symbol))
+        while not (reached := self._targets.get(state << 32 | symbol, 0)) and state:
+            state = self._fallback.item(state)
+        return reached
 
     def advance_all(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         reached = self._edges.get_indexer(_paired(states, symbols)) + 1

@@ -1,7 +1,9 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded amount of data at a time."""
 
+import ctypes
 import io
 import re
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -107,8 +109,14 @@ def in_batches(rows: Rows, names: list[str]) -> Iterator[Columns]:
 def _as_batches(results: Iterable[Columns], fields: pa.Schema) -> Batches:
     for columns in results:
         yield pa.RecordBatch.from_pydict(columns, fields)
-    # The worker lives on, and would otherwise keep this task's buffers from the next ones.
+    _release_free_memory()
+
+
+def _release_free_memory() -> None:
+    """The worker lives on, and its allocators would otherwise keep what a task has freed."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_batches(

@@ -23,8 +23,8 @@ from roomtide.llm.bpe import PrefixEncoder
 from roomtide.llm.tasks import Columns, with_computed
 from roomtide.llm.words import Words, text_of
 
-# Encoding and decoding need some twenty times the size of their text.
-TEXT_BYTES_AT_ONCE = 2 << 20
+# Encoding and decoding need dozens of times the size of their text.
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 _BLANKS = list(b" \t\n\v\f\r")
 # The first bytes of anything that Unicode counts as white space.
