@@ -64,7 +64,9 @@ def feature_drift(training: DataFrame, messages: DataFrame, bins: int = DRIFT_BI
 
 def message_lateness(messages: DataFrame) -> DataFrame:
     """Per partition, how far messages lag behind the latest time seen before them, in bands."""
-    timed = parse_messages(quantile_slices(messages, "msg_offset"), ["time"])
+    parsed = parse_messages(messages, ["time"])
+    times = materialize(parsed.select("msg_partition", "msg_offset", "msg_time", "time"), "times")
+    timed = quantile_slices(times, "msg_offset")
     lag = seconds_between("time", "preceding_max")
     band = (
         F.when(F.col("time").isNull(), "no_time")

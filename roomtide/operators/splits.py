@@ -59,7 +59,9 @@ def stable_key_split(rows: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
 def time_ranks(rows: DataFrame, time: str = "time") -> DataFrame:
     """The ``percent_rank`` of each distinct time, as ``time_rank``, without a global sort."""
     timed = rows.where(F.col(time).isNotNull())
-    per_time = timed.groupBy(time).agg(F.count("*").alias("rows")).select("*", time_slice(time))
+    # With a nullable slice, Spark filters one of the two uses of the counts and makes them twice.
+    slice_no = F.zeroifnull(time_slice(time)).alias("slice_no")
+    per_time = timed.groupBy(time).agg(F.count("*").alias("rows")).select("*", slice_no)
     earlier = F.col("running_rows") - F.col("rows")
     rank = F.zeroifnull(F.try_divide(earlier, F.col("total_rows") - 1))
     return running_totals(per_time, [], time, ["rows"]).select(time, rank.alias("time_rank"))

@@ -65,3 +65,16 @@ def test_filters_and_projections_reach_the_scan(plan_of):
 @pytest.mark.parametrize("job", [alignment.align_sensors, evaluation.compare_model_versions])
 def test_neither_python_nor_a_stored_copy_is_needed(plan_of, job):
     assert not re.search("Python|Pandas|scratch", plan_of(job))
+
+
+def test_the_rows_of_each_time_are_counted_once(spark, office, capsys):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        result = preparation.chronological_split(spark, office)
+        result.toArrow()
+        result.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in executed and executed.count("FileScan") == 2
+
+
+def test_lateness_is_worked_out_from_times_that_were_parsed_once(plan_of):
+    assert "value:binary" not in plan_of(evaluation.message_lateness)
