@@ -12,17 +12,22 @@ from roomtide.llm import queries
 from roomtide.llm.language_id import LanguageIdentifier
 from roomtide.llm.mixing import cycled_weights, mix_sources, prose_quality, repeat_copies
 from roomtide.llm.rows import unwrapped, wrapped
+from roomtide.llm.tasks import limit_batches
 from roomtide.llm.text_dedup import drop_near_duplicates
 from roomtide.llm.tokenization import encode_texts
 from roomtide.llm.words import word_count
 from roomtide.sources.storage import Scratch
 
+# An executor that runs all stages has less memory to spare than one that runs a single operator.
+BATCH_BYTES = 1 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or are in no one of the corpus's languages.
 
     Every row is judged by its whole text alone, so repeated rows stay or go together.
     """
+    limit_batches(spark, BATCH_BYTES)
     return LanguageIdentifier.fit(queries.read_corpus_table(spark, sf_dir)).keep_identified(docs)
 
 
@@ -31,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is judged by its whole text alone, so repeated rows stay or go together.
     """
+    limit_batches(spark, BATCH_BYTES)
     return queries.fit_toxicity(spark, sf_dir).keep_harmless(docs, ["toxic"], queries.TOXIC_FROM)
 
 
@@ -39,6 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id stay, and so do documents without words.
     """
+    limit_batches(spark, BATCH_BYTES)
     return drop_near_duplicates(docs)
 
 
@@ -55,6 +62,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of each row's whole text, none if it is null, and a digest of what they decode to."""
+    limit_batches(spark, BATCH_BYTES)
     return encode_texts(docs, queries.tokenizer_file(), with_decoded=True).select(
         "doc_id",
         "source",

@@ -36,10 +36,18 @@ _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts = WeakSet()
 
 
-def _prepare(spark: SparkSession) -> None:
-    """Unless the session says otherwise, make batches modest: several copies of one are held."""
+def limit_batches(spark: SparkSession, size: int = 2 * CHUNK_BYTES) -> None:
+    """Hand Python about ``size`` bytes at a time, unless the session has a limit already.
+
+    The JVM and Python both hold several copies of a batch, outside the heap. No result depends on
+    the size.
+    """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+        spark.conf.set(_BATCH_BYTES, size)
+
+
+def _prepare(spark: SparkSession) -> None:
+    limit_batches(spark)
     _ship_package(spark)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.llm import linking, rows
 from roomtide.llm.arrays import pack, run_offsets, sum_by, unpack
-from roomtide.llm.tasks import map_groups
+from roomtide.llm.tasks import limit_batches, map_batches, map_groups
 from roomtide.llm.words import split_words
 from roomtide.session import configured
 from tests.llm.corpus import smallest_reachable, words
@@ -48,6 +48,18 @@ def test_groups_stay_whole_across_batches(spark):
     assert sorted(map(tuple, found)) == [(key, 2 * key + 1) for key in range(20)]
 
 
+def test_the_first_limit_on_batches_holds_and_loses_no_row(spark):
+    def sizes(batches):
+        return ({"rows": [len(batch)]} for batch in batches)
+
+    session = spark.newSession()
+    limit_batches(session, 10_000)
+    limit_batches(session, 1_000_000)
+    texts = session.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 1000))
+    found = [row.rows for row in map_batches(texts, sizes, "rows long").collect()]
+    assert sum(found) == 200 and max(found) <= 11
+
+
 def test_links_that_many_tasks_share_give_the_same_roots(spark, monkeypatch):
     monkeypatch.setattr(linking, "LINKS_PER_TASK", 25)
     chain = random.Random(1).sample(range(-50, 50), 100)
