@@ -5,18 +5,21 @@ to both children (Liu et al., "An Investigation of Practical Approximate Nearest
 Algorithms", 2004). The planes follow from the seed and pass through the origin, so any task can
 route any vector, and the chance to find a pair does not depend on the other data.
 
-Vectors are compared within leaves. A pair is counted only in the first leaf that it shares, so
-tasks report a count of links and one neighbour per vector, and never list pairs.
+Vectors are compared within leaves. A leaf first sees only sketches, an eighth the size of their
+vectors, and the vectors follow only where a sketch may have a partner. A pair is counted only in
+the first leaf that it shares, so tasks report a count of links and one neighbour per vector, and
+never list pairs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.numbers import is_finite
@@ -29,9 +32,11 @@ from roomtide.llm.linking import (
     least_reachable,
     with_component,
 )
+from roomtide.llm.rows import flag_listed
 from roomtide.llm.tasks import Columns, map_groups, with_computed, workspace
+from roomtide.llm.vector_sketch import may_be_within, sketches_of, unit_rows
 from roomtide.operators.skew import aggregate_for_join
-from roomtide.sources.storage import materialize
+from roomtide.sources.storage import Scratch, materialize
 
 # A leaf that no plane could thin out is compared in blocks of this many vectors.
 BLOCK_VECTORS = 512
@@ -56,10 +61,14 @@ class Forest:
     spill: float = 0.25
     seed: int = 0
 
+    @property
+    def link_distance(self) -> float:
+        """How far apart two unit vectors are that are just linked."""
+        return math.sqrt(2 - 2 * self.min_cosine)
+
     def leaves(self, vectors: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the leaf for every place at which a row of ``vectors`` ends up."""
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        margin = self.spill * math.sqrt(2 - 2 * self.min_cosine)
+        units, margin = unit_rows(vectors), self.spill * self.link_distance
         row, tree = np.divmod(np.arange(len(units) * self.trees), self.trees)
         path = np.ones_like(row)
         for level in range(depths.max()):
@@ -110,20 +119,17 @@ def near_duplicate_vectors(
             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("point", F.monotonically_increasing_id())
         )
-        routed = scratch.add(_route(points, forest))
-        placed = routed.withColumn("leaf", F.explode("leaves"))
-        leaf_sizes = placed.groupBy("space", "leaf").count()
-        crowded = scratch.add(leaf_sizes.where(F.col("count") > BLOCK_VECTORS))
-        blocks = F.ceil(F.coalesce("count", F.lit(1)) / BLOCK_VECTORS)
-        block = F.pmod(F.xxhash64("point"), blocks)
-        placed = placed.join(crowded, ["space", "leaf"], "left")
-        tiles = into_tiles(placed, ["space", "leaf"], block, blocks, blocks).drop("space", "count")
+        routed = scratch.add(_route(points, forest, scratch))
+        order, schema = ["tile", "side"], "tile long, side int, leaf long, point long"
+        screened = map_groups(_tiles(routed, scratch), order, partial(_screen, forest), schema)
+        tiles = _with_vectors(scratch.add(screened), points, routed)
         schema = "point long, links long, a long, b long"
-        found = scratch.add(map_groups(tiles, ["tile", "side"], partial(_compare, forest), schema))
+        found = scratch.add(map_groups(tiles, order, partial(_compare, forest), schema))
 
         links = found.groupBy("point").agg(F.sum("links").alias("links"))
         n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-        counted = usable.join(points.join(links, "point", "left"), ["label", "vector"])
+        described = points.withColumn("digest", _digest()).join(links, "point", "left")
+        counted = usable.select("id", _digest().alias("digest")).join(described, "digest")
         counted = materialize(counted.select("id", "first_id", n_links), "vector-links")
         copies = counted.where(F.col("id") != F.col("first_id")).select("id", "first_id")
         roots = group_roots(found.select("a", "b").union(copies))
@@ -133,8 +139,13 @@ def near_duplicate_vectors(
     return grouped.withColumnRenamed("id", id_column)
 
 
-def _route(points: DataFrame, forest: Forest) -> DataFrame:
-    """Add the ``space`` of comparable vectors that a point belongs to, and its ``leaves`` there."""
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector, so that a join need not shuffle those."""
+    return F.struct(*[F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in "ab"])
+
+
+def _route(points: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """Each point's ``space`` of comparable vectors, its ``leaves`` there and its ``sketch``."""
     points = points.withColumn("width", F.size("vector"))
     depth = F.greatest(F.ceil(F.log2(F.count("*") / forest.leaf_size)), F.lit(0))
     spaces = aggregate_for_join(
@@ -143,18 +154,40 @@ def _route(points: DataFrame, forest: Forest) -> DataFrame:
 
     def find_leaves(values: pa.StructArray) -> Columns:
         vectors, depths = values.field("vector"), values.field("depth").to_numpy()
-        rows, leaves = [], []
+        rows, leaves, sketches = [], [], np.empty(len(values), object)
         for _, chosen in groups(vectors.value_lengths().to_numpy()):
-            row, leaf = forest.leaves(_matrix(vectors.take(chosen)), depths[chosen])
+            matrix = _matrix(vectors.take(chosen))
+            row, leaf = forest.leaves(matrix, depths[chosen])
             rows.append(chosen[row])
             leaves.append(leaf)
+            sketches[chosen] = np.array(sketches_of(matrix), object)
         rows, leaves = np.concatenate(rows), np.concatenate(leaves)
-        offsets = offsets_of(np.bincount(rows))
-        return {"leaves": pa.ListArray.from_arrays(offsets, leaves[np.argsort(rows)])}
+        lists = pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), leaves[np.argsort(rows)])
+        return {"leaves": lists, "sketch": sketches}
+
+    # Once stored, the spaces are broadcast if they are few, and then no vector is shuffled.
+    points = points.join(scratch.add(spaces), ["label", "width"])
+    schema = "leaves array<long>, sketch binary"
+    routed = with_computed(points, F.struct("vector", "depth"), find_leaves, schema)
+    return routed.select("point", "space", "leaves", "sketch")
+
+
+def _tiles(routed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sketches of each leaf as one tile, or as several if the leaf is crowded."""
+    leaf = ["space", "leaf"]
+    placed = routed.withColumn("leaf", F.explode("leaves"))
+    crowded = scratch.add(placed.groupBy(*leaf).count().where(F.col("count") > BLOCK_VECTORS))
+    blocks = F.ceil(F.coalesce("count", F.lit(1)) / BLOCK_VECTORS)
+    block = F.pmod(F.xxhash64("point"), blocks)
+    tiles = into_tiles(placed.join(crowded, leaf, "left"), leaf, block, blocks, blocks)
+    return tiles.select("tile", "side", "leaf", "point", "sketch")
+
 
-    points = points.join(spaces, ["label", "width"])
-    routed = with_computed(points, F.struct("vector", "depth"), find_leaves, "leaves array<long>")
-    return routed.drop("label", "width", "depth")
+def _with_vectors(suspects: DataFrame, points: DataFrame, routed: DataFrame) -> DataFrame:
+    """Add what the exact comparison needs. Most other vectors stay out of the shuffle."""
+    wanted = flag_listed(points, "point", suspects).where("maybe_listed")
+    wanted = wanted.select("point", "first_id", "copies", "vector")
+    return suspects.join(wanted, "point").join(routed.select("point", "leaves"), "point")
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -163,20 +196,38 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _each_tile(tiles: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The rows of each tile, and the places among them of the two sides that it compares."""
+    side = tiles["side"].to_numpy()
+    for start, stop in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
+        tile = slice(start, stop)
+        yield tile, np.flatnonzero(side[tile] != RIGHT), np.flatnonzero(side[tile] != LEFT)
+
+
+def _screen(forest: Forest, tiles: pa.RecordBatch) -> Columns:
+    """The rows whose sketches leave a link within their tile possible."""
+    has_partner = np.zeros(len(tiles), bool)
+    for tile, left, right in _each_tile(tiles):
+        near = may_be_within(tiles["sketch"][tile], left, right, forest.link_distance)
+        near &= np.less.outer(left, right)
+        has_partner[tile][left[near.any(axis=1)]] = True
+        has_partner[tile][right[near.any(axis=0)]] = True
+    return dict(zip(tiles.column_names, tiles.filter(has_partner).columns))
+
+
 def _compare(forest: Forest, tiles: pa.RecordBatch) -> Columns:
     """For each linked vector of each tile, its links there and the least vector they lead to."""
-    side, copies = tiles["side"].to_numpy(), tiles["copies"].to_numpy()
+    copies = tiles["copies"].to_numpy()
     links, root = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
-    for start, stop in pairwise(run_offsets(tiles["tile"].to_numpy()).tolist()):
-        tile, vectors = slice(start, stop), _matrix(tiles["vector"][start:stop])
+    for tile, left, right in _each_tile(tiles):
+        vectors = _matrix(tiles["vector"][tile])
         norms = np.linalg.norm(vectors, axis=1)
-        left, right = np.flatnonzero(side[tile] != RIGHT), np.flatnonzero(side[tile] != LEFT)
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
         a, b = np.nonzero((cosines >= forest.min_cosine) & np.less.outer(left, right))
         if len(a):
             a, b = _first_met_here(tiles[tile], left[a], right[b])
             np.add.at(links[tile], np.concatenate([a, b]), copies[tile][np.concatenate([b, a])])
-            root[tile] = start + least_reachable(stop - start, a, b)
+            root[tile] = tile.start + least_reachable(len(vectors), a, b)
 
     linked, ids = np.flatnonzero(links), tiles["first_id"].to_numpy()
     point = tiles["point"].take(linked)

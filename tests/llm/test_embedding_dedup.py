@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roomtide.llm import embedding_dedup, queries
 from roomtide.llm.embedding_dedup import Forest, near_duplicate_vectors
+from roomtide.llm.vector_sketch import may_be_within, sketches_of
 from tests.llm.corpus import SCHEMAS, cluttered, data_folder, smallest_reachable
 from tests.support import INF, NAN, bag, frame
 
@@ -49,6 +51,26 @@ def test_recall_at_the_threshold_in_deep_trees():
     assert len({leaf for _, leaf in places[0]}) > 0.98 * len(places[0])
 
 
+def screened(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    sketches = pa.array(sketches_of(np.vstack([left, right])))
+    sides = np.split(np.arange(len(sketches)), [len(left)])
+    return may_be_within(sketches, *sides, Forest().link_distance)
+
+
+@pytest.mark.parametrize("width", [2, 7, 64, 768])
+def test_sketches_never_rule_out_a_pair_at_the_threshold(width):
+    random = np.random.default_rng(width)
+    vectors = np.vstack([random.normal(size=(300, width)), random.standard_cauchy((300, width))])
+    assert screened(vectors, turned(vectors, 0.98, random)).diagonal().all()
+
+
+def test_sketches_are_small_and_rule_out_pairs_well_below_the_threshold():
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(500, 64))
+    assert {len(sketch) for sketch in sketches_of(vectors)} == {33}
+    assert not screened(vectors, turned(vectors, 0.8, random)).any()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF]] * 2
     rows = [(no, vector, 1) for no, vector in enumerate(unusable, 100)]
