@@ -42,7 +42,7 @@ def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def sum_by(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The distinct combinations of one or two int64 ``keys``, sorted, then the ``values``' sums."""
-    numbers = keys[0] if len(keys) == 1 else _narrowed(keys[0]) << 32 | _narrowed(keys[1])
+    numbers = keys[0] if len(keys) == 1 else narrowed(keys[0]) << 32 | narrowed(keys[1])
     order = np.argsort(numbers)
     starts = run_offsets(numbers[order])[:-1]
     firsts = order[starts]
@@ -50,7 +50,7 @@ def sum_by(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.
     return [key[firsts] for key in keys] + sums
 
 
-def _narrowed(keys: np.ndarray) -> np.ndarray:
+def narrowed(keys: np.ndarray) -> np.ndarray:
     """Numbers below 2**31 in the same order. Only keys that are not small already need ranking."""
     wide = np.flatnonzero((keys < 0) | (keys >= _SMALL))
     distinct, ranks = np.unique(keys[wide], return_inverse=True)
@@ -69,16 +69,41 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress integer arrays. Bytes are grouped by significance, so small values cost little."""
-    values = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype="<i8")
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.copy(), 1)
+    """Compress integer arrays. Bytes are grouped by significance, so small values cost little.
+
+    Negative and large values are stored apart, so a few of them do not widen all the others.
+    """
+    header, planes = [len(arrays)], []
+    for array in arrays:
+        values = np.asarray(array).astype(np.int64, casting="same_kind", copy=False).view(np.uint64)
+        apart = np.flatnonzero(values >= _SMALL)
+        # Small values count from one, which leaves zero to mark the places of the others.
+        small = values.astype(np.uint32) + 1
+        small[apart] = 0
+        for part in (small, values[apart]):
+            width = (int(part.max(initial=0)).bit_length() + 7) // 8
+            header += [width, len(part)]
+            planes += [(part >> 8 * place).astype(np.uint8) for place in reversed(range(width))]
+    return zstandard.compress(b"".join([np.array(header, "<i8"), *planes]), 1)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-
-    def values(start: int, stop: int) -> np.ndarray:
-        return np.stack(planes[:, start:stop], axis=1).view("<i8").ravel()
-
-    header_end = 1 + values(0, 1)[0]
-    return [values(*span) for span in pairwise(header_end + offsets_of(values(1, header_end)))]
+    content = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    header_end = 8 * (1 + 4 * content[:8].view("<i8")[0])
+    shapes = content[8:header_end].view("<i8").reshape(-1, 2)
+    offsets = header_end + offsets_of(shapes.prod(axis=1))
+
+    def part(number: int, kind: type) -> np.ndarray:
+        values = np.zeros(shapes[number, 1], kind)
+        for plane in content[offsets[number] : offsets[number + 1]].reshape(shapes[number]):
+            values <<= 8
+            values |= plane
+        return values
+
+    arrays = []
+    for number in range(0, len(shapes), 2):
+        small, apart = part(number, np.int32), part(number + 1, np.uint64)
+        arrays.append(np.subtract(small, 1, dtype=np.int64))
+        if len(apart):
+            arrays[-1][small == 0] = apart.view(np.int64)
+    return arrays

@@ -12,14 +12,17 @@ Every word and every pair of the training texts is kept.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.llm.arrays import run_offsets
 from roomtide.llm.restaurants import (
     Kind,
     Sampling,
@@ -32,15 +35,16 @@ from roomtide.llm.restaurants import (
     send_tokens,
     update_stripes,
 )
-from roomtide.llm.tasks import CHUNK_BYTES, Columns, map_chunks, workspace
-from roomtide.llm.word_grid import BOUNDARY, WordGrid, parcel_texts
-from roomtide.llm.words import split_words, text_of
+from roomtide.llm.tasks import CHUNK_BYTES, Batches, Columns, chunks, map_batches, workspace
+from roomtide.llm.word_grid import WordGrid, hash_tokens, parcel_texts, summed
 from roomtide.sources.storage import Scratch, materialize
 
 # At most this many words get short codes, which bounds what is sent to every task.
 FREQUENT_WORDS = 1 << 20
 # A tile that has to score more text than this, such as that of a hot pair, is copied.
 SCORED_BYTES_PER_TASK = 64 << 20
+# A task adds up the word counts of this many chunks before it hands them to Spark.
+CHUNKS_PER_COUNT = 8
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class PitmanYorModel:
         A null text counts as empty. Without rows, every token is the unknown word and is certain.
         The same rows and seed give the same model however they are partitioned.
         """
-        spark, texts = docs.sparkSession, docs.select(text_of(text_column).alias("text"))
+        spark, texts = docs.sparkSession, docs.select(_text(text_column))
         with workspace(spark, "restaurants") as scratch, Scratch(spark, "seating") as sweeps:
             frequent, tokens, vocabulary = _survey_words(texts, scratch)
             grid = WordGrid(math.isqrt(tokens // sampling.tokens_per_tile) + 1, frequent)
@@ -89,16 +93,17 @@ class PitmanYorModel:
         or empty text is just its end. Rows with null or repeated ids, and repeated rows, each get
         their own text's scores. Other columns are ignored, and no rows give none.
         """
-        texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+        texts = docs.select(F.col(id_column).alias("id"), _text(text_column))
         texts = texts.withColumn("key", F.xxhash64("id", "text"))
         schema = "key long, n_tokens long, n_known long, base_score double, score double"
+        sized = materialize(texts.select("id", "key", F.octet_length("text").alias("size")), "keys")
         with workspace(docs.sparkSession, "lanes") as scratch:
-            tiles = self._tokens_with_model(texts, scratch.add(self._lanes(texts)))
+            tiles = self._tokens_with_model(texts, scratch.add(self._lanes(sized)))
             score = partial(score_tile, self.grid, self.totals, smoothing)
             sums = self.grid.deliver(tiles, score, F.col("lane"))
             by_key = materialize(self.grid.finish(sums, add_up_texts, schema), "scores")
         return (
-            texts.select("id", "key")
+            sized.select("id", "key")
             .join(by_key, "key")
             .drop("key")
             .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -118,9 +123,9 @@ class PitmanYorModel:
         )
         return model.unionByName(tokens)
 
-    def _lanes(self, texts: DataFrame) -> DataFrame:
+    def _lanes(self, sized: DataFrame) -> DataFrame:
         """How many tasks each busy tile needs, going by its share of the training tokens."""
-        size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+        size = sized.agg(F.zeroifnull(F.sum("size"))).first()[0]
         tasks_per_token = size / SCORED_BYTES_PER_TASK / max(self.totals.tokens, 1)
         tiles = _only(self.parcels, Kind.SINGLE_PAIRS, Kind.REPEATED_PAIRS).groupBy("row", "column")
         lanes = tiles.agg(F.ceil(F.sum("customers") * tasks_per_token).alias("lanes"))
@@ -131,15 +136,26 @@ def _only(parcels: DataFrame, *kinds: Kind) -> DataFrame:
     return parcels.where(F.col("kind").isin(*map(int, kinds)))
 
 
-def _count_words(chunk: pa.RecordBatch) -> Columns:
-    words = split_words(chunk["text"])
-    counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(chunk))
-    return {"word": np.append(words.hashes(), BOUNDARY)[counts > 0], "tokens": counts[counts > 0]}
+def _text(column: str) -> Column:
+    """Words are told apart by their bytes alone, so a text need not be valid UTF-8."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
+
+
+def _count_chunk(chunk: pa.RecordBatch) -> list[np.ndarray]:
+    hashes = np.sort(hash_tokens(chunk["text"])[0])
+    runs = run_offsets(hashes)
+    return [hashes[runs[:-1]], np.diff(runs)]
+
+
+def _count_words(batches: Batches) -> Iterator[Columns]:
+    counts = map(_count_chunk, chunks(batches, 2 * CHUNK_BYTES))
+    while some := list(islice(counts, CHUNKS_PER_COUNT)):
+        yield dict(zip(("word", "tokens"), summed(some, key_count=1)))
 
 
 def _survey_words(texts: DataFrame, scratch: Scratch) -> tuple[np.ndarray, int, int]:
     """The hashes of the frequent words by rank, the number of tokens and of distinct ones."""
-    counts = map_chunks(texts, _count_words, "word long, tokens long", 2 * CHUNK_BYTES)
+    counts = map_batches(texts, _count_words, "word long, tokens long")
     counts = scratch.add(counts.groupBy("word").agg(F.sum("tokens").alias("tokens")))
     magnitude = F.floor(F.log2("tokens"))
     histogram = counts.groupBy(magnitude).agg(F.count("*"), F.sum("tokens")).collect()

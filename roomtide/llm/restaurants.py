@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from roomtide.llm.arrays import offsets_of, pack, run_offsets, sum_by, unpack
+from roomtide.llm.arrays import narrowed, offsets_of, pack, run_offsets, sum_by, unpack
 from roomtide.llm.seating import Prior
 from roomtide.llm.tasks import Columns
 from roomtide.llm.word_grid import WHOLE, Parcel, WordGrid, summed
@@ -81,8 +81,11 @@ class Totals:
 
 
 def count_pairs(grid: WordGrid, chunk: pa.RecordBatch) -> Parcels:
-    codes, tokens, _ = grid.tokens(chunk["text"])
-    pairs = np.sort(np.roll(tokens, 1).astype(np.int64) << 32 | tokens)
+    tokens, _ = grid.tokens(chunk["text"])
+    numbers = narrowed(tokens)
+    codes = np.zeros(numbers.max() + 1, np.int64)
+    codes[numbers] = tokens
+    pairs = np.sort(np.roll(numbers, 1) << 32 | numbers)
     runs, stripes = run_offsets(pairs), (codes % grid.side).astype(np.int32)
     pairs, counts = pairs[runs[:-1]], np.diff(runs)
     contexts, words = pairs >> 32, pairs & 0xFFFFFFFF
@@ -156,15 +159,14 @@ def update_stripes(totals: Totals, row: int, column: int, parcels: Parcels) -> P
 
 
 def send_tokens(grid: WordGrid, chunk: pa.RecordBatch) -> Parcels:
-    codes, words, lengths = grid.tokens(chunk["text"])
-    keys, offsets = chunk["key"].to_numpy(), offsets_of(lengths)
-    stripes = (codes % grid.side).astype(np.int32)[words]
+    codes, offsets = grid.tokens(chunk["text"])
+    keys, stripes = chunk["key"].to_numpy(), (codes % grid.side).astype(np.int32)
     for row, column, at in grid.tiles(np.roll(stripes, 1), stripes):
         edges = np.searchsorted(at, offsets)
         texts = np.flatnonzero(np.diff(edges))
         has_end = at[edges[texts + 1] - 1] == offsets[texts + 1] - 1
         per_text = (keys[texts], np.diff(edges)[texts], has_end)
-        tokens = pack(codes[words[at - 1]], codes[words[at]], *per_text)
+        tokens = pack(codes[at - 1], codes[at], *per_text)
         yield Parcel(row, column, Kind.TOKENS, tokens)
 
 

@@ -41,8 +41,10 @@ class Prior:
         self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
         """How many tables the ``customers`` of each dish take, given a new table's weight."""
-        tables = np.empty_like(customers)
+        tables = np.ones_like(customers)
         for count, dishes in groups(np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.int16)):
+            if count == 1:
+                continue
             if count > EXACT_CUSTOMERS:
                 tables[dishes] = self._draw_for_crowds(customers[dishes], weights[dishes], random)
                 continue

@@ -28,7 +28,7 @@ from roomtide.llm.tasks import (
     map_batches,
     map_rows,
 )
-from roomtide.llm.words import split_words
+from roomtide.llm.words import hash_words
 from roomtide.session import parallelism
 
 # The column of a parcel that concerns a whole row, and the other way round.
@@ -70,19 +70,16 @@ class WordGrid:
     side: int
     frequent: np.ndarray
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted codes that occur, each token's place among them, and the tokens per text.
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The code of each token, and the offsets of the texts.
 
         Every text ends in the boundary, so rolling the tokens by one gives their predecessors.
         """
-        words = split_words(texts)
-        hashes = np.append(words.hashes(), BOUNDARY)
-        ranks = self._ranks.get_indexer(hashes)
-        codes = np.where(ranks >= 0, ranks, hashes | np.iinfo(np.int64).min)
-        codes, places = np.unique(codes, return_inverse=True)
-        places = places.astype(np.int32)
-        tokens = np.insert(places[words.codes], words.offsets[1:], places[-1])
-        return codes, tokens, words.lengths + 1
+        hashes, offsets = hash_tokens(texts)
+        codes = self._ranks.get_indexer(hashes)
+        rare = np.flatnonzero(codes < 0)
+        codes[rare] = hashes[rare] | np.iinfo(np.int64).min
+        return codes, offsets
 
     def places(self, stripe: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Where ``codes`` stand among all sorted codes of their row or column, or else -1.
@@ -138,6 +135,12 @@ class WordGrid:
         return pd.Index(self.frequent)
 
 
+def hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words and then the boundary, and the offsets of the texts."""
+    hashes, offsets = hash_words(texts)
+    return np.insert(hashes, offsets[1:], BOUNDARY), offsets + np.arange(len(offsets))
+
+
 def parcel_texts(texts: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Parcel]]) -> DataFrame:
     """The parcels that ``work`` makes of each chunk of ``texts``."""
 

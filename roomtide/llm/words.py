@@ -9,11 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from roomtide.llm.arrays import offsets_of, ranges, run_offsets
+from roomtide.llm.arrays import offsets_of, ranges, run_offsets, scramble
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = r"[^\pL\pM\pN]+"
+# Words up to this many bytes are hashed all at once, eight bytes at a time; longer ones one by one.
+_SHORT_WORD = 48
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def text_of(column: str) -> Column:
@@ -77,6 +80,34 @@ def split_words(texts: pa.Array) -> Words:
     return Words.from_lists(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A signed 64-bit hash of every whole word of ``split_words``, and the offsets of the texts.
+
+    This works on the texts' bytes and builds no vocabulary, which is several times quicker.
+    """
+    lowered = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
+    content = b" ".join([b"", *lowered, b" " * 8])
+    letters = np.frombuffer(content, np.uint8)
+    is_blank = (letters == 0x20) | ((letters >= 0x09) & (letters <= 0x0D))
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+    hashes = scramble(eight_bytes_at[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+    hashes += lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        left = lengths[longer] - done
+        block = eight_bytes_at[starts[longer] + done] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[longer] = scramble(scramble(hashes[longer]) ^ block)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(content[starts[word] : starts[word] + lengths[word]])
+
+    text_starts = offsets_of([len(text) + 1 for text in lowered])
+    return hashes.view(np.int64), np.searchsorted(starts, text_starts)
+
+
 def split_terms(texts: pa.Array, keep_symbols: bool = False) -> Words:
     """The runs of letters and digits in lower case, and on request the runs of other symbols."""
     words = split_words(texts)

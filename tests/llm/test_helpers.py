@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomtide.llm import linking, rows
 from roomtide.llm.arrays import pack, run_offsets, sum_by, unpack
 from roomtide.llm.tasks import limit_batches, map_batches, map_groups
-from roomtide.llm.words import split_words
+from roomtide.llm.words import hash_words, split_words
 from roomtide.session import configured
 from tests.llm.corpus import smallest_reachable, words
 from tests.support import frame
@@ -36,6 +36,22 @@ def test_words_are_split_at_ascii_white_space(texts):
     assert spelled.to_pylist() == [words(text) for text in texts]
 
 
+@given(st.lists(st.lists(st.sampled_from([*"aAÉ \n\v\x1c\0", "x" * 7, "X" * 23])), min_size=1))
+def test_hashes_are_equal_exactly_where_whole_words_are(pieces):
+    texts = ["".join(text) for text in pieces]
+    hashes, offsets = hash_words(pa.array(["skipped", *texts])[1:])
+    spelled = [word for text in texts for word in words(text)]
+    assert np.diff(offsets).tolist() == [len(words(text)) for text in texts]
+    assert len(set(hashes)) == len(set(spelled)) == len(set(zip(hashes, spelled)))
+
+
+def test_every_byte_of_a_word_changes_its_hash():
+    marked = ["a" * place + "\0" + "a" * 70 for place in range(70)]
+    spelled = {word[:size] for word in marked for size in range(1, 70)}
+    hashes, _ = hash_words(pa.array([" ".join(spelled)]))
+    assert len(set(hashes)) == len(spelled)
+
+
 def test_groups_stay_whole_across_batches(spark):
     def sizes(chunk):
         keys = chunk["key"].to_numpy()
