@@ -80,14 +80,15 @@ def align_exact(readings: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> Da
     included, go through ``align_by_joins``. Only the keys of crowded ones are stored, and their
     combinations are divided among tasks.
     """
-    placed = placed_readings(readings, SENSORS).select(*SERIES, "time", "value")
-    sample = placed.sample(CROWD_SAMPLE, seed=0).groupBy(*MOMENT)
+    # Sampling comes before any filter, so that looking for crowds reads only rooms and times.
+    sample = placed_readings(readings.sample(CROWD_SAMPLE, seed=0)).groupBy(*MOMENT)
     is_crowded = F.col("count") >= CROWDED_READINGS * CROWD_SAMPLE
     if sample.count().where(is_crowded).isEmpty():
         return align_by_joins(readings)
 
     crowded = sample.agg(F.count("*").alias("count"), *_counts_per_sensor()).where(is_crowded)
     crowded = materialize(crowded, "crowded-moments")
+    placed = placed_readings(readings, SENSORS).select(*SERIES, "time", "value")
     ordinary = align_by_joins(without_keys(placed, crowded, MOMENT))
     return ordinary.unionByName(_multiply(_in_parts(placed, crowded), rows_per_share))
 
