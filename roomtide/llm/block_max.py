@@ -5,21 +5,27 @@ scored only if it passes two tests against the k-th best score so far: WAND's pi
 greatest score of each term, and then the same test on the greatest scores within its block.
 
 The cursors move a set of documents at a time, which suits NumPy and queries of hundreds of terms.
-Short lists have too few postings per block to skip any, so they are read outright and enter both
-tests with their true scores. Long lists, which hold most of the postings, are opened only at the
-documents that pass. Those are taken best bound first, so the threshold rises early.
+Short lists have too few postings to skip any, so they are read outright and enter both tests with
+their true scores. Long lists, which hold most of the postings, are opened only at the documents
+that pass. Those are taken best bound first, so the threshold rises early.
+
+Summed over so many terms, the maxima of a wide block would let every document pass. Blocks are
+therefore narrow, and one matrix product adds up their maxima for many queries at once.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
 
 from roomtide.llm.arrays import offsets_of, ranges
 
-# Blocks cover the same ranges of this many documents in all lists.
-BLOCK_DOCS = 16
-# A list is long if it has this many postings per block on average.
-LONG_LIST = 2
+# A list is long if it holds one in this many documents.
+LONG_LIST = 40
 # Long lists are unpacked for random access, the longest first, into at most this many numbers.
-UNPACKED_IMPACTS = 6_000_000
+UNPACKED_PLACES = 16_000_000
+
+Hits = tuple[np.ndarray, np.ndarray]
 
 
 class ShardSearcher:
@@ -27,58 +33,143 @@ class ShardSearcher:
 
     A term adds its weight times its impact, rounded to a whole number, to a document's score. Sums
     are therefore exact in any order, so equal documents tie wherever they are stored.
+
+    Block i has the i-th document from either end, in slots i and i + blocks. If documents are in
+    order of length, a long one thus shares its maxima with one that hardly raises them.
     """
 
     def __init__(
         self, doc_ids: np.ndarray, counts: np.ndarray, docs: np.ndarray, impacts: np.ndarray
     ):
-        self._doc_ids, self._counts, self._docs, self._impacts = doc_ids, counts, docs, impacts
-        self._starts = offsets_of(counts)[:-1]
-        self._list_max = np.maximum.reduceat(impacts, self._starts)
-        self.documents_scored = 0
-
-        blocks = -(-len(doc_ids) // BLOCK_DOCS)
-        long = np.flatnonzero(counts >= LONG_LIST * blocks)
-        long = long[np.argsort(-counts[long])[: UNPACKED_IMPACTS // (blocks * BLOCK_DOCS)]]
-        self._long_no = np.full(len(counts), -1)
+        self._blocks = blocks = -(-len(doc_ids) // 2)
+        slot_of = np.r_[:blocks, 2 * blocks - 1 : blocks - 1 : -1][: len(doc_ids)]
+        slots = slot_of.astype(np.min_scalar_type(2 * blocks))[docs]
+        self._doc_ids = np.zeros(2 * blocks, doc_ids.dtype)
+        self._doc_ids[slot_of] = doc_ids
+        self._impacts, offsets = impacts, offsets_of(counts)
+        self._scored = _ScoredLists(offsets, slots, impacts)
+        self.documents_scored = self.postings_read = 0
+
+        long = np.flatnonzero(counts >= len(doc_ids) / LONG_LIST)
+        long = long[np.argsort(-counts[long])[: UNPACKED_PLACES // (2 * blocks)]]
+        self._long_no = np.full(len(counts), -1, np.int32)
         self._long_no[long] = np.arange(len(long))
-        self._unpacked = np.zeros((blocks * BLOCK_DOCS, len(long)))
-        postings = ranges(self._starts[long], counts[long])
-        lists = np.repeat(np.arange(len(long)), counts[long])
-        self._unpacked[docs[postings], lists] = impacts[postings]
-        self._block_max = self._unpacked.reshape(blocks, BLOCK_DOCS, len(long)).max(axis=1).T.copy()
-
-    def top(
-        self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+        self._before_long = offsets[long] - 1
+        # Each document's place in each long list, from one; zero if it is not in the list.
+        self._places = np.zeros((2 * blocks, len(long)), slots.dtype)
+        self._block_max = np.zeros((len(long), blocks), np.float32)
+        for number, (start, stop) in enumerate(zip(offsets[long], offsets[long + 1])):
+            self._places[slots[start:stop], number] = np.arange(1, stop - start + 1)
+            unpacked = np.zeros(2 * blocks, np.float32)
+            unpacked[slots[start:stop]] = impacts[start:stop]
+            self._block_max[number] = np.maximum(unpacked[:blocks], unpacked[blocks:])
+        self._list_max = self._block_max.max(axis=1)
+
+    def top(self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> Hits:
         """The ids and scores of the best k documents that reach a positive ``threshold``."""
-        is_long = self._long_no[lists] >= 0
-        known = self._read_outright(lists[~is_long], weights[~is_long])
-        long, weights = lists[is_long], weights[is_long]
-        pivots = np.flatnonzero(known + np.rint(self._list_max[long] * weights).sum() >= threshold)
+        return next(self.top_of_each(lists, weights, np.array([0, len(lists)]), k, [threshold]))
+
+    def top_of_each(
+        self,
+        lists: np.ndarray,
+        weights: np.ndarray,
+        offsets: np.ndarray,
+        k: int,
+        thresholds: Sequence[float],
+    ) -> Iterator[Hits]:
+        """``top`` for several queries, whose terms lie end to end and begin at ``offsets``.
+
+        A list must have the same weight in all of them.
+        """
+        long_no = self._long_no[lists]
+        long, short = np.flatnonzero(long_no >= 0), np.flatnonzero(long_no < 0)
+
+        def by_query(terms: np.ndarray, *columns: np.ndarray) -> list[tuple]:
+            cuts = np.searchsorted(terms, offsets[1:-1])
+            return list(zip(*[np.split(column[terms], cuts) for column in columns]))
+
+        self._scored.weigh(lists[short], weights[short])
+        long_terms = by_query(long, long_no, weights)
+        queries = zip(by_query(short, lists), long_terms, self._bounds(long_terms), thresholds)
+        for read, skipped, bounds, threshold in queries:
+            yield self._best(self._read_outright(*read), *skipped, *bounds, k, threshold)
 
-        long = self._long_no[long]
-        block_bounds = np.rint(self._block_max[long] * weights[:, None]).sum(axis=0)
-        bounds = known[pivots] + block_bounds[pivots // BLOCK_DOCS]
+    def _bounds(self, queries: list[tuple]) -> Iterator[tuple[float, np.ndarray]]:
+        """The most that each query's long lists add to any document, and to those of each block."""
+        # The margin outweighs all rounding of a sum in single precision.
+        margin = 1 + (len(self._list_max) + 4) * 2.0**-22
+        step = max(1, UNPACKED_PLACES // (4 * max(self._block_max.shape)))
+        for first in range(0, len(queries), step):
+            some = queries[first : first + step]
+            matrix = np.zeros((len(some), len(self._list_max)), np.float32)
+            for row, (long, weights) in zip(matrix, some):
+                row[long] = weights * margin
+            yield from zip((matrix @ self._list_max).tolist(), matrix @ self._block_max)
 
-        best, scores, step = pivots[:0], bounds[:0], 4 * k
-        while (passes := bounds >= threshold).any():
+    def _best(self, known, long, weights, list_bound, block_bounds, k, threshold) -> Hits:
+        best, scores, step = np.empty(0, np.int64), np.empty(0), 2 * k
+        # Rounding to whole numbers adds less than one per term.
+        slack = len(long)
+        is_pivot = known >= threshold - slack - list_bound
+        in_reach = known.reshape(2, -1) >= np.subtract(threshold - slack, block_bounds, dtype=float)
+        pivots = (is_pivot & in_reach.ravel()).nonzero()[0]
+        bounds = known[pivots] + block_bounds.take(pivots, mode="wrap")
+
+        while (passes := (bounds > 0) & (bounds >= threshold - slack)).any():
             pivots, bounds = pivots[passes], bounds[passes]
-            turn = np.argpartition(-bounds, min(step, len(bounds)) - 1)[:step]
-            docs, bounds[turn] = pivots[turn], 0
-            exact = known[docs] + np.rint(self._unpacked[docs[:, None], long] * weights).sum(axis=1)
-            self.documents_scored += len(docs)
-
-            best = np.concatenate([best, docs[exact >= threshold]])
-            scores = np.concatenate([scores, exact[exact >= threshold]])
-            ranking = np.lexsort((self._doc_ids[best], -scores))[:k]
-            best, scores, step = best[ranking], scores[ranking], 4 * step
-            if len(best) == k:
-                threshold = scores[-1]
+            turn = bounds.argpartition(-step)[-step:] if step < len(bounds) else slice(None)
+            docs, bounds[turn], step = pivots[turn], 0, 4 * step
+            exact = known[docs] + self._open_at(docs, long, weights)
+            if (reach := exact >= threshold).any():
+                best = np.concatenate([best, docs[reach]])
+                scores = np.concatenate([scores, exact[reach]])
+                ranking = np.lexsort((self._doc_ids[best], -scores))[:k]
+                best, scores = best[ranking], scores[ranking]
+                if len(best) == k:
+                    threshold = scores[-1]
         return self._doc_ids[best], scores
 
-    def _read_outright(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        counts = self._counts[lists]
-        postings = ranges(self._starts[lists], counts)
-        points = np.rint(self._impacts.take(postings) * np.repeat(weights, counts))
-        return np.bincount(self._docs.take(postings), points, len(self._doc_ids))
+    def _read_outright(self, lists: np.ndarray) -> np.ndarray:
+        slots, points = self._scored.read(lists)
+        self.postings_read += len(slots)
+        return np.bincount(slots, points, 2 * self._blocks)
+
+    def _open_at(self, docs: np.ndarray, long: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the long lists truly add to the score of each of ``docs``."""
+        self.documents_scored += len(docs)
+        places = self._places.take(docs, axis=0).take(long, axis=1)
+        impacts = self._impacts.take(self._before_long[long] + places)
+        return np.rint(impacts * (places > 0) * weights).sum(axis=1)
+
+
+class _ScoredLists:
+    """Postings with their points, which are worked out once for all the queries that need them.
+
+    A posting is one integer with its slot in the lowest bits. A list is seen as a byte string,
+    which Arrow copies whole and not posting by posting.
+    """
+
+    def __init__(self, offsets: np.ndarray, slots: np.ndarray, impacts: np.ndarray):
+        self._offsets, self._slots, self._impacts = offsets, slots, impacts
+        self._slot_bits = int(slots.max(initial=0)).bit_length()
+        self._weights = np.full(len(offsets) - 1, np.nan)
+        self._postings = np.zeros(len(slots), np.int64)
+        buffers = [None, *map(pa.py_buffer, (offsets * self._postings.itemsize, self._postings))]
+        self._strings = pa.Array.from_buffers(pa.large_binary(), len(self._weights), buffers)
+
+    def weigh(self, lists: np.ndarray, weights: np.ndarray) -> None:
+        is_new = self._weights[lists] != weights
+        self._weights[lists[is_new]] = weights[is_new]
+        new = np.unique(lists[is_new])
+        counts = self._offsets[new + 1] - self._offsets[new]
+        postings = ranges(self._offsets[new], counts)
+        points = np.rint(self._impacts[postings] * self._weights[new].repeat(counts))
+        if points.max(initial=0) >= 2.0 ** (63 - self._slot_bits):
+            raise OverflowError("a term scores too high to be added up exactly")
+        shifted = points.astype(np.int64) << self._slot_bits
+        self._postings[postings] = shifted | self._slots[postings]
+
+    def read(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots and the points of all postings in ``lists``, which have been weighed."""
+        postings = np.frombuffer(self._strings.take(lists).buffers()[2], np.int64)
+        return postings & ((1 << self._slot_bits) - 1), postings >> self._slot_bits

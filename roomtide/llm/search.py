@@ -4,14 +4,13 @@ Every shard scores with the document frequencies and the mean length of the whol
 from different shards compare, and merging their best hits gives exactly the best hits of all.
 
 Shards are searched in growing waves. The k-th best score found so far is a query's threshold in the
-next wave, which therefore skips more and reports few hits. The index is never shuffled, and each
-task streams the queries from the shared folder in blocks.
+next wave, which therefore skips more and reports few hits. The index is never shuffled. Each task
+takes about one shard and streams the queries from the shared folder in blocks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,12 +33,15 @@ from roomtide.llm.tasks import (
 )
 from roomtide.llm.words import split_terms, text_of
 from roomtide.operators.skew import aggregate_for_join
+from roomtide.session import configured
 from roomtide.sources.storage import Scratch, full_uri, materialize, new_folder, save_table
 
 # A shard is closed once it has this many postings or documents, which bounds a task's memory.
 SHARD_POSTINGS = 3_500_000
 SHARD_DOCS = 32_768
 QUERIES_PER_BLOCK = 512
+# Every query meets every shard, so a task takes much less of the index than it would of a table.
+TASK_BYTES = 8 << 20
 # Each wave ends this many times as far into the index as the one before.
 WAVE_GROWTH = 8
 # Scores are added up as whole multiples of this.
@@ -50,6 +52,8 @@ _SHARD_SCHEMA = (
     " doc_ids binary, lengths binary, docs binary, frequencies binary"
 )
 _HIT_SCHEMA = "query_id long, doc_id long, points double"
+_ROWS_PER_FILE = "spark.sql.files.maxRecordsPerFile"
+_BYTES_PER_TASK = "spark.sql.files.maxPartitionBytes"
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,7 @@ class Bm25:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """A table with one row per shard. Terms are the lower-case runs of letters and digits."""
+    """A table with a row and a file per shard. Terms are the lower-case runs of letters and digits."""
 
     shards: DataFrame
 
@@ -83,7 +87,8 @@ class SearchIndex:
         texts = _texts(docs, id_column, text_column)
         shards = map_batches(texts, _build_shards, _SHARD_SCHEMA)
         path = path or new_folder(docs.sparkSession, "search-index")
-        return cls(save_table(shards.withColumn("part", F.spark_partition_id()), path))
+        with configured(docs.sparkSession, _ROWS_PER_FILE, 1):
+            return cls(save_table(shards.withColumn("part", F.spark_partition_id()), path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "SearchIndex":
@@ -106,14 +111,18 @@ class SearchIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         spark = self.shards.sparkSession
-        totals = (F.sum("doc_count"), F.sum("total_length"), F.max("part"))
-        doc_count, total_length, last_part = self.shards.agg(*map(F.zeroifnull, totals)).first()
+        totals = (F.count("*"), F.sum("doc_count"), F.sum("total_length"), F.max("part"))
+        figures = self.shards.agg(*map(F.zeroifnull, totals)).first()
+        shard_count, doc_count, total_length, last_part = figures
         mean_length = max(total_length, 1) / max(doc_count, 1)
+        # The first wave has no thresholds to skip by, so it takes only about a shard per core.
+        cores = spark.sparkContext.defaultParallelism
+        first_wave = max(1, cores * (last_part + 1) // max(shard_count, 1))
 
         with workspace(spark, "search") as scratch:
             terms = _texts(queries, id_column, text_column)
             weighted = scratch.add(self._weigh_terms(terms, bm25, doc_count))
-            best, first, stop = None, 0, spark.sparkContext.defaultParallelism
+            best, first, stop = None, 0, first_wave
             while first <= last_part:
                 with Scratch(spark, "queries") as current:
                     folder = current.folder()
@@ -122,7 +131,8 @@ class SearchIndex:
                     wave = self.shards.where(F.col("part").between(first, stop - 1))
                     hits = map_batches(wave, search, _HIT_SCHEMA)
                     hits = hits if best is None else hits.union(best.drop("rank"))
-                    best = scratch.add(_best_hits(hits, k))
+                    with configured(spark, _BYTES_PER_TASK, TASK_BYTES):
+                        best = scratch.add(_best_hits(hits, k))
                 first, stop = stop, stop * WAVE_GROWTH
             score = (F.col("points") * SCORE_UNIT).alias("score")
             return materialize(best.select("query_id", "rank", "doc_id", score), "hits")
@@ -206,15 +216,19 @@ def _query_blocks(uri: str) -> Batches:
                 yield from source.iter_batches(QUERIES_PER_BLOCK, use_threads=False)
 
 
+def _searcher_of(shard: pa.StructScalar, bm25: Bm25, mean_length: float) -> ShardSearcher:
+    doc_ids, lengths, docs, frequencies = (
+        unpack(shard[name].as_py())[0] for name in ("doc_ids", "lengths", "docs", "frequencies")
+    )
+    impacts = bm25.impacts(frequencies, (lengths / mean_length)[docs])
+    return ShardSearcher(doc_ids, shard["counts"].values.to_numpy(), docs, impacts)
+
+
 def _search_shards(
     query_folder: str, bm25: Bm25, mean_length: float, k: int, batches: Batches
 ) -> Iterator[Columns]:
     for shard in (row for batch in batches for row in batch.to_struct_array()):
-        doc_ids, lengths, docs, frequencies = (
-            unpack(shard[name].as_py())[0] for name in ("doc_ids", "lengths", "docs", "frequencies")
-        )
-        impacts = bm25.impacts(frequencies, (lengths / mean_length)[docs])
-        searcher = ShardSearcher(doc_ids, shard["counts"].values.to_numpy(), docs, impacts)
+        searcher = _searcher_of(shard, bm25, mean_length)
         vocabulary = pd.Index(shard["terms"].values.to_numpy())
         for block in _query_blocks(query_folder):
             yield _search_block(searcher, vocabulary, block, k)
@@ -227,11 +241,8 @@ def _search_block(
     present = np.flatnonzero(lists >= 0)
     lists, weights = lists[present], queries["weights"].flatten().to_numpy()[present]
     offsets = np.searchsorted(present, queries["terms"].offsets.to_numpy())
-    hits = [
-        searcher.top(lists[start:stop], weights[start:stop], k, threshold)
-        for (start, stop), threshold in zip(pairwise(offsets), queries["threshold"].to_pylist())
-    ]
-    doc_ids, points = zip(*hits)
+    thresholds = queries["threshold"].to_pylist()
+    doc_ids, points = zip(*searcher.top_of_each(lists, weights, offsets, k, thresholds))
     return {
         "query_id": np.repeat(queries["query_id"].to_numpy(), list(map(len, doc_ids))),
         "doc_id": np.concatenate(doc_ids),

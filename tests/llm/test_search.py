@@ -7,7 +7,7 @@ import regex
 
 from roomtide.llm import queries
 from roomtide.llm.block_max import ShardSearcher
-from roomtide.llm.search import SearchIndex
+from roomtide.llm.search import SHARD_DOCS, SearchIndex
 from tests.llm.corpus import cluttered, data_folder, prose, texts
 from tests.support import sample_tables
 
@@ -81,3 +81,29 @@ def test_block_maxima_skip_what_list_maxima_cannot():
     found, _ = searcher.top(np.array([0, 1]), np.array([1e9, 1e9]), 10, threshold=1)
     assert found.tolist() == np.argsort(-impacts.sum(axis=0))[:10].tolist()
     assert searcher.documents_scored < 100
+
+
+def test_long_queries_skip_most_postings_and_lose_no_hit():
+    """Terms follow Zipf's law, lengths vary, and each query has all terms of one document."""
+    random = np.random.default_rng(0)
+    lengths = np.sort(random.lognormal(-0.5, 1, 4001))
+    holds = random.random((2000, 4001)) < 25 * lengths / np.arange(40, 2040)[:, None]
+    impacts = holds * random.uniform(0.5, 2, holds.shape)
+    counts, ids = holds.sum(axis=1), np.arange(4001)
+    weights = 2.0**32 * np.log(len(ids) / counts)
+    searcher = ShardSearcher(ids, counts, holds.nonzero()[1], impacts[holds])
+    asked = [np.flatnonzero(holds[:, doc]) for doc in ids[500::500]]
+    for lists in asked:
+        scores = np.rint(impacts[lists] * weights[lists, None]).sum(axis=0)
+        best = np.argsort(-scores)[:10]
+        for threshold in (1, scores[best[-1]]):
+            found, points = searcher.top(lists, weights[lists], 10, threshold)
+            assert (found.tolist(), points.tolist()) == (best.tolist(), scores[best].tolist())
+    assert searcher.postings_read < 0.06 * 2 * sum(counts[lists].sum() for lists in asked)
+    assert searcher.documents_scored < 0.1 * 2 * len(asked) * len(ids)
+
+
+def test_the_shards_of_one_partition_can_go_to_different_tasks(spark):
+    docs = spark.range(0, 2 * SHARD_DOCS, 1, 1).selectExpr("id AS doc_id", "'ka' AS text")
+    shards = SearchIndex.build(docs).shards
+    assert len(shards.inputFiles()) == shards.count() == 2
