@@ -17,12 +17,16 @@ from roomtide.functions.numbers import all_finite
 from roomtide.functions.occupancy import prediction_of
 from roomtide.functions.text import evaluated_once
 from roomtide.models.features import fit_binner, fit_indexer, vector_stages
+from roomtide.models.histogram_trees import fit_by_histograms
 from roomtide.schema import FEATURES, SEED
 from roomtide.session import cached, tasks_for
 from roomtide.sources.storage import Scratch, check_replaceable
 
 log = logging.getLogger(__name__)
 
+# Spark ML starts up faster, but holds a number per cell and vector slot. It gets at most this many.
+MAX_DENSE_NUMBERS = 32_000_000
+
 # Takes rows with a ``features`` vector; gives them back extended, and the outputs to keep.
 Evaluation = Callable[[DataFrame], tuple[DataFrame, list[Column]]]
 
@@ -88,10 +92,12 @@ class OccupancyModel:
         with Scratch(rows.sparkSession, "training-cells") as scratch:
             cells = scratch.add(binned.groupBy(*cell).count())
             encoding = [fit_indexer(cells, "room")] if boosting.use_room else []
-            encoding += vector_stages(bins, len(encoding[0].labels) if encoding else 0, "error")
+            room_count = len(encoding[0].labels) if encoding else 0
+            encoding += vector_stages(bins, room_count, "error")
             if boosting.index_label:
                 encoding.append(fit_indexer(cells, "label", on_invalid="skip"))
-            trees = _grow_trees(cells.dropna(subset="label"), PipelineModel(encoding), boosting)
+            labelled = cells.dropna(subset="label")
+            trees = _grow_trees(labelled, bins, room_count, PipelineModel(encoding), boosting)
         return cls(PipelineModel([binner, *encoding, *trees]))
 
     @classmethod
@@ -191,7 +197,9 @@ class OccupancyModel:
         return scored.select("row.*", *kept)
 
 
-def _grow_trees(cells: DataFrame, encoding: PipelineModel, boosting: Boosting) -> list:
+def _grow_trees(
+    cells: DataFrame, bins: list[str], room_count: int, encoding: PipelineModel, boosting: Boosting
+) -> list:
     """The last stage of a model, or none if there is nothing to learn from."""
     if not (cell_count := cells.count()):
         log.warning("no rows to train on; every probability will be null")
@@ -202,6 +210,8 @@ def _grow_trees(cells: DataFrame, encoding: PipelineModel, boosting: Boosting) -
     vectors = encoding.transform(spread.sortWithinPartitions(*cell))
     target = "label_index" if boosting.index_label else "label"
     classifier = boosting.classifier().setLabelCol(target).setWeightCol("count")
+    if cell_count * (len(bins) + room_count) > MAX_DENSE_NUMBERS:
+        return [fit_by_histograms(vectors, bins, room_count, classifier)]
     with cached(vectors.select("features", F.col(target).cast("int"), "count")) as training:
         return [classifier.fit(training)]
 
