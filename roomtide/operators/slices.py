@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import HOUR, MINUTE, period_number, period_start, second_bit
 from roomtide.operators.readings import bundle_readings, unbundle
-from roomtide.session import parallelism
+from roomtide.session import parallelism, partitions_for
 from roomtide.sources.storage import Scratch, materialize
 
 # Times are whole seconds, so a slice of a series without repeats has at most this many rows.
@@ -49,7 +49,7 @@ def sliced_series(
 ) -> DataFrame:
     """``overlapping_slices`` of the distinct readings, kept bundled until after the shuffle."""
     bundles = overlapping_slices(bundle_readings(readings, sensors), **overlap)
-    return unbundle(bundles.repartition("room", "lead", "slice_no"))
+    return unbundle(bundles.repartition(partitions_for(readings), "room", "lead", "slice_no"))
 
 
 def in_slice(*keys: str) -> WindowSpec:

@@ -41,6 +41,16 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions keep every core busy and bound the rows that one task sorts or groups.
+
+    Adaptive execution sizes tasks by compressed bytes. Readings compress so well that such a task
+    gets millions of them, so they are counted instead.
+    """
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, tasks_for(spark, rows.count()))
+
+
 def spread_evenly(rows: DataFrame, row_count: int) -> DataFrame:
     """Equal partitions for an iterative fit, every pass of which waits for its slowest task."""
     return rows.repartition(tasks_for(rows.sparkSession, row_count))
