@@ -19,6 +19,7 @@ from roomtide.schema import (
     WIDE_COLUMNS,
     WIDE_SCHEMA,
 )
+from roomtide.session import in_partitions, partitions_for
 from roomtide.sources.storage import check_replaceable, materialize
 from roomtide.sources.upsert_table import UpsertTable, partitions_in, period_seconds
 
@@ -130,7 +131,9 @@ def compact(readings: DataFrame, path: str, days: Collection[date] | None = None
     # Rebalancing gives a small folder a single file and spreads a huge one over many tasks.
     ordered = dated.distinct().hint("rebalance", *folder).sortWithinPartitions(*folder, *MOMENT)
     writer = ordered.write.mode("overwrite").partitionBy(*folder)
-    writer.option("partitionOverwriteMode", "static" if days is None else "dynamic").parquet(path)
+    writer = writer.option("partitionOverwriteMode", "static" if days is None else "dynamic")
+    with in_partitions(readings.sparkSession, partitions_for(dated)):
+        writer.parquet(path)
 
     before = dated.select(*folder, F.lit(False).alias("written"))
     after = read_compacted(readings.sparkSession, path).where(in_scope)

@@ -69,12 +69,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def configured(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
     """Give a session setting another value within the block."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+@contextmanager
+def in_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Spread the file scans and the shuffles that run within the block over ``count`` tasks."""
+    with (
+        configured(spark, "spark.sql.files.minPartitionNum", count),
+        configured(spark, "spark.sql.shuffle.partitions", count),
+        configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        yield
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

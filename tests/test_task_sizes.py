@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide import session
+from roomtide.jobs.archive import compact
 from roomtide.operators.rolling import rolling_statistics
 from tests.support import bag
 
@@ -26,3 +27,12 @@ def readings(spark, monkeypatch):
 def test_a_task_rolls_over_a_bounded_number_of_readings(readings):
     per_task = bag(rolling_statistics(readings).select(F.spark_partition_id())).values()
     assert sum(per_task) == 12 * ROWS_PER_TASK and max(per_task) <= 2 * ROWS_PER_TASK
+
+
+def test_compaction_is_spread_out_and_leaves_the_settings_alone(spark, readings, tmp_path):
+    settings = spark.conf.getAll
+    counts = compact(readings.union(readings), str(tmp_path))
+    assert spark.conf.getAll == settings
+    assert bag(counts.select("rows_in", "rows_out")) == {(200, 100): 120}
+    writers = [file.name.split("-")[1] for file in tmp_path.glob("*/*/*.parquet")]
+    assert len(writers) == 120 and len(set(writers)) > 12
