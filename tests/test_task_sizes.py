@@ -1,11 +1,14 @@
 """More readings make more tasks, not larger ones, whatever the session's shuffle settings."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from roomtide import session
 from roomtide.jobs.archive import compact
 from roomtide.operators.rolling import rolling_statistics
+from roomtide.operators.series import stuck_runs
 from tests.support import bag
 
 ROWS_PER_TASK = 1000
@@ -36,3 +39,10 @@ def test_compaction_is_spread_out_and_leaves_the_settings_alone(spark, readings,
     assert bag(counts.select("rows_in", "rows_out")) == {(200, 100): 120}
     writers = [file.name.split("-")[1] for file in tmp_path.glob("*/*/*.parquet")]
     assert len(writers) == 120 and len(set(writers)) > 12
+
+
+def test_stuck_runs_are_sought_in_as_many_tasks_as_the_readings_need(readings, capsys):
+    runs = stuck_runs(readings)
+    runs.explain()
+    assert re.search(r"slice_no\S*, 12\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert bag(runs.select("readings")) == {(100,): 120}
