@@ -7,7 +7,8 @@ sums per room are all that is needed to judge it.
 
 Each level of a tree is one Spark job, which sums the residuals per node and bin or room. The trees
 follow ``GBTClassifier``: the first fits the labels as -1 and 1, each further one fits the gradient
-of the logistic loss, and a node takes the split that lowers the variance most.
+of the logistic loss, and a node takes the split that lowers the variance most. A row carries its
+margin from round to round, so a level costs the same however many trees came before it.
 """
 
 import pickle
@@ -30,43 +31,68 @@ TIE = 1e-9
 # A gain below this share of the mean squared residual is rounding noise.
 NOISE = 1e-15
 
+# The inputs, label and weight of some rows, and their margins under the trees finished so far.
+Block = tuple[list[np.ndarray], np.ndarray | None]
+
 
 def fit_by_histograms(
-    rows: DataFrame, bins: Sequence[str], room_count: int, classifier: GBTClassifier
-) -> GBTClassificationModel:
+    rows: DataFrame, bins: Sequence[str], room_count: int, classifiers: Sequence[GBTClassifier]
+) -> list[GBTClassificationModel]:
     """Trees for vectors of ``bins`` and the one-hot ``room_index``, whose last room has no slot.
 
-    Rounds, depth, step, the most bins and the label and whole-number weight are ``classifier``'s.
+    Each classifier gets a model with its rounds, depth and step. The most bins and the label and
+    whole-number weight are those of the first.
     """
-    inputs = dict.fromkeys(bins, classifier.getMaxBins())
+    first = classifiers[0]
+    inputs = dict.fromkeys(bins, first.getMaxBins())
     if room_count > 1:
         inputs["room_index"] = room_count
-    widths = list(inputs.values())
-    steps = [1.0] + [classifier.getStepSize()] * (classifier.getMaxIter() - 1)
-    blocks = _in_blocks(rows.select(*inputs, classifier.getLabelCol(), classifier.getWeightCol()))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    trees, occurring = [], None
+    slots = len(bins) + max(room_count - 1, 0)
+    columns = _in_blocks(rows.select(*inputs, first.getLabelCol(), first.getWeightCol()))
+    blocks = columns.map(lambda arrays: (arrays, None)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(classifier: GBTClassifier) -> GBTClassificationModel:
+        steps = [1.0] + [classifier.getStepSize()] * (classifier.getMaxIter() - 1)
+        trees = _boost(blocks, list(inputs.values()), len(bins), steps, classifier.getMaxDepth())
+        return as_spark_model(rows.sparkSession, trees, steps, slots, classifier)
+
+    try:
+        return [fit(classifier) for classifier in classifiers]
+    finally:
+        blocks.unpersist()
+
+
+def _boost(
+    blocks: RDD, widths: list[int], features: int, steps: list[float], max_depth: int
+) -> list[Tree]:
+    """A tree per step. ``widths`` counts each input's values; the first ``features`` are bins."""
+    trees, held, occurring = [], [], None
     try:
-        for _ in steps:
+        for number in range(len(steps)):
+            if trees:
+                blocks = blocks.map(_add_votes(trees[-1], steps[number - 1]))
+                held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
             trees.append(tree := [Node()])
             first = 0
-            for depth in range(max(1, classifier.getMaxDepth())):
+            for depth in range(max(1, max_depth)):
                 level = tree[first:]
                 if not level:
                     break
-                sums = _add_up(blocks.map(_level_sums(trees, steps, first, widths)))
+                sums = _add_up(blocks.map(_level_sums(tree, first, widths)))
+                if len(held) > 1:
+                    held.pop(0).unpersist()
                 if occurring is None:
                     occurring = [np.flatnonzero(part[:, 0]) for part in _by_input(sums[0], widths)]
                 first = len(tree)
                 for node, node_sums in zip(level, sums):
                     histograms = _by_input(node_sums, widths)
                     node.sums = histograms[0].sum(axis=0)
-                    if depth < classifier.getMaxDepth():
-                        _split(tree, node, histograms, occurring[: len(bins)])
+                    if depth < max_depth:
+                        _split(tree, node, histograms, occurring[:features])
     finally:
-        blocks.unpersist()
-    slots = len(bins) + max(room_count - 1, 0)
-    return as_spark_model(rows.sparkSession, trees, steps, slots, classifier)
+        for margins in held:
+            margins.unpersist()
+    return trees
 
 
 def _in_blocks(rows: DataFrame) -> RDD:
@@ -91,37 +117,50 @@ def _in_blocks(rows: DataFrame) -> RDD:
     return numbers.mapInArrow(pack, "block BINARY").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _level_sums(
-    trees: list[Tree], steps: list[float], first: int, widths: list[int]
-) -> Callable[[list[np.ndarray]], np.ndarray]:
-    """The work on one block: ``Node.sums`` per value, in the last tree's nodes from ``first`` on.
+def _leaf_finder(tree: Tree) -> Callable[[list[np.ndarray]], np.ndarray]:
+    """From a block's columns to the node in which each row ends, or the one in which all do.
 
-    It holds plain values only, so executors need not have this library.
+    Like the work built on it, it holds plain values only, so executors need not have this library.
     """
-    tests = [[(node.column, node.value, node.by_room, node.left) for node in t] for t in trees]
-    votes = [np.array([node.mean for node in t]) * step for t, step in zip(trees[:-1], steps)]
-    places = len(trees[-1]) - first + 1
-
-    def sums_of(block: list[np.ndarray]) -> np.ndarray:
-        *columns, label, count = block
-
-        def leaf(tree: list[tuple], number: int = 0) -> np.ndarray:
-            column, value, by_room, left = tree[number]
-            if left is None:
-                return np.array([number], np.min_scalar_type(len(tree)))
-            goes_left = columns[column] == value if by_room else columns[column] <= value
-            # The same as np.where, but several times faster on bytes.
-            right = leaf(tree, left + 1)
-            return right ^ goes_left.view(np.uint8) * (leaf(tree, left) ^ right)
+    tests = [(node.column, node.value, node.by_room, node.left) for node in tree]
+
+    def leaf(columns: list[np.ndarray], number: int = 0) -> np.ndarray:
+        column, value, by_room, left = tests[number]
+        if left is None:
+            return np.array([number], np.min_scalar_type(len(tests)))
+        goes_left = columns[column] == value if by_room else columns[column] <= value
+        # The same as np.where, but several times faster on bytes.
+        right = leaf(columns, left + 1)
+        return right ^ goes_left.view(np.uint8) * (leaf(columns, left) ^ right)
+
+    return leaf
+
+
+def _add_votes(tree: Tree, step: float) -> Callable[[Block], Block]:
+    """The work on one block after a round: add the finished tree's votes to the margins."""
+    leaf, votes = _leaf_finder(tree), np.array([node.mean for node in tree]) * step
+
+    def voted(block: Block) -> Block:
+        columns, margin = block
+        vote = votes.take(leaf(columns))
+        return columns, vote if margin is None else margin + vote
+
+    return voted
+
+
+def _level_sums(tree: Tree, first: int, widths: list[int]) -> Callable[[Block], np.ndarray]:
+    """The work on one block: ``Node.sums`` per value, in the tree's nodes from ``first`` on."""
+    leaf, places = _leaf_finder(tree), len(tree) - first + 1
 
+    def sums_of(block: Block) -> np.ndarray:
+        (*columns, label, count), margin = block
         residual = sign = 2.0 * label - 1
-        if votes:
-            margin = sum(vote.take(leaf(tree)) for vote, tree in zip(votes, tests))
+        if margin is not None:
             residual = 4 * sign / (1 + np.exp(2 * sign * margin))
         weight = count.astype(float)
         terms = (weight, weight * residual, weight * residual * residual)
         # Rows that ended in a leaf of an earlier level gather in place 0, which is left out.
-        place = np.maximum(leaf(tests[-1]).astype(np.intp) - first + 1, 0)
+        place = np.maximum(leaf(columns).astype(np.intp) - first + 1, 0)
         histograms = []
         for values, width in zip(columns, widths):
             keys = place * width + values

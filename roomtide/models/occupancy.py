@@ -3,13 +3,15 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from roomtide.functions.text import evaluated_once
 from roomtide.models.features import fit_binner, fit_indexer, vector_stages
 from roomtide.models.histogram_trees import fit_by_histograms
 from roomtide.schema import FEATURES, SEED
-from roomtide.session import cached, tasks_for
+from roomtide.session import cached, concurrently, tasks_for
 from roomtide.sources.storage import Scratch, check_replaceable
 
 log = logging.getLogger(__name__)
@@ -84,6 +86,13 @@ class OccupancyModel:
         rows are counted once and enter as one row with that weight, which grows the same trees. So
         boosting makes its hundred passes over a table whose size the bins and the rooms bound.
         """
+        return cls.fit_depths(rows, [boosting.max_depth], boosting)[0]
+
+    @classmethod
+    def fit_depths(
+        cls, rows: DataFrame, depths: Sequence[int], boosting: Boosting = Boosting()
+    ) -> list[Self]:
+        """What ``fit`` gives for each of the ``depths``. The rows are binned and counted once."""
         binner = fit_binner(rows, boosting.features, boosting.max_bins)
         bins = binner.getOutputCols()
         # The cast drops the metadata by which the trees would take bins for unordered categories.
@@ -97,8 +106,8 @@ class OccupancyModel:
             if boosting.index_label:
                 encoding.append(fit_indexer(cells, "label", on_invalid="skip"))
             labelled = cells.dropna(subset="label")
-            trees = _grow_trees(labelled, bins, room_count, PipelineModel(encoding), boosting)
-        return cls(PipelineModel([binner, *encoding, *trees]))
+            grown = _grow_trees(labelled, bins, room_count, encoding, boosting, depths)
+        return [cls(PipelineModel([binner, *encoding, *trees])) for trees in grown]
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -146,15 +155,15 @@ class OccupancyModel:
         """
 
         def probabilities(vectors: DataFrame) -> tuple[DataFrame, list[Column]]:
-            margins = [F.lit(0.0)]
-            for tree, weight in zip(self._trees.trees, self._trees.treeWeights):
-                name, margin = f"margin_{len(margins)}", margins[-1] + F.col("vote") * weight
-                voted = tree.setPredictionCol("vote").transform(vectors)
+            margins, stops = [F.lit(0.0)], sorted({0, *tree_counts})
+            for start, stop in pairwise(stops):
+                voted = _joint_vote(self._trees, start, stop).transform(vectors)
+                name, margin = f"margin_{stop}", margins[-1] + F.col("vote")
                 vectors = voted.withColumn(name, margin).drop("vote")
                 margins.append(F.col(name))
             chances = F.transform(F.array(*margins), lambda margin: 0.5 + 0.5 * F.tanh(margin))
-            by_count = F.col("chances")
-            return vectors.withColumn("chances", chances), [by_count[n] for n in tree_counts]
+            wanted = [F.col("chances")[stops.index(count)] for count in tree_counts]
+            return vectors.withColumn("chances", chances), wanted
 
         return self._add(rows, [f"probability_{count}" for count in tree_counts], probabilities)
 
@@ -198,22 +207,45 @@ class OccupancyModel:
 
 
 def _grow_trees(
-    cells: DataFrame, bins: list[str], room_count: int, encoding: PipelineModel, boosting: Boosting
-) -> list:
-    """The last stage of a model, or none if there is nothing to learn from."""
+    cells: DataFrame,
+    bins: list[str],
+    room_count: int,
+    encoding: list,
+    boosting: Boosting,
+    depths: Sequence[int],
+) -> list[list]:
+    """For each depth the last stage of a model, or none if there is nothing to learn from."""
     if not (cell_count := cells.count()):
         log.warning("no rows to train on; every probability will be null")
-        return []
+        return [[] for _ in depths]
     # A fixed order makes the trees independent of how the rows were laid out.
     cell = cells.drop("count").columns
     spread = cells.repartition(tasks_for(cells.sparkSession, cell_count), *cell)
-    vectors = encoding.transform(spread.sortWithinPartitions(*cell))
+    vectors = PipelineModel(encoding).transform(spread.sortWithinPartitions(*cell))
     target = "label_index" if boosting.index_label else "label"
-    classifier = boosting.classifier().setLabelCol(target).setWeightCol("count")
+    classifiers = [
+        boosting.classifier().setMaxDepth(depth).setLabelCol(target).setWeightCol("count")
+        for depth in depths
+    ]
     if cell_count * (len(bins) + room_count) > MAX_DENSE_NUMBERS:
-        return [fit_by_histograms(vectors, bins, room_count, classifier)]
+        return [[trees] for trees in fit_by_histograms(vectors, bins, room_count, classifiers)]
     with cached(vectors.select("features", F.col(target).cast("int"), "count")) as training:
-        return [classifier.fit(training)]
+        fits = [partial(classifier.fit, training) for classifier in classifiers]
+        return [[trees] for trees in concurrently(cells.sparkSession, fits)]
+
+
+def _joint_vote(model: GBTClassificationModel, start: int, stop: int) -> GBTRegressionModel:
+    """The stage that adds ``vote``, the weighted sum of the trees from ``start`` up to ``stop``.
+
+    Every stage unpacks each row's vector anew, which costs far more than walking a tree.
+    """
+    if not 0 <= start < stop <= model.getNumTrees:
+        raise IndexError(f"the model has {model.getNumTrees} trees")
+    # Only the JVM's side of Spark ML has the constructor that takes fitted trees.
+    ensemble = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
+    part = ensemble(f"{model.uid}_{start}_{stop}", trees[start:stop], weights[start:stop])
+    return GBTRegressionModel(part)._resetUid(part.uid()).setPredictionCol("vote")
 
 
 def _first(stages: Sequence, kind: type):

@@ -1,9 +1,7 @@
 """Testing the occupancy model on days and rooms that it was not fitted on."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,8 +49,10 @@ def grid_scores(
     Only the longest ensemble is fitted for each depth and fold; the shorter are its first trees.
     """
     longest = Boosting(rounds=max(rounds))
-    grid = list(product(depths, range(folds)))
-    fits = [partial(_fit_without, rows, fold, replace(longest, max_depth=d)) for d, fold in grid]
+    fits = [
+        partial(OccupancyModel.fit_depths, rows.where(F.col("fold") != fold), depths, longest)
+        for fold in range(folds)
+    ]
     per_length = F.create_map(*[part for n in rounds for part in (F.lit(n), f"probability_{n}")])
     scored = [
         model.score_in_stages(rows.where(F.col("fold") == fold), rounds).select(
@@ -60,7 +60,8 @@ def grid_scores(
             *("fold", "room", "time", "label"),
             F.explode(per_length).alias("rounds", "probability"),
         )
-        for (depth, fold), model in zip(grid, concurrently(rows.sparkSession, fits))
+        for fold, models in enumerate(concurrently(rows.sparkSession, fits))
+        for depth, model in zip(depths, models)
     ]
     return reduce(DataFrame.unionByName, scored)
 

@@ -1,6 +1,7 @@
 """Large fits never unpack the one-hot room, and grow the trees that Spark ML would."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomtide.models import histogram_trees, occupancy
 from roomtide.models.occupancy import Boosting, OccupancyModel
+from roomtide.models.validation import grid_scores
 from roomtide.schema import FEATURES
 from tests.support import assert_same_rows, bag
 
@@ -56,3 +58,42 @@ def test_the_trees_equal_those_of_spark_ml(spark, monkeypatch, tmp_path, boostin
     assert_same_rows(model.score(rows), dense.score(rows))
     assert_same_rows(model.score_in_stages(rows, [1, 2]), dense.score_in_stages(rows, [1, 2]))
     assert model.importances() == pytest.approx(dense.importances())
+
+
+def test_depths_fitted_together_equal_those_fitted_alone_and_leave_no_cache(spark, monkeypatch):
+    rows = labelled(spark, 6000, 9)
+    alone = [OccupancyModel.fit(rows, replace(SHORT, max_depth=depth)) for depth in (1, 3)]
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    forbid_dense_fits(monkeypatch)
+    monkeypatch.setattr(occupancy, "MAX_DENSE_NUMBERS", 0)
+    together = OccupancyModel.fit_depths(rows, (1, 3), SHORT)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    for model, expected in zip(together, alone, strict=True):
+        assert_same_rows(model.score(rows), expected.score(rows))
+
+
+def test_a_grid_bins_each_fold_once_for_all_depths(spark, monkeypatch):
+    monkeypatch.setattr(occupancy, "fit_binner", binner := Mock(wraps=occupancy.fit_binner))
+    fold = (F.col("co2_value") % 2).cast("int")
+    rows = labelled(spark, 500, 3).withColumns({"fold": fold, "time": F.timestamp_seconds(fold)})
+    scores = grid_scores(rows, depths=(1, 2), rounds=(1, 2), folds=2).dropna()
+    assert binner.call_count == 2
+    settings = [(depth, rounds) for depth in (1, 2) for rounds in (1, 2)]
+    assert bag(scores.select("max_depth", "rounds")) == dict.fromkeys(settings, 500)
+
+
+def test_staged_scores_unpack_a_vector_once_per_count_and_not_per_tree(spark, capsys):
+    rows = labelled(spark, 500, 3)
+    model = OccupancyModel.fit(rows, SHORT)
+    one_tree = OccupancyModel.fit(rows, replace(SHORT, rounds=1))
+
+    def calls(fitted: OccupancyModel, tree_count: int) -> int:
+        fitted.score_in_stages(rows, [tree_count]).explain()
+        return capsys.readouterr().out.count("UDF(")
+
+    assert calls(model, 3) == calls(model, 1) == calls(one_tree, 1)
+    staged = model.score_in_stages(rows, [3, 1]).select("probability_3").toDF("probability")
+    assert_same_rows(staged, model.score(rows).select("probability"))
+    with pytest.raises(IndexError):
+        model.score_in_stages(rows, [4])
